@@ -31,10 +31,13 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     keys = list(keys)
     probs = [float(p) for p in probs]
     k = len(probs)
-    margin = 4.0 / accuracy
-    lo_p = [max(0.0, p - margin) for p in probs]
-    hi_p = [min(1.0, p + margin) for p in probs]
     v = F.col(value)
+    # Candidate bracket half-widths (in rank share). Each key takes the narrowest one that is
+    # safe for its size: the sketch's rank error 1/accuracy plus room for the two ranks
+    # around the interpolation point. Tiny keys fall back to their whole range.
+    margins = [4.0 / accuracy, 1e-3, 1e-2, 5e-2, 2e-1]
+    lo_p = [max(0.0, p - m) for m in margins for p in probs]
+    hi_p = [min(1.0, p + m) for m in margins for p in probs]
     brackets = df.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_n"),
         F.min(v).alias("_min"),
@@ -42,9 +45,18 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
         F.percentile_approx(v, lo_p, accuracy).alias("_lo_arr"),
         F.percentile_approx(v, hi_p, accuracy).alias("_hi_arr"),
     )
-    lo_vals = [F.col("_min") if lo_p[i] == 0.0 else F.col("_lo_arr")[i] for i in range(k)]
-    hi_vals = [F.col("_max") if hi_p[i] == 1.0 else F.col("_hi_arr")[i] for i in range(k)]
-    brackets = brackets.select(*keys, "_n", F.array(*lo_vals).alias("_lo"), F.array(*hi_vals).alias("_hi"))
+    need = 2.0 / accuracy + 3.0 / F.col("_n")
+    lo_sel = F.array(*[F.col("_min")] * k)
+    hi_sel = F.array(*[F.col("_max")] * k)
+    for mi in reversed(range(len(margins))):
+        lo_i = F.array(*[F.col("_min") if lo_p[mi * k + j] == 0.0 else F.col("_lo_arr")[mi * k + j]
+                         for j in range(k)])
+        hi_i = F.array(*[F.col("_max") if hi_p[mi * k + j] == 1.0 else F.col("_hi_arr")[mi * k + j]
+                         for j in range(k)])
+        ok = F.lit(margins[mi]) >= need
+        lo_sel = F.when(ok, lo_i).otherwise(lo_sel)
+        hi_sel = F.when(ok, hi_i).otherwise(hi_sel)
+    brackets = brackets.select(*keys, "_n", lo_sel.alias("_lo"), hi_sel.alias("_hi"))
 
     joined = df.select(*keys, v.alias("_v")).join(brackets, keys)
     below = joined.groupBy(*keys).agg(
