@@ -490,3 +490,87 @@ def dummy_columns(df: DataFrame, column: str, prefix: str) -> list:
 def dummy_coding(spark: SparkSession, base_dir: str) -> DataFrame:
     ref = read_table(spark, base_dir, "score_ref")
     return ref.select("cust_id", "snapshot_date", "ingest_ts", *dummy_columns(ref, CFG.segment, "seg_"))
+
+
+# ---- SQL statements of the same results, for checking the jobs with an independent engine ----
+
+TARGET_STATS_SQL = """
+SELECT count(*) AS total,
+       count(*) FILTER (WHERE has_cc IS NULL) AS missing,
+       count(has_cc) AS valid,
+       count(*) FILTER (WHERE has_cc = 1) AS bad,
+       count(*) FILTER (WHERE has_cc = 0) AS good,
+       100.0 * count(*) FILTER (WHERE has_cc = 1) / nullif(count(has_cc), 0) AS bad_rate_pct,
+       CASE WHEN count(*) FILTER (WHERE has_cc = 1) = 0 THEN 'inf'::DOUBLE
+            ELSE count(*) FILTER (WHERE has_cc = 0)::DOUBLE / count(*) FILTER (WHERE has_cc = 1) END AS good_bad_ratio
+FROM monthly_ownership
+"""
+
+DEV_PREVIEW_METRICS_SQL = """
+SELECT count(*) AS n_rows, 15 AS n_columns,
+       strftime(min(snapshot_date), '%Y-%m') AS first_month,
+       strftime(max(snapshot_date), '%Y-%m') AS last_month,
+       count(*) FILTER (WHERE default_flag = 1) AS n_bad,
+       count(*) FILTER (WHERE default_flag = 0) AS n_good,
+       100.0 * avg(default_flag) AS bad_rate_pct
+FROM score_ref
+"""
+
+VARIABLE_OVER_TIME_SQL = """
+SELECT strftime(snapshot_date, '%Y-%m') AS month,
+       avg(CASE WHEN isnan(x_util) THEN NULL ELSE x_util END) AS mean_value,
+       count(*) AS n, avg(default_flag) AS default_rate
+FROM score_live WHERE snapshot_date IS NOT NULL GROUP BY 1
+"""
+
+ADHOC_CHART_AGGREGATE_SQL = """
+SELECT date_trunc('month', snapshot_date)::DATE AS bucket, x_segment,
+       avg(CASE WHEN isnan(x_util) THEN NULL ELSE x_util END) AS y_mean,
+       100.0 * avg(default_flag) AS bad_rate_pct, count(*) AS n
+FROM score_live WHERE snapshot_date IS NOT NULL GROUP BY 1, 2
+"""
+
+OOT_MONTH_CANDIDATES_SQL = """
+WITH m AS (SELECT DISTINCT strftime(snapshot_date, '%Y-%m') AS month FROM score_ref WHERE snapshot_date IS NOT NULL),
+r AS (SELECT month, (row_number() OVER (ORDER BY month) - 1)::INT AS position, count(*) OVER () AS n FROM m)
+SELECT month, position, position = greatest(0, floor(0.8 * n)) AS is_default FROM r
+"""
+
+SEGMENT_FILTER_SQL = """
+SELECT cust_id, snapshot_date, pd, default_flag, x_segment, ingest_ts
+FROM score_ref WHERE CAST(x_segment AS VARCHAR) IN ('SME', 'PRIVATE')
+"""
+
+CATEGORY_CAPPING_SQL = """
+WITH c AS (SELECT city, count(*) AS n FROM cust_profile WHERE city IS NOT NULL GROUP BY city),
+top AS (SELECT city FROM c ORDER BY n DESC, city ASC LIMIT 15)
+SELECT CASE WHEN p.city IS NULL THEN '(empty)' WHEN p.city IN (SELECT city FROM top) THEN p.city ELSE 'Other' END
+       AS city_capped, count(*) AS rows
+FROM cust_profile p GROUP BY 1
+"""
+
+CATEGORY_TARGET_COUNTS_SQL = """
+WITH r AS (SELECT coalesce(x_segment, 'Missing') AS category, default_flag FROM score_ref WHERE default_flag IS NOT NULL),
+t AS (SELECT category FROM r GROUP BY category ORDER BY count(*) DESC, category LIMIT 20)
+SELECT category, default_flag, count(*) AS n FROM r WHERE category IN (SELECT category FROM t) GROUP BY 1, 2
+"""
+
+BAD_RATE_OVER_TIME_SQL = """
+WITH b AS (SELECT date_trunc('month', min(snapshot_date)) AS a, date_trunc('month', max(snapshot_date)) AS z FROM score_ref),
+cal AS (SELECT unnest(generate_series(a, z, INTERVAL 1 MONTH)) AS m FROM b),
+agg AS (SELECT date_trunc('month', snapshot_date) AS m, count(default_flag) AS n,
+               count(*) FILTER (WHERE default_flag = 1) AS n_bad
+        FROM score_ref WHERE snapshot_date IS NOT NULL GROUP BY 1)
+SELECT last_day(cal.m)::DATE AS period_end, coalesce(n, 0) AS n, coalesce(n_bad, 0) AS n_bad,
+       100.0 * n_bad / nullif(n, 0) AS bad_rate_pct
+FROM cal LEFT JOIN agg USING (m)
+"""
+
+GOOD_BAD_DESCRIBE_SQL = """
+SELECT default_flag, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
+       quantile_cont(v, 0.95) AS p95, quantile_cont(v, 0.99) AS p99, max(v) AS max
+FROM (SELECT default_flag, CASE WHEN isnan(x_util) THEN NULL ELSE x_util END AS v
+      FROM score_ref WHERE default_flag IS NOT NULL)
+GROUP BY 1
+"""

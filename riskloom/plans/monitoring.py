@@ -324,3 +324,65 @@ def monitoring_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     psi = F.when((F.coalesce(F.col("_rt"), F.lit(0)) > 0) & (F.col("_mt") > 0), F.col("_psi")).otherwise(0.0)
     return g.select("segment", "period", F.col("n_total").cast("long"), psi.alias("psi")).withColumn(
         "label", C.psi_monitor_label(F.col("psi")))
+
+
+# ---- SQL statements of the same results, for checking the jobs with an independent engine ----
+
+_RATING_SQL = """CASE WHEN coalesce(CASE WHEN isnan(pd) THEN NULL ELSE pd END, 0) >= 1 THEN 26
+     ELSE len(list_filter([0.00032, 0.00044, 0.0006, 0.00083, 0.00114, 0.00156, 0.00215, 0.00297, 0.00409, 0.00563,
+                           0.00775, 0.01067, 0.0147, 0.02024, 0.02788, 0.03839, 0.05287, 0.0728, 0.10026, 0.13807,
+                           0.19014, 0.26185, 0.36059, 0.49659, 1.0],
+                          lambda t: t < coalesce(CASE WHEN isnan(pd) THEN NULL ELSE pd END, 0))) + 1 END"""
+
+_CUBE_SQL = f"""
+r AS (SELECT 'REF' AS period, {_RATING_SQL} AS rating, coalesce(default_flag, 0) AS bad FROM score_ref
+      UNION ALL
+      SELECT strftime(snapshot_date, '%Y-%m'), {_RATING_SQL}, coalesce(default_flag, 0) FROM score_live
+      WHERE snapshot_date IS NOT NULL),
+t AS (SELECT period, count(*) AS n_total, sum(bad) AS n_bad_total FROM r GROUP BY period),
+c AS (SELECT period, rating, count(*) AS n, sum(bad) AS n_bad FROM r GROUP BY 1, 2),
+g AS (SELECT period, unnest(generate_series(1, 25)) AS rating FROM t),
+cube AS (SELECT g.period, g.rating::INT AS rating, coalesce(c.n, 0) AS n, coalesce(c.n_bad, 0) AS n_bad,
+                t.n_total, t.n_bad_total
+         FROM g JOIN t USING (period) LEFT JOIN c ON c.period = g.period AND c.rating = g.rating)"""
+
+PD_TO_RATING_SQL = f"""
+SELECT cust_id, snapshot_date, ingest_ts, pd, ({_RATING_SQL})::INT AS rating FROM score_live
+"""
+
+MONITORING_FULL_RUN_SQL = "WITH" + _CUBE_SQL + "\nSELECT * FROM cube"
+
+MON_HHI_SQL = "WITH" + _CUBE_SQL + """
+SELECT period, coalesce(sum(power(n / nullif(tot, 0), 2)), 0) AS hhi,
+       CASE WHEN coalesce(sum(power(n / nullif(tot, 0), 2)), 0) < 0.06 THEN 'balanced'
+            WHEN coalesce(sum(power(n / nullif(tot, 0), 2)), 0) < 0.10 THEN 'medium' ELSE 'concentrated' END AS label
+FROM (SELECT *, sum(n) OVER (PARTITION BY period) AS tot FROM cube) GROUP BY period
+"""
+
+MATURITY_FLAGS_SQL = """
+SELECT DISTINCT strftime(snapshot_date, '%Y-%m') AS period, last_day(snapshot_date) AS period_end,
+       last_day(snapshot_date) <= DATE '2023-12-31' AS is_mature
+FROM score_live WHERE snapshot_date IS NOT NULL
+"""
+
+CUMULATIVE_SUMMARY_SQL = "WITH" + _CUBE_SQL + """,
+live AS (SELECT *, last_day(strptime(period || '-01', '%Y-%m-%d')) <= DATE '2023-12-31' AS mature
+         FROM cube WHERE period <> 'REF'),
+scoped AS (SELECT 'all' AS scope, * FROM live UNION ALL SELECT 'mature', * FROM live WHERE mature),
+tot AS (SELECT scope, sum(n_total) AS n_total FROM (SELECT DISTINCT scope, period, n_total FROM scoped) GROUP BY scope)
+SELECT scope, rating, sum(n) AS n, sum(n_bad) AS n_bad, any_value(tot.n_total) AS n_total
+FROM scoped JOIN tot USING (scope) GROUP BY scope, rating
+"""
+
+MON_RATING_PSI_SQL = "WITH" + _CUBE_SQL + """,
+ref AS (SELECT rating, n / sum(n) OVER () AS r, sum(n) OVER () AS rt FROM cube WHERE period = 'REF'),
+live AS (SELECT period, rating, n FROM cube WHERE period <> 'REF'
+         UNION ALL SELECT 'CUM', rating, sum(n) FROM cube WHERE period <> 'REF' GROUP BY rating),
+m AS (SELECT period, rating, n / nullif(sum(n) OVER (PARTITION BY period), 0) AS m,
+             sum(n) OVER (PARTITION BY period) AS mt FROM live),
+p AS (SELECT period, CASE WHEN max(rt) > 0 AND max(mt) > 0
+                          THEN sum((greatest(coalesce(m, 0), 1e-8) - greatest(r, 1e-8))
+                                   * ln(greatest(coalesce(m, 0), 1e-8) / greatest(r, 1e-8))) ELSE 0 END AS psi
+      FROM m JOIN ref USING (rating) GROUP BY period)
+SELECT period, psi, CASE WHEN psi < 0.10 THEN 'low' WHEN psi < 0.25 THEN 'medium' ELSE 'high' END AS label FROM p
+"""
