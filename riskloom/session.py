@@ -53,3 +53,13 @@ def work_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder name that no earlier run used, below the shared work folder."""
     return os.path.join(work_dir(spark), job, uuid.uuid4().hex)
+
+
+def materialize(df):
+    """Cut the lineage of a DataFrame that later steps reuse several times.
+
+    A reliable checkpoint in the shared work folder: it survives the loss
+    of executors, unlike a local checkpoint or a cache.
+    """
+    work_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
