@@ -7,3 +7,14 @@ k x k matrices, one-row statistics) are ever small.
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+# Ship the package's code with any UDF or stateful function it defines, so
+# executors do not need an installed copy of the package.
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError):
+    pass
