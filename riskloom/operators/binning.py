@@ -33,11 +33,8 @@ def long_rows(df: DataFrame, variables: Sequence[str], target: str, group: Seque
     return C.unpivot_values(base, [*group, "bad"], variables)
 
 
-def fit_bins(long: DataFrame, group: Sequence[str] = (), probs: Sequence[float] = INNER_DECILES) -> DataFrame:
-    """Bin definitions per (group..., variable): one row per bin with bin_ord, bin, kind, lo, hi, code.
-
-    Also carries the variable's edges and special flag so rows can be assigned.
-    """
+def bin_stats(long: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Per (group..., variable): rows, missing rows, rows per special code and the special flag."""
     keys = [*group, "variable"]
     v = F.col("value")
     stats = long.groupBy(*keys).agg(
@@ -46,12 +43,33 @@ def fit_bins(long: DataFrame, group: Sequence[str] = (), probs: Sequence[float]
         *[F.sum(F.when(v == code, 1).otherwise(0)).alias(f"_c{i}") for i, code in enumerate(CODES)],
     )
     n_codes = sum((F.col(f"_c{i}") for i in range(len(CODES))), F.lit(0))
-    stats = stats.withColumn("is_special", n_codes >= F.lit(K.SPECIAL_SHARE) * F.col("_rows"))
-    eligible = long.filter(v.isNotNull()).join(stats.select(*keys, "is_special"), keys).filter(
+    return stats.withColumn("is_special", n_codes >= F.lit(K.SPECIAL_SHARE) * F.col("_rows"))
+
+
+def ordinary_values(long: DataFrame, stats: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Present values that form ordinary bins (special codes excluded for special variables)."""
+    keys = [*group, "variable"]
+    v = F.col("value")
+    return long.filter(v.isNotNull()).join(stats.select(*keys, "is_special"), keys).filter(
         ~(F.col("is_special") & v.isin(CODES)))
-    q = quantile_arrays(eligible, keys, "value", probs).select(
+
+
+def fit_bins(long: DataFrame, group: Sequence[str] = (), probs: Sequence[float] = INNER_DECILES) -> DataFrame:
+    """Bin definitions per (group..., variable) on distinct quantile edges of the fitting rows."""
+    keys = [*group, "variable"]
+    stats = bin_stats(long, group)
+    q = quantile_arrays(ordinary_values(long, stats, group), keys, "value", probs).select(
         *keys, F.array_sort(F.array_distinct("quantiles")).alias("edges"))
-    spec = stats.join(q, keys, "left").withColumn("edges", F.coalesce("edges", F.array().cast("array<double>")))
+    return bins_from_edges(stats, q, group)
+
+
+def bins_from_edges(stats: DataFrame, edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """Bin definitions (one row per bin: bin_ord, bin, kind, lo, hi, code) from edges and bin statistics.
+
+    Also carries the variable's edges and special flag so rows can be assigned.
+    """
+    keys = [*group, "variable"]
+    spec = stats.join(edges, keys, "left").withColumn("edges", F.coalesce("edges", F.array().cast("array<double>")))
     m = F.size("edges")
     ordinary = spec.select(
         *keys, "edges", "is_special", F.explode(F.sequence(F.lit(0), m)).alias("idx")

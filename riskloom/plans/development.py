@@ -181,3 +181,18 @@ def psi_from_bin_tables(spark: SparkSession, base_dir: str) -> DataFrame:
         "variable", F.lit("TOTAL").alias("bin"), F.col("n_train").cast("long"), F.col("n_oot").cast("long"),
         F.lit(None).cast("double").alias("p"), F.lit(None).cast("double").alias("q"), "psi_part")
     return j.unionByName(tot)
+
+
+def optimal_monotone_binning(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Monotone IV-maximising bins (at most four) per screened numeric variable on TRAIN."""
+    from riskloom.operators.monotone import monotone_bins
+    from riskloom.plans.describe import screen
+
+    ref, _ = tables(spark, base_dir)
+    train = train_rows(ref)
+    cands = iv_variables(ref)
+    passed = [r["column"] for r in screen(train, cands).filter(F.col("status") == "passed").collect()]
+    long = B.long_rows(train, passed, CFG.target)
+    _, table = monotone_bins(long, max_bins=CFG.max_bins)
+    trend = B.monotonic_trend(table)
+    return table.join(trend.select("variable", "trend"), "variable").select(*TABLE_COLS, "trend")
