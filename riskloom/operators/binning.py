@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from riskloom import constants as K
 from riskloom.functions import columns as C
 from riskloom.operators.quantiles import quantile_arrays
+from riskloom.session import materialize
 
 INNER_DECILES = [i / 10 for i in range(1, 10)]
 CODES = [float(c) for c in K.SPECIAL_CODES]
@@ -66,31 +67,31 @@ def fit_bins(long: DataFrame, group: Sequence[str] = (), probs: Sequence[float]
 def bins_from_edges(stats: DataFrame, edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Bin definitions (one row per bin: bin_ord, bin, kind, lo, hi, code) from edges and bin statistics.
 
-    Also carries the variable's edges and special flag so rows can be assigned.
+    All bins of a variable are built as one array and exploded once, so
+    the fitted edges are computed a single time. Rows also carry the
+    variable's edges and special flag so that values can be assigned.
     """
     keys = [*group, "variable"]
     spec = stats.join(edges, keys, "left").withColumn("edges", F.coalesce("edges", F.array().cast("array<double>")))
     m = F.size("edges")
-    ordinary = spec.select(
-        *keys, "edges", "is_special", F.explode(F.sequence(F.lit(0), m)).alias("idx")
-    ).select(
-        *keys, "edges", "is_special", F.lit("ordinary").alias("kind"), "idx", F.lit(None).cast("double").alias("code"),
-        F.when(F.col("idx") == 0, F.lit(float("-inf"))).otherwise(F.col("edges")[F.col("idx") - 1]).alias("lo"),
-        F.when(F.col("idx") == m, F.lit(float("inf"))).otherwise(F.col("edges")[F.col("idx")]).alias("hi"),
-    )
-    missing = spec.filter(F.col("_miss") > 0).select(
-        *keys, "edges", "is_special", F.lit("missing").alias("kind"), F.lit(None).cast("int").alias("idx"),
-        F.lit(None).cast("double").alias("code"), F.lit(None).cast("double").alias("lo"),
-        F.lit(None).cast("double").alias("hi"))
-    specials = [
-        spec.filter(F.col("is_special") & (F.col(f"_c{i}") > 0)).select(
-            *keys, "edges", "is_special", F.lit("special").alias("kind"), F.lit(1000 + i).alias("idx"),
-            F.lit(code).alias("code"), F.lit(None).cast("double").alias("lo"), F.lit(None).cast("double").alias("hi"))
-        for i, code in enumerate(CODES)
-    ]
-    bins = ordinary
-    for part in [missing, *specials]:
-        bins = bins.unionByName(part)
+    none_d = F.lit(None).cast("double")
+
+    def item(kind, idx, code, lo, hi):
+        return F.struct(F.lit(kind).alias("kind"), idx.cast("int").alias("idx"), code.alias("code"),
+                        lo.alias("lo"), hi.alias("hi"))
+
+    ordinary = F.transform(F.sequence(F.lit(0), m), lambda i: item(
+        "ordinary", i, none_d,
+        F.when(i == 0, F.lit(float("-inf"))).otherwise(F.col("edges")[i - 1]),
+        F.when(i == m, F.lit(float("inf"))).otherwise(F.col("edges")[i])))
+    empty = F.array().cast("array<struct<kind:string,idx:int,code:double,lo:double,hi:double>>")
+    missing = F.when(F.col("_miss") > 0, F.array(item("missing", F.lit(None), none_d, none_d, none_d))).otherwise(empty)
+    specials = [F.when(F.col("is_special") & (F.col(f"_c{i}") > 0),
+                       F.array(item("special", F.lit(1000 + i), F.lit(code), none_d, none_d))).otherwise(empty)
+                for i, code in enumerate(CODES)]
+    bins = spec.select(*keys, "edges", "is_special",
+                       F.explode(F.concat(ordinary, missing, *specials)).alias("_b")).select(
+        *keys, "edges", "is_special", "_b.kind", "_b.idx", "_b.code", "_b.lo", "_b.hi")
     kind_rank = F.when(F.col("kind") == "ordinary", 0).when(F.col("kind") == "missing", 1).otherwise(2)
     w = Window.partitionBy(*keys).orderBy(kind_rank, F.col("idx"))
     label = (F.when(F.col("kind") == "missing", F.lit("Missing"))
@@ -98,8 +99,9 @@ def bins_from_edges(stats: DataFrame, edges: DataFrame, group: Sequence[str] = (
                                                          F.lit(")")))
              .otherwise(F.concat(F.lit("["), F.col("lo").cast("string"), F.lit(", "), F.col("hi").cast("string"),
                                  F.lit(")"))))
-    return bins.select(*keys, F.row_number().over(w).cast("int").alias("bin_ord"), label.alias("bin"), "kind",
-                       "idx", "lo", "hi", "code", "edges", "is_special")
+    # fitted definitions are a small model artifact: keep them as a written table
+    return materialize(bins.select(*keys, F.row_number().over(w).cast("int").alias("bin_ord"), label.alias("bin"),
+                                   "kind", "idx", "lo", "hi", "code", "edges", "is_special"))
 
 
 def _bin_key(value: F.Column, edges: F.Column, is_special: F.Column) -> F.Column:

@@ -18,20 +18,34 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from riskloom.session import materialize
+
 DEFAULT_ACCURACY = 10000
+# Largest group handled by Spark's exact percentile aggregate, whose buffer holds every
+# distinct value of a group; larger groups take the bracketed path below.
+SMALL_GROUP_ROWS = 1_000_000
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY, small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
     """Linear-interpolated quantiles of ``value`` per key.
 
     Rows with a null value must be removed by the caller. Returns columns
     keys..., q_index, q, n (rows of the key), quantile.
+
+    One counting pass sizes the groups first: when every group is small,
+    the exact ``percentile`` aggregate answers in one more pass; otherwise
+    the bracketed sketch path keeps each task's memory bounded.
     """
     keys = list(keys)
     probs = [float(p) for p in probs]
     k = len(probs)
     v = F.col(value)
+    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
+    if largest <= small_group_rows:
+        exact = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile(v, probs).alias("_qs"))
+        return exact.select(*keys, "n", F.posexplode("_qs").alias("q_index", "quantile")).select(
+            *keys, "q_index", F.array(*[F.lit(p) for p in probs])[F.col("q_index")].alias("q"), "n", "quantile")
     # Candidate bracket half-widths (in rank share). Each key takes the narrowest one that is
     # safe for its size: the sketch's rank error 1/accuracy plus room for the two ranks
     # around the interpolation point. Tiny keys fall back to their whole range.
@@ -56,7 +70,9 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
         ok = F.lit(margins[mi]) >= need
         lo_sel = F.when(ok, lo_i).otherwise(lo_sel)
         hi_sel = F.when(ok, hi_i).otherwise(hi_sel)
-    brackets = brackets.select(*keys, "_n", lo_sel.alias("_lo"), hi_sel.alias("_hi"))
+    # one small row per key: written out so that later steps read plain arrays instead of
+    # re-planning (and re-inlining) the bracket expressions at every use
+    brackets = materialize(brackets.select(*keys, "_n", lo_sel.alias("_lo"), hi_sel.alias("_hi")))
 
     joined = df.select(*keys, v.alias("_v")).join(brackets, keys)
     below = joined.groupBy(*keys).agg(

@@ -78,3 +78,12 @@ def build_development_table(spark: SparkSession, base_dir: str, out_dir: str) ->
 def load_dev_table(spark: SparkSession, base_dir: str) -> DataFrame:
     table, _ = build_development_table(spark, base_dir, new_run_dir(spark, "development_table"))
     return table
+
+
+def approx_customers_per_month(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Rows per file month with HyperLogLog counts of distinct customers and accounts."""
+    txn = read_monthly(spark, base_dir, "monthly_txn")
+    return txn.groupBy(file_month("src_file").alias("month_date")).agg(
+        F.count(F.lit(1)).cast("long").alias("rows"),
+        F.approx_count_distinct("cust_id", rsd).cast("long").alias("customers_approx"),
+        F.approx_count_distinct("acct_id", rsd).cast("long").alias("accounts_approx"))

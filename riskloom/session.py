@@ -58,8 +58,12 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
 def materialize(df):
     """Cut the lineage of a DataFrame that later steps reuse several times.
 
-    A reliable checkpoint in the shared work folder: it survives the loss
-    of executors, unlike a local checkpoint or a cache.
+    The rows are written once as a Parquet table in the shared work folder
+    and read back: the plan that follows is a plain scan, the result
+    survives the loss of executors (unlike a local checkpoint or a cache),
+    and the input is computed only once.
     """
-    work_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = new_run_dir(spark, "stage")
+    df.write.parquet(path)
+    return spark.read.parquet(path)
