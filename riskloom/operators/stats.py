@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -18,30 +19,63 @@ from riskloom.functions.distributions import chi2_sf_udf, f_sf_udf, ks_2samp_pva
 from riskloom.operators.ordered import running_sums
 
 
+def pairwise_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Per column pair (i <= j): count and sums of x, y, x^2, y^2, xy over rows where both are present.
+
+    Values are shifted by their column means (first pass) so the moment
+    formulas stay well conditioned. Each task folds its rows into k x k
+    matrices with NumPy; only k(k+1)/2 rows per task are shuffled.
+    """
+    cols = list(columns)
+    k = len(cols)
+    d = df.select(*[C.as_double(c).alias(c) for c in cols])
+    means = d.agg(*[F.avg(c).alias(c) for c in cols]).first()
+    shift = np.array([means[c] if means[c] is not None else 0.0 for c in cols])
+    schema = "i int, j int, n double, sx double, sy double, sxx double, syy double, sxy double"
+    iu, ju = np.triu_indices(k)
+
+    def fold(batches):
+        n = np.zeros((k, k))
+        sx = np.zeros((k, k))
+        sxx = np.zeros((k, k))
+        sxy = np.zeros((k, k))
+        for pdf in batches:
+            x = pdf.to_numpy(dtype=float, na_value=np.nan) - shift
+            m = (~np.isnan(x)).astype(float)
+            z = np.where(m > 0, x, 0.0)
+            n += m.T @ m
+            sx += z.T @ m
+            sxx += (z * z).T @ m
+            sxy += z.T @ z
+        yield pd.DataFrame({"i": iu, "j": ju, "n": n[iu, ju], "sx": sx[iu, ju], "sy": sx[ju, iu],
+                            "sxx": sxx[iu, ju], "syy": sxx[ju, iu], "sxy": sxy[iu, ju]})
+
+    parts = d.mapInPandas(fold, schema)
+    return parts.groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in ["n", "sx", "sy", "sxx", "syy", "sxy"]])
+
+
 def correlation_long(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Pairwise-complete Pearson r for every ordered pair (diagonal included), with pair counts.
 
-    Null when fewer than two complete rows or one side is constant. One
-    aggregation pass; Spark's co-moment aggregate is numerically stable.
+    Null when fewer than two complete rows or one side is constant.
     """
     cols = list(columns)
-    d = df.select(*[C.as_double(c).alias(c) for c in cols])
-    exprs = []
-    for i, a in enumerate(cols):
-        for b in cols[i:]:
-            both = F.col(a).isNotNull() & F.col(b).isNotNull()
-            exprs.append(F.struct(F.lit(a).alias("var1"), F.lit(b).alias("var2"),
-                                  F.corr(F.when(both, F.col(a)), F.when(both, F.col(b))).alias("r"),
-                                  F.count(F.when(both, 1)).alias("n"),
-                                  F.stddev_samp(F.when(both, F.col(a))).alias("_sa"),
-                                  F.stddev_samp(F.when(both, F.col(b))).alias("_sb")))
-    t = d.agg(F.array(*exprs).alias("_p")).select(F.explode("_p").alias("_s")).select("_s.*")
-    ok = (F.col("n") >= 2) & (F.col("_sa") > 0) & (F.col("_sb") > 0)
-    r = F.when(ok & (F.col("var1") == F.col("var2")), F.lit(1.0)).when(ok & ~F.isnan("r"), F.col("r"))
-    t = t.select("var1", "var2", r.alias("r"), F.col("n").cast("long"))
-    mirror = t.filter(F.col("var1") != F.col("var2")).select(
-        F.col("var2").alias("var1"), F.col("var1").alias("var2"), "r", "n")
-    return t.unionByName(mirror)
+    rows = pairwise_moments(df, cols).collect()  # k(k+1)/2 rows
+    out = []
+    for r in rows:
+        a, b = cols[r["i"]], cols[r["j"]]
+        n = r["n"]
+        corr = None
+        if n >= 2:
+            vx = n * r["sxx"] - r["sx"] ** 2
+            vy = n * r["syy"] - r["sy"] ** 2
+            tol = 1e-12 * n * n
+            if vx > tol * max(r["sxx"] / n, 1e-300) and vy > tol * max(r["syy"] / n, 1e-300):
+                corr = 1.0 if a == b else max(-1.0, min(1.0, (n * r["sxy"] - r["sx"] * r["sy"]) / (vx * vy) ** 0.5))
+        out.append((a, b, corr, int(n)))
+        if a != b:
+            out.append((b, a, corr, int(n)))
+    return df.sparkSession.createDataFrame(out, "var1 string, var2 string, r double, n long")
 
 
 def high_pairs(corr: DataFrame, order: Sequence[str], threshold: float) -> DataFrame:
@@ -145,9 +179,11 @@ def ks_curve(values: DataFrame) -> DataFrame:
     best = t.groupBy("_k").agg(F.max("_d").alias("ks"))
     t = t.join(best, "_k")
     at = t.filter(F.col("_d") == F.col("ks")).groupBy("_k").agg(F.min("value").alias("ks_value"))
-    t = t.join(at, "_k")
-    return t.withColumn("p_value", ks_2samp_pvalue_udf(F.col("ks"), F.col("_g"), F.col("_b"))).select(
-        "value", "cdf_good", "cdf_bad", "ks", "ks_value", "p_value")
+    # the p-value depends only on the statistic and the group sizes: computed once, on one row
+    test = at.join(best, "_k").join(totals, "_k").select(
+        "_k", "ks_value", ks_2samp_pvalue_udf(F.col("ks"), F.col("_g"), F.col("_b")).alias("p_value"))
+    t = t.join(test, "_k")
+    return t.select("value", "cdf_good", "cdf_bad", "ks", "ks_value", "p_value")
 
 
 def anova(groups: DataFrame) -> DataFrame:

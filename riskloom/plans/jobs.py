@@ -42,7 +42,8 @@ def precompute(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     correlate them and write a variable summary with advice.
     """
     joined = join_development_table(spark, base_dir)
-    dev = materialize(coerce.apply_conversions(joined, coerce.plan_conversions(joined.select(*PROFILE_TEXT))))
+    text = joined.groupBy(*PROFILE_TEXT).agg(F.count(F.lit(1)).alias("_rows"))
+    dev = materialize(coerce.apply_conversions(joined, coerce.plan_conversions(text, weight="_rows")))
     keys = {"cust_id", "acct_id", "src_file", "file_ts", DEV_DATE, DEV_TARGET, "updated_at"}
     cands = [c for c in C.numeric_columns(dev) if c not in keys]
     screening = _write(D.screen(dev, cands), out_dir, "screening")

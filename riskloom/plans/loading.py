@@ -66,8 +66,9 @@ def join_development_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def build_development_table(spark: SparkSession, base_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Whole load job: join, coerce number-like text, write the table (replacing it) and its report."""
     joined = join_development_table(spark, base_dir)
-    text = joined.select(*PROFILE_TEXT)
-    conversions = coerce.plan_conversions(text)
+    # the text columns come from profile rows: rate each distinct text tuple once, weighted by its rows
+    text = joined.groupBy(*PROFILE_TEXT).agg(F.count(F.lit(1)).alias("_rows"))
+    conversions = coerce.plan_conversions(text, weight="_rows")
     table = coerce.apply_conversions(joined, conversions)
     table.write.mode("overwrite").parquet(os.path.join(out_dir, "development_table"))
     report = coerce.conversion_report(spark, conversions)

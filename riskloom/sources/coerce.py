@@ -62,17 +62,28 @@ class Conversion:
     failed: int
 
 
-def plan_conversions(df: DataFrame, threshold: float = 0.90, shape_share: float = 0.70) -> list[Conversion]:
-    """Choose a rule per text column from one aggregation pass (one small result row)."""
+def plan_conversions(df: DataFrame, threshold: float = 0.90, shape_share: float = 0.70,
+                     weight: str | None = None) -> list[Conversion]:
+    """Choose a rule per text column from one aggregation pass (one small result row).
+
+    With ``weight``, each row stands for that many rows (for example the
+    distinct text tuples of a joined table with their multiplicities), so
+    the rules are evaluated once per distinct value instead of per row.
+    """
     text_cols = [f.name for f in df.schema.fields if isinstance(f.dataType, T.StringType)]
     if not text_cols:
         return []
+    w = F.col(weight) if weight else F.lit(1)
+
+    def count(cond):
+        return F.sum(F.when(cond, w).otherwise(0))
+
     exprs = []
     for i, c in enumerate(text_cols):
-        exprs.append(F.count(F.col(c)).alias(f"n{i}"))
-        exprs.append(F.sum(F.when(turkish_shape(c), 1).otherwise(0)).alias(f"shape{i}"))
+        exprs.append(count(F.col(c).isNotNull()).alias(f"n{i}"))
+        exprs.append(count(F.coalesce(turkish_shape(c), F.lit(False))).alias(f"shape{i}"))
         for j, r in enumerate(RULES):
-            exprs.append(F.count(rule_value(c, r)).alias(f"ok{i}_{j}"))
+            exprs.append(count(rule_value(c, r).isNotNull()).alias(f"ok{i}_{j}"))
     row = df.agg(*exprs).first()
     out = []
     for i, c in enumerate(text_cols):
@@ -82,7 +93,7 @@ def plan_conversions(df: DataFrame, threshold: float = 0.90, shape_share: float
         for j, r in enumerate(RULES):
             if r == "turkish_decimal" and (row[f"shape{i}"] or 0) < shape_share * n:
                 continue
-            ok = row[f"ok{i}_{j}"]
+            ok = row[f"ok{i}_{j}"] or 0
             if ok >= threshold * n:
                 out.append(Conversion(c, r, int(ok), int(n - ok)))
                 break

@@ -66,12 +66,15 @@ def read_monthly(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def file_month(src_file: str | Column) -> Column:
-    """First instant of the month named in a file name, null if none or not a month."""
+    """First instant of the month named in a file name, null if none or not a month.
+
+    One regular-expression match per row; the digits are then read by
+    position, and an invalid month gives null instead of an error.
+    """
     c = F.col(src_file) if isinstance(src_file, str) else src_file
-    year = F.regexp_extract(c, FILE_MONTH_PATTERN, 1)
-    month = F.regexp_extract(c, FILE_MONTH_PATTERN, 2)
-    ok = (year != "") & (month.cast("int").between(1, 12))
-    return F.when(ok, F.to_timestamp(F.concat(year, F.lit("-"), month, F.lit("-01")), "yyyy-MM-dd"))
+    stamp = F.regexp_extract(c, FILE_MONTH_PATTERN, 0)
+    digits = F.concat(F.substring(stamp, 1, 4), F.substring(stamp, -2, 2))
+    return F.when(stamp != "", F.try_to_timestamp(digits, F.lit("yyyyMM")))
 
 
 def with_file_month(df: DataFrame, src_col: str = "src_file", out: str = "month_date") -> DataFrame:
