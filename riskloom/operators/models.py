@@ -53,11 +53,14 @@ def tree_pipeline(kind: str, numeric: Sequence[str], categorical: Sequence[str],
     cols = [*numeric, *[f"_{c}_ix" for c in categorical]]
     stages.append(VectorAssembler(inputCols=cols, outputCol="_features"))
     if kind == "gbt":
-        est = GBTClassifier(featuresCol="_features", labelCol=label, maxIter=200, stepSize=0.05, maxDepth=4,
-                            seed=seed, predictionCol="_pred").setProbabilityCol("_prob").setRawPredictionCol("_raw")
+        # shallow trees with a minimum leaf size: few defaults per leaf otherwise overfit
+        est = GBTClassifier(featuresCol="_features", labelCol=label, maxIter=200, stepSize=0.05, maxDepth=2,
+                            minInstancesPerNode=20, seed=seed, predictionCol="_pred").setProbabilityCol(
+            "_prob").setRawPredictionCol("_raw")
     else:
-        est = RandomForestClassifier(featuresCol="_features", labelCol=label, numTrees=100, maxDepth=8, seed=seed,
-                                     probabilityCol="_prob", rawPredictionCol="_raw", predictionCol="_pred")
+        est = RandomForestClassifier(featuresCol="_features", labelCol=label, numTrees=100, maxDepth=4,
+                                     featureSubsetStrategy="all", seed=seed, probabilityCol="_prob",
+                                     rawPredictionCol="_raw", predictionCol="_pred")
     stages.append(est)
     return Pipeline(stages=stages)
 
