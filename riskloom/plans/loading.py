@@ -63,12 +63,36 @@ def join_development_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return C.clean_missing(out.select(*order, *rest))
 
 
+def profile_text_weights(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct profile text tuples with the number of development-table rows that carry them.
+
+    Computed from per-(customer, month) row counts of the three monthly
+    sets, so no row-level join is needed: a profile row appears on
+    (transactions x max(1, activity matches) x max(1, ownership matches))
+    rows of each of its customer's months.
+    """
+    def counts(name: str, alias: str) -> DataFrame:
+        df = _keyed(read_monthly(spark, base_dir, name))
+        return df.groupBy("cust_id", "month_date").agg(F.count(F.lit(1)).alias(alias))
+
+    t = counts("monthly_txn", "_t")
+    out = t
+    for name, alias in (("monthly_activity", "_a"), ("monthly_ownership", "_o")):
+        c = counts(name, alias).withColumnRenamed("cust_id", "_c").withColumnRenamed("month_date", "_m")
+        out = out.join(c, out["cust_id"].eqNullSafe(c["_c"]) & out["month_date"].eqNullSafe(c["_m"]), "left").drop(
+            "_c", "_m")
+    per_cust = out.groupBy("cust_id").agg(
+        F.sum(F.col("_t") * F.coalesce("_a", F.lit(1)) * F.coalesce("_o", F.lit(1))).alias("_w"))
+    prof = read_table(spark, base_dir, "cust_profile").select("cust_id", *PROFILE_TEXT)
+    j = prof.join(per_cust, "cust_id")
+    return j.groupBy(*PROFILE_TEXT).agg(F.sum("_w").alias("_rows"))
+
+
 def build_development_table(spark: SparkSession, base_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
     """Whole load job: join, coerce number-like text, write the table (replacing it) and its report."""
     joined = join_development_table(spark, base_dir)
     # the text columns come from profile rows: rate each distinct text tuple once, weighted by its rows
-    text = joined.groupBy(*PROFILE_TEXT).agg(F.count(F.lit(1)).alias("_rows"))
-    conversions = coerce.plan_conversions(text, weight="_rows")
+    conversions = coerce.plan_conversions(profile_text_weights(spark, base_dir), weight="_rows")
     table = coerce.apply_conversions(joined, conversions)
     table.write.mode("overwrite").parquet(os.path.join(out_dir, "development_table"))
     report = coerce.conversion_report(spark, conversions)
