@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from riskloom.functions import columns as C
 from riskloom.operators.ordered import running_sums
+from riskloom.session import materialize
 
 
 def score_counts(df: DataFrame, score: str, target: str, group: Sequence[str] = ("split",)) -> DataFrame:
@@ -22,8 +23,11 @@ def score_counts(df: DataFrame, score: str, target: str, group: Sequence[str] =
     s = C.as_double(score)
     y = F.col(target).cast("int")
     rows = df.select(*group, s.alias("score"), y.alias("_y")).filter(F.col("score").isNotNull() & F.col("_y").isNotNull())
-    return rows.groupBy(*group, "score").agg(F.sum(F.when(F.col("_y") == 1, 1).otherwise(0)).cast("long").alias("n_bad"),
-                                             F.sum(F.when(F.col("_y") == 1, 0).otherwise(1)).cast("long").alias("n_good"))
+    counts = rows.groupBy(*group, "score").agg(
+        F.sum(F.when(F.col("_y") == 1, 1).otherwise(0)).cast("long").alias("n_bad"),
+        F.sum(F.when(F.col("_y") == 1, 0).otherwise(1)).cast("long").alias("n_good"))
+    # the curve reads these counts several times (ranges, running sums, totals): scan the rows once
+    return materialize(counts)
 
 
 def roc_curve(counts: DataFrame, group: Sequence[str] = ("split",)) -> DataFrame:

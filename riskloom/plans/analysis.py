@@ -12,6 +12,7 @@ from riskloom.operators import stability as S
 from riskloom.operators import stats as ST
 from riskloom.plans.describe import capped_categories
 from riskloom.plans.development import oot_rows, tables, train_rows
+from riskloom.session import materialize
 from riskloom.sources.tables import file_month, read_monthly, read_table
 
 CFG = DevConfig()
@@ -126,7 +127,7 @@ def ks_two_sample(spark: SparkSession, base_dir: str) -> DataFrame:
         F.col("value").isNotNull() & F.col("y").isin(0, 1))
     counts = rows.groupBy("value").agg(F.sum(F.when(F.col("y") == 0, 1).otherwise(0)).alias("n_good"),
                                        F.sum(F.when(F.col("y") == 1, 1).otherwise(0)).alias("n_bad"))
-    return ST.ks_curve(counts)
+    return ST.ks_curve(materialize(counts))
 
 
 # ---- stability -----------------------------------------------------------------------------------
