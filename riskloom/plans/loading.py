@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import columns as C
+from riskloom.operators.joins import JoinSpec, join_tables
 from riskloom.session import new_run_dir
 from riskloom.sources import coerce
 from riskloom.sources.tables import MONTHLY_SOURCES, file_month, read_monthly, read_table
@@ -48,14 +49,12 @@ def join_development_table(spark: SparkSession, base_dir: str) -> DataFrame:
     act = _keyed(read_monthly(spark, base_dir, "monthly_activity"))
     own = _keyed(read_monthly(spark, base_dir, "monthly_ownership"))
     prof = read_table(spark, base_dir, "cust_profile").select("cust_id", *PROFILE_TEXT, "updated_at")
-    out = txn
-    for right in (act, own):
-        extra = [c for c in right.columns if c not in out.columns]
-        r = right.select(F.col("cust_id").alias("_rk1"), F.col("month_date").alias("_rk2"), *extra)
-        out = out.join(r, out["cust_id"].eqNullSafe(r["_rk1"]) & out["month_date"].eqNullSafe(r["_rk2"]), "left")
-        out = out.drop("_rk1", "_rk2")
-    p = prof.select(F.col("cust_id").alias("_pk"), *[c for c in prof.columns if c not in out.columns])
-    out = out.join(p, out["cust_id"].eqNullSafe(p["_pk"]), "left").drop("_pk")
+    month_keys = ["cust_id", "month_date"]
+    out = join_tables(txn, "monthly_txn", [
+        JoinSpec(act, "monthly_activity", month_keys),
+        JoinSpec(own, "monthly_ownership", month_keys),
+        JoinSpec(prof, "cust_profile", ["cust_id"]),
+    ])
     lead = list(txn.columns)
     lead.remove("month_date")
     order = [*lead[:4], "month_date", *lead[4:]]

@@ -100,3 +100,32 @@ def test_load_job_writes_the_table(spark, data_root, folder):
     n_txn = spark.read.parquet(os.path.join(base, "monthly_txn.parquet")).count()
     assert t.count() >= n_txn
     assert dict(t.dtypes)["month_date"] == "timestamp"
+
+
+def test_join_tables_key_names_duplicates_and_errors(spark):
+    from riskloom.operators.joins import JoinSpec, join_tables
+    master = spark.createDataFrame([(1, "x", 10), (None, "y", 20), (2, "z", 30)], "k1 int, k2 string, a int")
+    extra1 = spark.createDataFrame([(1, "x", 99, 5), (1, "x", 98, 6), (None, "y", 97, 7)],
+                                   "k1 int, k2 string, a int, b int")
+    extra2 = spark.createDataFrame([(2, "z", 1.5)], "key_a int, key_b string, c double")
+    out = join_tables(master, "master", [JoinSpec(extra1, "extra1", ["k1", "k2"]),
+                                          JoinSpec(extra2, "extra2", ["k1", "k2"], ["key_a", "key_b"])])
+    assert out.columns == ["k1", "k2", "a", "b", "c"]
+    rows = sorted((r["a"], r["b"], r["c"]) for r in out.collect())
+    assert rows == [(10, 5, None), (10, 6, None), (20, 7, None), (30, None, 1.5)]
+    inner = join_tables(master, "master", [JoinSpec(extra2, "extra2", ["k1", "k2"], ["key_a", "key_b"], "inner")])
+    assert inner.count() == 1
+    with pytest.raises(ValueError, match="extra2"):
+        join_tables(master, "master", [JoinSpec(extra2, "extra2", ["k1"], ["nope"])])
+
+
+def test_delimited_reader_separators(spark, tmp_path):
+    from riskloom.sources.files import read_delimited
+    path = tmp_path / "t.csv"
+    # made-up file with a semicolon separator and one byte that is not UTF-8
+    path.write_bytes("id;name;amt\n1;ab;2.5\n2;c\xe9;3\n".encode("utf-8")[:-6] + b"c\xff;3\n")
+    df = read_delimited(spark, str(path), sep=";")
+    assert df.columns == ["id", "name", "amt"]
+    assert df.count() == 2
+    with pytest.raises(ValueError):
+        read_delimited(spark, str(path), sep=":")
