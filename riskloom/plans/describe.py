@@ -493,6 +493,8 @@ def dummy_coding(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 # ---- SQL statements of the same results, for checking the jobs with an independent engine ----
+# NaN tests go through text (x::VARCHAR::DOUBLE): a plain isnan(x) can be folded to false from
+# Parquet statistics, which leave NaN out.
 
 TARGET_STATS_SQL = """
 SELECT count(*) AS total,
@@ -518,14 +520,14 @@ FROM score_ref
 
 VARIABLE_OVER_TIME_SQL = """
 SELECT strftime(snapshot_date, '%Y-%m') AS month,
-       avg(CASE WHEN isnan(x_util) THEN NULL ELSE x_util END) AS mean_value,
+       avg(CASE WHEN isnan(x_util::VARCHAR::DOUBLE) THEN NULL ELSE x_util END) AS mean_value,
        count(*) AS n, avg(default_flag) AS default_rate
 FROM score_live WHERE snapshot_date IS NOT NULL GROUP BY 1
 """
 
 ADHOC_CHART_AGGREGATE_SQL = """
 SELECT date_trunc('month', snapshot_date)::DATE AS bucket, x_segment,
-       avg(CASE WHEN isnan(x_util) THEN NULL ELSE x_util END) AS y_mean,
+       avg(CASE WHEN isnan(x_util::VARCHAR::DOUBLE) THEN NULL ELSE x_util END) AS y_mean,
        100.0 * avg(default_flag) AS bad_rate_pct, count(*) AS n
 FROM score_live WHERE snapshot_date IS NOT NULL GROUP BY 1, 2
 """
@@ -570,7 +572,7 @@ GOOD_BAD_DESCRIBE_SQL = """
 SELECT default_flag, count(v) AS n, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
        quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
        quantile_cont(v, 0.95) AS p95, quantile_cont(v, 0.99) AS p99, max(v) AS max
-FROM (SELECT default_flag, CASE WHEN isnan(x_util) THEN NULL ELSE x_util END AS v
+FROM (SELECT default_flag, CASE WHEN isnan(x_util::VARCHAR::DOUBLE) THEN NULL ELSE x_util END AS v
       FROM score_ref WHERE default_flag IS NOT NULL)
 GROUP BY 1
 """

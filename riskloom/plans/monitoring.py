@@ -328,11 +328,11 @@ def monitoring_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # ---- SQL statements of the same results, for checking the jobs with an independent engine ----
 
-_RATING_SQL = """CASE WHEN coalesce(CASE WHEN isnan(pd) THEN NULL ELSE pd END, 0) >= 1 THEN 26
+_RATING_SQL = """CASE WHEN coalesce(CASE WHEN isnan(pd::VARCHAR::DOUBLE) THEN NULL ELSE pd END, 0) >= 1 THEN 26
      ELSE len(list_filter([0.00032, 0.00044, 0.0006, 0.00083, 0.00114, 0.00156, 0.00215, 0.00297, 0.00409, 0.00563,
                            0.00775, 0.01067, 0.0147, 0.02024, 0.02788, 0.03839, 0.05287, 0.0728, 0.10026, 0.13807,
                            0.19014, 0.26185, 0.36059, 0.49659, 1.0],
-                          lambda t: t < coalesce(CASE WHEN isnan(pd) THEN NULL ELSE pd END, 0))) + 1 END"""
+                          lambda t: t < coalesce(CASE WHEN isnan(pd::VARCHAR::DOUBLE) THEN NULL ELSE pd END, 0))) + 1 END"""
 
 _CUBE_SQL = f"""
 r AS (SELECT 'REF' AS period, {_RATING_SQL} AS rating, coalesce(default_flag, 0) AS bad FROM score_ref

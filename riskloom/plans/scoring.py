@@ -110,7 +110,7 @@ _SPLIT_ROWS_SQL = """
 s AS (SELECT CASE WHEN snapshot_date < DATE '2021-08-01' THEN 'TRAIN' ELSE 'OOT' END AS split, pd, default_flag AS y
       FROM score_ref
       UNION ALL SELECT 'OOT', pd, default_flag FROM score_live),
-k AS (SELECT split, pd, y FROM s WHERE pd IS NOT NULL AND NOT isnan(pd) AND y IS NOT NULL)"""
+k AS (SELECT split, pd, y FROM s WHERE pd IS NOT NULL AND NOT isnan(pd::VARCHAR::DOUBLE) AND y IS NOT NULL)"""
 
 AUC_GINI_SQL = "WITH" + _SPLIT_ROWS_SQL + """,
 c AS (SELECT split, pd, count(*) FILTER (WHERE y = 1) AS nb, count(*) FILTER (WHERE y <> 1) AS ng FROM k GROUP BY 1, 2),
@@ -141,7 +141,7 @@ SELECT b.split, b.ks, max(w.pd) AS ks_score FROM b JOIN w ON w.split = b.split A
 
 MASTER_SCALE_RATING_SQL = """
 SELECT cust_id, snapshot_date, ingest_ts, pd,
-       CASE WHEN pd IS NULL OR isnan(pd) THEN NULL
+       CASE WHEN pd IS NULL OR isnan(pd::VARCHAR::DOUBLE) THEN NULL
             ELSE len(list_filter([0.00032, 0.00044, 0.0006, 0.00083, 0.00114, 0.00156, 0.00215, 0.00297, 0.00409,
                                   0.00563, 0.00775, 0.01067, 0.0147, 0.02024, 0.02788, 0.03839, 0.05287, 0.0728,
                                   0.10026, 0.13807, 0.19014, 0.26185, 0.36059, 0.49659, 1.0], lambda t: t <= pd)) + 1
@@ -151,7 +151,7 @@ FROM score_live
 
 TEN_SEGMENT_RATING_SQL = """
 SELECT cust_id, snapshot_date, ingest_ts, pd,
-       CASE WHEN pd IS NULL OR isnan(pd) THEN NULL
+       CASE WHEN pd IS NULL OR isnan(pd::VARCHAR::DOUBLE) THEN NULL
             ELSE len(list_filter([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0], lambda t: t <= pd)) + 1 END::INT AS segment
 FROM score_live
 """

@@ -12,14 +12,17 @@ TABLES = ["score_ref", "score_live", "monthly_txn", "monthly_activity", "monthly
           "var_rules"]
 
 
-def duck(base_dir: str, sql: str) -> pd.DataFrame:
+def duck(base_dir: str, sql: str, via_arrow: bool = True) -> pd.DataFrame:
+    """Run SQL over the folder's tables, registered through Arrow or as DuckDB Parquet views."""
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
     for t in TABLES:
         path = os.path.join(base_dir, f"{t}.parquet")
         if os.path.exists(path):
-            # registered through Arrow: DuckDB's own Parquet scan drops NaN tests during filter pushdown
-            con.register(t, pq.read_table(path))
+            if via_arrow:
+                con.register(t, pq.read_table(path))
+            else:
+                con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
     return con.execute(sql).df()
 
 

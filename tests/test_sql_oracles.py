@@ -37,5 +37,5 @@ def test_matches_sql(spark, data_root, name, folder):
     base = os.path.join(data_root, folder)
     fn, sql = CASES[name]
     got = fn(spark, base).toPandas()
-    want = duck(base, sql)
-    assert_same(got, want)
+    assert_same(got, duck(base, sql, via_arrow=True))
+    assert_same(got, duck(base, sql, via_arrow=False))
