@@ -216,3 +216,22 @@ def customer_outlier_table(spark: SparkSession, base_dir: str) -> DataFrame:
 def outlier_count_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     f = _flagged(spark, base_dir)
     return f.groupBy("outlier_vars").agg(F.count(F.lit(1)).cast("long").alias("n_rows"))
+
+
+def _outlier_sql_block(v: str) -> str:
+    x = f"CASE WHEN isnan({v}::VARCHAR::DOUBLE) THEN NULL ELSE {v}::DOUBLE END"
+    return f"""SELECT '{v}' AS variable, q[1] - 1.5 * (q[2] - q[1]) AS lower, q[2] + 1.5 * (q[2] - q[1]) AS upper,
+       mn AS min, mx AS max, n FROM (SELECT quantile_cont({x}, [0.25, 0.75]) AS q, min({x}) AS mn, max({x}) AS mx,
+       count({x}) AS n FROM monthly_txn)"""
+
+
+OUTLIER_BOUNDS_SUMMARY_SQL = "WITH b AS (" + "\nUNION ALL\n".join(_outlier_sql_block(v) for v in TXN_VARIABLES) + \
+    "),\nc AS (" + "\nUNION ALL\n".join(
+        f"SELECT '{v}' AS variable, count(*) FILTER (WHERE CASE WHEN isnan({v}::VARCHAR::DOUBLE) THEN NULL "
+        f"ELSE {v}::DOUBLE END < (SELECT lower FROM b WHERE variable = '{v}') OR CASE WHEN "
+        f"isnan({v}::VARCHAR::DOUBLE) THEN NULL ELSE {v}::DOUBLE END > (SELECT upper FROM b WHERE variable = '{v}'))"
+        f" AS n_outlier FROM monthly_txn" for v in TXN_VARIABLES) + """)
+SELECT variable, n_outlier, 100.0 * n_outlier / n AS outlier_pct, lower, upper, min, max,
+       row_number() OVER (ORDER BY 100.0 * n_outlier / n DESC NULLS LAST, variable)::INT AS rank
+FROM b JOIN c USING (variable)
+"""

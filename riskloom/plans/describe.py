@@ -576,3 +576,19 @@ FROM (SELECT default_flag, CASE WHEN isnan(x_util::VARCHAR::DOUBLE) THEN NULL EL
       FROM score_ref WHERE default_flag IS NOT NULL)
 GROUP BY 1
 """
+
+LOAD_QUALITY_REPORT_SQL = """
+WITH m AS (
+  UNPIVOT (SELECT count(*) - count(cust_id) AS cust_id, count(*) - count(gender) AS gender,
+                  count(*) - count(birth_year) AS birth_year, count(*) - count(segment) AS segment,
+                  count(*) - count(city) AS city, count(*) - count(income_text) AS income_text,
+                  count(*) - count(education) AS education, count(*) - count(marital_status) AS marital_status,
+                  count(*) - count(open_date) AS open_date, count(*) - count(updated_at) AS updated_at
+           FROM cust_profile)
+  ON COLUMNS(*) INTO NAME "column" VALUE missing),
+r AS (SELECT count(*) AS n FROM cust_profile)
+SELECT "column", missing, 100.0 * missing / n AS missing_pct,
+       CASE WHEN 100.0 * missing / n >= 60 THEN 'above_limit' WHEN 100.0 * missing / n >= 20 THEN 'high'
+            WHEN 100.0 * missing / n >= 5 THEN 'medium' ELSE 'low' END AS band
+FROM m, r
+"""

@@ -155,3 +155,45 @@ SELECT cust_id, snapshot_date, ingest_ts, pd,
             ELSE len(list_filter([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0], lambda t: t <= pd)) + 1 END::INT AS segment
 FROM score_live
 """
+
+_RATED_SQL = """
+s AS (SELECT CASE WHEN snapshot_date < DATE '2021-08-01' THEN 'TRAIN' ELSE 'OOT' END AS split, pd,
+             coalesce(default_flag, 0) AS y FROM score_ref
+      UNION ALL SELECT 'OOT', pd, coalesce(default_flag, 0) FROM score_live),
+r AS (SELECT split, y, len(list_filter([0.00032, 0.00044, 0.0006, 0.00083, 0.00114, 0.00156, 0.00215, 0.00297,
+                                        0.00409, 0.00563, 0.00775, 0.01067, 0.0147, 0.02024, 0.02788, 0.03839,
+                                        0.05287, 0.0728, 0.10026, 0.13807, 0.19014, 0.26185, 0.36059, 0.49659, 1.0],
+                                       lambda t: t <= pd)) + 1 AS rating
+      FROM s WHERE pd IS NOT NULL AND NOT isnan(pd::VARCHAR::DOUBLE)),
+tot AS (SELECT split, count(*) AS rated FROM r GROUP BY split),
+g AS (SELECT split, unnest(generate_series(1, 25)) AS rating FROM tot),
+c AS (SELECT split, rating, count(*) AS n, sum(y) AS bad FROM r GROUP BY 1, 2),
+dist AS (SELECT g.split, g.rating::INT AS rating, coalesce(c.n, 0) AS n, 100.0 * coalesce(c.n, 0) / tot.rated AS n_pct,
+                coalesce(c.bad, 0) AS bad, coalesce(c.n, 0) - coalesce(c.bad, 0) AS good,
+                coalesce(100.0 * c.bad / nullif(c.n, 0), 0) AS bad_rate_pct, tot.rated
+         FROM g JOIN tot USING (split) LEFT JOIN c ON c.split = g.split AND c.rating = g.rating)"""
+
+RATING_DISTRIBUTION_SQL = "WITH" + _RATED_SQL + """
+SELECT split, rating, n, n_pct, bad, good, bad_rate_pct FROM dist
+"""
+
+HHI_TABLE_SQL = "WITH" + _RATED_SQL + """
+SELECT split, any_value(rated) AS n, sum(power(n_pct / 100.0, 2)) AS hhi,
+       CASE WHEN sum(power(n_pct / 100.0, 2)) < 0.06 THEN 'balanced'
+            WHEN sum(power(n_pct / 100.0, 2)) < 0.10 THEN 'medium' ELSE 'concentrated' END AS label
+FROM dist GROUP BY split
+"""
+
+RANK_DECILES_SQL = """
+WITH r AS (SELECT coalesce(default_flag, 0) AS y,
+                  row_number() OVER (ORDER BY pd, cust_id, snapshot_date, ingest_ts) AS pos, count(*) OVER () AS n
+           FROM score_live WHERE pd IS NOT NULL AND NOT isnan(pd::VARCHAR::DOUBLE)),
+d AS (SELECT least(10, greatest(1, ceil(10.0 * pos / n)))::INT AS decile, y, n FROM r),
+g AS (SELECT unnest(generate_series(1, 10))::INT AS decile),
+c AS (SELECT decile, count(*) AS n, sum(y) AS bad FROM d GROUP BY decile),
+t AS (SELECT count(*) AS n_all, sum(y) AS bad_all FROM d)
+SELECT g.decile, coalesce(c.n, 0) AS n, 100.0 * coalesce(c.n, 0) / t.n_all AS n_pct, coalesce(c.bad, 0) AS bad,
+       coalesce(c.n, 0) - coalesce(c.bad, 0) AS good, 100.0 * c.bad / nullif(c.n, 0) AS bad_rate_pct,
+       CASE WHEN t.bad_all > 0 THEN (c.bad / nullif(c.n, 0)) / (t.bad_all / t.n_all) END AS lift
+FROM g CROSS JOIN t LEFT JOIN c USING (decile)
+"""

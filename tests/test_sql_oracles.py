@@ -2,7 +2,7 @@
 
 import pytest
 
-from riskloom.plans import describe, monitoring, scoring
+from riskloom.plans import analysis, describe, monitoring, scoring
 from tests.compare import assert_same, duck
 
 CASES = {
@@ -27,6 +27,11 @@ CASES = {
     "maturity_flags": (monitoring.maturity_flags, monitoring.MATURITY_FLAGS_SQL),
     "cumulative_summary": (monitoring.cumulative_summary, monitoring.CUMULATIVE_SUMMARY_SQL),
     "mon_rating_psi": (monitoring.mon_rating_psi, monitoring.MON_RATING_PSI_SQL),
+    "rating_distribution": (scoring.rating_distribution, scoring.RATING_DISTRIBUTION_SQL),
+    "hhi_table": (scoring.hhi_table, scoring.HHI_TABLE_SQL),
+    "rank_deciles": (scoring.rank_deciles, scoring.RANK_DECILES_SQL),
+    "load_quality_report": (describe.load_quality_report, describe.LOAD_QUALITY_REPORT_SQL),
+    "outlier_bounds_summary": (analysis.outlier_bounds_summary, analysis.OUTLIER_BOUNDS_SUMMARY_SQL),
 }
 
 
