@@ -27,6 +27,10 @@ def running_sums(df: DataFrame, parts: Sequence[str], order_cols: Sequence[str],
     The first order column must be numeric and non-null. Rows tied on all
     order columns receive successive sums in an unspecified order, so pass
     rows that are distinct on the order columns when ties must share.
+
+    A range that holds a single value of the first order column (a large
+    tie) is cut again by the second order column when that one is numeric,
+    so a value shared by a third of the rows still spreads over many tasks.
     """
     parts = list(parts)
     order_cols = list(order_cols)
@@ -41,14 +45,27 @@ def running_sums(df: DataFrame, parts: Sequence[str], order_cols: Sequence[str],
     )
     base = df.join(edges, parts, "left")
     base = base.withColumn("_range", bin_left(F.col(first).cast("double"), F.col("_edges"))).drop("_edges")
-    totals = base.groupBy(*parts, "_range").agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
-    wo = Window.partitionBy(*parts).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*parts, "_range",
-                            *[F.coalesce(F.sum(f"_t_{c}").over(wo), F.lit(0)).alias(f"_o_{c}") for c in sum_cols])
-    wi = Window.partitionBy(*parts, "_range").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding,
-                                                                               Window.currentRow)
-    out = base.join(offsets, parts + ["_range"])
+    second = order_cols[1] if len(order_cols) > 1 else None
+    numeric_second = second is not None and dict(df.dtypes)[second] in (
+        "tinyint", "smallint", "int", "bigint", "float", "double")
+    if numeric_second:
+        sub = base.groupBy(*parts, "_range").agg(
+            (F.min(first) == F.max(first)).alias("_tied"),
+            F.array_sort(F.array_distinct(F.percentile_approx(F.col(second).cast("double"), probs, accuracy)))
+            .alias("_sub_edges"))
+        base = base.join(sub, [*parts, "_range"]).withColumn(
+            "_sub", F.when(F.col("_tied"), bin_left(F.col(second).cast("double"), F.col("_sub_edges")))
+            .otherwise(F.lit(0))).drop("_tied", "_sub_edges")
+    else:
+        base = base.withColumn("_sub", F.lit(0))
+    keys = [*parts, "_range", "_sub"]
+    totals = base.groupBy(*keys).agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
+    wo = Window.partitionBy(*parts).orderBy("_range", "_sub").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(*keys, *[F.coalesce(F.sum(f"_t_{c}").over(wo), F.lit(0)).alias(f"_o_{c}")
+                                     for c in sum_cols])
+    wi = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    out = base.join(offsets, keys)
     for c in sum_cols:
         out = out.withColumn(f"cum_{c}", F.sum(c).over(wi) + F.col(f"_o_{c}"))
-    out = out.drop("_range", *[f"_o_{c}" for c in sum_cols])
+    out = out.drop("_range", "_sub", *[f"_o_{c}" for c in sum_cols])
     return out.drop("_all") if single else out

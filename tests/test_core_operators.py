@@ -100,3 +100,15 @@ def test_two_sample_ks_exact_p_by_enumeration():
 def test_kolmogorov_distribution_reference_value():
     # Marsaglia, Tsang and Wang (2003): P(D_10 < 0.274) = 0.6284796154565043
     assert math.isclose(D.kolmogorov_cdf(10, 0.274), 0.6284796154565043, rel_tol=1e-12)
+
+
+def test_running_sums_split_a_huge_tie_by_the_next_column(spark):
+    rng = np.random.default_rng(9)
+    n = 20000
+    # a third of the rows share one score; the tie is ordered by the id column
+    score = np.where(rng.random(n) < 0.34, 0.5, rng.random(n).round(3))
+    pdf = pd.DataFrame({"s": score, "id": rng.permutation(n).astype("int64"), "one": 1})
+    got = running_sums(spark.createDataFrame(pdf).repartition(7), [], ["s", "id"], ["one"], n_ranges=32).toPandas()
+    want = pdf.sort_values(["s", "id"]).assign(rank=np.arange(1, n + 1))
+    m = got.merge(want, on=["s", "id"])
+    assert (m["cum_one"] == m["rank"]).all()
