@@ -162,3 +162,14 @@ def save_model_and_bins(spark: SparkSession, base_dir: str) -> DataFrame:
     return spark.createDataFrame(
         [(t, c, float(meta["threshold"]), n_bins, out) for t, c in rows_out],
         "term string, coef double, threshold double, n_bin_rows long, path string")
+
+
+def tree_feature_importance(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Importance share (%) of each input of the random-forest benchmark, largest first."""
+    _, model = _fit_tree(spark, base_dir, "rf")
+    names = [*TREE_NUMERIC, *TREE_CATEGORICAL]
+    imp = model.stages[-1].featureImportances.toArray()
+    total = float(imp.sum()) or 1.0
+    rows = sorted(((n, float(v) * 100.0 / total) for n, v in zip(names, imp)), key=lambda r: (-r[1], r[0]))
+    return spark.createDataFrame([(n, v, i + 1) for i, (n, v) in enumerate(rows)],
+                                 "feature string, share_pct double, rank int")

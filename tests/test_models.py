@@ -100,3 +100,10 @@ def test_boosted_trees_law_and_repeatability(spark, sf001):
     assert auc >= raw_auc - 0.05
     p2 = MO.gbt_model_fit(spark, sf001)
     assert p1.exceptAll(p2).count() == 0
+
+
+def test_tree_importance_shares(spark, sf001):
+    t = MO.tree_feature_importance(spark, sf001).toPandas()
+    assert math.isclose(t["share_pct"].sum(), 100.0, rel_tol=1e-9)
+    assert list(t["share_pct"]) == sorted(t["share_pct"], reverse=True)
+    assert set(t["feature"]) == set(MO.TREE_NUMERIC + MO.TREE_CATEGORICAL)
