@@ -42,24 +42,55 @@ def missing_counts(df: DataFrame, columns: Sequence[str] | None = None) -> DataF
 
 
 def value_histogram(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
-    """(column, sort_num, value_text, cnt): rows per distinct present value of every column."""
-    fields = [f for f in df.schema.fields if columns is None or f.name in columns]
-    items = []
-    for f in fields:
-        num = C.as_double(f.name) if C.is_numeric(f.dataType) else F.lit(None).cast("double")
-        items.append(F.struct(F.lit(f.name).alias("column"), num.alias("sort_num"), value_text(f).alias("value_text")))
-    long = df.select(F.explode(F.array(*items)).alias("_v")).select("_v.*").filter(F.col("value_text").isNotNull())
-    return long.groupBy("column", "sort_num", "value_text").agg(F.count(F.lit(1)).alias("cnt"))
-
+    """(column, sort_num, value_text, cnt): rows per distinct present value of every column.
 
-def distinct_and_mode(hist: DataFrame) -> DataFrame:
-    """(column, distinct, top_value, top_count): mode ties go to the smallest value."""
+    Numeric columns are grouped by value (``value_text`` null) and text-like
+    columns by their text, so numbers are never formatted row by row.
+    """
+    fields = [f for f in df.schema.fields if columns is None or f.name in columns]
+    num = [f for f in fields if C.is_numeric(f.dataType)]
+    txt = [f for f in fields if not C.is_numeric(f.dataType)]
+    parts = []
+    if num:
+        items = [F.struct(F.lit(f.name).alias("column"), C.as_double(f.name).alias("sort_num")) for f in num]
+        long = df.select(F.explode(F.array(*items)).alias("_v")).select("_v.*").filter(F.col("sort_num").isNotNull())
+        parts.append(long.groupBy("column", "sort_num").agg(F.count(F.lit(1)).alias("cnt")).select(
+            "column", "sort_num", F.lit(None).cast("string").alias("value_text"), "cnt"))
+    if txt:
+        items = [F.struct(F.lit(f.name).alias("column"), value_text(f).alias("value_text")) for f in txt]
+        long = df.select(F.explode(F.array(*items)).alias("_v")).select("_v.*").filter(F.col("value_text").isNotNull())
+        parts.append(long.groupBy("column", "value_text").agg(F.count(F.lit(1)).alias("cnt")).select(
+            "column", F.lit(None).cast("double").alias("sort_num"), "value_text", "cnt"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+INTEGRAL_TYPES = (T.ByteType, T.ShortType, T.IntegerType, T.LongType)
+
+
+def integral_columns(df: DataFrame) -> list[str]:
+    return [f.name for f in df.schema.fields if isinstance(f.dataType, INTEGRAL_TYPES)]
+
+
+def distinct_and_mode(hist: DataFrame, integral: Sequence[str] = ()) -> DataFrame:
+    """(column, distinct, top_value, top_count): mode ties go to the smallest value.
+
+    Numeric modes are formatted once here; ``integral`` names the whole-number
+    columns, shown without a decimal part.
+    """
     order = F.struct((-F.col("cnt")).alias("a"), F.col("sort_num").alias("b"), F.col("value_text").alias("c"))
-    return hist.groupBy("column").agg(
+    g = hist.groupBy("column").agg(
         F.count(F.lit(1)).cast("long").alias("distinct"),
-        F.min_by("value_text", order).alias("top_value"),
+        F.min_by(F.struct("sort_num", "value_text"), order).alias("_top"),
         F.max("cnt").cast("long").alias("top_count"),
     )
+    num = F.col("_top.sort_num")
+    as_int = F.col("column").isin(list(integral)) if integral else F.lit(False)
+    text = F.when(num.isNull(), F.col("_top.value_text")).when(as_int, num.cast("long").cast("string")).otherwise(
+        num.cast("string"))
+    return g.select("column", "distinct", text.alias("top_value"), "top_count")
 
 
 def numeric_moments(df: DataFrame, columns: Sequence[str]) -> DataFrame:

@@ -28,7 +28,7 @@ def profile_table(df: DataFrame) -> DataFrame:
     """Full column profile: fill, distinct, mode, moments and percentiles of every column."""
     numeric = C.numeric_columns(df)
     miss = P.missing_counts(df)
-    dm = P.distinct_and_mode(P.value_histogram(df))
+    dm = P.distinct_and_mode(P.value_histogram(df), P.integral_columns(df))
     mom = P.numeric_moments(df, numeric).drop("filled")
     pct = P.percentiles_wide(df, numeric, P.PROFILE_PROBS, P.PROFILE_NAMES)
     t = _schema_table(df).join(miss, "column").join(dm, "column", "left").join(mom, "column", "left").join(
@@ -80,7 +80,7 @@ def describe_model_variables(spark: SparkSession, base_dir: str) -> DataFrame:
     vars_ = ["x_util", "x_income", "x_inq_cnt", "woe_util", "woe_dpd"]
     sub = ref.select(*vars_)
     miss = P.missing_counts(sub)
-    dm = P.distinct_and_mode(P.value_histogram(sub))
+    dm = P.distinct_and_mode(P.value_histogram(sub), P.integral_columns(sub))
     mom = P.numeric_moments(sub, vars_).drop("filled")
     pct = P.percentiles_wide(sub, vars_, [0.25, 0.5, 0.75], ["p25", "p50", "p75"])
     t = miss.join(dm, "column", "left").join(mom, "column").join(pct, "column", "left")
