@@ -245,7 +245,10 @@ def variable_stats(spark: SparkSession, base_dir: str, variable: str = "x_income
         .cast("long").alias("n_outlier"))
     a = a.join(outl, "_k", "left")
     ok = F.col("n_present") > 2
-    stat = lambda name: F.when(ok, F.col(name)).alias(name)
+
+    def stat(name: str) -> F.Column:
+        return F.when(ok, F.col(name)).alias(name)
+
     return a.select(
         "n_missing", "n_present", stat("mean"), stat("std"), stat("skew"), stat("kurtosis"), stat("p25"),
         stat("p50"), stat("p75"), stat("iqr"), stat("lower"), stat("upper"),

@@ -65,7 +65,10 @@ def test_anova_matches_group_moments(spark, sf001):
     got = AN.anova_by_target(spark, sf001).toPandas().set_index("has_cc")
     txn = pd.read_parquet(os.path.join(sf001, "monthly_txn.parquet"))
     own = pd.read_parquet(os.path.join(sf001, "monthly_ownership.parquet"))
-    month = lambda s: s.str.extract(r"(\d{4})[_-]?(\d{2})").agg("".join, axis=1)
+
+    def month(s):
+        return s.str.extract(r"(\d{4})[_-]?(\d{2})").agg("".join, axis=1)
+
     txn = txn.assign(m=month(txn["src_file"]))
     own = own.assign(m=month(own["src_file"]))
     j = txn.merge(own[own["has_cc"].notna()][["cust_id", "m", "has_cc"]], on=["cust_id", "m"])
