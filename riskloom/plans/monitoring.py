@@ -263,11 +263,9 @@ def backtest_exceedance(spark: SparkSession, base_dir: str) -> DataFrame:
     cube = M.maturity(monitoring_cube(spark, base_dir).filter(F.col("period") != M.REF), CFG.as_of,
                       CFG.maturity_months).filter("is_mature")
     bt = M.binomial_backtest(cube.select("period", "rating", "n", "n_bad"), group=["period"])
-    act = bt.filter((F.col("rating") >= 1) & (F.col("n") > 0))
     g = bt.filter(F.col("rating") >= 1).groupBy("period").agg(
         F.sum(F.when(F.col("n") > 0, 1).otherwise(0)).cast("int").alias("active"),
         F.sum(F.when((F.col("n") > 0) & F.col("upper_flag"), 1).otherwise(0)).cast("int").alias("exceeding"))
-    del act
     return g.select("period", "active", "exceeding",
                     (100.0 * F.try_divide(F.col("exceeding"), F.col("active"))).alias("exceed_pct"))
 
