@@ -384,3 +384,20 @@ p AS (SELECT period, CASE WHEN max(rt) > 0 AND max(mt) > 0
       FROM m JOIN ref USING (rating) GROUP BY period)
 SELECT period, psi, CASE WHEN psi < 0.10 THEN 'low' WHEN psi < 0.25 THEN 'medium' ELSE 'high' END AS label FROM p
 """
+
+REF_VS_MON_RATING_DIST_SQL = "WITH" + _CUBE_SQL + """,
+s AS (SELECT rating, sum(n) FILTER (WHERE period = 'REF') AS r, sum(n) FILTER (WHERE period <> 'REF') AS m
+      FROM cube GROUP BY rating)
+SELECT rating, coalesce(100.0 * r / nullif(sum(r) OVER (), 0), 0) AS ref_pct,
+       coalesce(100.0 * m / nullif(sum(m) OVER (), 0), 0) AS mon_pct
+FROM s QUALIFY r > 0 OR m > 0
+"""
+
+MON_BAD_RATE_SQL = "WITH" + _CUBE_SQL + """,
+br AS (SELECT period, rating, n, n_bad FROM cube WHERE period <> 'REF'
+       UNION ALL SELECT DISTINCT period, 0, n_total, n_bad_total FROM cube WHERE period <> 'REF')
+SELECT period, rating, n, n_bad, coalesce(n_bad / nullif(n, 0), 0) AS bad_rate,
+       coalesce(sum(n_bad) OVER w / nullif(sum(n) OVER w, 0), 0) AS cum_bad_rate,
+       last_day(strptime(period || '-01', '%Y-%m-%d')) <= DATE '2023-12-31' AS is_mature
+FROM br WINDOW w AS (PARTITION BY rating ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""

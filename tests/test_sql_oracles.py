@@ -32,6 +32,8 @@ CASES = {
     "rank_deciles": (scoring.rank_deciles, scoring.RANK_DECILES_SQL),
     "load_quality_report": (describe.load_quality_report, describe.LOAD_QUALITY_REPORT_SQL),
     "outlier_bounds_summary": (analysis.outlier_bounds_summary, analysis.OUTLIER_BOUNDS_SUMMARY_SQL),
+    "ref_vs_mon_rating_dist": (monitoring.ref_vs_mon_rating_dist, monitoring.REF_VS_MON_RATING_DIST_SQL),
+    "mon_bad_rate": (monitoring.mon_bad_rate, monitoring.MON_BAD_RATE_SQL),
 }
 
 
