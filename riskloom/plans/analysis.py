@@ -235,3 +235,21 @@ SELECT variable, n_outlier, 100.0 * n_outlier / n AS outlier_pct, lower, upper,
        row_number() OVER (ORDER BY 100.0 * n_outlier / n DESC NULLS LAST, variable)::INT AS rank
 FROM b JOIN c USING (variable)
 """
+
+
+PSI_DISCRETE_VALUES_SQL = """
+WITH s AS (SELECT CASE WHEN snapshot_date < DATE '2021-08-01' THEN 'p' ELSE 'q' END AS side, woe_util, woe_dpd
+           FROM score_ref UNION ALL SELECT 'q', woe_util, woe_dpd FROM score_live),
+l AS (SELECT side, 'woe_util' AS variable, woe_util AS v FROM s UNION ALL SELECT side, 'woe_dpd', woe_dpd FROM s),
+tot AS (SELECT variable, count(*) FILTER (WHERE side = 'p') AS P, count(*) FILTER (WHERE side = 'q') AS Q
+        FROM l GROUP BY variable),
+c AS (SELECT variable, v, count(*) FILTER (WHERE side = 'p') AS np, count(*) FILTER (WHERE side = 'q') AS nq
+      FROM l WHERE v IS NOT NULL AND NOT isnan(v::VARCHAR::DOUBLE) GROUP BY variable, v),
+x AS (SELECT c.variable, np, greatest(np / P, 1e-4) AS p, greatest(nq / Q, 1e-4) AS q FROM c JOIN tot USING (variable)),
+g AS (SELECT variable, count(*)::INT AS n_bins,
+             CASE WHEN count(*) FILTER (WHERE np > 0) < 2 THEN 0 ELSE sum((q - p) * ln(q / p)) END AS psi
+      FROM x GROUP BY variable)
+SELECT variable, n_bins, psi,
+       CASE WHEN psi < 0.10 THEN 'stable' WHEN psi < 0.25 THEN 'slight shift' ELSE 'critical' END AS label
+FROM g
+"""

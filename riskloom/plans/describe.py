@@ -595,3 +595,24 @@ SELECT "column", missing, 100.0 * missing / n AS missing_pct,
             WHEN 100.0 * missing / n >= 5 THEN 'medium' ELSE 'low' END AS band
 FROM m, r
 """
+
+NULL_INVENTORY_SQL = """
+WITH m AS (
+  UNPIVOT (SELECT count(*) - count(cust_id) AS cust_id, count(*) - count(snapshot_date) AS snapshot_date,
+                  count(*) FILTER (WHERE pd IS NULL OR isnan(pd::VARCHAR::DOUBLE)) AS pd,
+                  count(*) - count(rating_grade) AS rating_grade, count(*) - count(default_flag) AS default_flag,
+                  count(*) FILTER (WHERE x_util IS NULL OR isnan(x_util::VARCHAR::DOUBLE)) AS x_util,
+                  count(*) - count(x_dpd_max) AS x_dpd_max, count(*) - count(x_inq_cnt) AS x_inq_cnt,
+                  count(*) - count(x_tenure_m) AS x_tenure_m,
+                  count(*) FILTER (WHERE x_income IS NULL OR isnan(x_income::VARCHAR::DOUBLE)) AS x_income,
+                  count(*) - count(x_segment) AS x_segment,
+                  count(*) FILTER (WHERE woe_util IS NULL OR isnan(woe_util::VARCHAR::DOUBLE)) AS woe_util,
+                  count(*) FILTER (WHERE woe_dpd IS NULL OR isnan(woe_dpd::VARCHAR::DOUBLE)) AS woe_dpd,
+                  count(*) - count(model_version) AS model_version, count(*) - count(ingest_ts) AS ingest_ts
+           FROM score_live)
+  ON COLUMNS(*) INTO NAME "column" VALUE missing),
+r AS (SELECT count(*) AS n FROM score_live)
+SELECT "column", missing, 100.0 * missing / n AS missing_pct,
+       row_number() OVER (ORDER BY missing DESC, "column")::INT AS rank
+FROM m, r
+"""

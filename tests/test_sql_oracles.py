@@ -34,6 +34,8 @@ CASES = {
     "outlier_bounds_summary": (analysis.outlier_bounds_summary, analysis.OUTLIER_BOUNDS_SUMMARY_SQL),
     "ref_vs_mon_rating_dist": (monitoring.ref_vs_mon_rating_dist, monitoring.REF_VS_MON_RATING_DIST_SQL),
     "mon_bad_rate": (monitoring.mon_bad_rate, monitoring.MON_BAD_RATE_SQL),
+    "psi_discrete_values": (analysis.psi_discrete_values, analysis.PSI_DISCRETE_VALUES_SQL),
+    "null_inventory": (describe.null_inventory, describe.NULL_INVENTORY_SQL),
 }
 
 
