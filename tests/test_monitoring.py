@@ -105,3 +105,38 @@ def test_ks_and_gini_of_a_period_from_its_counts(spark, sf001):
 
 def test_column_set_check_is_empty_for_same_columns(spark, sf001):
     assert MON.column_set_check(spark, sf001).count() == 0
+
+
+def test_woe_value_psi_counts_only_reference_values(spark, sf001):
+    got = MON.mon_woe_psi(spark, sf001).toPandas().set_index(["period", "variable"])
+    ref = pd.read_parquet(os.path.join(sf001, "score_ref.parquet"))
+    live = _live(sf001)
+    live = live[live["snapshot_date"].notna()].assign(
+        period=lambda d: pd.to_datetime(d["snapshot_date"]).dt.strftime("%Y-%m"))
+    for v in ["woe_util", "woe_dpd"]:
+        r = ref[v].dropna().value_counts(normalize=True)
+        if len(r) < 2:
+            continue
+        for period, g in live.groupby("period"):
+            m = g[v][g[v].isin(r.index)].value_counts()
+            tot = m.sum()
+            psi = 0.0
+            for val, share in r.items():
+                mm = max(m.get(val, 0) / tot, 1e-8)
+                rr = max(share, 1e-8)
+                psi += (mm - rr) * math.log(mm / rr)
+            assert got.loc[(period, v), "n_counted"] == tot
+            assert math.isclose(got.loc[(period, v), "psi"], psi, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_variable_cube_bins_on_reference_deciles(spark, sf001):
+    cube = MON.variable_cube(spark, sf001).toPandas()
+    ref = pd.read_parquet(os.path.join(sf001, "score_ref.parquet"))
+    for v in ["x_util", "x_income", "x_inq_cnt"]:
+        x = ref[v].astype(float).dropna().to_numpy()
+        e = np.concatenate([[-np.inf], np.unique(np.quantile(x, [i / 10 for i in range(11)])), [np.inf]])
+        idx = np.minimum(np.searchsorted(e, x, side="right") - 1, len(e) - 2)
+        want = np.bincount(idx, minlength=len(e) - 1)
+        got = cube[(cube["period"] == "REF") & (cube["variable"] == v)].sort_values("bin")["n"].to_numpy()
+        assert (got == want).all()
+        assert want[0] == 0
