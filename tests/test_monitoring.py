@@ -140,3 +140,25 @@ def test_variable_cube_bins_on_reference_deciles(spark, sf001):
         got = cube[(cube["period"] == "REF") & (cube["variable"] == v)].sort_values("bin")["n"].to_numpy()
         assert (got == want).all()
         assert want[0] == 0
+
+
+def test_monitoring_by_segment_uses_each_segments_reference(spark, sf001):
+    got = MON.monitoring_by_segment(spark, sf001).toPandas().set_index(["segment", "period"])
+    ref = pd.read_parquet(os.path.join(sf001, "score_ref.parquet"))
+    live = _live(sf001)
+    live = live[live["snapshot_date"].notna()].assign(
+        period=lambda d: pd.to_datetime(d["snapshot_date"]).dt.strftime("%Y-%m"), rating=lambda d: _rating(d["pd"]))
+    ref = ref.assign(rating=_rating(ref["pd"]))
+    for seg in ref["x_segment"].dropna().unique():
+        r = ref[ref["x_segment"] == seg]
+        rc = np.bincount(r["rating"], minlength=27)[1:26].astype(float)
+        for period, g in live[live["x_segment"] == seg].groupby("period"):
+            mc = np.bincount(g["rating"], minlength=27)[1:26].astype(float)
+            if rc.sum() == 0 or mc.sum() == 0:
+                want = 0.0
+            else:
+                rr = np.maximum(rc / rc.sum(), 1e-8)
+                mm = np.maximum(mc / mc.sum(), 1e-8)
+                want = float(np.sum((mm - rr) * np.log(mm / rr)))
+            assert got.loc[(seg, period), "n_total"] == len(g)
+            assert math.isclose(got.loc[(seg, period), "psi"], want, rel_tol=1e-9, abs_tol=1e-12)
