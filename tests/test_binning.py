@@ -164,3 +164,15 @@ def test_optimal_binning_respects_its_rules(spark, sf001):
         assert all(a <= b for a, b in zip(rates, rates[1:])) or all(a >= b for a, b in zip(rates, rates[1:]))
         total = g[g["bin"] == "TOTAL"]["n"].iloc[0]
         assert g[g["bin"] != "TOTAL"]["n"].sum() == total
+
+
+def test_iv_by_segment_refits_inside_each_segment(spark, sf001):
+    got = DEV.iv_ranking_by_segment(spark, sf001).toPandas().set_index(["segment", "variable"])
+    train, _ = _ref(sf001)
+    for seg, g in train[train["x_segment"].notna()].groupby("x_segment"):
+        for var in VARS:
+            if g[var].astype(float).notna().sum() == 0:
+                continue
+            edges, special, has_missing, codes = pandas_bins(g, var)
+            want = sum(row[4] for row in pandas_table(g, var, edges, special, has_missing, codes))
+            assert math.isclose(got.loc[(seg, var), "iv"], want, abs_tol=1e-9)
