@@ -30,3 +30,36 @@ def test_histogram_bins_cover_every_value(spark, sf001):
     x = live["x_util"].astype(float).dropna().to_numpy()
     assert len(got) == 40 and got["n"].sum() == len(x)
     assert got["lo"].iloc[0] == x.min() and got["hi"].iloc[-1] == x.max()
+
+
+def test_category_box_stats(spark, sf001):
+    got = D.category_box_stats(spark, sf001).toPandas().set_index(["category", "default_flag"])
+    ref = pd.read_parquet(os.path.join(sf001, "score_ref.parquet"))
+    ref = ref[ref["x_segment"].notna() & ref["x_income"].notna() & ref["default_flag"].notna()]
+    med = ref.groupby("x_segment")["x_income"].median().reset_index()
+    med = med.sort_values(["x_income", "x_segment"], ascending=[False, True]).head(15)
+    rank = {c: i + 1 for i, c in enumerate(med["x_segment"])}
+    for (c, f), g in ref[ref["x_segment"].isin(rank)].groupby(["x_segment", "default_flag"]):
+        v = g["x_income"].to_numpy(float)
+        row = got.loc[(c, f)]
+        assert row["n"] == len(v) and row["cat_rank"] == rank[c]
+        np.testing.assert_allclose([row["q1"], row["median"], row["q3"]], np.quantile(v, [0.25, 0.5, 0.75]))
+
+
+def test_pair_quantile_grid(spark, sf001):
+    got = D.pair_quantile_grid(spark, sf001).toPandas().set_index(["bin_x", "bin_y"])
+    ref = pd.read_parquet(os.path.join(sf001, "score_ref.parquet"))
+    ref = ref[ref["x_util"].notna() & ref["x_income"].notna() & ref["default_flag"].notna()]
+    x, yv, t = (ref[c].to_numpy(float) for c in ["x_util", "x_income", "default_flag"])
+
+    def bins(v):
+        e = np.unique(np.quantile(v, [i / 10 for i in range(11)]))
+        return np.maximum(1, np.searchsorted(e, v, side="left"))
+
+    bx, by = bins(x), bins(yv)
+    cells = pd.DataFrame({"bx": bx, "by": by, "t": t}).groupby(["bx", "by"])["t"].agg(["size", "mean"])
+    assert len(cells) == len(got)
+    for (i, j), row in cells.iterrows():
+        assert got.loc[(i, j), "n"] == row["size"]
+        assert math.isclose(got.loc[(i, j), "bad_rate"], row["mean"], rel_tol=1e-12)
+        assert math.isclose(got.loc[(i, j), "label_x"], float(np.median(x[bx == i])), rel_tol=1e-12)
