@@ -63,3 +63,29 @@ def test_pair_quantile_grid(spark, sf001):
         assert got.loc[(i, j), "n"] == row["size"]
         assert math.isclose(got.loc[(i, j), "bad_rate"], row["mean"], rel_tol=1e-12)
         assert math.isclose(got.loc[(i, j), "label_x"], float(np.median(x[bx == i])), rel_tol=1e-12)
+
+
+def test_variable_stats(spark, sf001):
+    got = D.variable_stats(spark, sf001).first()
+    ref = pd.read_parquet(os.path.join(sf001, "score_ref.parquet"))
+    v = ref["x_income"].dropna().to_numpy(float)
+    z = v - v.mean()
+    skew = (z ** 3).mean() / (z ** 2).mean() ** 1.5
+    kurt = (z ** 4).mean() / (z ** 2).mean() ** 2 - 3
+    q1, q3 = np.quantile(v, [0.25, 0.75])
+    lo, hi = q1 - 1.5 * (q3 - q1), q3 + 1.5 * (q3 - q1)
+    assert got["n_present"] == len(v) and got["n_missing"] == ref["x_income"].isna().sum()
+    assert math.isclose(got["skew"], skew, rel_tol=1e-9) and math.isclose(got["kurtosis"], kurt, rel_tol=1e-9)
+    assert got["n_outlier"] == int(((v < lo) | (v > hi)).sum())
+    assert math.isclose(got["bad_rate_missing"], ref[ref["x_income"].isna()]["default_flag"].mean(), rel_tol=1e-12)
+
+
+def test_null_imputation_fills_from_all_rows(spark, sf001):
+    out = D.null_imputation(spark, sf001).toPandas()
+    ref = pd.read_parquet(os.path.join(sf001, "score_ref.parquet"))
+    assert len(out) == len(ref)
+    assert out[["x_util", "x_income", "x_segment", "x_dpd_max"]].notna().all().all()
+    filled = out["x_income"][ref["x_income"].isna().to_numpy()]
+    assert (filled == ref["x_income"].median()).all()
+    modes = ref["x_segment"].value_counts()
+    assert (out["x_segment"][ref["x_segment"].isna().to_numpy()] == sorted(modes[modes == modes.max()].index)[0]).all()
