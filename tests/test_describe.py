@@ -89,3 +89,29 @@ def test_null_imputation_fills_from_all_rows(spark, sf001):
     assert (filled == ref["x_income"].median()).all()
     modes = ref["x_segment"].value_counts()
     assert (out["x_segment"][ref["x_segment"].isna().to_numpy()] == sorted(modes[modes == modes.max()].index)[0]).all()
+
+
+def test_approximate_profiles_stay_within_their_tolerances(spark, sf001):
+    from riskloom.plans.loading import approx_customers_per_month
+    got = D.approx_column_profile(spark, sf001).toPandas().set_index("column")
+    txn = pd.read_parquet(os.path.join(sf001, "monthly_txn.parquet"))
+    for c in got.index:
+        v = np.sort(txn[c].astype(float).dropna().to_numpy())
+        n = len(v)
+        assert got.loc[c, "filled"] == n
+        for name, q in [("p1", 0.01), ("p25", 0.25), ("p50", 0.5), ("p99", 0.99)]:
+            val = got.loc[c, name]
+            lo, hi = np.searchsorted(v, val, side="left"), np.searchsorted(v, val, side="right")
+            assert hi > lo  # a present value
+            # a tied value holds every rank from lo to hi - 1
+            dist = 0.0 if lo <= q * n <= hi - 1 else min(abs(lo - q * n), abs(hi - 1 - q * n))
+            assert dist <= 0.001 * n + 1
+        exact = len(np.unique(v))
+        assert abs(got.loc[c, "distinct_approx"] - exact) <= 0.05 * exact
+    months = approx_customers_per_month(spark, sf001).toPandas()
+    m = txn["src_file"].str.extract(r"(\d{4})[_-]?(\d{2})").agg("".join, axis=1)
+    exact_c = txn.assign(m=m).groupby("m")["cust_id"].nunique()
+    assert months["rows"].sum() == len(txn)
+    for r in months.itertuples():
+        key = r.month_date.strftime("%Y%m")
+        assert abs(r.customers_approx - exact_c[key]) <= 0.03 * exact_c[key]
