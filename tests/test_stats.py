@@ -112,3 +112,12 @@ def test_outlier_bounds_match_numpy(spark, sf001):
         assert got.loc[v, "n_outlier"] == int(((x < lo) | (x > hi)).sum())
     dist = AN.outlier_count_distribution(spark, sf001).toPandas()
     assert dist["n_rows"].sum() == len(pdf)
+
+
+def test_target_correlation(spark, sf001):
+    got = AN.target_correlation(spark, sf001).toPandas().set_index("variable")
+    ref = pd.read_parquet(os.path.join(sf001, "score_ref.parquet"))
+    for v in got.index:
+        d = ref[[v, "default_flag"]].astype(float).dropna()
+        assert got.loc[v, "n"] == len(d)
+        assert math.isclose(got.loc[v, "abs_r"], abs(d[v].corr(d["default_flag"])), rel_tol=1e-9)
