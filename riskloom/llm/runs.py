@@ -25,3 +25,16 @@ def runs(batches: Iterator[pa.RecordBatch], keys: list[str], most: int | None =
 def pieces(table: pa.Table, most: int | None) -> Iterator[pa.Table]:
     for start in range(0, table.num_rows, most or max(1, table.num_rows)):
         yield table.slice(start, most)
+
+
+def together(found: Iterator[list[np.ndarray]], names: list[str], rows: int = 1 << 16) -> Iterator[pa.RecordBatch]:
+    """Batches of about ``rows`` rows from the columns found for each of many small groups."""
+    waiting, size = [], 0
+    for columns in found:
+        waiting.append(columns)
+        size += len(columns[0])
+        if size >= rows:
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*waiting)], names=names)
+            waiting, size = [], 0
+    if waiting:
+        yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(c)) for c in zip(*waiting)], names=names)

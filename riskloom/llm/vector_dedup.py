@@ -15,15 +15,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window, functions as F
 
 from riskloom.llm.components import components
-from riskloom.llm.runs import runs
+from riskloom.llm.runs import runs, together
 from riskloom.llm.tables import Tables
 
 NEIGHBOURS = 8
 CODES, CODE_ROWS = 12, 16
 GROUP_ROWS = 256
 BLOCK_ROWS = 1024
-ROUNDS = 8
-SETTLED = 0.002
+ROUNDS = 2  # between audits
 AUDITED = 500
 RECALL = 0.99
 
@@ -71,9 +70,9 @@ def compared(rows: DataFrame, keys: list[str], most: int) -> DataFrame:
     """Compare the rows (node, unit, floor) of each run of equal keys with each other."""
 
     def run(batches):
-        for group in runs(batches, keys, GROUP_ROWS):
-            found = best_pairs(group["node"].to_numpy(), matrix(group["unit"]), group["floor"].to_numpy(), most)
-            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], names=["node", "other", "cosine"])
+        groups = runs(batches, keys, GROUP_ROWS)
+        found = (best_pairs(g["node"].to_numpy(), matrix(g["unit"]), g["floor"].to_numpy(), most) for g in groups)
+        yield from together(found, ["node", "other", "cosine"])
 
     return rows.mapInArrow(run, PAIRS)
 
@@ -135,12 +134,14 @@ def link_counts(members: DataFrame, threshold: float) -> DataFrame:
     right = rows.select("root", F.col("other").alias("i"), F.col("own").alias("j"), "node", "unit", "copies", F.lit(False).alias("asks"))
     keys = ["root", "i", "j"]
 
+    def count(group: pa.Table) -> list[np.ndarray]:
+        asks = group["asks"].to_numpy()
+        units, copies, node = matrix(group["unit"]), group["copies"].to_numpy(), group["node"].to_numpy()
+        linked = (units[asks] @ units[~asks].T >= threshold) | (node[asks][:, None] == node[~asks])
+        return [node[asks], linked @ copies[~asks]]
+
     def run(batches):
-        for group in runs(batches, keys):
-            asks = group["asks"].to_numpy()
-            units, copies, node = matrix(group["unit"]), group["copies"].to_numpy(), group["node"].to_numpy()
-            linked = (units[asks] @ units[~asks].T >= threshold) | (node[asks][:, None] == node[~asks])
-            yield pa.RecordBatch.from_arrays([pa.array(node[asks]), pa.array(linked @ copies[~asks])], names=["node", "linked"])
+        yield from together((count(g) for g in runs(batches, keys)), ["node", "linked"])
 
     both = left.unionByName(right).repartition(*keys).sortWithinPartitions(*keys)
     return both.mapInArrow(run, "node long, linked long").groupBy("node").agg(F.sum("linked").alias("linked"))
@@ -183,16 +184,10 @@ def near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embedding
     units = tables.write(unit_vectors(df, vector, label))
     pairs, most = first_graph(units), NEIGHBOURS
     links = tables.write(audit(units, threshold))
+    graph = tables.write(nearest(pairs, threshold, most))
     while True:
-        graph = tables.write(nearest(pairs, threshold, most))
-        size = graph.count()
         for _ in range(ROUNDS):
-            better = nearest(graph.unionByName(refine(graph, units, most)), threshold, most)
-            new = tables.write(better)
-            changed = new.join(graph, ["node", "other"], "left_anti").count()
-            graph = new
-            if changed <= SETTLED * size:
-                break
+            graph = tables.write(nearest(graph.unionByName(refine(graph, units, most)), threshold, most))
         near = graph.where(F.col("cosine") >= threshold)
         roots = tables.write(components(near, "node", "other", tables))
         a, b = (roots.select(F.col("node").alias(n), F.col("root").alias(r)) for n, r in (("node", "r1"), ("other", "r2")))
@@ -200,10 +195,10 @@ def near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embedding
         if found[1] >= RECALL * found[0] or most >= 8 * NEIGHBOURS:
             break
         most *= 2
-        pairs = graph.select("node", "other", "cosine")
-    members = units.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
-    counts = link_counts(members.select("root", "node", "unit", "copies"), threshold)
-    classes = tables.write(members.join(counts, "node").select("l", "v", "root", "linked"))
+    members = units.join(roots, "node", "left")
+    counts = link_counts(members.where("root is not null").select("root", "node", "unit", "copies"), threshold)
+    joined = members.join(counts, "node", "left").select("l", "v", F.coalesce("root", "node").alias("root"), F.coalesce("linked", "copies").alias("linked"))
+    classes = tables.write(joined)
     rows = df.select(F.col(key).alias("key"), F.col(vector).alias("v"), F.col(label).alias("l")).join(classes, ["l", "v"], "left")
     rows = tables.write(rows.select("key", "root", "linked"))
     least = tables.write(rows.where("root is not null").groupBy("root").agg(F.min("key").alias("least")))
