@@ -9,6 +9,7 @@ where every document starts, so that any document can be decoded alone.
 
 from __future__ import annotations
 
+import os
 import re
 from collections.abc import Iterator
 
@@ -42,6 +43,16 @@ class TextEncoder:
         for token, i in self.library.get_vocab(with_added_tokens=False).items():
             self.bytes[i] = len(token)
 
+    _last: tuple = ((), None)
+
+    @classmethod
+    def cached(cls, spec: str, end: int) -> TextEncoder:
+        """The encoder that this Python worker made for its last task, if it is for the same tokenizer."""
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark has a task for each core already
+        if cls._last[0] != (spec, end):
+            cls._last = (spec, end), cls(spec, end)
+        return cls._last[1]
+
     def direct(self, texts: list[str]) -> list[bytes]:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
@@ -142,7 +153,7 @@ def write(df: DataFrame, path: str, tokenizer: str, end: int = 2, key: str = "do
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names=[f.split(" ")[0] for f in STORED.split(", ")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, number, keys, docs, size = TextEncoder(shared.value, end), 0, [], [], 0
+        coder, number, keys, docs, size = TextEncoder.cached(shared.value, end), 0, [], [], 0
         for batch in batches:
             for part in slices(batch, "text"):
                 for k, ids in zip(part["key"].to_pylist(), coder.encode([t or "" for t in part["text"].to_pylist()])):
