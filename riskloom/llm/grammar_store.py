@@ -88,7 +88,7 @@ def compress(ids: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
     for _ in range(ROUNDS):
         key = (symbols[:-1] << 32) | symbols[1:]
         slot = ((key.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
-        free = symbols[:-1] != end
+        free = (symbols[:-1] != end) & (symbols[1:] != end)
         owner = np.zeros(1 << HASH_BITS, np.int64)
         owner[slot[free]] = key[free]  # of pairs that share a slot, one takes part in this round
         match = free & (owner[slot] == key)
