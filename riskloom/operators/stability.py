@@ -69,7 +69,9 @@ def decile_psi(long: DataFrame, floor: float = K.PSI_FLOOR_REPORT, exact: bool =
                                   F.first("_Q").alias("_Q"), F.sum((qq - p) * F.log(qq / p)).alias("_psi"))
     psi = (F.when((F.col("_P") < min_values) | (F.col("_Q") < min_values), F.lit(None).cast("double"))
            .when(F.col("n_bins") < 1, F.lit(0.0)).otherwise(F.col("_psi")))
-    return g.select("variable", F.col("n_bins").cast("int"), psi.alias("psi"))
+    rated = g.select("variable", F.col("n_bins").cast("int"), psi.alias("psi"))
+    # A variable without base values has no bins and no PSI, but keeps its row.
+    return long.select("variable").distinct().join(rated, "variable", "left").fillna(0, ["n_bins"])
 
 
 def quartile_psi_parts(long: DataFrame, eps: float = K.PSI_FLOOR_DATE_SPLIT) -> DataFrame:

@@ -106,16 +106,26 @@ def covariance_matrix(df: DataFrame, columns: Sequence[str], centered: bool = Tr
     return m, int(row["_n"])
 
 
+def pair_correlation(x, y):
+    """Pearson correlation of two columns over rows where both are present; null where it is undefined."""
+    both = x.isNotNull() & y.isNotNull()
+    x, y = F.when(both, x), F.when(both, y)
+    r = F.try_divide(F.covar_pop(x, y), F.stddev_pop(x) * F.stddev_pop(y))
+    return F.when(~F.isnan(r), r)
+
+
 def vif_from_matrix(m: np.ndarray, n: int, k: int, centered: bool) -> list[float | None]:
     """VIF per variable from the (co)variance or cross-product matrix."""
+    varies = np.diag(m) > 0 if centered and not np.isnan(m).any() else np.ones(k, bool)
+    if not varies.all():  # a constant has no VIF and explains nothing of the others
+        rest = iter(vif_from_matrix(m[np.ix_(varies, varies)], n, int(varies.sum()), centered) if varies.any() else [])
+        return [next(rest) if v else None for v in varies]
     if k == 1:
         return [1.0]
     if n < k + 2 or np.isnan(m).any():
         return [None] * k
     if centered:
         sd = np.sqrt(np.diag(m))
-        if (sd == 0).any():
-            return [None] * k
         m = m / np.outer(sd, sd)
     try:
         inv = np.linalg.inv(m)

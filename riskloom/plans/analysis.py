@@ -45,10 +45,10 @@ def target_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     for v in vars_:
         x = C.as_double(v)
         both = x.isNotNull() & y.isNotNull()
-        exprs.append(F.struct(F.lit(v).alias("variable"), F.corr(F.when(both, x), F.when(both, y)).alias("r"),
+        exprs.append(F.struct(F.lit(v).alias("variable"), ST.pair_correlation(x, y).alias("r"),
                               F.count(F.when(both, 1)).cast("long").alias("n")))
     t = ref.agg(F.array(*exprs).alias("_a")).select(F.explode("_a").alias("_s")).select("_s.*")
-    return t.select("variable", F.when(~F.isnan("r"), F.abs("r")).alias("abs_r"), "n")
+    return t.select("variable", F.abs("r").alias("abs_r"), "n")
 
 
 def _vif_rows(spark, df, variables, centered, extra=()):

@@ -293,8 +293,10 @@ def decile_bad_rate(spark: SparkSession, base_dir: str) -> DataFrame:
     g = b.groupBy("bin").agg(F.count(F.lit(1)).cast("long").alias("n"), F.avg("y").alias("bad_rate"),
                              F.min("v").alias("min_value"), F.max("v").alias("max_value"),
                              F.first("_edges").alias("_edges"))
-    label = F.concat(F.lit("("), F.col("_edges")[F.col("bin") - 1].cast("string"), F.lit(", "),
-                     F.col("_edges")[F.col("bin")].cast("string"), F.lit("]"))
+    # Equal values have a single edge, which then is both ends of their bin.
+    low = F.get("_edges", F.col("bin") - 1)
+    high = F.coalesce(F.get("_edges", F.col("bin")), F.element_at("_edges", -1))
+    label = F.concat(F.lit("("), F.coalesce(low, high).cast("string"), F.lit(", "), high.cast("string"), F.lit("]"))
     return g.select("bin", "n", "bad_rate", "min_value", "max_value", label.alias("label"))
 
 

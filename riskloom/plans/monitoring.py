@@ -110,7 +110,7 @@ def incremental_update(spark: SparkSession, ref: DataFrame, live: DataFrame, out
     saved months are final. Stops when the live column set changed.
     """
     state = read_state(spark, out_dir)
-    if list(state["columns"]) != list(live.columns):
+    if set(state["columns"]) != set(live.columns):
         raise ValueError("live table columns changed since the saved run")
     last = state["last_period"]
     kind = state["score_kind"]
@@ -150,7 +150,7 @@ def new_data_status(spark: SparkSession, live: DataFrame, state, cfg: MonitorCon
         F.sum(F.when(is_new, 1).otherwise(0)).alias("new_rows"),
         F.min(F.when(is_new, period)).alias("first_new_period"),
         F.max(F.when(is_new, period)).alias("last_new_period"))
-    same_cols = list(state["columns"]) == list(live.columns)
+    same_cols = set(state["columns"]) == set(live.columns)
     status = (F.lit("schema_changed") if not same_cols else
               F.when(F.col("current_rows") <= F.lit(state["row_count"]), "unchanged").otherwise("new_data"))
     return stats.select(status.alias("status"), F.lit(state["row_count"]).cast("long").alias("saved_rows"),
@@ -302,7 +302,7 @@ def mon_woe_psi(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def monitoring_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Rating PSI per segment: each segment's live months against its own reference rows."""
+    """Rating PSI per segment: its live months, and all of them together (CUM), against its own reference rows."""
     ref, live = _tables(spark, base_dir)
     seg = CFG.segment
     rows = (M.scored_rows(ref.filter(F.col(seg).isNotNull()), CFG, period=M.REF, keep=[seg])
@@ -311,7 +311,12 @@ def monitoring_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     from pyspark.sql import Window
     ref_c = cube.filter(F.col("period") == M.REF).select("segment", "rating", F.col("n").alias("_rn"))
     ref_c = ref_c.withColumn("_rt", F.sum("_rn").over(Window.partitionBy("segment")))
-    mon = cube.filter(F.col("period") != M.REF)
+    mon = cube.filter(F.col("period") != M.REF).select("segment", "period", "rating", "n", "n_total")
+    whole = mon.groupBy("segment", "rating").agg(
+        F.sum("n").alias("n"), F.sum(F.when(F.col("rating") == 1, F.col("n_total")).otherwise(0)).alias("_t"))
+    mon = mon.unionByName(whole.select(
+        "segment", F.lit(M.CUM).alias("period"), "rating", "n",
+        F.sum("_t").over(Window.partitionBy("segment")).alias("n_total")))
     mon = mon.withColumn("_mt", F.sum("n").over(Window.partitionBy("segment", "period")))
     j = mon.join(ref_c, ["segment", "rating"], "left")
     part = C.psi_term(F.coalesce(F.try_divide(F.col("_rn"), F.col("_rt")), F.lit(0.0)),

@@ -78,10 +78,9 @@ def _abs_corr_with_target(df: DataFrame, columns, target: str, fill_target: bool
     exprs = []
     for c in columns:
         x = C.as_double(c)
-        both = x.isNotNull() & y.isNotNull()
-        exprs.append(F.struct(F.lit(c).alias("variable"), F.corr(F.when(both, x), F.when(both, y)).alias("_r")))
+        exprs.append(F.struct(F.lit(c).alias("variable"), ST.pair_correlation(x, y).alias("_r")))
     t = df.agg(F.array(*exprs).alias("_a")).select(F.explode("_a").alias("_s")).select("_s.*")
-    return t.select("variable", F.when(~F.isnan("_r"), F.abs("_r")).alias("corr"))
+    return t.select("variable", F.abs("_r").alias("corr"))
 
 
 def variable_recommendation(spark: SparkSession, base_dir: str) -> DataFrame:

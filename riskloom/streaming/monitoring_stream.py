@@ -71,20 +71,16 @@ def current_rating_cube(spark: SparkSession, out_dir: str) -> DataFrame:
     return g.select("period", "rating", "n", "n_bad", "n_total", "n_bad_total")
 
 
-def daily_counts_stream(stream: DataFrame, out_dir: str, cfg: MonitorConfig = CFG,
-                        watermark: str = "30 days") -> None:
-    """Rows and bads per (UTC load day, rating) in tumbling one-day windows, updated per batch."""
-    rows = stream.withWatermark(cfg.ingest, watermark).select(
-        F.window(cfg.ingest, "1 day").alias("w"), C.monitoring_rating(cfg.score).alias("rating"),
-        F.coalesce(F.col(cfg.target).cast("int"), F.lit(0)).alias("bad"))
-    agg = rows.groupBy("w", "rating").agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("n_bad"))
-
+def daily_counts_stream(stream: DataFrame, out_dir: str, cfg: MonitorConfig = CFG) -> None:
+    """Rows and bads per (UTC load day, rating): each batch adds its counts, however late its rows are."""
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.select(F.to_date(F.col("w.start")).alias("day"), "rating", "n", "n_bad",
-                  F.lit(batch_id).alias("batch_id")).write.mode("overwrite").parquet(
-            os.path.join(out_dir, "updates", f"batch_id={batch_id}"))
+        rows = df.filter(F.col(cfg.ingest).isNotNull()).select(
+            F.to_date(cfg.ingest).alias("day"), C.monitoring_rating(cfg.score).alias("rating"),
+            F.coalesce(F.col(cfg.target).cast("int"), F.lit(0)).alias("bad"))
+        counts = rows.groupBy("day", "rating").agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("n_bad"))
+        counts.write.mode("overwrite").parquet(os.path.join(out_dir, "counts", f"batch_id={batch_id}"))
 
-    _run(agg.writeStream.outputMode("update").foreachBatch(write_batch), os.path.join(out_dir, "checkpoint"))
+    _run(stream.writeStream.foreachBatch(write_batch), os.path.join(out_dir, "checkpoint"))
 
 
 def latest_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -93,8 +89,8 @@ def latest_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
 
 
 def current_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
-    u = spark.read.parquet(os.path.join(out_dir, "updates"))
-    t = latest_by_key(u, ["day", "rating"])
+    counts = spark.read.parquet(os.path.join(out_dir, "counts"))
+    t = counts.groupBy("day", "rating").agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad"))
     return t.select("day", F.col("rating").cast("int"), F.col("n").cast("long"), F.col("n_bad").cast("long"))
 
 
