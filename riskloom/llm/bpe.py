@@ -185,7 +185,7 @@ class TextCoder:
     def learn(self, words: set[str]) -> None:
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = list(words - self.known.keys())
+        new = [w for w in words if w not in self.known]
         cut = [self.pieces(w) for w in new]
         parts = list({p for c in cut for p in c})
         ids = {p: np.array(i, "<u4").tobytes() for p, i in zip(parts, self.table.encode(parts))}

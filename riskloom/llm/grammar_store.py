@@ -61,7 +61,7 @@ class TextEncoder:
         """Ids of words after a blank. They are encoded in long runs, and cut apart by the bytes that each token stands for."""
         if len(self.known) > CACHED_WORDS:
             self.known.clear()
-        new = words - self.known.keys()
+        new = {w for w in words if w not in self.known}
         bare = [w for w in new if not w or w[0].isspace() or w[-1].isspace()]
         self.known.update(zip(bare, self.direct([" " + w for w in bare])))
         new = list(new.difference(bare))

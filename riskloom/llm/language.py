@@ -103,7 +103,7 @@ class Scorer:
         cut = [LETTERS.findall(t.lower()) for t in texts]
         if len(self.known) > CACHED_WORDS:
             self.known, self.rows = {}, self.rows[:0]
-        new = list(set().union(*cut) - self.known.keys())
+        new = [w for w in set().union(*cut) if w not in self.known]
         self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
         self.rows = np.concatenate([self.rows, self.score_words(new)])
         names, scores = [], []

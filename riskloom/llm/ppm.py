@@ -160,7 +160,8 @@ def gather(segments: DataFrame) -> DataFrame:
                 seen[b""] = len(training)  # the end of a text
                 for t, train in texts:
                     if not train:
-                        seen.update(dict.fromkeys(set(t.split()) - seen.keys(), 0))
+                        for word in set(t.split()):
+                            seen.setdefault(word, 0)
                 part += 1
                 yield emit(part, int(names[start]), token_hashes(list(seen)), np.fromiter(seen.values(), np.int64, len(seen)))
                 if training:
