@@ -188,8 +188,8 @@ def learn(counts: DataFrame) -> Trie:
         kinds += [F.struct(F.lit(order).alias("kind"), gram.alias("key")), F.struct(F.lit(order + ORDER + 1).alias("kind"), F.shiftright(gram, 8).alias("key"))]
     counts = counts.groupBy("key").agg(F.sum("n").alias("n"))
     sums = counts.select(F.explode(F.array(*kinds)).alias("at"), "n").groupBy("at").agg(F.sum("n").alias("n"))
-    kept = sums.where(F.col("n") * RESOLUTION >= F.lit(total)).select("at.kind", "at.key", "n").toPandas()
-    return Trie(kept["kind"].to_numpy(int), kept["key"].to_numpy(np.int64), kept["n"].to_numpy(np.int64))
+    kept = sums.where(F.col("n") * RESOLUTION >= F.lit(total)).select("at.kind", "at.key", "n").toArrow()
+    return Trie(*(kept[c].to_numpy() for c in ("kind", "key", "n")))
 
 
 def score(df: DataFrame, train: str, key: str = "doc_id", text: str = "text") -> DataFrame:
