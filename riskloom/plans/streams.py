@@ -39,7 +39,5 @@ def reference_shares(spark: SparkSession, base_dir: str) -> list[float]:
 
 def drift_alert_stream(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_run_dir(spark, "drift_alerts")
-    ST.drift_alert_stream(_live_stream(spark, base_dir), reference_shares(spark, base_dir), out, CFG)
-    return ST.current_alerts(spark, out)
-
-
+    ST.drift_alert_stream(_live_stream(spark, base_dir), out, CFG)
+    return ST.current_alerts(spark, out, reference_shares(spark, base_dir))

@@ -3,20 +3,16 @@
 Every micro-batch is summarised into additive counts and written under
 its batch id; a replayed batch (after a crash, from the checkpointed
 source offsets) overwrites its own output, so nothing is lost or counted
-twice. Current results are the sum (or, for updated keys, the latest) of
-the batch outputs.
+twice. Current results are the sum of the batch outputs.
 """
 
 from __future__ import annotations
 
-import math
 import os
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from riskloom import constants as K
 from riskloom.config import MonitorConfig
@@ -83,75 +79,31 @@ def daily_counts_stream(stream: DataFrame, out_dir: str, cfg: MonitorConfig = CF
     _run(stream.writeStream.foreachBatch(write_batch), os.path.join(out_dir, "checkpoint"))
 
 
-def latest_by_key(df: DataFrame, keys: list[str]) -> DataFrame:
-    w = Window.partitionBy(*keys).orderBy(F.col("batch_id").desc())
-    return df.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") == 1).drop("_r", "batch_id")
-
-
 def current_daily_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     counts = spark.read.parquet(os.path.join(out_dir, "counts"))
     t = counts.groupBy("day", "rating").agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad"))
     return t.select("day", F.col("rating").cast("int"), F.col("n").cast("long"), F.col("n_bad").cast("long"))
 
 
-ALERT_SCHEMA = T.StructType([
-    T.StructField("period", T.StringType()), T.StructField("psi", T.DoubleType()),
-    T.StructField("level", T.StringType()), T.StructField("alert", T.BooleanType()),
-])
-STATE_SCHEMA = T.StructType([T.StructField("counts", T.ArrayType(T.LongType()))])
-
-
-def _psi(ref_shares: list[float], counts: list[int], floor: float) -> float:
-    total = sum(counts)
-    if total == 0 or sum(ref_shares) == 0:
-        return 0.0
-    out = 0.0
-    for r, c in zip(ref_shares, counts):
-        m = max(c / total, floor)
-        rr = max(r, floor)
-        out += (m - rr) * math.log(m / rr)
-    return out
-
-
-def _level(psi: float) -> str:
-    for limit, name in K.PSI_MONITOR:
-        if psi < limit:
-            return name
-    return K.PSI_MONITOR_ABOVE
-
-
-def make_drift_detector(ref_shares: list[float], alert_at: float, floor: float):
-    """Stateful function per live period: accumulate the 25 rating counts, emit the current PSI."""
-
-    def detect(key, batches, state):
-        counts = list(state.get[0]) if state.exists else [0] * K.N_RATINGS
-        for pdf in batches:
-            r = pdf["rating"].to_numpy()
-            for k in range(1, K.N_RATINGS + 1):
-                counts[k - 1] += int((r == k).sum())
-        state.update((counts,))
-        psi = _psi(ref_shares, counts, floor)
-        yield pd.DataFrame({"period": [key[0]], "psi": [psi], "level": [_level(psi)], "alert": [psi >= alert_at]})
-
-    return detect
-
-
-def drift_alert_stream(stream: DataFrame, ref_shares: list[float], out_dir: str, cfg: MonitorConfig = CFG,
-                       alert_at: float = 0.25) -> None:
-    """PSI of each live period's rating mix against the reference, re-evaluated as rows arrive."""
-    rows = stream.filter(F.col(cfg.date).isNotNull()).select(
-        M.period_label(cfg.date, cfg.freq).alias("period"), C.monitoring_rating(cfg.score).alias("rating"))
-    alerts = rows.groupBy("period").applyInPandasWithState(
-        make_drift_detector(ref_shares, alert_at, K.PSI_FLOOR_MONITOR), ALERT_SCHEMA, STATE_SCHEMA, "update",
-        GroupStateTimeout.NoTimeout)
-
+def drift_alert_stream(stream: DataFrame, out_dir: str, cfg: MonitorConfig = CFG) -> None:
+    """Rating counts behind the drift alerts: each batch adds rows per (live period, rating)."""
     def write_batch(df: DataFrame, batch_id: int) -> None:
-        df.withColumn("batch_id", F.lit(batch_id)).write.mode("overwrite").parquet(
-            os.path.join(out_dir, "alerts", f"batch_id={batch_id}"))
+        rows = df.filter(F.col(cfg.date).isNotNull()).select(
+            M.period_label(cfg.date, cfg.freq).alias("period"), C.monitoring_rating(cfg.score).alias("rating"))
+        rows.groupBy("period", "rating").agg(F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
+            os.path.join(out_dir, "ratings", f"batch_id={batch_id}"))
 
-    _run(alerts.writeStream.outputMode("update").foreachBatch(write_batch), os.path.join(out_dir, "checkpoint"))
+    _run(stream.writeStream.foreachBatch(write_batch), os.path.join(out_dir, "checkpoint"))
 
 
-def current_alerts(spark: SparkSession, out_dir: str) -> DataFrame:
-    a = spark.read.parquet(os.path.join(out_dir, "alerts"))
-    return latest_by_key(a, ["period"]).select("period", "psi", "level", "alert")
+def current_alerts(spark: SparkSession, out_dir: str, ref_shares: list[float], alert_at: float = 0.25) -> DataFrame:
+    """PSI of each live period's rating mix, over all rows that have arrived, against the reference shares."""
+    counts = spark.read.parquet(os.path.join(out_dir, "ratings"))
+    of_rating = [F.sum(F.when(F.col("rating") == k, F.col("n")).otherwise(0)) for k in range(1, K.N_RATINGS + 1)]
+    rated = counts.groupBy("period").agg(F.array(*of_rating).alias("_n"))
+    total = F.aggregate("_n", F.lit(0).cast("long"), lambda s, x: s + x)
+    parts = F.zip_with("_n", C.double_array(ref_shares), lambda n, r: C.psi_term(r, n / F.col("_total"), K.PSI_FLOOR_MONITOR))
+    psi = F.when((F.col("_total") > 0) & F.lit(sum(ref_shares) > 0),
+                 F.aggregate(parts, F.lit(0.0), lambda s, x: s + x)).otherwise(0.0)
+    return rated.withColumn("_total", total).select("period", psi.alias("psi")).select(
+        "period", "psi", C.psi_monitor_label(F.col("psi")).alias("level"), (F.col("psi") >= alert_at).alias("alert"))
