@@ -77,7 +77,7 @@ def tree_arrays(gbt_model) -> list[dict]:
     """
     out = []
     for tree, weight in zip(gbt_model.trees, gbt_model.treeWeights):
-        feat, thr, left, right, value = [], [], [], [], []
+        feat, thr, left, right, value, cats = [], [], [], [], [], {}
 
         def walk(node) -> int:
             idx = len(value)
@@ -89,15 +89,17 @@ def tree_arrays(gbt_model) -> list[dict]:
             if node.getClass().getSimpleName() == "InternalNode":
                 split = node.split()
                 feat[idx] = int(split.featureIndex())
-                thr[idx] = float(split.threshold()) if split.getClass().getSimpleName() == "ContinuousSplit" \
-                    else float("nan")
+                if split.getClass().getSimpleName() == "ContinuousSplit":
+                    thr[idx] = float(split.threshold())
+                else:
+                    cats[idx] = np.array(list(split.leftCategories()))
                 left[idx] = walk(node.leftChild())
                 right[idx] = walk(node.rightChild())
             return idx
 
         walk(tree._java_obj.rootNode())
         out.append({"w": float(weight), "f": np.array(feat), "t": np.array(thr), "l": np.array(left),
-                    "r": np.array(right), "v": np.array(value)})
+                    "r": np.array(right), "v": np.array(value), "c": cats})
     return out
 
 
@@ -121,6 +123,9 @@ def path_contributions(trees: list[dict], x: np.ndarray) -> np.ndarray:
             idx = np.where(active)[0]
             fi = f[idx]
             go_left = x[idx, fi] <= t["t"][node[idx]]
+            for split, left in t["c"].items():  # nodes that split by a set of categories
+                here = node[idx] == split
+                go_left[here] = np.isin(x[idx[here], fi[here]], left)
             child = np.where(go_left, t["l"][node[idx]], t["r"][node[idx]])
             delta = t["w"] * (t["v"][child] - t["v"][node[idx]])
             np.add.at(contrib, (idx, fi), delta)

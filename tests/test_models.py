@@ -107,3 +107,21 @@ def test_tree_importance_shares(spark, sf001):
     assert math.isclose(t["share_pct"].sum(), 100.0, rel_tol=1e-9)
     assert list(t["share_pct"]) == sorted(t["share_pct"], reverse=True)
     assert set(t["feature"]) == set(MO.TREE_NUMERIC + MO.TREE_CATEGORICAL)
+
+
+def test_contributions_add_up_with_category_splits(spark):
+    from pyspark.ml.classification import GBTClassifier
+    from pyspark.ml.feature import VectorAssembler, VectorIndexer
+    rng = np.random.default_rng(3)  # made-up rows: the outcome depends on a set of categories
+    kind, x = rng.integers(0, 6, 600), rng.normal(size=600)
+    y = (np.isin(kind, [1, 4]) ^ (x > 0.8)).astype(float)
+    rows = spark.createDataFrame(pd.DataFrame({"kind": kind.astype(float), "x": x, "y": y}))
+    rows = VectorAssembler(inputCols=["kind", "x"], outputCol="raw").transform(rows)
+    rows = VectorIndexer(inputCol="raw", outputCol="f", maxCategories=6).fit(rows).transform(rows)
+    model = GBTClassifier(featuresCol="f", labelCol="y", maxIter=5, maxDepth=3, seed=1).fit(rows)
+    scored = model.transform(rows).select("f", "rawPrediction").collect()
+    trees = MD.tree_arrays(model)
+    assert any(t["c"] for t in trees)
+    given = MD.path_contributions(trees, np.array([r["f"].toArray() for r in scored])).sum(1)
+    margin = np.array([r["rawPrediction"][1] for r in scored])
+    np.testing.assert_allclose(given + sum(t["w"] * t["v"][0] for t in trees), margin, atol=1e-9)
