@@ -386,6 +386,29 @@ def adhoc_chart_aggregate(spark: SparkSession, base_dir: str) -> DataFrame:
         F.count(F.lit(1)).cast("long").alias("n"))
 
 
+#: Labels of a day's bucket by chart time unit.
+TIME_UNITS = {
+    "D": "date_format(day, 'yyyy-MM-dd')", "M": "date_format(day, 'yyyy-MM')",
+    "Q": "concat(year(day), 'Q', quarter(day))", "Y": "cast(year(day) as string)",
+}
+
+
+def chart_time_units(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Income and bad rate of scored rows over their load time, by day, month, quarter and year, per model version.
+
+    Rows are added up once per day; the longer units are sums of days.
+    """
+    live = read_table(spark, base_dir, "score_live").filter(F.col("ingest_ts").isNotNull())
+    y, bad = C.as_double("x_income"), F.col(CFG.target).cast("long")
+    days = live.groupBy(F.to_date("ingest_ts").alias("day"), "model_version").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(y).alias("y"), F.count(y).alias("n_y"), F.sum(bad).alias("bad"), F.count(bad).alias("n_bad"))
+    units = F.array(*[F.struct(F.lit(unit).alias("unit"), F.expr(label).alias("bucket")) for unit, label in TIME_UNITS.items()])
+    return days.withColumn("at", F.explode(units)).groupBy("at.unit", "at.bucket", "model_version").agg(
+        F.sum("n").alias("n"), F.coalesce(F.sum("y"), F.lit(0.0)).alias("y_sum"),
+        F.try_divide(F.sum("y"), F.sum("n_y")).alias("y_mean"),
+        (100.0 * F.try_divide(F.sum("bad"), F.sum("n_bad"))).alias("bad_rate_pct"))
+
+
 def oot_month_candidates(spark: SparkSession, base_dir: str) -> DataFrame:
     ref = read_table(spark, base_dir, "score_ref")
     months = ref.filter(F.col(CFG.date).isNotNull()).select(C.month_label(CFG.date).alias("month")).distinct()
@@ -537,6 +560,15 @@ SELECT date_trunc('month', snapshot_date)::DATE AS bucket, x_segment,
 FROM score_live WHERE snapshot_date IS NOT NULL GROUP BY 1, 2
 """
 
+CHART_TIME_UNITS_SQL = """
+WITH r AS (SELECT ingest_ts AT TIME ZONE 'UTC' AS t, model_version, default_flag,
+                  CASE WHEN isnan(x_income::VARCHAR::DOUBLE) THEN NULL ELSE x_income END AS y FROM score_live WHERE ingest_ts IS NOT NULL),
+u AS (SELECT 'D' AS unit, strftime(t, '%Y-%m-%d') AS bucket, * FROM r UNION ALL SELECT 'M', strftime(t, '%Y-%m'), * FROM r
+      UNION ALL SELECT 'Q', year(t) || 'Q' || quarter(t), * FROM r UNION ALL SELECT 'Y', strftime(t, '%Y'), * FROM r)
+SELECT unit, bucket, model_version, count(*) AS n, coalesce(sum(y), 0) AS y_sum, avg(y) AS y_mean, 100.0 * avg(default_flag) AS bad_rate_pct
+FROM u GROUP BY 1, 2, 3
+"""
+
 OOT_MONTH_CANDIDATES_SQL = """
 WITH m AS (SELECT DISTINCT strftime(snapshot_date, '%Y-%m') AS month FROM score_ref WHERE snapshot_date IS NOT NULL),
 r AS (SELECT month, (row_number() OVER (ORDER BY month) - 1)::INT AS position, count(*) OVER () AS n FROM m)

@@ -61,6 +61,21 @@ def migration_cube_of(ref: DataFrame, live: DataFrame, cfg: MonitorConfig = CFG,
     return M.migration_cube(r, m, cfg.id)
 
 
+def write_cube(cube: DataFrame, out_dir: str, name: str, after: str | None = None) -> None:
+    """Write a cube, or the part of it that follows the saved period ``after``.
+
+    Each part is a partition named for that period, so an update that failed
+    before its state was saved replaces its own rows when it runs again.
+    """
+    part = cube.withColumn("after", F.lit(after or "start"))
+    part.write.mode("overwrite").option("partitionOverwriteMode", "dynamic" if after else "static").partitionBy(
+        "after").parquet(os.path.join(out_dir, name))
+
+
+def read_cube(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
+    return spark.read.parquet(os.path.join(out_dir, name)).drop("after")
+
+
 def run_monitoring(spark: SparkSession, ref: DataFrame, live: DataFrame, out_dir: str,
                    cfg: MonitorConfig = CFG) -> DataFrame:
     """Whole monitoring job; writes the cubes, period metadata and saved state below ``out_dir``.
@@ -73,11 +88,11 @@ def run_monitoring(spark: SparkSession, ref: DataFrame, live: DataFrame, out_dir
         raise ValueError("reference and live column sets differ: " + str(diff.collect()))
     kind = score_kind(ref, cfg)
     cube = rating_cube_of(ref, live, cfg, kind)
-    cube.write.mode("overwrite").parquet(os.path.join(out_dir, "rating_cube"))
-    variable_cube_of(ref, live, cfg).write.mode("overwrite").parquet(os.path.join(out_dir, "variable_cube"))
+    write_cube(cube, out_dir, "rating_cube")
+    write_cube(variable_cube_of(ref, live, cfg), out_dir, "variable_cube")
     M.reference_edges(ref, list(cfg.variables)).write.mode("overwrite").parquet(os.path.join(out_dir, "bin_def"))
-    migration_cube_of(ref, live, cfg, kind).write.mode("overwrite").parquet(os.path.join(out_dir, "migration_cube"))
-    written = spark.read.parquet(os.path.join(out_dir, "rating_cube"))
+    write_cube(migration_cube_of(ref, live, cfg, kind), out_dir, "migration_cube")
+    written = read_cube(spark, out_dir, "rating_cube")
     write_period_meta(written, out_dir, cfg)
     write_state(spark, written, live, out_dir, kind)
     return written
@@ -104,10 +119,11 @@ def read_state(spark: SparkSession, out_dir: str):
 
 def incremental_update(spark: SparkSession, ref: DataFrame, live: DataFrame, out_dir: str,
                        cfg: MonitorConfig = CFG) -> DataFrame:
-    """Summarise only live periods after the saved last period and append them.
+    """Summarise only live periods after the saved last period and add them.
 
     Rows of already-saved periods (late or rescored) are ignored, as the
-    saved months are final. Stops when the live column set changed.
+    saved months are final. Stops when the live column set changed. The
+    state is saved last; a run that fails before can be repeated.
     """
     state = read_state(spark, out_dir)
     if set(state["columns"]) != set(live.columns):
@@ -115,19 +131,18 @@ def incremental_update(spark: SparkSession, ref: DataFrame, live: DataFrame, out
     last = state["last_period"]
     kind = state["score_kind"]
     period = M.period_label(cfg.date, cfg.freq)
-    new_live = live.filter(F.col(cfg.date).isNotNull() & (period > F.lit(last)))
+    year = F.lit(f"{last[:4]}-01-01").cast("date")  # labels start with the year; the scan can skip earlier ones
+    new_live = live.filter((F.col(cfg.date) >= year) & (period > F.lit(last)))
     new_rows = M.scored_rows(new_live, cfg, kind=kind)
-    M.rating_cube(new_rows).write.mode("append").parquet(os.path.join(out_dir, "rating_cube"))
+    write_cube(M.rating_cube(new_rows), out_dir, "rating_cube", last)
     edges = spark.read.parquet(os.path.join(out_dir, "bin_def"))
     vars_ = list(cfg.variables)
     vrows = new_live.select(period.alias("period"), cfg.target, *vars_)
-    M.variable_cube(vrows, edges, vars_, cfg.target).write.mode("append").parquet(
-        os.path.join(out_dir, "variable_cube"))
+    write_cube(M.variable_cube(vrows, edges, vars_, cfg.target), out_dir, "variable_cube", last)
     r = M.scored_rows(ref, cfg, period=M.REF, kind=kind, keep=[cfg.id])
     m = M.scored_rows(new_live, cfg, kind=kind, keep=[cfg.id])
-    M.migration_cube(r, m, cfg.id).write.mode("append").parquet(os.path.join(out_dir, "migration_cube"))
-    # state and metadata go to fresh folders, then become current (no in-place overwrite of what we read)
-    cube = spark.read.parquet(os.path.join(out_dir, "rating_cube"))
+    write_cube(M.migration_cube(r, m, cfg.id), out_dir, "migration_cube", last)
+    cube = read_cube(spark, out_dir, "rating_cube")
     write_period_meta(cube, out_dir, cfg)
     write_state_next(spark, cube, live, out_dir, kind)
     return cube
@@ -259,6 +274,16 @@ def binomial_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.binomial_backtest(cum.select("rating", "n", "n_bad"))
 
 
+def rating_backtest_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Binomial backtest of the mature live months inside each customer segment; rows without a segment are left out."""
+    _, live = _tables(spark, base_dir)
+    rows = M.scored_rows(live.filter(F.col(CFG.segment).isNotNull()), CFG, keep=[CFG.segment])
+    cube = M.rating_cube(rows.withColumnRenamed(CFG.segment, "segment"), group=["segment", "period"])
+    mature = M.maturity(cube, CFG.as_of, CFG.maturity_months).filter("is_mature")
+    counts = mature.groupBy("segment", "rating").agg(F.sum("n").alias("n"), F.sum("n_bad").alias("n_bad"))
+    return M.binomial_backtest(counts, ["segment"])
+
+
 def backtest_exceedance(spark: SparkSession, base_dir: str) -> DataFrame:
     cube = M.maturity(monitoring_cube(spark, base_dir).filter(F.col("period") != M.REF), CFG.as_of,
                       CFG.maturity_months).filter("is_mature")

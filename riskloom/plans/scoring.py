@@ -80,6 +80,15 @@ def rating_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return E.rating_distribution(_rated(spark, base_dir), ["split"]).drop("rated_rows")
 
 
+def ten_segment_distribution(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows, bads and bad rate over the ten fixed PD segments per split; shares count a PD of 1 or more, too."""
+    rows = _split_rows(spark, base_dir).select(
+        "split", C.threshold_class(CFG.score, K.TEN_SEGMENT_BOUNDS).alias("rating"),
+        F.coalesce(F.col(CFG.target).cast("int"), F.lit(0)).alias("_y")).filter(F.col("rating").isNotNull())
+    segments = E.rating_distribution(rows, ["split"], len(K.TEN_SEGMENT_BOUNDS))
+    return segments.drop("rated_rows").withColumnRenamed("rating", "segment")
+
+
 def hhi_table(spark: SparkSession, base_dir: str) -> DataFrame:
     d = E.rating_distribution(_rated(spark, base_dir), ["split"])
     g = d.groupBy("split").agg(F.first("rated_rows").alias("n"),
@@ -177,6 +186,19 @@ RATING_DISTRIBUTION_SQL = "WITH" + _RATED_SQL + """
 SELECT split, rating, n, n_pct, bad, good, bad_rate_pct FROM dist
 """
 
+TEN_SEGMENT_DISTRIBUTION_SQL = """
+WITH s AS (SELECT CASE WHEN snapshot_date < DATE '2021-08-01' THEN 'TRAIN' ELSE 'OOT' END AS split, pd, default_flag FROM score_ref
+           UNION ALL SELECT 'OOT', pd, default_flag FROM score_live),
+r AS (SELECT split, coalesce(default_flag, 0) AS y,
+             len(list_filter([0.1, 0.2, 0.3, 0.4, 0.5, 0.6, 0.7, 0.8, 0.9, 1.0], lambda t: t <= pd)) + 1 AS segment
+      FROM s WHERE pd IS NOT NULL AND NOT isnan(pd::VARCHAR::DOUBLE)),
+tot AS (SELECT split, count(*) AS rated FROM r GROUP BY split),
+g AS (SELECT split, rated, unnest(generate_series(1, 10)) AS segment FROM tot)
+SELECT g.split, g.segment::INT AS segment, count(r.y) AS n, 100.0 * count(r.y) / g.rated AS n_pct, coalesce(sum(r.y), 0)::BIGINT AS bad,
+       (count(r.y) - coalesce(sum(r.y), 0))::BIGINT AS good, coalesce(100.0 * sum(r.y) / nullif(count(r.y), 0), 0) AS bad_rate_pct
+FROM g LEFT JOIN r ON r.split = g.split AND r.segment = g.segment GROUP BY g.split, g.segment, g.rated
+"""
+
 HHI_TABLE_SQL = "WITH" + _RATED_SQL + """
 SELECT split, any_value(rated) AS n, sum(power(n_pct / 100.0, 2)) AS hhi,
        CASE WHEN sum(power(n_pct / 100.0, 2)) < 0.06 THEN 'balanced'

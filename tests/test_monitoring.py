@@ -5,6 +5,7 @@ import os
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from riskloom.constants import RATING_BOUNDS, RATING_MID_PD
 from riskloom.functions.distributions import binom_ppf
@@ -162,3 +163,32 @@ def test_monitoring_by_segment_uses_each_segments_reference(spark, sf001):
                 want = float(np.sum((mm - rr) * np.log(mm / rr)))
             assert got.loc[(seg, period), "n_total"] == len(g)
             assert math.isclose(got.loc[(seg, period), "psi"], want, rel_tol=1e-9, abs_tol=1e-12)
+
+
+def test_failed_update_can_be_repeated(spark, sf001, tmp_path, monkeypatch):
+    ref, live = MON._tables(spark, sf001)
+    out = str(tmp_path)
+    MON.run_monitoring(spark, ref, live.filter("ingest_ts < timestamp'2024-07-01'"), out)
+    with monkeypatch.context() as broken:
+        broken.setattr(MON, "write_state_next", lambda *_: 1 / 0)
+        with pytest.raises(ZeroDivisionError):
+            MON.incremental_update(spark, ref, live, out)
+    MON.incremental_update(spark, ref, live, out)
+    for name, keys in {"rating_cube": ["period", "rating"], "variable_cube": ["period", "variable", "bin"]}.items():
+        cube = MON.read_cube(spark, out, name).toPandas()
+        assert len(cube) and not cube.duplicated(keys).any()
+    assert MON.read_state(spark, out)["last_period"] == live.selectExpr("date_format(max(snapshot_date), 'yyyy-MM')").first()[0]
+
+
+def test_backtest_inside_segments(spark, sf001):
+    got = MON.rating_backtest_by_segment(spark, sf001).toPandas().set_index(["segment", "rating"])
+    live = _live(sf001)
+    live = live[pd.to_datetime(live["snapshot_date"]) <= pd.Timestamp("2023-12-31")]
+    live = live[live["x_segment"].notna()].assign(rating=lambda t: _rating(t["pd"]))
+    assert set(got.index.get_level_values(0)) == set(live["x_segment"])
+    for segment, rows in live.groupby("x_segment"):
+        for rating in range(1, 26):
+            row, own = got.loc[(segment, rating)], rows[rows["rating"] == rating]
+            assert (row["n"], row["n_bad"]) == (len(own), own["default_flag"].fillna(0).sum())
+            if len(own):
+                assert row["upper"] == round(binom_ppf(0.95, len(own), RATING_MID_PD[rating - 1]) / len(own), 4)

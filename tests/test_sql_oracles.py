@@ -10,6 +10,7 @@ CASES = {
     "dev_preview_metrics": (describe.dev_preview_metrics, describe.DEV_PREVIEW_METRICS_SQL),
     "variable_over_time": (describe.variable_over_time, describe.VARIABLE_OVER_TIME_SQL),
     "adhoc_chart_aggregate": (describe.adhoc_chart_aggregate, describe.ADHOC_CHART_AGGREGATE_SQL),
+    "chart_time_units": (describe.chart_time_units, describe.CHART_TIME_UNITS_SQL),
     "oot_month_candidates": (describe.oot_month_candidates, describe.OOT_MONTH_CANDIDATES_SQL),
     "segment_filter": (describe.segment_filter, describe.SEGMENT_FILTER_SQL),
     "category_capping": (describe.category_capping, describe.CATEGORY_CAPPING_SQL),
@@ -28,6 +29,7 @@ CASES = {
     "cumulative_summary": (monitoring.cumulative_summary, monitoring.CUMULATIVE_SUMMARY_SQL),
     "mon_rating_psi": (monitoring.mon_rating_psi, monitoring.MON_RATING_PSI_SQL),
     "rating_distribution": (scoring.rating_distribution, scoring.RATING_DISTRIBUTION_SQL),
+    "ten_segment_distribution": (scoring.ten_segment_distribution, scoring.TEN_SEGMENT_DISTRIBUTION_SQL),
     "hhi_table": (scoring.hhi_table, scoring.HHI_TABLE_SQL),
     "rank_deciles": (scoring.rank_deciles, scoring.RANK_DECILES_SQL),
     "load_quality_report": (describe.load_quality_report, describe.LOAD_QUALITY_REPORT_SQL),
