@@ -63,8 +63,8 @@ def terms(words: Column) -> Column:
 
 def paragraphs(df: DataFrame, key: str, text: str) -> DataFrame:
     """(key, at, words): the lines of every text that have words."""
-    lines = df.select(F.col(key).alias("key"), F.posexplode(F.split(text, "\n")).alias("at", "line"))
-    return lines.select("key", "at", word_list(F.col("line")).alias("words")).where(F.size("words") > 0)
+    lines = F.transform(F.split(text, "\n"), word_list)  # before the rows are made, so that no filter cuts them again
+    return df.select(F.col(key).alias("key"), F.posexplode(lines).alias("at", "words")).where(F.size("words") > 0)
 
 
 def notices(spark: SparkSession) -> DataFrame:
@@ -129,8 +129,8 @@ def scan(df: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """
     weights, intercepts, families, least = learn(df, key, text)
     # Without a term that speaks for some family against unknown, a paragraph is unknown, whatever else it says.
-    telling = weights.where(F.exists("w", lambda x: x > F.col("w")[0])).select(F.explode(F.split("term", " ")).alias("word")).distinct()
-    telling = [r[0] for r in telling.collect()]  # words of at most TERMS terms
+    telling = weights.where(F.exists("w", lambda x: x > F.col("w")[0])).select("term").collect()  # at most TERMS rows
+    telling = sorted({max(r["term"].split(" "), key=len) for r in telling})  # who has a term has its longest word
     some = paragraphs(df, key, text).where(F.arrays_overlap("words", F.lit(telling)) if telling else F.lit(False))
     by = ["key", "at", "words"]
     sure = score(some.distinct(), weights, intercepts, families, by).where(F.col("probability") >= least)
