@@ -11,10 +11,12 @@ from __future__ import annotations
 
 import os
 import re
+import string
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
@@ -23,23 +25,24 @@ from riskloom.llm.batches import slices
 
 BLOCK_IDS = 2 << 20
 ROUNDS, PAIRS, LEAST, HASH_BITS = 6, 4096, 24, 18
-CACHED_WORDS = 500_000
-RUN_WORDS = 4096
-#: Blanks that the tokenizer's patterns treat together with their neighbours.
-KNOTTED = re.compile(r"\s \s|  |[\x1c-\x1f]")
+CACHED_PIECES = 500_000
+RUN_PIECES = 4096
+LETTERS = np.isin(np.arange(256), np.frombuffer(string.ascii_letters.encode(), np.uint8))
+SIGNS = ~LETTERS & (np.arange(256) < 128)
+#: Pieces that begin and end like those inside a text, so that patterns cut between any two of them.
+INNER = re.compile(rb"[\x00-@\[-`{-\x7f].*(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])", re.DOTALL)
 STORED = "shard int, block int, keys array<long>, starts binary, rules binary, lengths binary, symbols binary, ids long"
 
 
 class TextEncoder:
-    """Encodes texts with the ``tokenizers`` library, each distinct word with its blank once."""
+    """Encodes texts with the ``tokenizers`` library, each distinct piece of text once."""
 
     def __init__(self, spec: str, end: int):
         self.library = Tokenizer.from_str(spec)
         self.end = np.uint32(end).tobytes()
-        added = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.special = re.compile("|".join(map(re.escape, added)) if added else r"(?!)")
-        self.known: dict[str, bytes] = {}
-        self.bytes = np.zeros(1 << 20, np.int64)  # of each token; its name has one letter for each byte
+        self.added = [t.content for t in self.library.get_added_tokens_decoder().values()]
+        self.known: dict[bytes, bytes] = {}
+        self.bytes = np.zeros(self.library.get_vocab_size() + len(self.added), np.int64)  # of each token; its name has one letter for each byte
         for token, i in self.library.get_vocab(with_added_tokens=False).items():
             self.bytes[i] = len(token)
 
@@ -57,29 +60,68 @@ class TextEncoder:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def learn(self, words: set[str]) -> None:
-        """Ids of words after a blank. They are encoded in long runs, and cut apart by the bytes that each token stands for."""
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = {w for w in words if w not in self.known}
-        bare = [w for w in new if not w or w[0].isspace() or w[-1].isspace()]
-        self.known.update(zip(bare, self.direct([" " + w for w in bare])))
-        new = list(new.difference(bare))
-        runs = [new[at : at + RUN_WORDS] for at in range(0, len(new), RUN_WORDS)]
-        for run, ids in zip(runs, self.direct([" " + " ".join(r) for r in runs])):
+    def learn(self, pieces: list[bytes]) -> None:
+        """Ids of pieces. They are encoded in long runs, and cut apart by the bytes that each token stands for."""
+        if len(self.known) > CACHED_PIECES:
+            self.known = {p: self.known[p] for p in pieces if p in self.known}
+        new = [p for p in pieces if p not in self.known]
+        inner = [p for p in new if INNER.fullmatch(p)]
+        alone = [p for p in new if not INNER.fullmatch(p)]
+        runs = []
+        for at in range(0, len(inner), RUN_PIECES):
+            run = inner[at : at + RUN_PIECES]
+            text = b"".join(run).decode()
+            if any(a in text for a in self.added):
+                alone += run
+            else:
+                runs.append((run, text))
+        self.known.update(zip(alone, self.direct([p.decode() for p in alone])))
+        for (run, _), ids in zip(runs, self.direct([text for _, text in runs])):
             ends = np.cumsum(self.bytes[np.frombuffer(ids, "<u4")])
-            stops = np.cumsum([len(w.encode("utf-8", "replace")) + 1 for w in run])
-            at = [0, *((np.searchsorted(ends, stops) + 1) * 4).tolist()]
-            self.known.update((w, ids[a:b]) for w, a, b in zip(run, at, at[1:]))
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Ids of each text and the end id, as little-endian unsigned 32-bit integers."""
-        simple = [not KNOTTED.search(t) and not self.special.search(t) for t in texts]
-        rest = iter(self.direct([t for t, s in zip(texts, simple) if not s]))
-        cut = [t.split(" ") if s else None for t, s in zip(texts, simple)]
-        first = iter(self.direct([c[0] for c in cut if c]))
-        self.learn(set().union(*(c[1:] for c in cut if c)))
-        return [b"".join([next(first), *map(self.known.__getitem__, c[1:]), self.end]) if c else next(rest) + self.end for c in cut]
+            at = [0, *((np.searchsorted(ends, np.cumsum([len(p) for p in run])) + 1) * 4).tolist()]
+            self.known.update((p, ids[a:b]) for p, a, b in zip(run, at, at[1:]))
+
+    def encode(self, texts: pa.Array) -> list[bytes]:
+        """Ids of each text (null: none) and the end id, as little-endian unsigned 32-bit integers."""
+        texts = pc.fill_null(texts, "")
+        pieces, stops = cut(texts)
+        coded = pieces.dictionary_encode()
+        distinct = coded.dictionary.to_pylist()
+        self.learn(distinct)
+        ids = [*map(self.known.__getitem__, distinct), self.end]
+        size = np.array([len(i) for i in ids]) // 4
+        first = np.cumsum(size) - size
+        used = np.insert(coded.indices.to_numpy().astype(np.int64), stops, len(distinct))
+        ends = np.cumsum(size[used])
+        place = np.repeat(first[used] - ends + size[used], size[used]) + np.arange(ends[-1] if len(ends) else 0)
+        joined = np.frombuffer(b"".join(ids), "<u4")[place].tobytes()
+        edges = [0, *(4 * ends[stops + np.arange(len(stops))]).tolist()]
+        out = [joined[a:b] for a, b in zip(edges, edges[1:])]
+        for token in self.added:
+            for i in np.flatnonzero(pc.match_substring(texts, token).to_numpy(zero_copy_only=False)).tolist():
+                out[i] = self.direct([texts[i].as_py()])[0] + self.end
+        return out
+
+
+def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """Pieces of all texts, and the number of pieces up to the end of each text.
+
+    A cut lies wherever an ASCII character that is no letter follows a
+    letter. The tokenizer's patterns always cut there, and never look back
+    across it, so pieces can be encoded one by one.
+    """
+    texts = texts.cast(pa.binary())
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
+    offsets = offsets - offsets[0]
+    letter = LETTERS[data]
+    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)  # À to ÿ without × and ÷
+    edge = np.zeros(len(data) + 1, bool)
+    edge[1:-1] = letter[:-1] & SIGNS[data[1:]]
+    edge[offsets] = True
+    edges = np.flatnonzero(edge).astype(np.int32)
+    pieces = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
+    return pieces, np.searchsorted(edges, offsets[1:])
 
 
 def compress(ids: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
@@ -156,7 +198,7 @@ def write(df: DataFrame, path: str, tokenizer: str, end: int = 2, key: str = "do
         coder, number, keys, docs, size = TextEncoder.cached(shared.value, end), 0, [], [], 0
         for batch in batches:
             for part in slices(batch, "text"):
-                for k, ids in zip(part["key"].to_pylist(), coder.encode([t or "" for t in part["text"].to_pylist()])):
+                for k, ids in zip(part["key"].to_pylist(), coder.encode(part["text"])):
                     if docs and size + len(ids) > 4 * BLOCK_IDS:
                         yield block(number, keys, docs)
                         number, keys, docs, size = number + 1, [], [], 0
