@@ -86,7 +86,7 @@ class TextEncoder:
         texts = pc.fill_null(texts, "")
         pieces, stops = cut(texts)
         coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
         self.learn(distinct)
         ids = [*map(self.known.__getitem__, distinct), self.end]
         size = np.array([len(i) for i in ids]) // 4
