@@ -1,11 +1,11 @@
 """Running totals over an ordered column without a single-task window.
 
 A window with ``orderBy`` but no selective ``partitionBy`` moves every row
-to one task. Here the order column is cut into value ranges by a sketch
-(``percentile_approx``); per-range totals are tiny and get their offsets
-from a small window; each range then computes its own running totals in
-parallel, shifted by its offset. Rows with equal first order values always
-land in the same range, so ties are handled inside one range.
+to one task. Here a range shuffle puts the rows in order over many
+partitions, and the result is written with the number of its range, so that
+later steps agree on the ranges. Totals per range are tiny and get their
+offsets from a small window; each range then computes its own running
+totals in parallel, shifted by its offset.
 """
 
 from __future__ import annotations
@@ -15,57 +15,28 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from riskloom.functions.columns import bin_left
-
-DEFAULT_RANGES = 512
+from riskloom.session import materialize
 
 
 def running_sums(df: DataFrame, parts: Sequence[str], order_cols: Sequence[str], sum_cols: Sequence[str],
-                 n_ranges: int = DEFAULT_RANGES, accuracy: int = 10000) -> DataFrame:
+                 n_ranges: int | None = None) -> DataFrame:
     """Add ``cum_<c>`` = inclusive running sum of c in order within ``parts``.
 
-    The first order column must be numeric and non-null. Rows tied on all
-    order columns receive successive sums in an unspecified order, so pass
-    rows that are distinct on the order columns when ties must share.
-
-    A range that holds a single value of the first order column (a large
-    tie) is cut again by the second order column when that one is numeric,
-    so a value shared by a third of the rows still spreads over many tasks.
+    Rows tied on all order columns receive successive sums in an unspecified
+    order, so pass rows that are distinct on the order columns when ties must
+    share. Rows with equal order columns lie in one range; a value that many
+    rows share is split by the order columns after it. There are ``n_ranges``
+    ranges, by default as many as the session's shuffles have partitions.
     """
-    parts = list(parts)
-    order_cols = list(order_cols)
-    single = not parts
-    if single:
-        df = df.withColumn("_all", F.lit(0))
-        parts = ["_all"]
-    first = order_cols[0]
-    probs = [i / n_ranges for i in range(1, n_ranges)]
-    edges = df.groupBy(*parts).agg(
-        F.array_sort(F.array_distinct(F.percentile_approx(F.col(first).cast("double"), probs, accuracy))).alias("_edges")
-    )
-    base = df.join(edges, parts, "left")
-    base = base.withColumn("_range", bin_left(F.col(first).cast("double"), F.col("_edges"))).drop("_edges")
-    second = order_cols[1] if len(order_cols) > 1 else None
-    numeric_second = second is not None and dict(df.dtypes)[second] in (
-        "tinyint", "smallint", "int", "bigint", "float", "double")
-    if numeric_second:
-        sub = base.groupBy(*parts, "_range").agg(
-            (F.min(first) == F.max(first)).alias("_tied"),
-            F.array_sort(F.array_distinct(F.percentile_approx(F.col(second).cast("double"), probs, accuracy)))
-            .alias("_sub_edges"))
-        base = base.join(sub, [*parts, "_range"]).withColumn(
-            "_sub", F.when(F.col("_tied"), bin_left(F.col(second).cast("double"), F.col("_sub_edges")))
-            .otherwise(F.lit(0))).drop("_tied", "_sub_edges")
-    else:
-        base = base.withColumn("_sub", F.lit(0))
-    keys = [*parts, "_range", "_sub"]
-    totals = base.groupBy(*keys).agg(*[F.sum(c).alias(f"_t_{c}") for c in sum_cols])
-    wo = Window.partitionBy(*parts).orderBy("_range", "_sub").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(*keys, *[F.coalesce(F.sum(f"_t_{c}").over(wo), F.lit(0)).alias(f"_o_{c}")
-                                     for c in sum_cols])
-    wi = Window.partitionBy(*keys).orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = base.join(offsets, keys)
-    for c in sum_cols:
-        out = out.withColumn(f"cum_{c}", F.sum(c).over(wi) + F.col(f"_o_{c}"))
-    out = out.drop("_range", "_sub", *[f"_o_{c}" for c in sum_cols])
-    return out.drop("_all") if single else out
+    order = [*parts, *order_cols]
+    ranged = df.repartitionByRange(n_ranges, *order) if n_ranges else df.repartitionByRange(*order)
+    ranged = materialize(ranged.withColumn("_range", F.spark_partition_id()))
+    ranged = ranged.withColumn("_in", F.struct(*parts, "_range"))  # a struct matches null parts too
+    totals = ranged.groupBy("_in").agg(*[F.sum(c).alias(f"_t{i}") for i, c in enumerate(sum_cols)])
+    before = Window.partitionBy(*[f"_in.{p}" for p in parts]).orderBy("_in._range").rowsBetween(
+        Window.unboundedPreceding, -1)
+    offsets = totals.select("_in", *[F.coalesce(F.sum(f"_t{i}").over(before), F.lit(0)).alias(f"_o{i}")
+                                     for i in range(len(sum_cols))])
+    inside = Window.partitionBy("_in").orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return ranged.join(offsets, "_in").select(
+        *df.columns, *[(F.sum(c).over(inside) + F.col(f"_o{i}")).alias(f"cum_{c}") for i, c in enumerate(sum_cols)])

@@ -4,7 +4,8 @@ Spark's exact ``percentile`` keeps every distinct value of a group in one
 task, which does not survive a 100 TB column. Here a bounded-memory sketch
 (``percentile_approx``) first brackets each wanted rank to a narrow value
 window; one pass counts the rows below each window, and only the rows
-inside the windows (a tiny, tie-collapsed slice) are ranked exactly.
+inside the windows (a tiny, tie-collapsed slice) are ranked exactly, over
+many tasks.
 
 Input is long form: key columns plus one non-null double value column.
 Output: one row per (keys, q_index) with the interpolated value, the same
@@ -15,37 +16,29 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from riskloom.operators.ordered import running_sums
 from riskloom.session import materialize
 
 DEFAULT_ACCURACY = 10000
-# Largest group handled by Spark's exact percentile aggregate, whose buffer holds every
-# distinct value of a group; larger groups take the bracketed path below.
-SMALL_GROUP_ROWS = 1_000_000
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    accuracy: int = DEFAULT_ACCURACY, small_group_rows: int = SMALL_GROUP_ROWS) -> DataFrame:
+                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
     """Linear-interpolated quantiles of ``value`` per key.
 
     Rows with a null value must be removed by the caller. Returns columns
-    keys..., q_index, q, n (rows of the key), quantile.
-
-    One counting pass sizes the groups first: when every group is small,
-    the exact ``percentile`` aggregate answers in one more pass; otherwise
-    the bracketed sketch path keeps each task's memory bounded.
+    keys..., q_index, q, n (rows of the key), quantile. Null keys form a
+    group of their own.
     """
     keys = list(keys)
     probs = [float(p) for p in probs]
     k = len(probs)
     v = F.col(value)
-    largest = df.groupBy(*keys).count().agg(F.max("count")).first()[0] or 0
-    if largest <= small_group_rows:
-        exact = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.percentile(v, probs).alias("_qs"))
-        return exact.select(*keys, "n", F.posexplode("_qs").alias("q_index", "quantile")).select(
-            *keys, "q_index", F.array(*[F.lit(p) for p in probs])[F.col("q_index")].alias("q"), "n", "quantile")
+    df = df.select(F.struct(F.lit(0).alias("_all"), *keys).alias("_key"), v.alias("_v"))  # a struct matches null keys too
+    names, keys, v = keys, ["_key"], F.col("_v")
     # Candidate bracket half-widths (in rank share). Each key takes the narrowest one that is
     # safe for its size: the sketch's rank error 1/accuracy plus room for the two ranks
     # around the interpolation point. Tiny keys fall back to their whole range.
@@ -74,7 +67,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     # re-planning (and re-inlining) the bracket expressions at every use
     brackets = materialize(brackets.select(*keys, "_n", lo_sel.alias("_lo"), hi_sel.alias("_hi")))
 
-    joined = df.select(*keys, v.alias("_v")).join(brackets, keys)
+    joined = df.join(brackets, keys)
     below = joined.groupBy(*keys).agg(
         F.first("_n").alias("_n"),
         F.array(*[F.sum(F.when(F.col("_v") < F.col("_lo")[i], 1).otherwise(0)) for i in range(k)]).alias("_below"),
@@ -88,8 +81,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
         .alias("q_index"),
     )
     hist = inside.groupBy(*keys, "q_index", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    w = Window.partitionBy(*keys, "q_index").orderBy("_v").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    hist = hist.withColumn("_end", F.sum("_c").over(w))
+    hist = running_sums(hist, [*keys, "q_index"], ["_v"], ["_c"]).withColumnRenamed("cum__c", "_end")
 
     q_col = F.array(*[F.lit(p) for p in probs])[F.col("q_index")]
     ranked = hist.join(below_long, keys + ["q_index"]).withColumn("_q", q_col)
@@ -108,7 +100,7 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     )
     frac = F.col("_pos") - F.col("_rlo")
     return picked.select(
-        *keys, "q_index", q_col.alias("q"), "n",
+        *[F.col("_key")[k].alias(k) for k in names], "q_index", q_col.alias("q"), "n",
         (F.col("_xlo") + frac * (F.col("_xhi") - F.col("_xlo"))).alias("quantile"),
     )
 

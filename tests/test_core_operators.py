@@ -5,7 +5,8 @@ import math
 
 import numpy as np
 import pandas as pd
-import pytest
+
+from pyspark.sql import functions as F
 
 from riskloom.functions import distributions as D
 from riskloom.operators.ordered import running_sums
@@ -25,11 +26,10 @@ def _groups():
     return pd.DataFrame(rows, columns=["k", "v"])
 
 
-@pytest.mark.parametrize("small_rows", [0, 1_000_000])
-def test_exact_quantiles_match_numpy_on_both_paths(spark, small_rows):
+def test_exact_quantiles_match_numpy(spark):
     pdf = _groups()
     df = spark.createDataFrame(pdf).repartition(5)
-    got = exact_quantiles(df, ["k"], "v", PROBS, small_group_rows=small_rows).toPandas()
+    got = exact_quantiles(df, ["k"], "v", PROBS).toPandas()
     for key, g in pdf.groupby("k"):
         want = np.quantile(g["v"].to_numpy(), PROBS)
         have = got[got["k"] == key].sort_values("q_index")["quantile"].to_numpy()
@@ -112,3 +112,16 @@ def test_running_sums_split_a_huge_tie_by_the_next_column(spark):
     want = pdf.sort_values(["s", "id"]).assign(rank=np.arange(1, n + 1))
     m = got.merge(want, on=["s", "id"])
     assert (m["cum_one"] == m["rank"]).all()
+
+
+def test_quantiles_keep_the_group_of_null_keys(spark):
+    df = spark.createDataFrame([(None, 1.0), (None, 2.0), ("a", 5.0)], "k string, v double")
+    assert {r["k"]: r["quantile"] for r in exact_quantiles(df, ["k"], "v", [0.5]).collect()} == {None: 1.5, "a": 5.0}
+    assert exact_quantiles(df, [], "v", [0.5]).first()["quantile"] == 2.0
+
+
+def test_running_sums_over_millions_of_rows(spark):
+    n = 3_000_000
+    df = spark.range(n).select(((F.col("id") * 7919) % n).alias("v"), F.lit(1).alias("one"))
+    got = running_sums(df, [], ["v"], ["one"], n_ranges=40)
+    assert got.where("cum_one = v + 1").count() == n
