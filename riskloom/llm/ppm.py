@@ -4,8 +4,13 @@ The model is a trie of byte contexts up to ORDER bytes long. A byte is
 predicted by the longest context seen in training; if it never followed it,
 the model escapes to the next shorter context, where bytes that the longer
 one had seen are excluded. Escapes weigh as much as the distinct bytes of a
-context, plus what was pruned from it. Texts are lower-cased (A-Z) and end
-with a byte that UTF-8 never uses.
+context. Texts are lower-cased (A-Z) and end with a byte that UTF-8 never
+uses.
+
+The counts of all contexts stay in a written table. They are dealt out by the
+last SHARED bytes of the context, so that each task has all that its part of
+the trie needs but the shortest contexts, which are few and go to every task.
+A segment of texts gets the scores of its own contexts only.
 
 Beside it stands a word baseline: add-one estimates over exact counts of all
 training words.
@@ -17,6 +22,7 @@ from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
@@ -28,8 +34,9 @@ ORDER = 5
 END = b"\xff"
 SYMBOLS = 256
 SEGMENT_BYTES = 8 << 20
-#: A context or continuation is kept where it makes up one in so many of the training bytes, which bounds the model.
-RESOLUTION = 1 << 22
+SHARED = 2
+#: Distinct contexts with their next byte in one task's part of the trie, on average.
+PART_ROWS = 1 << 20
 
 
 def raw(text: str | None) -> bytes:
@@ -50,64 +57,51 @@ def contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return keys[inside], np.cumsum(sizes) - sizes
 
 
+def last(key, size: int):
+    """The last ``size`` bytes of keys."""
+    return key & ((1 << 8 * size) - 1)
+
+
 class Trie:
-    """Contexts and their continuations as sorted arrays, one pair for each context length."""
+    """Contexts and their continuations as sorted arrays, one pair for each context length.
+
+    Made from counts (key, n) of full-length contexts with their next byte;
+    shorter ones are sums of them. Contexts shorter than SHARED come from
+    ``short``, the counts of SHARED bytes in the whole training text.
+    """
 
-    def __init__(self, kind: np.ndarray, key: np.ndarray, n: np.ndarray):
+    def __init__(self, key: np.ndarray, n: np.ndarray, short: tuple[np.ndarray, np.ndarray]):
         self.levels = []
         shorter = None
         for order in range(ORDER + 1):
-            grams, contexts = kind == order, kind == order + ORDER + 1
-            by = np.argsort(key[grams])
-            gram, count = key[grams][by], n[grams][by].astype(float)
-            context = np.unique(gram >> 8)  # those with a continuation left
-            by = np.argsort(key[contexts])
-            total = n[contexts][by][np.searchsorted(key[contexts][by], context)].astype(float)
-            owner = np.searchsorted(context, gram >> 8)
-            distinct, kept = np.bincount(owner, minlength=len(context)), np.bincount(owner, count, len(context))
-            level = {"gram": gram, "count": np.log10(count), "context": context, "total": total, "distinct": distinct, "kept": kept}
+            keys, counts = short if order < SHARED else (key, n)
+            gram, place = np.unique(last(keys, order + 1), return_inverse=True)
+            count = np.bincount(place, counts, len(gram))
+            context, owner = np.unique(gram >> 8, return_inverse=True)
+            total, distinct = np.bincount(owner, count, len(context)), np.bincount(owner, minlength=len(context))
+            level = {"gram": gram, "count": np.log10(count), "n": count, "context": context, "total": total, "distinct": distinct}
             level["whole"] = np.log10(total + distinct)
-            level["escape"] = np.log10(total - kept + distinct) - level["whole"]
+            level["escape"] = np.log10(distinct) - level["whole"]
             if shorter:
                 # What is left of the shorter context once this one's continuations are excluded.
-                parent = np.searchsorted(shorter["context"], context & ((1 << 8 * (order - 1)) - 1))
-                same = np.searchsorted(shorter["gram"], gram & ((1 << 8 * order) - 1))
-                taken = np.bincount(owner, 10 ** shorter["count"][same], len(context))
-                left = np.maximum(0, np.rint(shorter["total"][parent] - taken)) + shorter["distinct"][parent] - distinct
-                out = np.maximum(0, np.rint(shorter["total"][parent] - shorter["kept"][parent])) + shorter["distinct"][parent] - distinct
+                parent = np.searchsorted(shorter["context"], last(context, order - 1))
+                same = np.searchsorted(shorter["gram"], last(gram, order))
+                out = shorter["distinct"][parent] - distinct
+                left = shorter["total"][parent] - np.bincount(owner, shorter["n"][same], len(context)) + out
                 level["rest"] = np.log10(np.maximum(left, 1))
                 level["rest_escape"] = np.where(out > 0, np.log10(np.maximum(out, 1)) - level["rest"], 0.0)
             self.levels.append(level)
             shorter = level
-        longest = self.levels[ORDER]
-        self.bits = max(4, int(4 * len(longest["gram"])).bit_length())
-        self.slot_key, self.slot_score = np.full(1 << self.bits, -1), np.zeros(1 << self.bits)
-        slot = self.slot(longest["gram"])
-        self.slot_key[slot] = longest["gram"]
-        score = longest["count"] - longest["whole"][np.searchsorted(longest["context"], longest["gram"] >> 8)]
-        won = self.slot_key[slot] == longest["gram"]
-        self.slot_score[slot[won]] = score[won]
-
-    def slot(self, key: np.ndarray) -> np.ndarray:
-        return ((key.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - self.bits)).astype(np.int64)
 
     def score(self, keys: np.ndarray) -> np.ndarray:
-        """log10 probability of each byte after its context. Most are found at full length in one look."""
-        slot = self.slot(keys)
-        out = self.slot_score[slot]
-        rest = np.flatnonzero(self.slot_key[slot] != keys)
-        out[rest] = self.walk(keys[rest])
-        return out
-
-    def walk(self, keys: np.ndarray) -> np.ndarray:
-        """Down from the longest context to the first that knows the byte."""
+        """log10 probability of each byte after its context: down from the longest to the first that knows the byte."""
         out = np.zeros(len(keys))
         live, above = np.arange(len(keys)), np.full(len(keys), -1)
         for order in range(ORDER, -1, -1):
             level = self.levels[order]
             if not len(level["gram"]):
                 continue
-            gram = keys[live] & ((1 << 8 * (order + 1)) - 1)
+            gram = last(keys[live], order + 1)
             context = np.minimum(np.searchsorted(level["context"], gram >> 8), len(level["context"]) - 1)
             known = level["context"][context] == gram >> 8
             at = np.minimum(np.searchsorted(level["gram"], gram), len(level["gram"]) - 1)
@@ -143,11 +137,10 @@ def in_segments(df: DataFrame, key: str, text: str, train: str) -> DataFrame:
 
 
 def gather(segments: DataFrame) -> DataFrame:
-    """(part, segment, key, n): training counts of every word of a segment, and of byte contexts (segment -1)."""
+    """(part, segment, key, n): training counts of every word of a segment, and of its byte contexts (part -1)."""
 
     def run(batches):
         part = TaskContext.get().partitionId() << 32
-        grams, counts = [], []
         for batch in batches:
             names = np.array(batch["segment"])
             for start in np.unique(names, return_index=True)[1]:
@@ -164,13 +157,10 @@ def gather(segments: DataFrame) -> DataFrame:
                             seen.setdefault(word, 0)
                 part += 1
                 yield emit(part, int(names[start]), token_hashes(list(seen)), np.fromiter(seen.values(), np.int64, len(seen)))
-                if training:
-                    found = np.unique(contexts(training)[0], return_counts=True)
-                    grams.append(found[0])
-                    counts.append(found[1])
-        if grams:
-            key, place = np.unique(np.concatenate(grams), return_inverse=True)
-            yield emit(-1, -1, key, np.bincount(place, np.concatenate(counts)).astype(np.int64))
+                held = [t for t, train in texts if not train]
+                found, n = np.unique(contexts(training)[0], return_counts=True) if training else (np.zeros(0, np.int64),) * 2
+                asked = np.setdiff1d(contexts(held)[0], found) if held else found[:0]
+                yield emit(-1, int(names[start]), np.concatenate([found, asked]), np.concatenate([n, np.zeros(len(asked), np.int64)]))
 
     def emit(part, segment, key, n):
         columns = [np.full(len(key), part), np.full(len(key), segment), key, n]
@@ -179,17 +169,25 @@ def gather(segments: DataFrame) -> DataFrame:
     return segments.mapInArrow(run, "part long, segment long, key long, n long")
 
 
-def learn(counts: DataFrame) -> Trie:
-    """The trie from counts (key, n) of full-length contexts with their next byte; shorter ones are sums of them."""
-    total = counts.agg(F.sum("n")).first()[0] or 0
-    kinds = []
-    for order in range(ORDER + 1):
-        gram = F.col("key").bitwiseAND(F.lit((1 << 8 * (order + 1)) - 1))
-        kinds += [F.struct(F.lit(order).alias("kind"), gram.alias("key")), F.struct(F.lit(order + ORDER + 1).alias("kind"), F.shiftright(gram, 8).alias("key"))]
-    counts = counts.groupBy("key").agg(F.sum("n").alias("n"))
-    sums = counts.select(F.explode(F.array(*kinds)).alias("at"), "n").groupBy("at").agg(F.sum("n").alias("n"))
-    kept = sums.where(F.col("n") * RESOLUTION >= F.lit(total)).select("at.kind", "at.key", "n").toArrow()
-    return Trie(*(kept[c].to_numpy() for c in ("kind", "key", "n")))
+def context_scores(grams: DataFrame, tables: Tables) -> DataFrame:
+    """(segment, key, score): log10 probability of every full-length context's next byte, from training counts (segment, key, n)."""
+    counts = tables.write(grams.groupBy("key").agg(F.sum("n").alias("n")))
+    few = counts.where("n > 0").groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * SHARED) - 1)).alias("key"))
+    few = few.agg(F.sum("n").alias("n")).toArrow()  # at most 256 ** SHARED rows
+    short = grams.sparkSession.sparkContext.broadcast((few["key"].to_numpy(), few["n"].to_numpy()))
+
+    def run(batches):
+        rows = [b for b in batches if b.num_rows]
+        if rows:
+            part = pa.Table.from_batches(rows)
+            key, n = part["key"].to_numpy(), part["n"].to_numpy()
+            scores = Trie(key[n > 0], n[n > 0], short.value).score(key)
+            for at in range(0, len(key), 1 << 16):
+                yield pa.RecordBatch.from_arrays([pa.array(key[at : at + (1 << 16)]), pa.array(scores[at : at + (1 << 16)])], names=["key", "score"])
+
+    end = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
+    parts = counts.repartition(counts.count() // PART_ROWS + 1, end)
+    return grams.select("segment", "key").join(parts.mapInArrow(run, "key long, score double"), "key").select("segment", "key", "score")
 
 
 def score(df: DataFrame, train: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -205,16 +203,17 @@ def score(df: DataFrame, train: str, key: str = "doc_id", text: str = "text") ->
     tables = Tables(df.sparkSession, "ppm")
     segments = tables.write(in_segments(df, key, text, train))
     counts = tables.write(gather(segments))
-    trie = df.sparkSession.sparkContext.broadcast(learn(counts.where("segment = -1").select("key", "n")))  # bounded by RESOLUTION
+    scores = tables.write(context_scores(counts.where("part = -1").select("segment", "key", "n"), tables))
     each = Window.partitionBy("key")
-    words = counts.where("segment <> -1").select("segment", "key", F.sum("n").over(each).alias("n"), (F.col("part") == F.min("part").over(each)).alias("first"))
+    words = counts.where("part <> -1").select("segment", "key", F.sum("n").over(each).alias("n"), (F.col("part") == F.min("part").over(each)).alias("first"))
     words = tables.write(words.where("n > 0"))
     known = words.agg(F.count_if("first"), F.sum(F.when(F.col("first"), F.col("n")))).first()
     distinct, total = known[0], known[1] or 0
-    tables.drop(segments, words)
+    tables.drop(segments, words, scores)
 
-    def run(docs: pa.Table, vocabulary: pa.Table) -> pa.Table:
-        model = trie.value
+    def run(docs: pa.Table, known: pa.Table) -> pa.Table:
+        vocabulary, model = known.filter(pc.is_null(known["score"])), known.filter(pc.is_valid(known["score"])).sort_by("key")
+        grams, chances = model["key"].to_numpy(), model["score"].to_numpy()
         hashes, n = vocabulary["key"].to_numpy(), vocabulary["n"].to_numpy()
         by = np.argsort(hashes)
         hashes, n = np.append(hashes[by], 0), np.append(n[by], 0)
@@ -232,7 +231,7 @@ def score(df: DataFrame, train: str, key: str = "doc_id", text: str = "text") ->
             size += len(t)
             if size > 1 << 20 or k == len(texts) - 1:
                 keys, starts = contexts(some)
-                scores.append(np.add.reduceat(model.score(keys), starts))
+                scores.append(np.add.reduceat(chances[np.searchsorted(grams, keys)], starts))
                 some, size = [], 0
         columns = [
             docs["key"], pa.array([len(i) for i in ids], pa.int64()), pa.array([int((count[i] > 0).sum()) for i in ids], pa.int64()),
@@ -241,5 +240,6 @@ def score(df: DataFrame, train: str, key: str = "doc_id", text: str = "text") ->
         return pa.Table.from_arrays(columns, names=[key, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
 
     kind = segments.schema["key"].dataType.simpleString()
-    both = segments.groupBy("segment").cogroup(words.select("segment", "key", "n").groupBy("segment"))
+    needed = words.select("segment", "key", "n", F.lit(None).cast("double").alias("score")).unionByName(scores.withColumn("n", F.lit(0).cast("long")))
+    both = segments.groupBy("segment").cogroup(needed.groupBy("segment"))
     return both.applyInArrow(run, f"`{key}` {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")

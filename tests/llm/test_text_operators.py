@@ -141,11 +141,11 @@ def test_boilerplate_lines(spark):
 
 def ppm_score(train, text):
     order, seen = ppm.ORDER, defaultdict(Counter)
-    for t in train:
+    for t, times in Counter(train).items():
         b = [255] * order + list(ppm.raw(t)) + [255]
         for i in range(order, len(b)):
             for k in range(order + 1):
-                seen[tuple(b[i - k : i])][b[i]] += 1
+                seen[tuple(b[i - k : i])][b[i]] += times
     b, total = [255] * order + list(ppm.raw(text)) + [255], 0.0
     for i in range(order, len(b)):
         out = set()
@@ -177,6 +177,14 @@ def test_likelihood_equals_direct_computation(spark, train):
     assert sorted((str(r[0]), *r[1:4], round(r[4], 6), round(r[5], 6)) for r in found) == sorted(expected)
 
 
+def test_likelihood_knows_rare_contexts_of_a_large_corpus(spark):
+    common, rare = "the same words again " * 2000, "quixotic zephyr"
+    texts = [common] * 130 + [rare]  # over five million bytes
+    rows = [(i, t, True) for i, t in enumerate(texts)] + [(-1, rare, False), (-2, "quiz", False)]
+    found = {r["doc_id"]: r["score"] for r in ppm.score(spark.createDataFrame(rows, "doc_id long, text string, train boolean"), "train").where("doc_id < 0").collect()}
+    assert found == pytest.approx({-1: ppm_score(texts, rare), -2: ppm_score(texts, "quiz")})
+
+
 def test_license_notices(spark):
     rng = random.Random(4)
     plain = [" ".join(rng.choices("this work is a text of the version under all rights to the sea".split(), k=12)) for _ in range(300)]
