@@ -191,3 +191,15 @@ def test_license_notices(spark):
     rows = list(enumerate(plain)) + [(900, "one line\nReleased under the MIT License."), (901, "All rights reserved."), (902, None), (903, ""), (None, "Licensed under CC BY-NC 4.0.")]
     found = {(r["doc_id"], r["paragraph"]): r["family"] for r in licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert found == {(900, 1): "mit", (901, 0): "proprietary", (None, 0): "cc-by-nc"}
+
+
+def test_wrapped_license_notices(spark):
+    rng = random.Random(4)
+    plain = ["\n".join(" ".join(rng.choices("this work is a text of the version under all rights to the sea".split(), k=12)) for _ in range(3)) for _ in range(300)]
+    mit = "x = 1\n\n# Permission is hereby granted, free of charge, to any person obtaining a copy\n# of this software and associated documentation files (the \"Software\"), to deal\n# in the Software without restriction"
+    gpl = "/*\n * This program is free software: you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as published by\n * the Free Software Foundation, either version 3 of the License.\n */"
+    bsd = "Redistribution and use in source and binary forms, with or without\nmodification, are permitted provided that the following conditions are\nmet:"
+    apart = "Permission is hereby granted, free of charge, to any person obtaining a copy\n\nof this software and associated documentation files"
+    rows = list(enumerate(plain)) + [(900, mit), (901, gpl), (902, bsd), (903, apart), (904, "words\nReleased under the MIT License.\nmore words"), (None, mit)]
+    found = sorted(((r["doc_id"], r["paragraph"], r["family"]) for r in licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str)
+    assert found == [(900, 2, "mit"), (901, 1, "gpl"), (902, 0, "bsd"), (904, 1, "mit"), (None, 2, "mit")]
