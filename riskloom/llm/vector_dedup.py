@@ -3,9 +3,11 @@
 A graph of near neighbours starts from rows that share random sign codes and
 is refined in rounds: the neighbours of a vector, and those that have it as
 a neighbour, are compared with each other, because a neighbour's neighbour is
-often a neighbour. Lists full of near-duplicates are enlarged. Edges above
-the threshold give the components; inside these, links are counted exactly.
-A brute-force sample audits what the graph has found.
+often a neighbour. Lists full of near-duplicates are enlarged. All pairs above
+the threshold that were met give the components; inside these, links are
+counted exactly. A brute-force sample audits what was found: until it passes,
+new sign codes bring vectors of different components together. Where links are
+so rare that the sample grows to the whole table, it is the result itself.
 """
 
 from __future__ import annotations
@@ -23,7 +25,8 @@ CODES, CODE_ROWS = 12, 16
 GROUP_ROWS = 256
 BLOCK_ROWS = 1024
 ROUNDS = 2  # between audits
-AUDITED = 500
+#: Vectors drawn for the audit at first and at most at once; how many with links it needs.
+AUDITED, DRAWN_ROWS, LINKED = 500, 4096, 200
 RECALL = 0.99
 
 
@@ -77,10 +80,16 @@ def compared(rows: DataFrame, keys: list[str], most: int) -> DataFrame:
     return rows.mapInArrow(run, PAIRS)
 
 
-def first_graph(units: DataFrame) -> DataFrame:
-    """Neighbours among vectors with equal sign codes. Common codes are cut into groups in an order of their own per code."""
+def coded_pairs(units: DataFrame, turn: int = 0) -> DataFrame:
+    """Neighbours among vectors with equal sign codes. Common codes are cut into groups in an order of their own per code.
+
+    Each ``turn`` has codes of its own, which get longer so that fewer
+    vectors share one. If ``units`` have a component (root), one vector
+    stands for all of a component with the same code.
+    """
     largest = units.groupBy("space").count().agg(F.max("count")).first()[0] or 1
-    bits = min(30, max(1, int(np.log2(max(2, largest / CODE_ROWS)))))
+    bits = min(30, max(1, int(np.log2(max(2, largest / CODE_ROWS)))) + 2 * turn)
+    root = "root" if "root" in units.columns else "node"
 
     def run(batches):
         planes: dict[int, np.ndarray] = {}
@@ -89,16 +98,19 @@ def first_graph(units: DataFrame) -> DataFrame:
             for size in np.unique(lengths):
                 part = batch.filter(pa.array(lengths == size))
                 if size not in planes:
-                    planes[size] = np.random.default_rng(size).normal(size=(size, CODES * bits))
+                    planes[size] = np.random.default_rng([size, turn]).normal(size=(size, CODES * bits))
                 signs = (matrix(part["unit"]) @ planes[size] > 0).reshape(-1, CODES, bits)
                 code = (signs << np.arange(bits)).sum(2)
                 for k in range(CODES):
-                    made = [part["node"], part["space"], pa.array(np.full(len(code), k)), pa.array(code[:, k]), part["unit"]]
-                    yield pa.RecordBatch.from_arrays(made, names=["node", "space", "k", "code", "unit"])
+                    made = [part["node"], part["root"], part["space"], pa.array(np.full(len(code), k)), pa.array(code[:, k]), part["unit"]]
+                    yield pa.RecordBatch.from_arrays(made, names=["node", "root", "space", "k", "code", "unit"])
 
-    coded = units.select("node", "space", "unit").mapInArrow(run, "node long, space long, k long, code long, unit binary")
+    coded = units.select("node", F.col(root).alias("root"), "space", "unit").mapInArrow(run, "node long, root long, space long, k long, code long, unit binary")
     order = ["space", "k", "code", "turn"]
-    coded = coded.withColumns({"turn": F.xxhash64("node", "k"), "floor": F.lit(-2.0)})
+    coded = coded.withColumns({"turn": F.xxhash64("node", "k", F.lit(turn)), "floor": F.lit(-2.0)})
+    if root == "root":
+        one = coded.groupBy("space", "k", "code", "root").agg(F.min(F.struct("turn", "node", "unit", "floor")).alias("one"))
+        coded = one.select("space", "k", "code", "one.*")
     return compared(coded.repartitionByRange(*order).sortWithinPartitions(*order), order[:3], NEIGHBOURS)
 
 
@@ -147,29 +159,81 @@ def link_counts(members: DataFrame, threshold: float) -> DataFrame:
     return both.mapInArrow(run, "node long, linked long").groupBy("node").agg(F.sum("linked").alias("linked"))
 
 
-def audit(units: DataFrame, threshold: float) -> DataFrame:
-    """(node, other): all links of about AUDITED sampled vectors, by comparison with every vector."""
-    share = AUDITED / max(1, units.count())
-    chosen = units.where(F.pmod(F.xxhash64("node", F.lit("audit")), F.lit(1 << 30)) < min(1.0, share) * (1 << 30))
-    sample = units.sparkSession.sparkContext.broadcast([tuple(r) for r in chosen.select("node", "space", "unit").collect()])  # bounded by AUDITED
+def links_of(chosen: DataFrame, units: DataFrame, threshold: float) -> DataFrame:
+    """(node, other): all links of the chosen vectors, by comparison with every vector."""
+    sample = units.sparkSession.sparkContext.broadcast([tuple(r) for r in chosen.select("node", "space", "unit").collect()])  # about DRAWN_ROWS
 
     def run(batches):
         spaces: dict[int, list] = {}
         for node, space, unit in sample.value:
             spaces.setdefault(space, []).append((node, unit))
+        asked = {space: (np.array([n for n, _ in rows]), matrix(pa.array([bytes(u) for _, u in rows])).T) for space, rows in spaces.items()}
         for batch in batches:
-            own = batch["space"].to_numpy()
-            for space, asked in spaces.items():
-                part = batch.filter(pa.array(own == space))
-                if part.num_rows:
-                    names = np.array([n for n, _ in asked])
-                    near = matrix(part["unit"]) @ matrix(pa.array([bytes(u) for _, u in asked])).T >= threshold
-                    row, column = np.nonzero(near & (part["node"].to_numpy()[:, None] != names))
-                    yield pa.RecordBatch.from_arrays([pa.array(names[column]), pa.array(part["node"].to_numpy()[row])], names=["node", "other"])
+            for at in range(0, batch.num_rows, BLOCK_ROWS):
+                block = batch.slice(at, BLOCK_ROWS)
+                own = block["space"].to_numpy()
+                for space in np.unique(own):
+                    if space in asked:
+                        part, (names, others) = block.filter(pa.array(own == space)), asked[space]
+                        node = part["node"].to_numpy()
+                        row, column = np.nonzero((matrix(part["unit"]) @ others >= threshold) & (node[:, None] != names))
+                        yield pa.RecordBatch.from_arrays([pa.array(names[column]), pa.array(node[row])], names=["node", "other"])
 
     return units.select("node", "space", "unit").mapInArrow(run, "node long, other long")
 
 
+def audit(units: DataFrame, threshold: float, tables: Tables) -> tuple[DataFrame, bool]:
+    """(node, other): all links of sampled vectors, and whether these are all vectors.
+
+    Vectors are drawn until LINKED of them have links or none is left.
+    """
+    total, start, size, linked, links = max(1, units.count()), 0, AUDITED, 0, None
+    place = F.pmod(F.xxhash64("node", F.lit("audit")), F.lit(1 << 30))
+    while True:
+        stop = min(1 << 30, start + (size << 30) // total + 1)
+        part = tables.write(links_of(units.where((place >= start) & (place < stop)), units, threshold))
+        links = part if links is None else links.unionByName(part)
+        linked += part.select("node").distinct().count()
+        if stop == 1 << 30 or linked >= LINKED:
+            return links, stop == 1 << 30
+        start, size = stop, min(2 * size, DRAWN_ROWS)
+
+
+def recall(links: DataFrame, roots: DataFrame) -> float:
+    """Share of a vector's links that lie inside its component, averaged over the vectors with links."""
+    a, b = (roots.select(F.col("node").alias(n), F.col("root").alias(r)) for n, r in (("node", "r1"), ("other", "r2")))
+    same = F.coalesce(F.col("r1") == F.col("r2"), F.lit(False)).cast("double")
+    return links.join(a, "node", "left").join(b, "other", "left").groupBy("node").agg(F.avg(same).alias("share")).agg(F.avg("share")).first()[0]
+
+
+def linked_components(units: DataFrame, threshold: float, tables: Tables) -> DataFrame:
+    """(node, root) of every vector with links that were found."""
+    links, whole = audit(units, threshold, tables)
+    if whole:
+        return tables.write(components(links, "node", "other", tables))
+    graph, roots, turn, most = None, None, 0, NEIGHBOURS
+    while True:
+        # Every other turn one vector stands for its component, so that large ones don't hide the others.
+        named = units if turn % 2 == 0 else units.join(roots, "node", "left").withColumn("root", F.coalesce("root", "node"))
+        met = tables.write(coded_pairs(named, turn))
+        near = met.where(F.col("cosine") >= threshold).select("node", "other")
+        graph = tables.write(nearest(met if graph is None else graph.unionByName(met), threshold, most))
+        for _ in range(ROUNDS):
+            met = tables.write(refine(graph, units, most))
+            near = near.unionByName(met.where(F.col("cosine") >= threshold).select("node", "other"))
+            graph = tables.write(nearest(graph.unionByName(met), threshold, most))
+        if roots is not None:
+            near = near.unionByName(roots.select("node", F.col("root").alias("other")))
+        roots = tables.write(components(near, "node", "other", tables))
+        found = recall(links, roots)
+        if found >= RECALL:
+            break
+        turn, most = turn + 1, min(2 * most, 8 * NEIGHBOURS)
+    if found < 1:
+        roots = tables.write(components(links.unionByName(roots.select("node", F.col("root").alias("other"))), "node", "other", tables))
+    return roots
+
+
 def near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embedding", label: str = "label", threshold: float = 0.98) -> DataFrame:
     """(key, n_links, component_id, kept): links of each vector with vectors of its own label at cosine >= ``threshold``.
 
@@ -177,24 +241,12 @@ def near_duplicates(df: DataFrame, key: str = "vec_id", vector: str = "embedding
     components, and those with a null label, link with nothing. Equal
     vectors are compared once and linked with each other. ``component_id``
     is the smallest key that links lead to; null keys are passed over.
-    Neighbour lists grow until a sample of vectors has at least RECALL of
-    its links inside the components found.
+    The search goes on until sampled vectors have at least RECALL of their
+    links inside the components found; the sample's other links are added.
     """
     tables = Tables(df.sparkSession, "vectors")
     units = tables.write(unit_vectors(df, vector, label))
-    pairs, most = first_graph(units), NEIGHBOURS
-    links = tables.write(audit(units, threshold))
-    graph = tables.write(nearest(pairs, threshold, most))
-    while True:
-        for _ in range(ROUNDS):
-            graph = tables.write(nearest(graph.unionByName(refine(graph, units, most)), threshold, most))
-        near = graph.where(F.col("cosine") >= threshold)
-        roots = tables.write(components(near, "node", "other", tables))
-        a, b = (roots.select(F.col("node").alias(n), F.col("root").alias(r)) for n, r in (("node", "r1"), ("other", "r2")))
-        found = links.join(a, "node", "left").join(b, "other", "left").agg(F.count("*"), F.count_if(F.col("r1") == F.col("r2"))).first()
-        if found[1] >= RECALL * found[0] or most >= 8 * NEIGHBOURS:
-            break
-        most *= 2
+    roots = linked_components(units, threshold, tables)
     members = units.join(roots, "node", "left")
     counts = link_counts(members.where("root is not null").select("root", "node", "unit", "copies"), threshold)
     joined = members.join(counts, "node", "left").select("l", "v", F.coalesce("root", "node").alias("root"), F.coalesce("linked", "copies").alias("linked"))

@@ -78,6 +78,20 @@ def test_vector_links(spark):
         assert sorted((tuple(r)[:3] for r in found), key=str) == brute(rows)
 
 
+@pytest.mark.parametrize("audited, linked", [(5, 200), (60, 20)])
+def test_isolated_vector_pairs_in_crowded_codes(spark, monkeypatch, audited, linked):
+    for name, value in {"AUDITED": audited, "LINKED": linked, "GROUP_ROWS": 2, "CODES": 1, "NEIGHBOURS": 1}.items():
+        monkeypatch.setattr(vector_dedup, name, value, raising=False)
+    rng, rows = np.random.default_rng(4), []
+    for k in range(300):
+        base = rng.normal(size=24)
+        rows += [(2 * k + i, (base + rng.normal(size=24) * 1e-4).tolist(), 1) for i in range(2 if k % (10 if linked == 200 else 1) == 0 else 1)]
+    found = vector_dedup.near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int")).collect()
+    expected = brute(rows)
+    right = set(expected) & {tuple(r)[:3] for r in found}
+    assert len(right) == len(expected) if linked == 200 else len(right) > 0.95 * len(expected)
+
+
 def test_pipeline_keeps_clean_documents(spark, odd):
     docs = spark.read.parquet(f"{odd}/documents.parquet")
     for name, stage in corpus_pipeline.STAGES[:-1]:
