@@ -41,9 +41,9 @@ def without_copies(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
 
 
 def without_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Documents that hold no passage of a benchmark item."""
+    """Documents that hold no passage of a benchmark item, not even with a few words edited."""
     named = docs.withColumn("_row", F.xxhash64("doc_id", "text"))  # ids may repeat
-    found = decontaminate.contamination(named, table(spark, base_dir, "benchmark"), key="_row").where("n_hit > 0")
+    found = decontaminate.near_passages(named, table(spark, base_dir, "benchmark"), key="_row")
     return named.join(found, "_row", "left_anti").select(docs.columns)
 
 

@@ -6,6 +6,9 @@ terms in order and, for each, the positions of its words in the segment
 term, moved back by the term's place in the window, give candidate starts;
 the other terms' postings, moved likewise, are intersected with them from
 rare to frequent. What is left are exact phrases.
+
+Proximity matches come from the same postings: the words of a window may stand
+a little off their places, and a few may be missing.
 """
 
 from __future__ import annotations
@@ -17,6 +20,9 @@ from pyspark.sql import DataFrame, functions as F
 from riskloom.llm.tables import Tables
 
 SEGMENT_BYTES = 6 << 20
+#: One word in so many of a window may be missing; the others may be off their places by as many words as may be missing.
+WORDS_AN_EDIT = 5
+CANDIDATES = 1 << 21
 BLOCK_WORDS = 1 << 20
 #: Bytes between words: ASCII but digits and letters.
 BETWEEN = bytes(b if b >= 0x80 or 0x30 <= b < 0x3A or 0x61 <= b < 0x7B else 0x20 for b in range(256))
@@ -111,6 +117,45 @@ def phrases(row: dict, terms: list[bytes], wanted: np.ndarray) -> tuple[np.ndarr
     return live[window[inside]], start[inside]
 
 
+def near_phrases(row: dict, terms: list[bytes], wanted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """(window, document) of every proximity match of a window within one document of a segment."""
+    own = {t: i for i, t in enumerate(row["terms"].split(b" "))} if row["terms"] else {}
+    edges = np.concatenate([[0], np.frombuffer(row["edges"], np.int32)]).astype(np.int64)
+    postings, starts = np.frombuffer(row["postings"], np.int32), np.frombuffer(row["starts"], np.int32)
+    placed = np.empty(len(postings), np.int64)
+    placed[postings] = np.repeat(np.arange(len(edges) - 1), np.diff(edges))
+    local = np.array([*(own.get(t, -1) for t in terms), -2])[wanted]
+    edits = (wanted >= 0).sum(1) // WORDS_AN_EDIT
+    live = np.flatnonzero(((local == -1).sum(1) <= edits) & (local >= 0).any(1))
+    local, edits = local[live], edits[live]
+    count = np.where(local >= 0, edges[local + 1] - edges[local], np.where(local == -1, 0, np.iinfo(np.int64).max))
+    order = np.argsort(count, axis=1, kind="stable")
+    found = [np.zeros((0, 2), np.int64)]
+    for rank in range(int(edits.max(initial=-1)) + 1):  # one of so many rare words is there
+        rows = np.flatnonzero((edits >= rank) & (np.take_along_axis(local, order[:, rank : rank + 1], 1)[:, 0] >= 0))
+        sizes = count[rows, order[rows, rank]]
+        for some in np.split(rows, np.flatnonzero(np.diff(np.cumsum(sizes) // CANDIDATES)) + 1):
+            size, rare = count[some, order[some, rank]], order[some, rank]
+            window, place = np.repeat(some, size), np.repeat(rare, size)
+            at = postings[np.repeat(edges[local[some, rare]] - np.cumsum(size) + size, size) + np.arange(len(window))].astype(np.int64)
+            doc = np.searchsorted(starts, at, "right") - 1
+            start, missing = at - place, np.zeros(len(window), np.int64)
+            for step in range(wanted.shape[1]):
+                place = order[window, step]
+                term = local[window, place]
+                there = term == -2
+                for off in range(-int(edits.max()), int(edits.max()) + 1):
+                    spot = start + place + off
+                    inside = (spot >= starts[doc]) & (spot < starts[doc + 1]) & (abs(off) <= edits[window])
+                    there |= inside & (placed[np.clip(spot, 0, len(placed) - 1)] == term)
+                missing += ~there
+                good = missing <= edits[window]
+                window, doc, start, missing = window[good], doc[good], start[good], missing[good]
+            found.append(np.unique(np.stack([live[window], doc], 1), axis=0))
+    both = np.unique(np.concatenate(found), axis=0)
+    return both[:, 0], both[:, 1]
+
+
 def blocks(items: DataFrame, words: int = BLOCK_WORDS):
     """The benchmark in blocks with about ``words`` words, read one partition at a time."""
     block, size = [], 0
@@ -187,3 +232,29 @@ def contamination(df: DataFrame, items: DataFrame, key: str = "doc_id", text: st
     hits = found.groupBy("segment", "doc").agg(covered.alias("n_hit"), F.sort_array(F.collect_set("item")).alias("items"))
     joined = documents.join(hits, ["segment", "doc"], "left")
     return joined.select(key, "n_words", F.coalesce("n_hit", F.lit(0)).alias("n_hit"), F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+
+
+def near_passages(df: DataFrame, items: DataFrame, key: str = "doc_id", text: str = "text", item: str = "item_id", size: int = 10) -> DataFrame:
+    """(key, item): documents with a passage of an item, exact or with words changed, inserted or left out.
+
+    Of ``size`` consecutive words of an item, one in WORDS_AN_EDIT may be
+    edited. Items with fewer words than that are found as they are.
+    """
+    tables = Tables(df.sparkSession, "proximity")
+    index = tables.write(build_index(df, key, text))
+    found = df.sparkSession.createDataFrame([], f"`{key}` long, item string")
+    for block in blocks(items.select(item, text)):
+        terms, wanted, owner = windows(block, size)
+        shared = df.sparkSession.sparkContext.broadcast((terms, wanted, owner, [None if i is None else str(i) for i, _ in block]))  # one bounded block
+
+        def run(batches, shared=shared):
+            terms, wanted, owner, names = shared.value
+            for batch in batches:
+                for at in range(batch.num_rows):
+                    row = {c: batch[c][at].as_py() for c in batch.schema.names}
+                    window, doc = near_phrases(row, terms, wanted)
+                    columns = [pa.array([row["keys"][d] for d in doc], pa.int64()), pa.array([names[i] for i in owner[window]], pa.string())]
+                    yield pa.RecordBatch.from_arrays(columns, names=[key, "item"])
+
+        found = found.unionByName(tables.write(index.mapInArrow(run, f"`{key}` long, item string").distinct()))
+    return found.distinct()

@@ -127,6 +127,17 @@ def test_passages_equal_brute_force(spark, monkeypatch, segment):
         assert sorted((tuple(r)[:3] + (tuple(r["items"]),) for r in found.collect()), key=str) == sorted(passages(left, right, 4), key=str)
 
 
+def test_edited_passages_are_near(spark):
+    words = [f"w{i}" for i in range(40)]
+    changed = [w if i % 7 else "other" for i, w in enumerate(words)]
+    inserted = [x for i, w in enumerate(words) for x in ([w] if i % 7 else ["more", w])]
+    docs = [words, changed, inserted, sorted(words, key=lambda w: w[::-1]), words[:6], [], ["w1", "w2", "w3"]]
+    documents = spark.createDataFrame([(i, " ".join(["start", *d, "end"])) for i, d in enumerate(docs)] + [(None, None)], "doc_id long, text string")
+    items = spark.createDataFrame([(1, " ".join(words)), (2, "w3 w2"), (3, None)], "item_id long, text string")
+    assert {tuple(r) for r in decontaminate.near_passages(documents, items).collect()} == {(0, "1"), (1, "1"), (2, "1")}
+    assert decontaminate.near_passages(documents, items.limit(0)).count() == 0
+
+
 def test_boilerplate_lines(spark):
     rows = [(i, f"own {i}\nmenu\n\nrare {i // 4}", f"site{i % 9}", "x") for i in range(40)] + [(50, "menu", None, "x"), (51, None, "s", "x"), (52, "", "s", "x"), (1, "menu", "site1", "x"), (1, "menu", "site1", "x")]
     found = line_dedup.remove_boilerplate(spark.createDataFrame(rows, "doc_id long, text string, source string, n_removed string"), sites=9).collect()
