@@ -6,7 +6,7 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
-from riskloom.llm import bpe, decontaminate, grammar_store, language, licenses, line_dedup, ppm, quality, simhash, vector_dedup
+from riskloom.llm import bpe, decontaminate, grammar_store, language, licenses, line_dedup, posting_lists, ppm, quality, simhash, vector_dedup
 from riskloom.session import new_run_dir
 
 
@@ -91,3 +91,8 @@ def stored_tokens(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_copies(spark: SparkSession, base_dir: str) -> DataFrame:
     """SimHash fingerprint of every document and the smallest id of its near-duplicate class."""
     return simhash.near_duplicates(table(spark, base_dir, "documents")).select("doc_id", "fingerprint", "component_id")
+
+
+def nearest_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The 20 nearest vectors, by inner product, of every twentieth vector."""
+    return posting_lists.nearest(table(spark, base_dir, "embeddings"), queries="vec_id % 20 = 0")
