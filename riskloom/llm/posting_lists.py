@@ -19,10 +19,9 @@ from pyspark.sql import Column, DataFrame, Window, functions as F
 from riskloom.llm.tables import Tables
 from riskloom.llm.vectors import by_score, compare, first, matrix, numbers, products, usable
 
-LIST_ROWS = 1024  # rows per centroid
 MOST_LISTS = 4096
 SAMPLE_ROWS = 65536  # rows that centroids are fitted on
-COPIES, BOUNDARY = 4, 1.15  # lists of a row: this many at most, none farther than so many times the nearest
+COPIES, BOUNDARY = 2, 1.15  # lists of a row: this many at most, none farther than so many times the nearest
 LINKS = 16  # neighbours of a centroid in the graph
 AUDITED, RECALL = 256, 0.97  # queries whose true neighbours set the width of the search; share of them to hold
 
@@ -80,15 +79,18 @@ class Centroids:
     def distance(cosine: np.ndarray) -> np.ndarray:
         return np.sqrt(np.maximum(2 - 2 * cosine, 0))
 
-    def within(self, x: np.ndarray, ratio: float, most: int = 16) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """(rows, lists) where the list is at most ``ratio`` times as far as the row's nearest; looks wider until all are found."""
+    def within(self, x: np.ndarray, ratio: float, most: int = 16) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
+        """(rows, lists, early) where the list is at most ``ratio`` times as far as the row's nearest; looks wider until all are found.
+
+        The nearest lists of a row are early, as many as the square root of all its lists.
+        """
         rows = np.arange(len(x))
         while len(rows):
             lists, far = self.nearest(x[rows], most)
             close = far <= ratio * far[:, :1] + 1e-9
             ended = ~close[:, -1] | (lists.shape[1] == len(self.centres))
             i, j = np.nonzero(close & ended[:, None])
-            yield rows[i], lists[i, j]
+            yield rows[i], lists[i, j], j * j < close.sum(1)[i]
             rows, most = rows[~ended], 2 * most
 
 
@@ -109,7 +111,7 @@ def filed(index: Centroids, x: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def postings(rows: DataFrame, index, longest: float, ratio: float | None) -> DataFrame:
-    """(node, key, v, list): rows under the lists that hold them, or, with a ``ratio``, queries under those they search."""
+    """(node, key, v, list, early): rows under the lists that hold them, or, with a ``ratio``, queries under those they search."""
 
     def run(batches):
         for whole in batches:
@@ -119,28 +121,29 @@ def postings(rows: DataFrame, index, longest: float, ratio: float | None) -> Dat
                 if ratio is None:
                     lists, inside = filed(index.value, on_sphere(x, longest))
                     i, j = np.nonzero(inside)
-                    found = [(i, lists[i, j])]
+                    found = [(i, lists[i, j], j == 0)]
                 else:
                     found = index.value.within(as_queries(x), ratio)
-                for i, lists in found:
-                    yield pa.RecordBatch.from_arrays([*batch.take(pa.array(i)).columns, pa.array(lists)], names=["node", "key", "v", "list"])
+                for i, lists, early in found:
+                    yield pa.RecordBatch.from_arrays([*batch.take(pa.array(i)).columns, pa.array(lists), pa.array(early)], names=["node", "key", "v", "list", "early"])
 
     rows = rows.select("node", "key", "v")
-    return rows.mapInArrow(run, f"node long, key long, v {rows.schema['v'].dataType.simpleString()}, list long")
+    return rows.mapInArrow(run, f"node long, key long, v {rows.schema['v'].dataType.simpleString()}, list long, early boolean")
 
 
 def near_rows(most: int):
-    """The ``most`` rows of a block with the largest inner product, for each query."""
+    """The ``most`` rows of a block with the largest inner product, for each query, where not below the query's floor."""
 
     def work(asks: pa.Table, rows: pa.Table) -> pa.Table:
         a, b, found = matrix(asks["v"]), matrix(rows["v"]), []
         ask, node, key = asks["node"].to_numpy(), rows["node"].to_numpy(), numbers(rows["key"])
+        floor = asks["floor"].to_numpy()[:, None]
         slack = 1e-9 * np.sqrt((a * a).sum(1).max() * (b * b).sum(1).max())  # rounding differs between places in a block
         for at in range(0, len(a), 32):
             near = a[at : at + 32] @ b.T
             near[ask[at : at + 32, None] == node] = -np.inf
             least = np.partition(near, -most, axis=1)[:, -most, None] if len(b) >= most else np.full((len(near), 1), -np.inf)
-            i, j = np.nonzero((near >= least - slack) & (near > -np.inf))
+            i, j = np.nonzero((near >= np.maximum(least, floor[at : at + 32]) - slack) & (near > -np.inf))
             score = products(a, b, i + at, j)
             best = first(i, score, key[j], most)
             found.append(pa.table([pa.array(ask[i[best] + at]), rows["key"].take(pa.array(j[best])), pa.array(node[j[best]]), pa.array(score[best])], names=["ask", "key", "node", "score"]))
@@ -149,18 +152,35 @@ def near_rows(most: int):
     return work
 
 
-def search(asks: DataFrame, rows: DataFrame, most: int) -> DataFrame:
-    """(ask, rank, key, node, score): the ``most`` best rows of each query among the lists it searches."""
-    found = compare(asks, rows, "list", near_rows(most), "ask long, key long, node long, score double").dropDuplicates(["ask", "node"])
+def met(asks: DataFrame, rows: DataFrame, most: int) -> DataFrame:
+    """(ask, key, node, score): good rows of each list that a query searches."""
+    return compare(asks, rows, "list", near_rows(most), "ask long, key long, node long, score double")
+
+
+def best(found: DataFrame, most: int) -> DataFrame:
+    """The ``most`` best of the rows that were met, with their rank."""
     place = Window.partitionBy("ask").orderBy(*by_score(), "node")
-    return found.withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= most)
+    return found.dropDuplicates(["ask", "node"]).withColumn("rank", F.row_number().over(place)).where(F.col("rank") <= most)
+
+
+def search_all(asks: DataFrame, rows: DataFrame, most: int) -> DataFrame:
+    """The ``most`` best of all rows for each query."""
+    return best(met(asks.withColumns({"list": F.lit(0), "floor": F.lit(float("-inf"))}), rows.withColumn("list", F.lit(0)), most), most)
+
+
+def search(asks: DataFrame, rows: DataFrame, most: int, tables: Tables) -> DataFrame:
+    """The ``most`` best rows of the lists that each query searches. What its early lists give is the least that others must reach."""
+    early = tables.write(best(met(asks.where("early").withColumn("floor", F.lit(float("-inf"))), rows, most), most))
+    floors = early.where(F.col("rank") == most).select(F.col("ask").alias("node"), F.col("score").alias("floor"))
+    late = asks.where("not early").join(floors, "node", "left").withColumn("floor", F.coalesce("floor", F.lit(float("-inf"))))
+    return best(early.drop("rank").unionByName(met(late, rows, most)), most)
 
 
 def width(asks: DataFrame, rows: DataFrame, index: Centroids, longest: float, most: int) -> float:
     """The distance ratio at which lists hold RECALL of the true neighbours of about AUDITED queries."""
     share = AUDITED / max(1, asks.count())
     some = asks.where(F.pmod(F.xxhash64("node", F.lit("audit")), F.lit(1 << 30)) < int(share * (1 << 30)))
-    true = search(some.withColumn("list", F.lit(0)), rows.withColumn("list", F.lit(0)), most)
+    true = search_all(some, rows, most)
     pairs = true.join(rows.select("node", "v"), "node").join(asks.select(F.col("node").alias("ask"), F.col("v").alias("q")), "ask").select("q", "v").toArrow()
     if not pairs.num_rows:
         return 1.0
@@ -170,14 +190,15 @@ def width(asks: DataFrame, rows: DataFrame, index: Centroids, longest: float, mo
     return float(np.quantile(far / np.maximum(index.nearest(q, 1)[1][:, 0], 1e-9), RECALL, method="higher"))
 
 
-def nearest(df: DataFrame, queries: str | Column, key: str = "vec_id", vector: str = "embedding", most: int = 20) -> DataFrame:
+def nearest(df: DataFrame, queries: str | Column, key: str = "vec_id", vector: str = "embedding", most: int = 20, lists: int | None = None) -> DataFrame:
     """(query_id, rank, key, score): the ``most`` rows nearest to each row chosen by ``queries``, itself left out.
 
     Nearness is the inner product in double precision; equal scores come in
     the order of the key, null last. Vectors that are null, zero or hold null
     or non-finite components take no part; repeated rows count one by one.
-    Shorter vectors end in zeros. Centroids are fitted on about SAMPLE_ROWS
-    rows; every row is filed and can be found.
+    Shorter vectors end in zeros. There are ``lists`` centroids, by default a
+    quarter of the square root of the number of rows, fitted on about
+    SAMPLE_ROWS rows; every row is filed and can be found.
     """
     spark, tables = df.sparkSession, Tables(df.sparkSession, "postings")
     chosen = F.expr(queries) if isinstance(queries, str) else queries
@@ -190,15 +211,14 @@ def nearest(df: DataFrame, queries: str | Column, key: str = "vec_id", vector: s
     longest = longest or 1.0
     drawn = F.pmod(F.xxhash64("node", F.lit("fit")), F.lit(1 << 30)) < min(1 << 30, (SAMPLE_ROWS << 30) // max(1, count))
     sample = rows.where(drawn).select("v").toArrow()
-    index = Centroids(on_sphere(matrix(sample["v"]), longest) if count else np.ones((1, 2)), min(MOST_LISTS, -(-count // LIST_ROWS)))
+    index = Centroids(on_sphere(matrix(sample["v"]), longest) if count else np.ones((1, 2)), min(MOST_LISTS, lists or 1 + int(count**0.5 / 4)))
     ratio = width(asks, rows, index, longest, most)
     shared = spark.sparkContext.broadcast(index)  # at most MOST_LISTS centres and their links
 
-    found = tables.write(search(postings(asks, shared, longest, ratio), postings(rows, shared, longest, None), most))
+    found = tables.write(search(postings(asks, shared, longest, ratio), postings(rows, shared, longest, None), most, tables))
     full = found.where(F.col("rank") == min(most, count - 1)).select(F.col("ask").alias("node"))
     short = tables.write(asks.join(full, "node", "left_anti"))
     if not short.isEmpty():  # their lists hold too few rows: search all
-        rest = search(short.withColumn("list", F.lit(0)), rows.withColumn("list", F.lit(0)), most)
-        found = found.join(full.withColumnRenamed("node", "ask"), "ask", "left_semi").unionByName(rest)
+        found = found.join(full.withColumnRenamed("node", "ask"), "ask", "left_semi").unionByName(search_all(short, rows, most))
     named = found.join(asks.select(F.col("node").alias("ask"), F.col("key").alias("query_id")), "ask")
     return named.select("query_id", "rank", F.col("key").alias(key), "score")

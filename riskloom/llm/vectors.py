@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 #: Most queries and rows that are compared in one piece of work.
-BLOCK_ASKS, BLOCK_ROWS = 1024, 8192
+BLOCK_ASKS, BLOCK_ROWS = 4096, 8192
 LAST = np.iinfo(np.int64).max  # stands for a null id, which comes last
 
 

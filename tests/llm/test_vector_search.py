@@ -65,12 +65,11 @@ def test_score_intervals_hold_the_score():
     assert (high - low).sum() <= 0.15 * lengths.sum()
 
 
-@pytest.mark.parametrize("rows, lists", [(made(2500), 60), (made(2000, 12), 100), (made(40), 1000), (made(1), 1), ([], 1)])
+@pytest.mark.parametrize("rows, lists", [(made(2500), 40), (made(2000, 12), 20), (made(40), None), (made(1), None), ([], None)])
 def test_nearest_neighbours(spark, monkeypatch, rows, lists):
-    monkeypatch.setattr(posting_lists, "LIST_ROWS", lists)
     monkeypatch.setattr(vectors, "BLOCK_ROWS", 500)
     found = {}
-    for r in posting_lists.nearest(spark.createDataFrame(rows, SCHEMA), queries="vec_id % 10 = 0 and list = 'l'").collect():
+    for r in posting_lists.nearest(spark.createDataFrame(rows, SCHEMA), queries="vec_id % 10 = 0 and list = 'l'", lists=lists).collect():
         found.setdefault(r["query_id"], {})[r["rank"]] = (r["vec_id"], r["score"])
     good, hits, wanted = usable(rows, False), 0, 0
     x = np.array([r[1] for r in good]) if good else np.zeros((0, 1))
