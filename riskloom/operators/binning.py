@@ -6,9 +6,8 @@ tiny (at most a dozen bins per variable), so they join back cheaply.
 
 Bin layout per variable: ordinary bins ``[lo, hi)`` on distinct decile
 edges (first open below, last open above), then a Missing bin and one
-Special bin per special code, each only when the fitting rows have it.
-A variable is "special" when at least 2 % of its fitting rows hold a
-special code; otherwise the codes are ordinary values.
+Special bin per special code, each only when the fitting rows have it. The
+codes are never amounts, however rare, so they have no part in the edges.
 """
 
 from __future__ import annotations
@@ -20,6 +19,7 @@ from pyspark.sql import functions as F
 
 from riskloom import constants as K
 from riskloom.functions import columns as C
+from riskloom.operators.ordered import running_sums
 from riskloom.operators.quantiles import quantile_arrays
 from riskloom.session import materialize
 
@@ -35,41 +35,65 @@ def long_rows(df: DataFrame, variables: Sequence[str], target: str, group: Seque
 
 
 def bin_stats(long: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """Per (group..., variable): rows, missing rows, rows per special code and the special flag."""
+    """Per (group..., variable): rows, missing rows and rows per special code."""
     keys = [*group, "variable"]
     v = F.col("value")
-    stats = long.groupBy(*keys).agg(
+    return long.groupBy(*keys).agg(
         F.count(F.lit(1)).alias("_rows"),
         F.sum(F.when(v.isNull(), 1).otherwise(0)).alias("_miss"),
         *[F.sum(F.when(v == code, 1).otherwise(0)).alias(f"_c{i}") for i, code in enumerate(CODES)],
     )
-    n_codes = sum((F.col(f"_c{i}") for i in range(len(CODES))), F.lit(0))
-    return stats.withColumn("is_special", n_codes >= F.lit(K.SPECIAL_SHARE) * F.col("_rows"))
 
 
-def ordinary_values(long: DataFrame, stats: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """Present values that form ordinary bins (special codes excluded for special variables)."""
-    keys = [*group, "variable"]
-    v = F.col("value")
-    return long.filter(v.isNotNull()).join(stats.select(*keys, "is_special"), keys).filter(
-        ~(F.col("is_special") & v.isin(CODES)))
+def _is_ordinary() -> F.Column:
+    return F.col("value").isNotNull() & ~F.col("value").isin(CODES)
+
+
+def ordinary_values(long: DataFrame) -> DataFrame:
+    """Present values that form ordinary bins: neither missing nor a special code."""
+    return long.filter(_is_ordinary())
 
 
 def fit_bins(long: DataFrame, group: Sequence[str] = (), probs: Sequence[float] = INNER_DECILES) -> DataFrame:
     """Bin definitions per (group..., variable) on distinct quantile edges of the fitting rows."""
     keys = [*group, "variable"]
     stats = bin_stats(long, group)
-    q = quantile_arrays(ordinary_values(long, stats, group), keys, "value", probs).select(
+    q = quantile_arrays(ordinary_values(long), keys, "value", probs).select(
         *keys, F.array_sort(F.array_distinct("quantiles")).alias("edges"))
     return bins_from_edges(stats, q, group)
 
 
+def best_cuts(long: DataFrame) -> DataFrame:
+    """(variable, edges): the one value that splits the ordinary values into the two bins with the highest summed IV.
+
+    Every distinct value is tried, from running sums over many tasks. Both
+    bins need a good and a bad row; equal sums go to the smallest value. A variable
+    without such a cut is left out.
+    """
+    totals = long.groupBy("variable").agg(
+        F.count(F.lit(1)).alias("_rows"), F.sum("bad").alias("_bads"),
+        F.count_if(_is_ordinary()).alias("_n"), F.sum(F.when(_is_ordinary(), F.col("bad")).otherwise(0)).alias("_b"))
+    counts = ordinary_values(long).groupBy("variable", "value").agg(F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad"))
+    cut = running_sums(counts, ["variable"], ["value"], ["n", "bad"]).join(totals, "variable")
+    below_bad = F.col("cum_bad") - F.col("bad")
+    below_good = F.col("cum_n") - F.col("n") - below_bad
+
+    def iv(good: F.Column, bad: F.Column) -> F.Column:
+        gs, bs = good / (F.col("_rows") - F.col("_bads")), bad / F.col("_bads")
+        return F.when((good > 0) & (bad > 0), (gs - bs) * F.log(gs / bs))
+
+    both = iv(below_good, below_bad) + iv(F.col("_n") - F.col("_b") - below_good, F.col("_b") - below_bad)
+    scored = cut.select("variable", F.round(both, 12).alias("_iv"), "value").where(F.col("_iv").isNotNull())
+    best = scored.groupBy("variable").agg(F.max(F.struct("_iv", (-F.col("value")).alias("_v"))).alias("_best"))
+    return best.select("variable", F.array(-F.col("_best._v")).alias("edges"))
+
+
 def bins_from_edges(stats: DataFrame, edges: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Bin definitions (one row per bin: bin_ord, bin, kind, lo, hi, code) from edges and bin statistics.
 
     All bins of a variable are built as one array and exploded once, so
     the fitted edges are computed a single time. Rows also carry the
-    variable's edges and special flag so that values can be assigned.
+    variable's edges so that values can be assigned.
     """
     keys = [*group, "variable"]
     spec = stats.join(edges, keys, "left").withColumn("edges", F.coalesce("edges", F.array().cast("array<double>")))
@@ -86,12 +110,12 @@ def bins_from_edges(stats: DataFrame, edges: DataFrame, group: Sequence[str] = (
         F.when(i == m, F.lit(float("inf"))).otherwise(F.col("edges")[i])))
     empty = F.array().cast("array<struct<kind:string,idx:int,code:double,lo:double,hi:double>>")
     missing = F.when(F.col("_miss") > 0, F.array(item("missing", F.lit(None), none_d, none_d, none_d))).otherwise(empty)
-    specials = [F.when(F.col("is_special") & (F.col(f"_c{i}") > 0),
+    specials = [F.when(F.col(f"_c{i}") > 0,
                        F.array(item("special", F.lit(1000 + i), F.lit(code), none_d, none_d))).otherwise(empty)
                 for i, code in enumerate(CODES)]
-    bins = spec.select(*keys, "edges", "is_special",
+    bins = spec.select(*keys, "edges",
                        F.explode(F.concat(ordinary, missing, *specials)).alias("_b")).select(
-        *keys, "edges", "is_special", "_b.kind", "_b.idx", "_b.code", "_b.lo", "_b.hi")
+        *keys, "edges", "_b.kind", "_b.idx", "_b.code", "_b.lo", "_b.hi")
     kind_rank = F.when(F.col("kind") == "ordinary", 0).when(F.col("kind") == "missing", 1).otherwise(2)
     w = Window.partitionBy(*keys).orderBy(kind_rank, F.col("idx"))
     label = (F.when(F.col("kind") == "missing", F.lit("Missing"))
@@ -101,14 +125,14 @@ def bins_from_edges(stats: DataFrame, edges: DataFrame, group: Sequence[str] = (
                                  F.lit(")"))))
     # fitted definitions are a small model artifact: keep them as a written table
     return materialize(bins.select(*keys, F.row_number().over(w).cast("int").alias("bin_ord"), label.alias("bin"),
-                                   "kind", "idx", "lo", "hi", "code", "edges", "is_special"))
+                                   "kind", "idx", "lo", "hi", "code", "edges"))
 
 
-def _bin_key(value: F.Column, edges: F.Column, is_special: F.Column) -> F.Column:
+def _bin_key(value: F.Column, edges: F.Column) -> F.Column:
     """Key of the bin a value falls in: 'm', 's<i>' or 'o<index>'."""
     key = F.concat(F.lit("o"), C.bin_left(value, edges).cast("string"))
     for i, code in reversed(list(enumerate(CODES))):
-        key = F.when(is_special & (value == code), F.lit(f"s{1000 + i}")).otherwise(key)
+        key = F.when(value == code, F.lit(f"s{1000 + i}")).otherwise(key)
     return F.when(value.isNull(), F.lit("m")).otherwise(key)
 
 
@@ -121,10 +145,9 @@ def _def_key() -> F.Column:
 def assign_bins(long: DataFrame, bins: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """(group..., variable, bin_ord, bad) for rows whose bin exists in the definitions."""
     keys = [*group, "variable"]
-    per_var = bins.select(*keys, "edges", "is_special").dropDuplicates(keys)
+    per_var = bins.select(*keys, "edges").dropDuplicates(keys)
     defs = bins.select(*keys, _def_key().alias("_key"), "bin_ord")
-    rows = long.join(per_var, keys).select(*keys, "bad", _bin_key(F.col("value"), F.col("edges"),
-                                                                   F.col("is_special")).alias("_key"))
+    rows = long.join(per_var, keys).select(*keys, "bad", _bin_key(F.col("value"), F.col("edges")).alias("_key"))
     return rows.join(defs, [*keys, "_key"]).select(*keys, "bin_ord", "bad")
 
 
@@ -195,15 +218,13 @@ def woe_expression(value: F.Column, var_bins: list, default: float = 0.0) -> F.C
     v = C.nan_to_null(value.cast("double"))
     ordinary = sorted([b for b in var_bins if b["kind"] == "ordinary"], key=lambda b: b["idx"])
     edges = list(var_bins[0]["edges"]) if var_bins else []
-    is_special = bool(var_bins[0]["is_special"]) if var_bins else False
     woes = [float(b["woe"] or 0.0) for b in ordinary]
     expr = F.element_at(F.array(*[F.lit(w) for w in woes]), C.bin_left(v, C.double_array(edges)) + 1) \
         if woes else F.lit(default)
-    if is_special:
-        for code in CODES:
-            match = [b for b in var_bins if b["kind"] == "special" and b["code"] == code]
-            w = float(match[0]["woe"] or 0.0) if match else default
-            expr = F.when(v == code, F.lit(w)).otherwise(expr)
+    for code in CODES:
+        match = [b for b in var_bins if b["kind"] == "special" and b["code"] == code]
+        w = float(match[0]["woe"] or 0.0) if match else default
+        expr = F.when(v == code, F.lit(w)).otherwise(expr)
     miss = [b for b in var_bins if b["kind"] == "missing"]
     miss_w = float(miss[0]["woe"] or 0.0) if miss else default
     return F.when(v.isNull(), F.lit(miss_w)).otherwise(expr)

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -43,6 +44,53 @@ def coefficient_rows(model: PipelineModel, features: Sequence[str]) -> list[tupl
     return rows
 
 
+@dataclass(frozen=True)
+class LogitTerms:
+    """A logistic model as plain numbers, so that it can be saved, read and applied without refitting.
+
+    ``inputs`` are (name, coefficient, mean, scale): an input enters as (value - mean) / scale.
+    """
+
+    intercept: float
+    inputs: tuple[tuple[str, float, float, float], ...]
+
+    def probability(self, prefix: str = "") -> F.Column:
+        """Predicted probability from the columns ``prefix`` + name."""
+        total = F.lit(self.intercept)
+        for name, coef, mean, scale in self.inputs:
+            total = total + F.lit(coef) * ((F.col(f"{prefix}{name}") - F.lit(mean)) / F.lit(scale))
+        return 1.0 / (1.0 + F.exp(-total))
+
+    def table(self, spark) -> DataFrame:
+        return spark.createDataFrame([("const", self.intercept, None, None), *self.inputs], "term string, coef double, mean double, scale double")
+
+    @classmethod
+    def load(cls, table: DataFrame) -> LogitTerms:
+        rows = {r["term"]: (r["term"], r["coef"], r["mean"], r["scale"]) for r in table.collect()}  # one row per input
+        return cls(rows.pop("const")[1], tuple(sorted(rows.values())))
+
+
+def terms_of(model: PipelineModel, features: Sequence[str], scaling: dict[str, tuple[float, float]] | None = None) -> LogitTerms:
+    glr = model.stages[-1]
+    return LogitTerms(float(glr.intercept), tuple((n, float(c), *(scaling or {}).get(n, (0.0, 1.0))) for n, c in zip(features, glr.coefficients)))
+
+
+def train_scaling(train: DataFrame, features: Sequence[str], prefix: str = "") -> dict[str, tuple[float, float]]:
+    """Mean and standard deviation (divisor n) of each input that is not constant."""
+    row = train.agg(*[f(F.col(f"{prefix}{c}").cast("double")).alias(f"{n}{c}") for c in features
+                      for n, f in (("a", F.avg), ("s", F.stddev_pop), ("l", F.min), ("h", F.max))]).first()
+    return {c: (row[f"a{c}"], row[f"s{c}"]) for c in features if row[f"l{c}"] is not None and row[f"l{c}"] < row[f"h{c}"]}
+
+
+def fit_scaled_logit(train: DataFrame, features: Sequence[str], label: str, prefix: str = "") -> tuple[PipelineModel, dict]:
+    """The logistic model on standardised inputs, and their scaling; constant inputs are left out."""
+    scaling = train_scaling(train, features, prefix)
+    if not scaling:
+        raise ValueError("every input is constant")
+    scaled = [((F.col(f"{prefix}{c}") - F.lit(m)) / F.lit(s)).alias(c) for c, (m, s) in scaling.items()]
+    return fit_logit(train.select(label, *scaled), list(scaling), label), scaling
+
+
 COEF_SCHEMA = "term string, rank int, coef double, std_err double, p_value double, weight_pct double"
 
 

@@ -81,9 +81,9 @@ def best_partition(n: list[int], bad: list[int], total_good: float, total_bad: f
     return best_cuts, max(best_iv, 0.0)
 
 
-def optimal_edges(long: DataFrame, stats: DataFrame, max_bins: int = 4, min_share: float = 0.05) -> DataFrame:
+def optimal_edges(long: DataFrame, max_bins: int = 4, min_share: float = 0.05) -> DataFrame:
     """Per variable: the chosen inner edges of the monotone IV-maximising merge of pre-bins."""
-    ordinary = B.ordinary_values(long, stats)
+    ordinary = B.ordinary_values(long)
     pre = quantile_arrays(ordinary, ["variable"], "value", PRE_BIN_PROBS).select(
         "variable", F.array_sort(F.array_distinct("quantiles")).alias("_pre"))
     counted = ordinary.join(pre, "variable").withColumn("_i", C.bin_left(F.col("value"), F.col("_pre")))
@@ -111,7 +111,7 @@ def optimal_edges(long: DataFrame, stats: DataFrame, max_bins: int = 4, min_shar
 def monotone_bins(long: DataFrame, max_bins: int = 4, min_share: float = 0.05) -> tuple[DataFrame, DataFrame]:
     """Fitted monotone bin definitions and the binning table of the fitting rows."""
     stats = B.bin_stats(long)
-    edges = optimal_edges(long, stats, max_bins, min_share)
+    edges = optimal_edges(long, max_bins, min_share)
     bins = B.bins_from_edges(stats, edges)
     table = B.woe_table(B.assign_bins(long, bins), bins)
     return bins, table

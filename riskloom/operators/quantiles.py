@@ -3,9 +3,9 @@
 Spark's exact ``percentile`` keeps every distinct value of a group in one
 task, which does not survive a 100 TB column. Here a bounded-memory sketch
 (``percentile_approx``) first brackets each wanted rank to a narrow value
-window; one pass counts the rows below each window, and only the rows
-inside the windows (a tiny, tie-collapsed slice) are ranked exactly, over
-many tasks.
+window. One more pass counts the distinct values inside the windows (a tiny
+slice) and, together, the rows between them; running sums over these counts give
+exact ranks, over many tasks.
 
 Input is long form: key columns plus one non-null double value column.
 Output: one row per (keys, q_index) with the interpolated value, the same
@@ -67,41 +67,28 @@ def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Seque
     # re-planning (and re-inlining) the bracket expressions at every use
     brackets = materialize(brackets.select(*keys, "_n", lo_sel.alias("_lo"), hi_sel.alias("_hi")))
 
-    joined = df.join(brackets, keys)
-    below = joined.groupBy(*keys).agg(
-        F.first("_n").alias("_n"),
-        F.array(*[F.sum(F.when(F.col("_v") < F.col("_lo")[i], 1).otherwise(0)) for i in range(k)]).alias("_below"),
-    )
-    below_long = below.select(*keys, "_n", F.posexplode("_below").alias("q_index", "_below_i"))
-
-    idx = F.sequence(F.lit(0), F.lit(k - 1))
-    inside = joined.select(
-        *keys, "_v",
-        F.explode(F.filter(idx, lambda i: (F.col("_v") >= F.col("_lo")[i]) & (F.col("_v") <= F.col("_hi")[i])))
-        .alias("q_index"),
-    )
-    hist = inside.groupBy(*keys, "q_index", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    hist = running_sums(hist, [*keys, "q_index"], ["_v"], ["_c"]).withColumnRenamed("cum__c", "_end")
-
-    q_col = F.array(*[F.lit(p) for p in probs])[F.col("q_index")]
-    ranked = hist.join(below_long, keys + ["q_index"]).withColumn("_q", q_col)
-    pos = F.col("_q") * (F.col("_n") - 1)
-    ranked = ranked.withColumn("_pos", pos).withColumn("_rlo", F.floor(pos)).withColumn("_rhi", F.ceil(pos))
-    first = F.col("_below_i") + F.col("_end") - F.col("_c")
-    last = F.col("_below_i") + F.col("_end") - 1
-    hit_lo = (first <= F.col("_rlo")) & (F.col("_rlo") <= last)
-    hit_hi = (first <= F.col("_rhi")) & (F.col("_rhi") <= last)
-    picked = ranked.filter(hit_lo | hit_hi).groupBy(*keys, "q_index").agg(
+    # One more pass counts the values: each one inside a bracket by itself, all those
+    # between two brackets together. In order of their values, running sums then give exact ranks.
+    gap = F.size(F.filter("_hi", lambda h: h < F.col("_v")))
+    inside = F.exists(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: (F.col("_lo")[i] <= F.col("_v")) & (F.col("_v") <= F.col("_hi")[i]))
+    hist = df.join(brackets, keys).groupBy(*keys, "_n", F.when(inside, F.col("_v")).alias("_own"), F.when(~inside, gap).alias("_gap")).agg(
+        F.count(F.lit(1)).alias("_c"), F.max("_v").alias("_v"))
+    ranked = running_sums(hist, keys, ["_v"], ["_c"])
+
+    place = F.array(*[F.lit(p) for p in probs])
+    first, last = F.col("cum__c") - F.col("_c"), F.col("cum__c") - 1
+    hits = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: (first <= F.ceil(place[i] * (F.col("_n") - 1))) & (last >= F.floor(place[i] * (F.col("_n") - 1))))
+    picked = ranked.select(*keys, "_n", "_v", first.alias("_first"), last.alias("_last"), F.explode(hits).alias("q_index"))
+    q_col = place[F.col("q_index")]
+    pos = q_col * (F.col("_n") - 1)
+    picked = picked.groupBy(*keys, "q_index").agg(
         F.first("_n").alias("n"),
-        F.first("_pos").alias("_pos"),
-        F.first("_rlo").alias("_rlo"),
-        F.max(F.when(hit_lo, F.col("_v"))).alias("_xlo"),
-        F.max(F.when(hit_hi, F.col("_v"))).alias("_xhi"),
-    )
-    frac = F.col("_pos") - F.col("_rlo")
+        F.max(F.when((F.col("_first") <= F.floor(pos)) & (F.floor(pos) <= F.col("_last")), F.col("_v"))).alias("_xlo"),
+        F.max(F.when((F.col("_first") <= F.ceil(pos)) & (F.ceil(pos) <= F.col("_last")), F.col("_v"))).alias("_xhi"))
+    pos = q_col * (F.col("n") - 1)
     return picked.select(
         *[F.col("_key")[k].alias(k) for k in names], "q_index", q_col.alias("q"), "n",
-        (F.col("_xlo") + frac * (F.col("_xhi") - F.col("_xlo"))).alias("quantile"),
+        (F.col("_xlo") + (pos - F.floor(pos)) * (F.col("_xhi") - F.col("_xlo"))).alias("quantile"),
     )
 
 

@@ -19,9 +19,8 @@ from riskloom.operators import stats as ST
 from riskloom.plans import describe as D
 from riskloom.plans import development as DEV
 from riskloom.plans import models as MO
-from riskloom.plans.loading import PROFILE_TEXT, join_development_table
+from riskloom.plans.loading import transactions, typed_table
 from riskloom.session import materialize, new_run_dir
-from riskloom.sources import coerce
 
 CFG = DevConfig()
 DEV_TARGET = "has_cc"
@@ -41,9 +40,7 @@ def precompute(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     out-of-time month, profile TRAIN, bin and rank the passed variables,
     correlate them and write a variable summary with advice.
     """
-    joined = join_development_table(spark, base_dir)
-    text = joined.groupBy(*PROFILE_TEXT).agg(F.count(F.lit(1)).alias("_rows"))
-    dev = materialize(coerce.apply_conversions(joined, coerce.plan_conversions(text, weight="_rows")))
+    dev = materialize(typed_table(spark, base_dir, transactions(spark, base_dir))[0])
     keys = {"cust_id", "acct_id", "src_file", "file_ts", DEV_DATE, DEV_TARGET, "updated_at"}
     cands = [c for c in C.numeric_columns(dev) if c not in keys]
     screening = _write(D.screen(dev, cands), out_dir, "screening")

@@ -8,11 +8,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.functions import columns as C
-from riskloom.operators.joins import JoinSpec, join_tables
-from riskloom.session import new_run_dir
+from riskloom.operators.joins import JoinSpec, common_keys, join_tables
+from riskloom.session import materialize, work_dir
 from riskloom.sources import coerce
+from riskloom.sources.delimited import parse_files
+from riskloom.sources.published import publish
 from riskloom.sources.tables import MONTHLY_SOURCES, file_month, read_monthly, read_table
 
+CARD_FIELDS = ["cust_id", "card_no", "store", "spend", "trx_cnt", "refund_share"]
 PROFILE_TEXT = ["gender", "birth_year", "segment", "city", "income_text", "education", "marital_status", "open_date"]
 
 
@@ -39,69 +42,100 @@ def _keyed(df: DataFrame) -> DataFrame:
     return df.withColumn("month_date", file_month("src_file"))
 
 
-def join_development_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Transactions (master) left-joined to activity and ownership on (customer, month), then the profile.
+def transactions(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The monthly transaction rows with their file's month."""
+    txn = read_monthly(spark, base_dir, "monthly_txn")
+    return txn.select(*txn.columns[:4], file_month("src_file").alias("month_date"), *txn.columns[4:])
+
+
+def store_card_lines(spark: SparkSession, base_dir: str, sep: str = ";") -> DataFrame:
+    """Every line of the delimited store-card files with its file's month; fields are text but for the customer."""
+    lines = parse_files(read_table(spark, base_dir, "card_files"), CARD_FIELDS, sep, keep=["file_name"])
+    whole = F.when(F.col("cust_id").rlike(r"^[+-]?\d+$"), F.col("cust_id").try_cast("long"))
+    return lines.select("file_name", file_month("file_name").alias("month_date"), whole.alias("cust_id"), *CARD_FIELDS[1:])
+
+
+def join_customer_months(spark: SparkSession, base_dir: str, master: DataFrame) -> DataFrame:
+    """Monthly rows left-joined to activity and ownership on (customer, month), then to the profile.
 
     Keys match null-safely; repeated right rows multiply master rows, as
     nothing is deduplicated. Right-side columns already present are dropped.
+    Customers with a large part of the rows are spread over many tasks.
     """
-    txn = _keyed(read_monthly(spark, base_dir, "monthly_txn"))
-    act = _keyed(read_monthly(spark, base_dir, "monthly_activity"))
-    own = _keyed(read_monthly(spark, base_dir, "monthly_ownership"))
+    act = _keyed(read_monthly(spark, base_dir, "monthly_activity")).drop("src_file", "file_ts")
+    own = _keyed(read_monthly(spark, base_dir, "monthly_ownership")).drop("src_file", "file_ts")
     prof = read_table(spark, base_dir, "cust_profile").select("cust_id", *PROFILE_TEXT, "updated_at")
     month_keys = ["cust_id", "month_date"]
-    out = join_tables(txn, "monthly_txn", [
+    return C.clean_missing(join_tables(master, "the monthly rows", [
         JoinSpec(act, "monthly_activity", month_keys),
         JoinSpec(own, "monthly_ownership", month_keys),
-        JoinSpec(prof, "cust_profile", ["cust_id"]),
-    ])
-    lead = list(txn.columns)
-    lead.remove("month_date")
-    order = [*lead[:4], "month_date", *lead[4:]]
-    rest = [c for c in out.columns if c not in order]
-    return C.clean_missing(out.select(*order, *rest))
-
-
-def profile_text_weights(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Distinct profile text tuples with the number of development-table rows that carry them.
-
-    Computed from per-(customer, month) row counts of the three monthly
-    sets, so no row-level join is needed: a profile row appears on
-    (transactions x max(1, activity matches) x max(1, ownership matches))
-    rows of each of its customer's months.
-    """
-    def counts(name: str, alias: str) -> DataFrame:
+        JoinSpec(prof, "cust_profile", ["cust_id"], common=common_keys(master, ["cust_id"])),
+    ]))
+
+
+def join_development_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Transactions with the activity, ownership and profile of their customer and month; text as delivered."""
+    return join_customer_months(spark, base_dir, transactions(spark, base_dir))
+
+
+def _times_matches(spark: SparkSession, base_dir: str, rows: DataFrame) -> DataFrame:
+    """``_rows`` multiplied by the activity and ownership rows that join each (customer, month)."""
+    for name in ("monthly_activity", "monthly_ownership"):
         df = _keyed(read_monthly(spark, base_dir, name))
-        return df.groupBy("cust_id", "month_date").agg(F.count(F.lit(1)).alias(alias))
-
-    t = counts("monthly_txn", "_t")
-    out = t
-    for name, alias in (("monthly_activity", "_a"), ("monthly_ownership", "_o")):
-        c = counts(name, alias).withColumnRenamed("cust_id", "_c").withColumnRenamed("month_date", "_m")
-        out = out.join(c, out["cust_id"].eqNullSafe(c["_c"]) & out["month_date"].eqNullSafe(c["_m"]), "left").drop(
-            "_c", "_m")
-    per_cust = out.groupBy("cust_id").agg(
-        F.sum(F.col("_t") * F.coalesce("_a", F.lit(1)) * F.coalesce("_o", F.lit(1))).alias("_w"))
+        c = df.groupBy(F.col("cust_id").alias("_c"), F.col("month_date").alias("_m")).agg(F.count(F.lit(1)).alias("_n"))
+        rows = rows.join(c, rows["cust_id"].eqNullSafe(c["_c"]) & rows["month_date"].eqNullSafe(c["_m"]), "left")
+        rows = rows.withColumn("_rows", F.col("_rows") * F.coalesce("_n", F.lit(1))).drop("_c", "_m", "_n")
+    return rows
+
+
+def profile_text_weights(spark: SparkSession, base_dir: str, master: DataFrame) -> DataFrame:
+    """Distinct profile text tuples with the number of joined rows that carry them.
+
+    Computed from row counts per (customer, month), so no row-level join is needed.
+    """
+    months = master.groupBy("cust_id", "month_date").agg(F.count(F.lit(1)).alias("_rows"))
+    per_cust = _times_matches(spark, base_dir, months).groupBy(F.col("cust_id").alias("_c")).agg(F.sum("_rows").alias("_rows"))
     prof = read_table(spark, base_dir, "cust_profile").select("cust_id", *PROFILE_TEXT)
-    j = prof.join(per_cust, "cust_id")
-    return j.groupBy(*PROFILE_TEXT).agg(F.sum("_w").alias("_rows"))
+    j = prof.join(per_cust, prof["cust_id"].eqNullSafe(per_cust["_c"]))
+    return j.groupBy(*PROFILE_TEXT).agg(F.sum("_rows").alias("_rows"))
+
+
+def master_text_weights(spark: SparkSession, base_dir: str, master: DataFrame, text: list[str]) -> DataFrame:
+    """The master's text columns with the number of joined rows that each row gives."""
+    rows = _times_matches(spark, base_dir, master.select("cust_id", "month_date", *text, F.lit(1).alias("_rows")))
+    prof = read_table(spark, base_dir, "cust_profile").groupBy(F.col("cust_id").alias("_c")).agg(F.count(F.lit(1)).alias("_n"))
+    rows = rows.join(prof, rows["cust_id"].eqNullSafe(prof["_c"]), "left")
+    return rows.select(*text, (F.col("_rows") * F.coalesce("_n", F.lit(1))).alias("_rows"))
 
 
-def build_development_table(spark: SparkSession, base_dir: str, out_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Whole load job: join, coerce number-like text, write the table (replacing it) and its report."""
-    joined = join_development_table(spark, base_dir)
-    # the text columns come from profile rows: rate each distinct text tuple once, weighted by its rows
-    conversions = coerce.plan_conversions(profile_text_weights(spark, base_dir), weight="_rows")
-    table = coerce.apply_conversions(joined, conversions)
-    table.write.mode("overwrite").parquet(os.path.join(out_dir, "development_table"))
-    report = coerce.conversion_report(spark, conversions)
-    report.write.mode("overwrite").parquet(os.path.join(out_dir, "conversion_report"))
-    return spark.read.parquet(os.path.join(out_dir, "development_table")), report
+def typed_table(spark: SparkSession, base_dir: str, master: DataFrame, text: list[str] = ()) -> tuple[DataFrame, list[coerce.Conversion]]:
+    """The joined table with number-like text as numbers, and what was converted.
+
+    The rules count the rows of the joined table. ``text`` names text columns
+    of the master to convert as well.
+    """
+    conversions = coerce.plan_conversions(profile_text_weights(spark, base_dir, master), weight="_rows")
+    if text:
+        conversions = coerce.plan_conversions(master_text_weights(spark, base_dir, master, list(text)), weight="_rows") + conversions
+    return coerce.apply_conversions(join_customer_months(spark, base_dir, master), conversions), conversions
+
+
+def publish_load(spark: SparkSession, path: str, table: DataFrame, conversions: list[coerce.Conversion]) -> DataFrame:
+    """Make a loaded table and its conversion report the current version below ``path``."""
+    return publish(path, {"table": table, "conversion_report": coerce.conversion_report(spark, conversions)})["table"]
 
 
 def load_dev_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    table, _ = build_development_table(spark, base_dir, new_run_dir(spark, "development_table"))
-    return table
+    """Whole load job: join the monthly files and the customer extract, convert number-like text, replace the table."""
+    table, conversions = typed_table(spark, base_dir, transactions(spark, base_dir))
+    return publish_load(spark, os.path.join(work_dir(spark), "development_table"), table, conversions)
+
+
+def csv_monthly_load(spark: SparkSession, base_dir: str, sep: str = ";") -> DataFrame:
+    """Whole load job for delimited store-card files: their lines take the place of the transactions."""
+    lines = materialize(store_card_lines(spark, base_dir, sep))
+    table, conversions = typed_table(spark, base_dir, lines, CARD_FIELDS[1:])
+    return publish_load(spark, os.path.join(work_dir(spark), "store_card_table"), table, conversions)
 
 
 def approx_customers_per_month(spark: SparkSession, base_dir: str, rsd: float = 0.01) -> DataFrame:

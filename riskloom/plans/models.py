@@ -12,8 +12,10 @@ from riskloom.config import DevConfig
 from riskloom.functions import columns as C
 from riskloom.operators import evaluation as E
 from riskloom.operators import models as MD
-from riskloom.plans.development import fit_train_bins, is_train, tables, train_rows, woe_columns
-from riskloom.session import materialize, new_run_dir
+from riskloom.plans.development import fit_train_bins, is_train, tables, train_rows, with_split, woe_columns
+from riskloom.session import materialize, new_run_dir, work_dir
+from riskloom.sources.published import publish, read_published
+from riskloom.sources.tables import read_table
 
 CFG = DevConfig()
 WOE_INPUTS = [f"woe_{v}" for v in CFG.woe_variables] + list(CFG.given_woe_inputs)
@@ -21,33 +23,49 @@ RAW_INPUTS = list(CFG.raw_model_variables)
 MIN_TRAIN_ROWS = 30
 
 
-def modelling_rows(spark: SparkSession, base_dir: str, keep_unknown: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Both tables with split, WoE columns of the scorecard variables and mean-filled raw inputs.
+def raw_rows(spark: SparkSession, base_dir: str, keep_unknown: bool = False) -> DataFrame:
+    """Both tables with their split and raw inputs, where missing values take the mean over all rows.
 
-    Returns (rows, fitted bins, TRAIN binning table). Rows with an unknown
-    outcome are dropped unless ``keep_unknown``.
+    Rows with an unknown outcome count in the mean but are dropped unless ``keep_unknown``.
     """
     ref, live = tables(spark, base_dir)
-    bins, table = fit_train_bins(train_rows(ref), list(CFG.woe_variables))
-    both = ref.withColumn("split", F.when(is_train(CFG), "TRAIN").otherwise("OOT")).unionByName(
-        live.withColumn("split", F.lit("OOT")))
+    both = with_split(ref, live)
+    means = both.agg(*[F.avg(C.as_double(v)).alias(v) for v in RAW_INPUTS]).first()
     if not keep_unknown:
         both = both.filter(F.col(CFG.target).isNotNull())
-    modelled = both.filter(F.col(CFG.target).isNotNull())
-    means = modelled.agg(*[F.avg(C.as_double(v)).alias(v) for v in RAW_INPUTS]).first()
-    rows = both.select("*", *woe_columns(both, bins, table, list(CFG.woe_variables)),
-                       *[F.coalesce(C.as_double(v), F.lit(means[v])).alias(f"_raw_{v}") for v in RAW_INPUTS])
-    return materialize(rows), bins, table
+    return both.select("*", *[F.coalesce(C.as_double(v), F.lit(means[v]).cast("double")).alias(f"_raw_{v}") for v in RAW_INPUTS])
 
 
-def _fit_both(rows: DataFrame):
+def modelling_rows(spark: SparkSession, base_dir: str, keep_unknown: bool = False) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """``raw_rows`` with the WoE columns of the scorecard variables.
+
+    Returns (rows, fitted bins, TRAIN binning table).
+    """
+    ref, _ = tables(spark, base_dir)
+    bins, table = fit_train_bins(train_rows(ref), list(CFG.woe_variables))
+    both = raw_rows(spark, base_dir, keep_unknown)
+    return materialize(both.select("*", *woe_columns(both, bins, table, list(CFG.woe_variables)))), bins, table
+
+
+def _train(rows: DataFrame) -> DataFrame:
     train = rows.filter((F.col("split") == "TRAIN") & F.col(CFG.target).isNotNull())
     if train.count() < MIN_TRAIN_ROWS:
         raise ValueError(f"at least {MIN_TRAIN_ROWS} TRAIN rows are needed to fit")
-    woe_model = MD.fit_logit(train, WOE_INPUTS, CFG.target)
-    raw_model = MD.fit_logit(train.select(CFG.target, *[F.col(f"_raw_{v}").alias(v) for v in RAW_INPUTS]),
-                             RAW_INPUTS, CFG.target)
-    return woe_model, raw_model
+    return train
+
+
+def _fit_both(rows: DataFrame):
+    """The fitted WoE model, and the raw model with its scaling."""
+    train = _train(rows)
+    return MD.fit_logit(train, WOE_INPUTS, CFG.target), MD.fit_scaled_logit(train, RAW_INPUTS, CFG.target, "_raw_")
+
+
+def raw_scorecard_fit(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The raw-input logistic model on standardised inputs: scaling, coefficients, p-values and weights."""
+    model, scaling = MD.fit_scaled_logit(_train(raw_rows(spark, base_dir)), RAW_INPUTS, CFG.target, "_raw_")
+    rows = [(term, rank, *scaling.get(term, (None, None)), *rest) for term, rank, *rest in MD.coefficient_rows(model, list(scaling))]
+    return spark.createDataFrame(rows, "term string, rank int, mean double, scale double, coef double, std_err double, "
+                                       "p_value double, weight_pct double")
 
 
 def scorecard_logit_fit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -58,14 +76,9 @@ def scorecard_logit_fit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _scored(rows: DataFrame, woe_model, raw_model) -> DataFrame:
-    s = MD.predict_logit(woe_model, rows, "predict_proba_woe")
-    raw_in = s.select("*", *[F.col(f"_raw_{v}").alias(f"__in_{v}") for v in RAW_INPUTS])
-    for v in RAW_INPUTS:
-        raw_in = raw_in.withColumnRenamed(v, f"__orig_{v}").withColumnRenamed(f"__in_{v}", v)
-    s2 = MD.predict_logit(raw_model, raw_in, "predict_proba_raw")
-    for v in RAW_INPUTS:
-        s2 = s2.drop(v).withColumnRenamed(f"__orig_{v}", v)
-    return s2
+    model, scaling = raw_model
+    return rows.withColumns({"predict_proba_woe": MD.terms_of(woe_model, WOE_INPUTS).probability(),
+                             "predict_proba_raw": MD.terms_of(model, list(scaling), scaling).probability("_raw_")})
 
 
 def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -80,35 +93,70 @@ def model_comparison(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-def write_scored(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
-    """Fit both models on TRAIN, score every row, overwrite the scored table and write coefficients and bins."""
+def with_woe(bins: DataFrame, table: DataFrame) -> DataFrame:
+    """Bin definitions with their WoE: all that is needed to transform other rows."""
+    return bins.join(table.select("variable", "bin_ord", "woe"), ["variable", "bin_ord"])
+
+
+def write_scored(spark: SparkSession, base_dir: str, path: str) -> DataFrame:
+    """Fit both models on TRAIN, score every row, and replace the scored table, coefficients and bins below ``path``."""
     rows, bins, table = modelling_rows(spark, base_dir, keep_unknown=True)
     woe_model, raw_model = _fit_both(rows)
     s = _scored(rows, woe_model, raw_model)
     out = s.select("cust_id", "snapshot_date", CFG.target, CFG.segment, F.col("split").alias("train_oot_flag"),
                    *RAW_INPUTS, *[f"woe_{v}" for v in CFG.woe_variables], "predict_proba_woe", "predict_proba_raw")
-    out.write.mode("overwrite").parquet(os.path.join(out_dir, "scored_table"))
     coefs = [("woe", *r) for r in MD.coefficient_rows(woe_model, WOE_INPUTS)] + \
-            [("raw", *r) for r in MD.coefficient_rows(raw_model, RAW_INPUTS)]
-    spark.createDataFrame(coefs, "model string, " + MD.COEF_SCHEMA).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "coefficients"))
-    bins.join(table.select("variable", "bin_ord", "woe"), ["variable", "bin_ord"]).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "bin_definitions"))
-    return spark.read.parquet(os.path.join(out_dir, "scored_table"))
+            [("raw", *r) for r in MD.coefficient_rows(raw_model[0], list(raw_model[1]))]
+    return publish(path, {
+        "scored_table": out,
+        "coefficients": spark.createDataFrame(coefs, "model string, " + MD.COEF_SCHEMA),
+        "bin_definitions": with_woe(bins, table),
+    })["scored_table"]
 
 
 def write_scored_table(spark: SparkSession, base_dir: str) -> DataFrame:
-    t = write_scored(spark, base_dir, new_run_dir(spark, "scored_table"))
+    """Whole scoring job: the scored table of this run replaces the earlier one."""
+    t = write_scored(spark, base_dir, os.path.join(work_dir(spark), "scored_table"))
     return t.select("cust_id", "snapshot_date", "default_flag", "x_segment", "train_oot_flag", "woe_x_util",
                     "woe_x_income", "woe_x_inq_cnt", "predict_proba_woe", "predict_proba_raw")
 
 
+def save_scorecard(ref: DataFrame, path: str, threshold: float = 0.5) -> None:
+    """Fit the scorecard on the reference sample and save its coefficients, bins and decision threshold below ``path``."""
+    vars_ = list(CFG.woe_variables)
+    bins, table = fit_train_bins(train_rows(ref), vars_)
+    train = _train(ref.select("*", F.when(is_train(CFG), "TRAIN").otherwise("OOT").alias("split"), *woe_columns(ref, bins, table, vars_)))
+    terms = MD.terms_of(MD.fit_logit(train, WOE_INPUTS, CFG.target), WOE_INPUTS)
+    settings = ref.sparkSession.createDataFrame([(threshold,)], "threshold double")
+    publish(path, {"terms": terms.table(ref.sparkSession), "bins": with_woe(bins, table), "settings": settings})
+
+
+def score_with_saved(df: DataFrame, path: str) -> DataFrame:
+    """``df`` with the probability, rating and decision of the scorecard saved below ``path``; nothing is fitted."""
+    spark = df.sparkSession
+    terms = MD.LogitTerms.load(read_published(spark, path, "terms"))
+    bins = read_published(spark, path, "bins")
+    threshold = read_published(spark, path, "settings").first()["threshold"]
+    variables = [r[0] for r in bins.select("variable").distinct().collect()]  # the scorecard's few inputs
+    scored = df.select("*", *woe_columns(df, bins.drop("woe"), bins, variables)).withColumn("p", terms.probability())
+    return scored.withColumns({"rating": C.master_scale_rating("p"), "predicted_bad": F.col("p") >= threshold})
+
+
+def score_with_saved_model(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole batch scoring job: save the scorecard, then score every live row from what was saved."""
+    path = os.path.join(work_dir(spark), "saved_scorecard")
+    save_scorecard(read_table(spark, base_dir, "score_ref"), path)
+    scored = score_with_saved(read_table(spark, base_dir, "score_live"), path)
+    return publish(os.path.join(work_dir(spark), "live_scores"), {
+        "scores": scored.select("cust_id", "snapshot_date", "ingest_ts", "p", "rating", "predicted_bad")})["scores"]
+
+
 TREE_NUMERIC = ["x_util", "x_income", "x_inq_cnt", "x_tenure_m", "x_dpd_max"]
 TREE_CATEGORICAL = ["x_segment"]
 
 
 def _tree_rows(spark: SparkSession, base_dir: str) -> DataFrame:
-    rows, _, _ = modelling_rows(spark, base_dir)
+    rows = raw_rows(spark, base_dir)
     return rows.select("cust_id", "snapshot_date", "ingest_ts", "split", F.col(CFG.target).cast("double").alias("_y"),
                        *[F.col(f"_raw_{v}").alias(v) for v in TREE_NUMERIC], CFG.segment)
 

@@ -24,13 +24,12 @@ def _ref(base):
 
 def pandas_bins(train, var):
     v = train[var].astype(float)
-    special = v.isin(CODES).sum() >= 0.02 * len(v)
-    ordinary = v.notna() & ~(special & v.isin(CODES))
+    ordinary = v.notna() & ~v.isin(CODES)
     edges = np.unique(np.quantile(v[ordinary], [i / 10 for i in range(1, 10)]))
-    return edges, special, v.isna().any(), [c for c in CODES if special and (v == c).any()]
+    return edges, v.isna().any(), [c for c in CODES if (v == c).any()]
 
 
-def pandas_table(rows, var, edges, special, has_missing, codes, woe_from=None):
+def pandas_table(rows, var, edges, has_missing, codes, woe_from=None):
     v = rows[var].astype(float)
     y = rows["default_flag"].fillna(0).astype(int)
     keys = []
@@ -43,7 +42,7 @@ def pandas_table(rows, var, edges, special, has_missing, codes, woe_from=None):
     for x in v:
         if np.isnan(x):
             assign.append(("m", None))
-        elif special and x in CODES:
+        elif x in CODES:
             assign.append(("s", x))
         else:
             assign.append(("o", int(np.searchsorted(edges, x, side="right"))))
@@ -74,8 +73,8 @@ def test_train_and_oot_tables_match_pandas(spark, data_root, folder):
     train_t = DEV.quantile_woe_table(spark, base).toPandas()
     oot_t = DEV.period_woe_table(spark, base).toPandas()
     for var in VARS:
-        edges, special, has_missing, codes = pandas_bins(train, var)
-        want = pandas_table(train, var, edges, special, has_missing, codes)
+        edges, has_missing, codes = pandas_bins(train, var)
+        want = pandas_table(train, var, edges, has_missing, codes)
         got = train_t[(train_t["variable"] == var) & (train_t["bin"] != "TOTAL")].sort_values("bin_ord")
         assert len(got) == len(want)
         woe_by_ord = {}
@@ -85,7 +84,7 @@ def test_train_and_oot_tables_match_pandas(spark, data_root, folder):
             woe_by_ord[ordn] = woe
         total = train_t[(train_t["variable"] == var) & (train_t["bin"] == "TOTAL")]
         assert math.isclose(total["iv"].iloc[0], sum(w[4] for w in want), abs_tol=1e-9)
-        want_oot = pandas_table(oot, var, edges, special, has_missing, codes, woe_from=woe_by_ord)
+        want_oot = pandas_table(oot, var, edges, has_missing, codes, woe_from=woe_by_ord)
         got_oot = oot_t[(oot_t["variable"] == var) & (oot_t["bin"] != "TOTAL")].sort_values("bin_ord")
         for (ordn, cnt, bad, woe, iv), g in zip(want_oot, got_oot.itertuples()):
             assert (g.bin_ord, g.n, g.n_bad) == (ordn, cnt, bad)
@@ -100,7 +99,7 @@ def test_woe_transform_uses_train_bins(spark, sf001):
     assert len(w) == len(ref) + len(live)
     train, _ = _ref(sf001)
     for var in VARS:
-        edges, special, _, _ = pandas_bins(train, var)
+        edges, _, _ = pandas_bins(train, var)
         tab = t[t["variable"] == var]
         ords = tab.set_index("bin")["woe"].to_dict()
         ordinary = tab[tab["bin"].str.startswith("[")].sort_values("bin_ord")["woe"].tolist()
@@ -108,13 +107,24 @@ def test_woe_transform_uses_train_bins(spark, sf001):
         for x, got in zip(allrows[var].astype(float).to_numpy()[:500], w[f"woe_{var}"].to_numpy()[:500]):
             if np.isnan(x):
                 want = ords.get("Missing", 0.0)
-            elif special and x in CODES:
+            elif x in CODES:
                 want = ords.get(f"Special ({int(x)})", 0.0)
             else:
                 want = ordinary[int(np.searchsorted(edges, x, side="right"))]
             assert math.isclose(got, want, abs_tol=1e-12)
 
 
+def test_rare_special_codes_get_bins_of_their_own(spark):
+    rows = [(float(i), int(i % 7 == 0), i) for i in range(998)] + [(9999999999.0, 1, 0), (8888888888.0, 0, 0)]
+    train = spark.createDataFrame(rows, "x_util double, default_flag int, id int")
+    bins, table = DEV.fit_train_bins(train, ["x_util"])
+    got = table.orderBy("bin_ord").toPandas()
+    assert list(got["bin"][-3:]) == ["Special (9999999999)", "Special (8888888888)", "TOTAL"]
+    assert np.allclose(got["lo"][1:10], np.quantile(np.arange(998), [i / 10 for i in range(1, 10)]))
+    woe = train.select("x_util", *DEV.woe_columns(train, bins, table, ["x_util"])).where("x_util > 1e6").toPandas()
+    assert len(set(woe["woe_x_util"])) == 1  # one row each: no good or no bad, so 0
+
+
 def test_iv_ranking_orders_by_iv(spark, sf001):
     r = DEV.iv_ranking(spark, sf001).toPandas().sort_values("rank")
     assert list(r["iv"]) == sorted(r["iv"], reverse=True)
@@ -173,6 +183,6 @@ def test_iv_by_segment_refits_inside_each_segment(spark, sf001):
         for var in VARS:
             if g[var].astype(float).notna().sum() == 0:
                 continue
-            edges, special, has_missing, codes = pandas_bins(g, var)
-            want = sum(row[4] for row in pandas_table(g, var, edges, special, has_missing, codes))
+            edges, has_missing, codes = pandas_bins(g, var)
+            want = sum(row[4] for row in pandas_table(g, var, edges, has_missing, codes))
             assert math.isclose(got.loc[(seg, var), "iv"], want, abs_tol=1e-9)
