@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -125,11 +126,12 @@ def tree_arrays(gbt_model) -> list[dict]:
     """
     out = []
     for tree, weight in zip(gbt_model.trees, gbt_model.treeWeights):
-        feat, thr, left, right, value, cats = [], [], [], [], [], {}
+        feat, thr, left, right, value, rows, cats = [], [], [], [], [], [], {}
 
         def walk(node) -> int:
             idx = len(value)
             value.append(float(node.prediction()))
+            rows.append(float(node.impurityStats().count()))
             feat.append(-1)
             thr.append(0.0)
             left.append(-1)
@@ -147,7 +149,7 @@ def tree_arrays(gbt_model) -> list[dict]:
 
         walk(tree._java_obj.rootNode())
         out.append({"w": float(weight), "f": np.array(feat), "t": np.array(thr), "l": np.array(left),
-                    "r": np.array(right), "v": np.array(value), "c": cats})
+                    "r": np.array(right), "v": np.array(value), "n": np.array(rows), "c": cats})
     return out
 
 
@@ -181,6 +183,64 @@ def path_contributions(trees: list[dict], x: np.ndarray) -> np.ndarray:
     return contrib
 
 
+def tree_leaves(tree: dict) -> Iterator[tuple[float, dict[int, list[tuple[int, bool]]], dict[int, float]]]:
+    """(value, splits, shares) of every leaf: the splits on its path by feature, and the product of the
+    shares of training rows that went the path's way at each feature's splits."""
+    waiting = [(0, {}, {})]
+    while waiting:
+        node, splits, shares = waiting.pop()
+        f = int(tree["f"][node])
+        if f < 0:
+            yield tree["w"] * tree["v"][node], splits, shares
+            continue
+        for child, is_left in ((tree["l"][node], True), (tree["r"][node], False)):
+            waiting.append((child, splits | {f: [*splits.get(f, []), (node, is_left)]},
+                            shares | {f: shares.get(f, 1.0) * tree["n"][child] / tree["n"][node]}))
+
+
+def shapley_values(trees: list[dict], x: np.ndarray) -> tuple[float, np.ndarray]:
+    """The expected margin, and each row's exact Shapley value of every feature.
+
+    The worth of a set of features is the margin expected when only they are
+    known; splits on others follow the training rows. A leaf's worth is a
+    product over the features on its path, so the average over all orders
+    follows from the coefficients of one polynomial per feature.
+    """
+    base, phi = 0.0, np.zeros(x.shape)
+    for tree in trees:
+        goes_left = {}
+        for node in np.flatnonzero(tree["f"] >= 0):
+            value = x[:, tree["f"][node]]
+            goes_left[node] = np.isin(value, tree["c"][node]) if node in tree["c"] else value <= tree["t"][node]
+        for value, splits, shares in tree_leaves(tree):
+            base += value * math.prod(shares.values())
+            follows = {f: np.all([goes_left[n] == is_left for n, is_left in way], axis=0) for f, way in splits.items()}
+            for f in splits:
+                known = [np.ones(len(x))]  # weight of the sets of each size among the other features
+                for g in splits.keys() - {f}:
+                    known = [a * shares[g] + b * follows[g] for a, b in zip([*known, 0.0], [0.0, *known])]
+                count = len(splits)
+                orders = sum(w / (count * math.comb(count - 1, size)) for size, w in enumerate(known))
+                phi[:, f] += value * (follows[f] - shares[f]) * orders
+    return base, phi
+
+
+def with_shapley(scored: DataFrame, trees: list[dict], names: Sequence[str], keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns of rows scored by a boosted-tree classifier, with base_value and phi_<name>.
+
+    The classifier's log odds are twice the sum of its trees.
+    """
+    def explain(batches):
+        for pdf in batches:
+            base, phi = shapley_values(trees, np.vstack(pdf.pop("_x")) if len(pdf) else np.zeros((0, len(names))))
+            pdf["base_value"] = 2 * base
+            yield pdf.assign(**{f"phi_{n}": 2 * phi[:, i] for i, n in enumerate(names)})
+
+    rows = scored.select(*keep, vector_to_array("_features").alias("_x"))
+    schema = T.StructType([*rows.schema.fields[:-1], *[T.StructField(n, T.DoubleType()) for n in ("base_value", *(f"phi_{n}" for n in names))]])
+    return rows.mapInPandas(explain, schema)
+
+
 def attribution_summary(scored: DataFrame, trees: list[dict], names: Sequence[str], top: int = 20) -> DataFrame:
     """Mean absolute path contribution per input over the given rows, top ``top`` inputs."""
     k = len(names)

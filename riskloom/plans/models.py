@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 from pyspark.ml import PipelineModel
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -187,6 +188,13 @@ def feature_attribution(spark: SparkSession, base_dir: str) -> DataFrame:
     return MD.attribution_summary(oot, trees, names, top=20)
 
 
+def tree_shapley_values(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every OOT score of the boosted-tree model with the exact Shapley value of each input; they add up to its log odds."""
+    rows, model = _fit_tree(spark, base_dir, "gbt")
+    scored = model.transform(rows.filter("split = 'OOT'")).withColumn("p", vector_to_array("_prob")[1])
+    return MD.with_shapley(scored, MD.tree_arrays(model.stages[-1]), [*TREE_NUMERIC, *TREE_CATEGORICAL], ["cust_id", "snapshot_date", "ingest_ts", "p"])
+
+
 def save_model_and_bins(spark: SparkSession, base_dir: str) -> DataFrame:
     """Persist the scorecard model, its inputs, cutoff and bin definitions; reload and report them."""
     out = new_run_dir(spark, "model_store")

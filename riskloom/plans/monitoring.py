@@ -8,6 +8,7 @@ the report views analysts read from the same cubes.
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,7 +16,8 @@ from pyspark.sql import functions as F
 from riskloom.config import MonitorConfig
 from riskloom.functions import columns as C
 from riskloom.operators import monitoring as M
-from riskloom.session import new_run_dir
+from riskloom.session import materialize, new_run_dir, work_dir
+from riskloom.sources.published import publish
 from riskloom.sources.tables import read_table
 
 CFG = MonitorConfig()
@@ -76,6 +78,13 @@ def read_cube(spark: SparkSession, out_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out_dir, name)).drop("after")
 
 
+def check_columns(ref: DataFrame, live: DataFrame) -> None:
+    """Stop a job before any work when reference and live column sets differ."""
+    diff = column_set_diff(ref, live).collect()  # one row per column
+    if diff:
+        raise ValueError("reference and live column sets differ: " + str(diff))
+
+
 def run_monitoring(spark: SparkSession, ref: DataFrame, live: DataFrame, out_dir: str,
                    cfg: MonitorConfig = CFG) -> DataFrame:
     """Whole monitoring job; writes the cubes, period metadata and saved state below ``out_dir``.
@@ -83,9 +92,7 @@ def run_monitoring(spark: SparkSession, ref: DataFrame, live: DataFrame, out_dir
     Stops before any work when reference and live column sets differ.
     Returns the written rating cube.
     """
-    diff = column_set_diff(ref, live)
-    if diff.count() > 0:
-        raise ValueError("reference and live column sets differ: " + str(diff.collect()))
+    check_columns(ref, live)
     kind = score_kind(ref, cfg)
     cube = rating_cube_of(ref, live, cfg, kind)
     write_cube(cube, out_dir, "rating_cube")
@@ -284,9 +291,8 @@ def rating_backtest_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
     return M.binomial_backtest(counts, ["segment"])
 
 
-def backtest_exceedance(spark: SparkSession, base_dir: str) -> DataFrame:
-    cube = M.maturity(monitoring_cube(spark, base_dir).filter(F.col("period") != M.REF), CFG.as_of,
-                      CFG.maturity_months).filter("is_mature")
+def exceedance(cube: DataFrame) -> DataFrame:
+    """Per period, the share of active ratings whose default rate exceeds the binomial upper limit."""
     bt = M.binomial_backtest(cube.select("period", "rating", "n", "n_bad"), group=["period"])
     g = bt.filter(F.col("rating") >= 1).groupBy("period").agg(
         F.sum(F.when(F.col("n") > 0, 1).otherwise(0)).cast("int").alias("active"),
@@ -295,6 +301,11 @@ def backtest_exceedance(spark: SparkSession, base_dir: str) -> DataFrame:
                     (100.0 * F.try_divide(F.col("exceeding"), F.col("active"))).alias("exceed_pct"))
 
 
+def backtest_exceedance(spark: SparkSession, base_dir: str) -> DataFrame:
+    live = monitoring_cube(spark, base_dir).filter(F.col("period") != M.REF)
+    return exceedance(M.maturity(live, CFG.as_of, CFG.maturity_months).filter("is_mature"))
+
+
 def migration_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
     ref, live = _tables(spark, base_dir)
     return M.migration_matrix(migration_cube_of(ref, live, CFG))
@@ -354,6 +365,39 @@ def monitoring_by_segment(spark: SparkSession, base_dir: str) -> DataFrame:
         "label", C.psi_monitor_label(F.col("psi")))
 
 
+def quarterly_report(ref: DataFrame, live: DataFrame, cfg: MonitorConfig) -> DataFrame:
+    """Headline figures per live quarter, and for all quarters combined (CUM), from one rating cube.
+
+    Figures that need outcomes are null for quarters whose outcomes are not
+    known yet; CUM takes them from the mature quarters and the rest from all.
+    """
+    cube = materialize(rating_cube_of(ref, live, cfg))
+    matrix = migration_cube_of(ref, live, cfg)
+    pairs = materialize(matrix.unionByName(matrix.withColumn("period", F.lit(M.CUM)).groupBy("period", "ref_rating", "mon_rating").agg(F.sum("n").alias("n"))))
+    known = M.with_cum_period(cube, cfg)  # CUM over mature quarters
+    known = M.maturity(known, cfg.as_of, cfg.maturity_months).filter(F.col("is_mature") | (F.col("period") == M.CUM))
+    every = M.with_cum_period(cube, cfg, mature_only=False)
+    outcomes = known.groupBy("period").agg(F.first("n_total").alias("_n"), F.first("n_bad_total").alias("n_bad"))
+    outcomes = outcomes.join(M.ks_by_period(known), "period").join(M.cap_gini_by_period(known).select("period", "ar"), "period").join(
+        exceedance(known), "period")
+    stable = M.migration_stability(M.migration_matrix(pairs)).select("period", "stability").distinct()
+    report = M.maturity(every.groupBy("period").agg(F.first("n_total").alias("n_total")), cfg.as_of, cfg.maturity_months)
+    report = (report.join(outcomes, "period", "left").join(M.hhi_by_period(every), "period")
+              .join(M.rating_psi(cube.filter(F.col("period") == M.REF).unionByName(every)).withColumnsRenamed({"psi": "rating_psi", "label": "psi_label"}), "period")
+              .join(pairs.groupBy("period").agg(F.sum("n").alias("matched")), "period", "left").join(stable, "period", "left"))
+    return report.select(
+        "period", "n_total", "n_bad", F.try_divide(F.col("n_bad"), F.col("_n")).alias("bad_rate"), "is_mature", "ks", "ar", "hhi", "rating_psi",
+        "psi_label", "exceed_pct", F.coalesce("matched", F.lit(0)).cast("long").alias("matched"), F.coalesce("stability", F.lit(0.0)).alias("stability"))
+
+
+def quarterly_monitoring_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whole monitoring job by quarter: checks the column sets, then replaces the report table."""
+    ref, live = _tables(spark, base_dir)
+    check_columns(ref, live)
+    report = quarterly_report(ref, live, replace(CFG, freq="Q"))
+    return publish(os.path.join(work_dir(spark), "quarterly_report"), {"report": report})["report"]
+
+
 # ---- SQL statements of the same results, for checking the jobs with an independent engine ----
 
 _RATING_SQL = """CASE WHEN coalesce(CASE WHEN isnan(pd::VARCHAR::DOUBLE) THEN NULL ELSE pd END, 0) >= 1 THEN 26

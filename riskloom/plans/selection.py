@@ -124,7 +124,10 @@ def model_variable_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def variable_summary_woe(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Per scorecard variable: IV, bins, TRAIN/OOT trend, WoE-target correlation, binned PSI, missing, advice."""
+    """Per scorecard variable: IV, bins, trends, WoE-target correlation, binned PSI, missing share and advice.
+
+    The TEST trend is that of the held-out fifth of the development rows over bins fitted on the rest.
+    """
     vars_ = list(CFG.woe_variables)
     ref, live, train, bins, table = _woe_train(spark, base_dir, vars_)
     oot = period_table(oot_rows(ref, live), bins, table, vars_)
@@ -132,6 +135,7 @@ def variable_summary_woe(spark: SparkSession, base_dir: str) -> DataFrame:
     nb = table.filter(F.col("bin") != "TOTAL").groupBy("variable").agg(F.count(F.lit(1)).cast("int").alias("n_bins"))
     tr = B.monotonic_trend(table).select("variable", F.col("trend").alias("train_trend"))
     ot = B.monotonic_trend(oot).select("variable", F.col("trend").alias("oot_trend"))
+    te = split_bin_trends(spark, base_dir).filter("split = 'TEST'").select("variable", F.col("trend").alias("test_trend")).distinct()
     a = table.filter(F.col("bin") != "TOTAL").select("variable", "bin", F.col("n").alias("_a"))
     b = oot.filter(F.col("bin") != "TOTAL").select("variable", "bin", F.col("n").alias("_b"))
     from pyspark.sql import Window
@@ -144,11 +148,11 @@ def variable_summary_woe(spark: SparkSession, base_dir: str) -> DataFrame:
     woe = train.select(CFG.target, *woe_columns(train, bins, table, vars_, prefix="woe_"))
     corr = _abs_corr_with_target(woe, [f"woe_{v}" for v in vars_], CFG.target, True).withColumn(
         "variable", F.regexp_replace("variable", "^woe_", ""))
-    t = iv.join(nb, "variable").join(tr, "variable").join(ot, "variable", "left").join(psi, "variable", "left").join(
-        corr, "variable", "left")
+    t = iv.join(nb, "variable").join(tr, "variable").join(te, "variable", "left").join(ot, "variable", "left").join(
+        psi, "variable", "left").join(corr, "variable", "left")
     advice, reasons = SEL.recommend(F.col("iv"), F.col("missing_pct"), F.col("psi"), F.col("corr"))
     order = F.when(advice == "keep", 0).when(advice == "review", 1).otherwise(2)
-    return t.select("variable", "iv", "n_bins", "train_trend", "oot_trend", "corr", "psi",
+    return t.select("variable", "iv", "n_bins", "train_trend", "test_trend", "oot_trend", "corr", "psi",
                     C.psi_report_label(F.col("psi")).alias("psi_label"), "missing_pct", advice.alias("advice"),
                     reasons.alias("reasons"), order.alias("_o")).orderBy("_o", F.col("iv").desc()).drop("_o")
 
@@ -169,13 +173,18 @@ def variable_summary_raw(spark: SparkSession, base_dir: str) -> DataFrame:
                     order.alias("_o")).orderBy("_o", F.col("iv").desc()).drop("_o")
 
 
+def holds_trend(trend: str) -> F.Column:
+    """True where the bad rate moves one way over the bins."""
+    return F.coalesce(F.col(trend).isin("increasing", "decreasing"), F.lit(False))
+
+
 def variable_filter(spark: SparkSession, base_dir: str, min_iv: float = 0.02, max_psi: float = 0.25,
                     max_missing: float = 60.0, max_corr: float = 0.80, threshold: float = 0.75) -> DataFrame:
-    """Filter the WoE summary (IV, PSI, missing, target correlation, OOT monotone), then prune correlated ones."""
+    """Filter the WoE summary (IV, PSI, missing, target correlation, trends in TEST and OOT), then prune correlated ones."""
     summ = variable_summary_woe(spark, base_dir)
     cond = ((F.col("iv") >= min_iv) & (F.coalesce(F.col("psi"), F.lit(0.0)) <= max_psi)
             & (F.col("missing_pct") <= max_missing) & (F.coalesce(F.col("corr"), F.lit(0.0)) < max_corr)
-            & F.col("oot_trend").isin("increasing", "decreasing"))
+            & holds_trend("test_trend") & holds_trend("oot_trend"))
     rows = summ.select("variable", "iv", cond.alias("_ok")).collect()  # one row per variable
     passed = sorted([(r["variable"], r["iv"]) for r in rows if r["_ok"]], key=lambda x: (-x[1], x[0]))
     ref, _ = tables(spark, base_dir)
@@ -195,24 +204,36 @@ def variable_filter(spark: SparkSession, base_dir: str, min_iv: float = 0.02, ma
                                       "eliminated_by string")
 
 
-def woe_distribution_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """TRAIN, TEST and OOT binning tables of the model variables with IV and monotone trend."""
+def split_bin_tables(split_ref: DataFrame, oot: DataFrame) -> DataFrame:
+    """Binning tables of TRAIN, TEST and ``oot`` rows on TRAIN's bins and WoE, with the trend of each variable."""
     vars_ = list(CFG.woe_variables)
-    ref, live = tables(spark, base_dir)
-    split_ref = materialize(assign_test_split(ref, CFG))
-    train = split_ref.filter(F.col("split") == "TRAIN").drop("split")
-    test = split_ref.filter(F.col("split") == "TEST").drop("split")
-    bins, table = fit_train_bins(train, vars_)
-    parts = {"TRAIN": table, "TEST": period_table(test, bins, table, vars_),
-             "OOT": period_table(oot_rows(ref, live), bins, table, vars_)}
+    bins, table = fit_train_bins(split_ref.filter("split = 'TRAIN'"), vars_)
+    parts = {"TRAIN": table, "TEST": period_table(split_ref.filter("split = 'TEST'"), bins, table, vars_),
+             "OOT": period_table(oot, bins, table, vars_)}
     out = None
     for name, t in parts.items():
-        tr = B.monotonic_trend(t).select("variable", "trend")
-        x = t.join(tr, "variable").withColumn("split", F.lit(name))
+        x = t.join(B.monotonic_trend(t).select("variable", "trend"), "variable").withColumn("split", F.lit(name))
         out = x if out is None else out.unionByName(x)
+    return materialize(out)
+
+
+def woe_distribution_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """TRAIN, TEST and OOT binning tables of the model variables with IV and monotone trend."""
+    ref, live = tables(spark, base_dir)
+    out = split_bin_tables(materialize(assign_test_split(ref, CFG)), oot_rows(ref, live))
     return out.select("split", "variable", "bin_ord", "bin", "n", "n_good", "n_bad", "bad_rate", "woe", "iv", "trend")
 
 
+def split_bin_trends(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether each variable's bad rate moves over its TRAIN bins in TEST and OOT as it does in TRAIN."""
+    split_ref = materialize(assign_test_split(tables(spark, base_dir)[0], CFG))
+    out = split_bin_tables(split_ref, split_ref.filter("split = 'OOT'"))
+    train = out.filter("split = 'TRAIN' AND bin = 'TOTAL'").select("variable", F.col("trend").alias("_train"))
+    return out.filter("bin <> 'TOTAL'").join(train, "variable").select(
+        "variable", "split", "bin_ord", "bin", "n", "n_bad", "bad_rate", "woe", "iv", "trend",
+        (F.col("trend") == F.col("_train")).alias("same_as_train"))
+
+
 def diagnostic_hints(spark: SparkSession, base_dir: str) -> DataFrame:
     """Warnings per variable: zero or weak IV, unstable PSI, constant, mostly missing, small TRAIN."""
     ref, _ = tables(spark, base_dir)
