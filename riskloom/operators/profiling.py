@@ -110,13 +110,21 @@ def long_numeric(df: DataFrame, columns: Sequence[str], name: str = "column") ->
     return C.unpivot_values(df, [], columns, var_name=name).filter(F.col("value").isNotNull())
 
 
+def _named(q: DataFrame, key: str, names: Sequence[str]) -> DataFrame:
+    return q.groupBy(key).pivot("q_index", list(range(len(names)))).agg(F.first("quantile")).select(
+        key, *[F.col(str(i)).alias(n) for i, n in enumerate(names)])
+
+
+def histogram_percentiles(hist: DataFrame, probs: Sequence[float], names: Sequence[str]) -> DataFrame:
+    """(column, <name per prob>) of the numeric columns of a value histogram."""
+    return _named(exact_quantiles(hist.filter(F.col("sort_num").isNotNull()), ["column"], "sort_num", probs, weight="cnt"), "column", names)
+
+
 def percentiles_wide(df: DataFrame, columns: Sequence[str], probs: Sequence[float], names: Sequence[str],
                      exact: bool = True, key: str = "column") -> DataFrame:
     """(column, <name per prob>) with linear-interpolated percentiles of present values."""
     long = long_numeric(df, columns, key)
     if exact:
-        q = exact_quantiles(long, [key], "value", probs)
-        return q.groupBy(key).pivot("q_index", list(range(len(probs)))).agg(F.first("quantile")).select(
-            key, *[F.col(str(i)).alias(n) for i, n in enumerate(names)])
+        return _named(exact_quantiles(long, [key], "value", probs), key, names)
     a = approx_quantile_arrays(long, [key], "value", probs)
     return a.select(key, *[F.col("quantiles")[i].alias(n) for i, n in enumerate(names)])

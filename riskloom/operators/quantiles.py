@@ -1,11 +1,10 @@
 """Exact quantiles with linear interpolation, computed without one big group.
 
 Spark's exact ``percentile`` keeps every distinct value of a group in one
-task, which does not survive a 100 TB column. Here a bounded-memory sketch
-(``percentile_approx``) first brackets each wanted rank to a narrow value
-window. One more pass counts the distinct values inside the windows (a tiny
-slice) and, together, the rows between them; running sums over these counts give
-exact ranks, over many tasks.
+task, which does not survive a 100 TB column. Here one aggregation counts the
+rows per narrow range of values; the counts tell which ranges hold the wanted
+ranks. Only the values of these ranges are then counted one by one and ranked
+by running sums, over many tasks.
 
 Input is long form: key columns plus one non-null double value column.
 Output: one row per (keys, q_index) with the interpolated value, the same
@@ -16,87 +15,63 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from riskloom.operators.ordered import running_sums
-from riskloom.session import materialize
 
 DEFAULT_ACCURACY = 10000
+RANGES = 200  # per factor e: a range is half a percent wide
+
+
+def value_range(v: F.Column) -> F.Column:
+    """Number of the narrow range that a value lies in; ranges are in the order of their values."""
+    size = F.floor(F.greatest(F.least(F.log(F.abs(v)), F.lit(1000.0)), F.lit(-1000.0)) * RANGES) + 1001 * RANGES
+    return F.when(v == 0, F.lit(0)).when(v > 0, size).otherwise(-size).cast("long")
 
 
 def exact_quantiles(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+                    weight: str | None = None) -> DataFrame:
     """Linear-interpolated quantiles of ``value`` per key.
 
-    Rows with a null value must be removed by the caller. Returns columns
-    keys..., q_index, q, n (rows of the key), quantile. Null keys form a
-    group of their own.
+    Rows with a null value must be removed by the caller; with ``weight`` a
+    row stands for that many. Returns columns keys..., q_index, q, n (rows of
+    the key), quantile. Null keys form a group of their own.
     """
-    keys = list(keys)
-    probs = [float(p) for p in probs]
-    k = len(probs)
-    v = F.col(value)
-    df = df.select(F.struct(F.lit(0).alias("_all"), *keys).alias("_key"), v.alias("_v"))  # a struct matches null keys too
-    names, keys, v = keys, ["_key"], F.col("_v")
-    # Candidate bracket half-widths (in rank share). Each key takes the narrowest one that is
-    # safe for its size: the sketch's rank error 1/accuracy plus room for the two ranks
-    # around the interpolation point. Tiny keys fall back to their whole range.
-    margins = [4.0 / accuracy, 1e-3, 1e-2, 5e-2, 2e-1]
-    lo_p = [max(0.0, p - m) for m in margins for p in probs]
-    hi_p = [min(1.0, p + m) for m in margins for p in probs]
-    brackets = df.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_n"),
-        F.min(v).alias("_min"),
-        F.max(v).alias("_max"),
-        F.percentile_approx(v, lo_p, accuracy).alias("_lo_arr"),
-        F.percentile_approx(v, hi_p, accuracy).alias("_hi_arr"),
-    )
-    need = 2.0 / accuracy + 3.0 / F.col("_n")
-    lo_sel = F.array(*[F.col("_min")] * k)
-    hi_sel = F.array(*[F.col("_max")] * k)
-    for mi in reversed(range(len(margins))):
-        lo_i = F.array(*[F.col("_min") if lo_p[mi * k + j] == 0.0 else F.col("_lo_arr")[mi * k + j]
-                         for j in range(k)])
-        hi_i = F.array(*[F.col("_max") if hi_p[mi * k + j] == 1.0 else F.col("_hi_arr")[mi * k + j]
-                         for j in range(k)])
-        ok = F.lit(margins[mi]) >= need
-        lo_sel = F.when(ok, lo_i).otherwise(lo_sel)
-        hi_sel = F.when(ok, hi_i).otherwise(hi_sel)
-    # one small row per key: written out so that later steps read plain arrays instead of
-    # re-planning (and re-inlining) the bracket expressions at every use
-    brackets = materialize(brackets.select(*keys, "_n", lo_sel.alias("_lo"), hi_sel.alias("_hi")))
-
-    # One more pass counts the values: each one inside a bracket by itself, all those
-    # between two brackets together. In order of their values, running sums then give exact ranks.
-    gap = F.size(F.filter("_hi", lambda h: h < F.col("_v")))
-    inside = F.exists(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: (F.col("_lo")[i] <= F.col("_v")) & (F.col("_v") <= F.col("_hi")[i]))
-    hist = df.join(brackets, keys).groupBy(*keys, "_n", F.when(inside, F.col("_v")).alias("_own"), F.when(~inside, gap).alias("_gap")).agg(
-        F.count(F.lit(1)).alias("_c"), F.max("_v").alias("_v"))
-    ranked = running_sums(hist, keys, ["_v"], ["_c"])
-
-    place = F.array(*[F.lit(p) for p in probs])
-    first, last = F.col("cum__c") - F.col("_c"), F.col("cum__c") - 1
-    hits = F.filter(F.sequence(F.lit(0), F.lit(k - 1)), lambda i: (first <= F.ceil(place[i] * (F.col("_n") - 1))) & (last >= F.floor(place[i] * (F.col("_n") - 1))))
-    picked = ranked.select(*keys, "_n", "_v", first.alias("_first"), last.alias("_last"), F.explode(hits).alias("q_index"))
-    q_col = place[F.col("q_index")]
-    pos = q_col * (F.col("_n") - 1)
-    picked = picked.groupBy(*keys, "q_index").agg(
-        F.first("_n").alias("n"),
-        F.max(F.when((F.col("_first") <= F.floor(pos)) & (F.floor(pos) <= F.col("_last")), F.col("_v"))).alias("_xlo"),
-        F.max(F.when((F.col("_first") <= F.ceil(pos)) & (F.ceil(pos) <= F.col("_last")), F.col("_v"))).alias("_xhi"))
-    pos = q_col * (F.col("n") - 1)
+    every = F.sequence(F.lit(0), F.lit(len(probs) - 1))
+    place = F.array(*[F.lit(float(p)) for p in probs])
+
+    def wanted(first: F.Column, last: F.Column) -> F.Column:
+        """Quantiles with a rank between the two."""
+        return F.filter(every, lambda i: (first <= F.ceil(place[i] * (F.col("_n") - 1))) & (last >= F.floor(place[i] * (F.col("_n") - 1))))
+
+    key = F.struct(F.lit(0).alias("_all"), *keys).alias("_key")  # a struct matches null keys too
+    rows = df.select(key, F.col(value).alias("_v"), (F.col(weight) if weight else F.lit(1)).alias("_w"), value_range(F.col(value)).alias("_near"))
+    whole = Window.partitionBy("_key")
+    upto = F.sum("_c").over(whole.orderBy("_near"))
+    ranges = rows.groupBy("_key", "_near").agg(F.sum("_w").alias("_c")).select("*", F.sum("_c").over(whole).alias("_n"), upto.alias("_end"))
+    ranges = ranges.where(F.size(wanted(F.col("_end") - F.col("_c"), F.col("_end") - 1)) > 0)  # two per quantile at most
+
+    inside = rows.join(ranges.select("_key", "_near", "_n", (F.col("_end") - F.col("_c")).alias("_below")), ["_key", "_near"])
+    values = inside.groupBy("_key", "_near", "_n", "_below", "_v").agg(F.sum("_w").alias("_c"))
+    ranked = running_sums(values, ["_key", "_near"], ["_v"], ["_c"])
+    last = F.col("_below") + F.col("cum__c") - 1
+    ranked = ranked.select("_key", "_n", "_v", (last - F.col("_c") + 1).alias("_first"), last.alias("_last"))
+    picked = ranked.select("*", F.explode(wanted(F.col("_first"), F.col("_last"))).alias("q_index"))
+    pos = place[F.col("q_index")] * (F.col("_n") - 1)
+    picked = picked.groupBy("_key", "q_index", "_n").agg(
+        F.max(F.when(F.floor(pos).between(F.col("_first"), F.col("_last")), F.col("_v"))).alias("_xlo"),
+        F.max(F.when(F.ceil(pos).between(F.col("_first"), F.col("_last")), F.col("_v"))).alias("_xhi"))
     return picked.select(
-        *[F.col("_key")[k].alias(k) for k in names], "q_index", q_col.alias("q"), "n",
+        *[F.col("_key")[k].alias(k) for k in keys], "q_index", place[F.col("q_index")].alias("q"), F.col("_n").alias("n"),
         (F.col("_xlo") + (pos - F.floor(pos)) * (F.col("_xhi") - F.col("_xlo"))).alias("quantile"),
     )
 
 
-def quantile_arrays(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float],
-                    accuracy: int = DEFAULT_ACCURACY) -> DataFrame:
+def quantile_arrays(df: DataFrame, keys: Sequence[str], value: str, probs: Sequence[float]) -> DataFrame:
     """Same as exact_quantiles, one row per key with an array ``quantiles`` in probs order."""
     keys = list(keys)
-    q = exact_quantiles(df, keys, value, probs, accuracy)
+    q = exact_quantiles(df, keys, value, probs)
     return q.groupBy(*keys).agg(
         F.first("n").alias("n"),
         F.array_sort(F.collect_list(F.struct("q_index", "quantile"))).alias("_qs"),

@@ -49,7 +49,7 @@ def decile_psi(long: DataFrame, floor: float = K.PSI_FLOOR_REPORT, exact: bool =
     """Base-decile PSI: distinct base deciles, ends replaced by -inf/+inf, bins [lo, hi)."""
     present = long.filter(F.col("value").isNotNull())
     base = present.filter(F.col("side") == "p")
-    q = (quantile_arrays(base, ["variable"], "value", DECILES, accuracy) if exact
+    q = (quantile_arrays(base, ["variable"], "value", DECILES) if exact
          else approx_quantile_arrays(base, ["variable"], "value", DECILES, accuracy))
     edges = q.select("variable", F.array_sort(F.array_distinct("quantiles")).alias("_e"))
     m = F.size("_e")

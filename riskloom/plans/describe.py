@@ -14,6 +14,7 @@ from riskloom.operators import profiling as P
 from riskloom.operators.ordered import running_sums
 from riskloom.operators.quantiles import exact_quantiles, quantile_arrays
 from riskloom.plans.development import is_train
+from riskloom.session import materialize
 from riskloom.sources.tables import MONTHLY_KEY_COLUMNS, read_monthly, read_table
 
 CFG = DevConfig()
@@ -28,9 +29,10 @@ def profile_table(df: DataFrame) -> DataFrame:
     """Full column profile: fill, distinct, mode, moments and percentiles of every column."""
     numeric = C.numeric_columns(df)
     miss = P.missing_counts(df)
-    dm = P.distinct_and_mode(P.value_histogram(df), P.integral_columns(df))
+    hist = materialize(P.value_histogram(df))  # read for modes and for percentiles
+    dm = P.distinct_and_mode(hist, P.integral_columns(df))
     mom = P.numeric_moments(df, numeric).drop("filled")
-    pct = P.percentiles_wide(df, numeric, P.PROFILE_PROBS, P.PROFILE_NAMES)
+    pct = P.histogram_percentiles(hist, P.PROFILE_PROBS, P.PROFILE_NAMES)
     t = _schema_table(df).join(miss, "column").join(dm, "column", "left").join(mom, "column", "left").join(
         pct, "column", "left")
     return t.orderBy("_pos").select(
