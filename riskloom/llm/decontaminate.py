@@ -242,7 +242,7 @@ def near_passages(df: DataFrame, items: DataFrame, key: str = "doc_id", text: st
     """
     tables = Tables(df.sparkSession, "proximity")
     index = tables.write(build_index(df, key, text))
-    found = df.sparkSession.createDataFrame([], f"`{key}` long, item string")
+    found = tables.write(df.sparkSession.createDataFrame([], f"`{key}` long, item string"))
     for block in blocks(items.select(item, text)):
         terms, wanted, owner = windows(block, size)
         shared = df.sparkSession.sparkContext.broadcast((terms, wanted, owner, [None if i is None else str(i) for i, _ in block]))  # one bounded block
@@ -257,4 +257,5 @@ def near_passages(df: DataFrame, items: DataFrame, key: str = "doc_id", text: st
                     yield pa.RecordBatch.from_arrays(columns, names=[key, "item"])
 
         found = found.unionByName(tables.write(index.mapInArrow(run, f"`{key}` long, item string").distinct()))
+    tables.drop(found)
     return found.distinct()

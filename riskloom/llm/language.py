@@ -8,11 +8,11 @@ known n-grams instead, from four letters down to one.
 
 from __future__ import annotations
 
-import re
 from collections import Counter
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import DataFrame, functions as F
 
 from riskloom.llm.batches import map_texts, sample_rows
@@ -20,7 +20,7 @@ from riskloom.llm.batches import map_texts, sample_rows
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
 CACHED_WORDS = 500_000
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")  # number signs such as ½ are no letters
 
 
 def grams(word: str, size: int) -> list[str]:

@@ -54,7 +54,8 @@ def remove_boilerplate(df: DataFrame, site: str = "source", key: str = "doc_id",
     )
     found = spread_lines(lines, sites)
     extra = lines.join(found, "h").where("not place <=> first")
-    gone = extra.groupBy("d1", "d2").agg(F.collect_set("at").alias("gone"))
+    gone = tables.write(extra.groupBy("d1", "d2").agg(F.collect_set("at").alias("gone")))
+    tables.drop(gone)
     marked = df.select(*(F.col(f"`{c}`") for c in df.columns if c != "n_removed"), F.struct(*document_hash(key, text)).alias("_row"))
     gone = gone.select(F.struct("d1", "d2").alias("_row"), F.col("gone").alias("_gone"))
     joined = marked.join(gone, "_row", "left")

@@ -19,6 +19,7 @@ training words.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +37,8 @@ SYMBOLS = 256
 SEGMENT_BYTES = 8 << 20
 SHARED = 2
 #: Distinct contexts with their next byte in one task's part of the trie, on average.
-PART_ROWS = 1 << 20
+PART_ROWS = 1 << 18
+PIECE_BYTES = 1 << 20  # of texts whose contexts are sorted at once
 
 
 def raw(text: str | None) -> bytes:
@@ -57,6 +59,29 @@ def contexts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
     return keys[inside], np.cumsum(sizes) - sizes
 
 
+def pieces(texts: list[bytes]) -> Iterator[list[bytes]]:
+    """Runs of texts with about PIECE_BYTES each."""
+    some, size = [], 0
+    for t in texts:
+        some.append(t)
+        size += len(t)
+        if size > PIECE_BYTES:
+            yield some
+            some, size = [], 0
+    if some:
+        yield some
+
+
+def context_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct contexts with their next byte, in order, and how often each occurs; sorted piece by piece."""
+    key, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
+    for some in pieces(texts):
+        more, count = np.unique(contexts(some)[0], return_counts=True)
+        key, place = np.unique(np.concatenate([key, more]), return_inverse=True)
+        n = np.bincount(place, np.concatenate([n, count]), len(key)).astype(np.int64)
+    return key, n
+
+
 def last(key, size: int):
     """The last ``size`` bytes of keys."""
     return key & ((1 << 8 * size) - 1)
@@ -158,8 +183,8 @@ def gather(segments: DataFrame) -> DataFrame:
                 part += 1
                 yield emit(part, int(names[start]), token_hashes(list(seen)), np.fromiter(seen.values(), np.int64, len(seen)))
                 held = [t for t, train in texts if not train]
-                found, n = np.unique(contexts(training)[0], return_counts=True) if training else (np.zeros(0, np.int64),) * 2
-                asked = np.setdiff1d(contexts(held)[0], found) if held else found[:0]
+                found, n = context_counts(training)
+                asked = np.setdiff1d(context_counts(held)[0], found, assume_unique=True)
                 yield emit(-1, int(names[start]), np.concatenate([found, asked]), np.concatenate([n, np.zeros(len(asked), np.int64)]))
 
     def emit(part, segment, key, n):
@@ -225,14 +250,10 @@ def score(df: DataFrame, train: str, key: str = "doc_id", text: str = "text") ->
         count = np.where((hashes[at] == own) & (at < len(hashes) - 1), n[at], 0)
         base = np.log10((count + 1) / (total + distinct + 1))
         ids = [np.fromiter(map(number.__getitem__, c), np.int64, len(c)) for c in cut]
-        scores, some, size = [], [], 0
-        for k, t in enumerate(texts):
-            some.append(t)
-            size += len(t)
-            if size > 1 << 20 or k == len(texts) - 1:
-                keys, starts = contexts(some)
-                scores.append(np.add.reduceat(chances[np.searchsorted(grams, keys)], starts))
-                some, size = [], 0
+        scores = []
+        for some in pieces(texts):
+            keys, starts = contexts(some)
+            scores.append(np.add.reduceat(chances[np.searchsorted(grams, keys)], starts))
         columns = [
             docs["key"], pa.array([len(i) for i in ids], pa.int64()), pa.array([int((count[i] > 0).sum()) for i in ids], pa.int64()),
             pa.array([int(total)] * len(ids), pa.int64()), pa.array([float(base[i].sum()) for i in ids], pa.float64()), pa.array(np.concatenate(scores), pa.float64()),

@@ -196,13 +196,25 @@ def near_duplicates(df: DataFrame, key: str = "doc_id", text: str = "text", shin
 def one_of_each(df: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 4, most: int = 4) -> DataFrame:
     """All columns of one row of each near-duplicate class: that with the smallest key, null keys last.
 
-    Texts are moved once, after the choice is made from fingerprints alone.
+    Rows are named by hashes of key and text. The choice is written as the
+    short list of rows that go, so texts stay where they are; only rows that are
+    repeated with key and text are brought together, to keep one of them.
     """
     tables = Tables(df.sparkSession, "simhash")
-    marked = tables.write(fingerprints(df.withColumn("_row", F.monotonically_increasing_id()), text, shingle))
-    named = classes_of(marked.select(key, "bits"), key, most, tables)
-    order = F.struct(F.col(key).isNull(), key, "_row")
-    chosen = marked.select(key, "_row", "bits").join(named, "bits").groupBy("root").agg(F.min_by("_row", order).alias("_row"))
-    chosen = tables.write(chosen.select("_row"))
-    tables.drop(marked, chosen)
-    return marked.join(chosen, "_row", "left_semi").select(df.columns)
+    names = [F.xxhash64(key, text).alias("d1"), F.xxhash64(F.lit(1), F.col(key), F.col(text)).alias("d2")]
+    marked = df.select(F.col(key).alias("key"), F.col(text).alias("text"), *names)
+    marked = tables.write(fingerprints(marked, "text", shingle, ["key", "d1", "d2"]))
+    roots = classes_of(marked, "key", most, tables).select("bits", "root")
+    rows = tables.write(marked.join(roots, "bits").groupBy("root", "key", "d1", "d2").agg(F.count("*").alias("copies")))
+    first = rows.groupBy("root").agg(F.min(F.struct(F.col("key").isNull(), "key", "d1", "d2")).alias("row")).select("row.d1", "row.d2")
+    gone = rows.join(first, ["d1", "d2"], "left_anti").select("d1", "d2", F.lit(False).alias("again"))
+    again = rows.where("copies > 1").join(first, ["d1", "d2"], "left_semi").select("d1", "d2", F.lit(True).alias("again"))
+    listed = tables.write(gone.unionByName(again))
+    tables.drop(listed)
+
+    whole = df.select(F.struct("*").alias("row"), *names)
+    kept = whole.join(listed, ["d1", "d2"], "left_anti")
+    repeated = listed.where("again")
+    if not repeated.isEmpty():
+        kept = kept.unionByName(whole.join(repeated, ["d1", "d2"], "left_semi").dropDuplicates(["d1", "d2"]))
+    return kept.select("row.*")

@@ -98,3 +98,16 @@ def test_pipeline_keeps_clean_documents(spark, odd):
         kept = stage(spark, docs, odd)
         assert kept.columns == docs.columns, name
     assert corpus_pipeline.run(spark, odd).count() > 0.7 * docs.select("doc_id").distinct().count()
+
+
+def test_pipeline_keeps_columns_that_operators_use_for_themselves(spark, odd):
+    rows = [(i, f"This is the text of document number {i} about {w} and little else.", "en", f"s{i % 7}", 0, 0.25 * i, i, f"x{i}", 7, i) for i, w in enumerate("rivers bridges markets gardens winters machines letters harbours".split())]
+    rows = [(*r[:4], len(r[1]), *r[5:]) for r in rows]
+    rows += [rows[0], (50, "½ ² Ⅷ", "en", "s1", 5, 1.0, 1, "y", 1, 1)]
+    schema = "doc_id long, text string, lang string, source string, n_chars long, score double, n_removed long, lang_pred string, bits long, row long"
+    docs = spark.createDataFrame(rows, schema)
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = stage(spark, docs, odd)
+        assert docs.schema.names == schema.replace(",", "").split()[::2], name
+    kept = sorted(tuple(r) for r in docs.collect())
+    assert set(kept) <= set(rows[:8]) and len(kept) == len(set(kept)) >= 1

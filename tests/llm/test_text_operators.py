@@ -214,3 +214,10 @@ def test_wrapped_license_notices(spark):
     rows = list(enumerate(plain)) + [(900, mit), (901, gpl), (902, bsd), (903, apart), (904, "words\nReleased under the MIT License.\nmore words"), (None, mit)]
     found = sorted(((r["doc_id"], r["paragraph"], r["family"]) for r in licenses.scan(spark.createDataFrame(rows, "doc_id long, text string")).collect()), key=str)
     assert found == [(900, 2, "mit"), (901, 1, "gpl"), (902, 0, "bsd"), (904, 1, "mit"), (None, 2, "mit")]
+
+
+def test_number_signs_are_no_letters(spark):
+    labelled = spark.createDataFrame([("the cat sat on the mat", "en"), ("der Hund und die Katze", "de")] * 5, "text string, lang string")
+    texts = spark.createDataFrame([("½ ² Ⅷ ①",), ("½the",), (None,), ("",)], "text string")
+    found = language.identify(texts, language.learn(labelled)).collect()
+    assert [r["lang_pred"] for r in found] == ["und", "en", "und", "und"]
