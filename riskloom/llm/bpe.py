@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import json
 import re
+from collections import ChainMap
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from tokenizers import Tokenizer
 from riskloom.llm.batches import map_texts
 
 NEVER = 1 << 40
-CACHED_WORDS = 800_000
+CACHED_WORDS = 200_000
 # White space for str.split() but not for the tokenizer's patterns.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 SPACES = re.compile("[^\\S\x1c-\x1f]+")
@@ -205,7 +206,7 @@ class TextCoder:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         cut = [self.split(t) for t in texts]
         self.learn(set().union(*cut) - self.added.keys())
-        known = {**self.known, **self.added} if self.special and any(map(self.special.search, texts)) else self.known
+        known = ChainMap(self.added, self.known) if self.special and any(map(self.special.search, texts)) else self.known
         return [b"".join(map(known.__getitem__, c)) for c in cut]
 
     def decode(self, ids: bytes) -> str:

@@ -19,7 +19,7 @@ from riskloom.llm.batches import map_texts, sample_rows
 
 UNDETERMINED = "und"
 LONGEST_GRAM = 4
-CACHED_WORDS = 500_000
+CACHED_WORDS = 200_000
 LETTERS = regex.compile(r"\p{L}+")  # number signs such as ½ are no letters
 
 
