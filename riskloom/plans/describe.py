@@ -15,7 +15,7 @@ from riskloom.operators.ordered import running_sums
 from riskloom.operators.quantiles import exact_quantiles, quantile_arrays
 from riskloom.plans.development import is_train
 from riskloom.session import materialize
-from riskloom.sources.tables import MONTHLY_KEY_COLUMNS, read_monthly, read_table
+from riskloom.sources.tables import read_monthly, read_table
 
 CFG = DevConfig()
 
