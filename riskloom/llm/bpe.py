@@ -24,7 +24,7 @@ from tokenizers import Tokenizer
 from riskloom.llm.batches import map_texts
 
 NEVER = 1 << 40
-CACHED_WORDS = 200_000
+CACHED_WORDS = 100_000
 # White space for str.split() but not for the tokenizer's patterns.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 SPACES = re.compile("[^\\S\x1c-\x1f]+")
@@ -160,7 +160,8 @@ class TextCoder:
     def __init__(self, spec: str):
         parts = json.loads(spec)
         self.table = MergeTable(parts["model"])
-        self.library = Tokenizer.from_str(spec)
+        rules = {"model": {**parts["model"], "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
+        self.library = Tokenizer.from_str(json.dumps(parts | rules))  # normalises and splits only: a second vocabulary would take 30 MB
         added = {t["content"]: t["id"] for t in parts["added_tokens"]}
         self.added = {t: np.uint32(i).tobytes() for t, i in added.items()}
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None

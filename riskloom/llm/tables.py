@@ -7,6 +7,10 @@ from pyspark.sql import DataFrame
 from riskloom.session import new_run_dir
 
 
+#: Rows can hold whole segments of texts. Unless Parquet looks at their size from the first one on, it gathers 100 of them in memory.
+EVERY_ROW = {"parquet.page.size.row.check.min": "1", "parquet.block.size.row.check.min": "1"}
+
+
 class Tables:
     """Writes tables that cut a plan's lineage and outlive lost executors, and removes them when told."""
 
@@ -15,7 +19,7 @@ class Tables:
 
     def write(self, df: DataFrame) -> DataFrame:
         self.paths.append(f"{self.root}/{len(self.paths)}")
-        df.write.parquet(self.paths[-1])
+        df.write.options(**EVERY_ROW).parquet(self.paths[-1])
         return self.spark.read.schema(df.schema).parquet(self.paths[-1])
 
     def drop(self, *keep: DataFrame) -> None:
