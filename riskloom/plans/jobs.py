@@ -6,9 +6,11 @@ from __future__ import annotations
 import json
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom import constants as K
 from riskloom.config import DevConfig
 from riskloom.functions import columns as C
 from riskloom.operators import binning as B
@@ -91,6 +93,9 @@ def export_model_report(spark: SparkSession, base_dir: str, out_dir: str) -> Dat
     rated = scored.select("split", C.master_scale_rating(p).alias("rating"),
                           F.col(CFG.target).cast("int").alias("_y")).filter(F.col("rating").isNotNull())
     dist = E.rating_distribution(rated, ["split"])
+    ten = scored.select("split", C.threshold_class(p, K.TEN_SEGMENT_BOUNDS).alias("rating"),
+                        F.col(CFG.target).cast("int").alias("_y")).filter(F.col("rating").isNotNull())
+    ten = E.rating_distribution(ten, ["split"], len(K.TEN_SEGMENT_BOUNDS)).withColumnRenamed("rating", "segment")
     hhi = dist.groupBy("split").agg(F.sum(F.pow(F.col("n_pct") / 100.0, 2)).alias("hhi")).withColumn(
         "label", C.hhi_label(F.col("hhi")))
     tp = dist.filter(F.col("split") == "TRAIN").select("rating", (F.col("n_pct") / 100).alias("_p"))
@@ -109,6 +114,7 @@ def export_model_report(spark: SparkSession, base_dir: str, out_dir: str) -> Dat
         "roc": curve.select("split", F.col("score").alias("threshold"), "fpr", "tpr"),
         "confusion_matrix": E.confusion(scored, p, CFG.target, 0.5).select("split", "tp", "fp", "tn", "fn"),
         "rating_distribution": dist.drop("rated_rows"),
+        "ten_segment_distribution": ten.drop("rated_rows"),
         "decile_distribution": deciles,
         "hhi": hhi,
         "correlation": ST.correlation_long(scored.filter(F.col("split") == "TRAIN"), MO.WOE_INPUTS),
@@ -127,8 +133,8 @@ def model_report_export(spark: SparkSession, base_dir: str) -> DataFrame:
     return export_model_report(spark, base_dir, new_run_dir(spark, "model_report"))
 
 
-def save_run(spark: SparkSession, base_dir: str, out_dir: str, config: dict) -> list[str]:
-    """Save configuration, result tables, the fitted scorecard and its bins below ``out_dir``."""
+def save_run(spark: SparkSession, base_dir: str, out_dir: str, config: dict) -> tuple[list[str], PipelineModel]:
+    """Save configuration, result tables, the fitted scorecard and its bins below ``out_dir``; returns what was saved."""
     ref, live = DEV.tables(spark, base_dir)
     train = DEV.train_rows(ref)
     vars_ = list(CFG.woe_variables)
@@ -141,11 +147,10 @@ def save_run(spark: SparkSession, base_dir: str, out_dir: str, config: dict) ->
     model.write().overwrite().save(os.path.join(out_dir, "model"))
     spark.createDataFrame([(json.dumps(config, sort_keys=True),)], "config string").write.mode("overwrite").json(
         os.path.join(out_dir, "config"))
-    return ["iv_ranking", "bins", "woe_table"]
+    return ["iv_ranking", "bins", "woe_table"], model
 
 
-def restore_run(spark: SparkSession, out_dir: str) -> tuple[dict, dict[str, DataFrame], object]:
-    from pyspark.ml import PipelineModel
+def restore_run(spark: SparkSession, out_dir: str) -> tuple[dict, dict[str, DataFrame], PipelineModel]:
     config = json.loads(spark.read.json(os.path.join(out_dir, "config")).first()["config"])
     tables = {t: spark.read.parquet(os.path.join(out_dir, t)) for t in ["iv_ranking", "bins", "woe_table"]}
     return config, tables, PipelineModel.load(os.path.join(out_dir, "model"))
@@ -156,7 +161,7 @@ def save_and_restore_run(spark: SparkSession, base_dir: str) -> DataFrame:
     out = new_run_dir(spark, "saved_run")
     config = {"target": CFG.target, "date": CFG.date, "oot_start": CFG.oot_start, "max_bins": CFG.max_bins,
               "variables": list(CFG.woe_variables)}
-    names = save_run(spark, base_dir, out, config)
+    names, fitted = save_run(spark, base_dir, out, config)
     cfg2, tables, model = restore_run(spark, out)
     ref, _ = DEV.tables(spark, base_dir)
     train = DEV.train_rows(ref)
@@ -167,5 +172,7 @@ def save_and_restore_run(spark: SparkSession, base_dir: str) -> DataFrame:
     same = tables["woe_table"].select("variable", "bin_ord", "n", "n_bad").exceptAll(
         fresh.select("variable", "bin_ord", "n", "n_bad")).count() == 0
     items[-1] = ("woe_table", "table", tables["woe_table"].count(), same)
-    items.append(("model", "model", len(model.stages[-1].coefficients) + 1, True))
+    old, new = fitted.stages[-1], model.stages[-1]
+    same = list(old.coefficients) == list(new.coefficients) and old.intercept == new.intercept
+    items.append(("model", "model", len(new.coefficients) + 1, same))
     return spark.createDataFrame(items, "item string, kind string, size long, matches boolean")

@@ -21,6 +21,8 @@ from riskloom.sources.published import publish
 from riskloom.sources.tables import read_table
 
 CFG = MonitorConfig()
+STATE = "last_period string, row_count long, columns array<string>, score_kind string"
+NO_PERIOD = "0001"  # sorts before every period; stands for the last one where no live period was saved
 
 
 def _tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -121,7 +123,7 @@ def write_state(spark: SparkSession, cube: DataFrame, live: DataFrame, out_dir:
 
 
 def read_state(spark: SparkSession, out_dir: str):
-    return spark.read.json(os.path.join(out_dir, "state")).first()
+    return spark.read.schema(STATE).json(os.path.join(out_dir, "state")).first()
 
 
 def incremental_update(spark: SparkSession, ref: DataFrame, live: DataFrame, out_dir: str,
@@ -135,7 +137,7 @@ def incremental_update(spark: SparkSession, ref: DataFrame, live: DataFrame, out
     state = read_state(spark, out_dir)
     if set(state["columns"]) != set(live.columns):
         raise ValueError("live table columns changed since the saved run")
-    last = state["last_period"]
+    last = state["last_period"] or NO_PERIOD
     kind = state["score_kind"]
     period = M.period_label(cfg.date, cfg.freq)
     year = F.lit(f"{last[:4]}-01-01").cast("date")  # labels start with the year; the scan can skip earlier ones
@@ -158,15 +160,14 @@ def incremental_update(spark: SparkSession, ref: DataFrame, live: DataFrame, out
 def write_state_next(spark: SparkSession, cube: DataFrame, live: DataFrame, out_dir: str, kind: str) -> None:
     last = cube.filter(F.col("period") != M.REF).agg(F.max("period").alias("last_period")).first()["last_period"]
     rows = live.count()
-    spark.createDataFrame([(last, rows, list(live.columns), kind)],
-                          "last_period string, row_count long, columns array<string>, score_kind string") \
+    spark.createDataFrame([(last, rows, list(live.columns), kind)], STATE) \
         .write.mode("overwrite").json(os.path.join(out_dir, "state"))
 
 
 def new_data_status(spark: SparkSession, live: DataFrame, state, cfg: MonitorConfig = CFG) -> DataFrame:
     """unchanged / schema_changed / new_data, with the rows and periods after the saved last period."""
     period = M.period_label(cfg.date, cfg.freq)
-    is_new = F.col(cfg.date).isNotNull() & (period > F.lit(state["last_period"]))
+    is_new = F.col(cfg.date).isNotNull() & (period > F.lit(state["last_period"] or NO_PERIOD))
     stats = live.agg(
         F.count(F.lit(1)).alias("current_rows"),
         F.sum(F.when(is_new, 1).otherwise(0)).alias("new_rows"),

@@ -192,3 +192,13 @@ def test_backtest_inside_segments(spark, sf001):
             assert (row["n"], row["n_bad"]) == (len(own), own["default_flag"].fillna(0).sum())
             if len(own):
                 assert row["upper"] == round(binom_ppf(0.95, len(own), RATING_MID_PD[rating - 1]) / len(own), 4)
+
+
+def test_update_after_a_first_run_without_live_rows(spark, sf001, tmp_path):
+    ref, live = MON._tables(spark, sf001)
+    out = str(tmp_path / "run")
+    MON.run_monitoring(spark, ref, live.limit(0), out)
+    assert MON.new_data_status(spark, live, MON.read_state(spark, out)).first()["first_new_period"] is not None
+    got = MON.incremental_update(spark, ref, live, out).toPandas().sort_values(["period", "rating"], ignore_index=True)
+    full = MON.monitoring_cube(spark, sf001).toPandas().sort_values(["period", "rating"], ignore_index=True)
+    assert got.equals(full[got.columns])
