@@ -79,10 +79,17 @@ def is_special(c: str | Column) -> Column:
     return col_of(c).cast("double").isin([float(x) for x in K.SPECIAL_CODES])
 
 
-def bin_left(v: str | Column, edges: Column) -> Column:
-    """Index of the [lo, hi) bin: number of edges <= v."""
+def bin_left(v: str | Column, edges: Column, most: int | None = None) -> Column:
+    """Index of the [lo, hi) bin: number of edges <= v.
+
+    With ``most``, the greatest number of edges that an array has, each has a
+    comparison of its own. Spark compiles these but not a function over an
+    array, so they suit a pass over many rows.
+    """
     v = col_of(v)
-    return F.size(F.filter(edges, lambda e: e <= v))
+    if most is None:
+        return F.size(F.filter(edges, lambda e: e <= v))
+    return sum((F.when(F.get(edges, F.lit(i)) <= v, 1).otherwise(0) for i in range(most)), F.lit(0))
 
 
 def bin_right(v: str | Column, edges: Column) -> Column:
@@ -173,10 +180,7 @@ def unpivot_values(df: DataFrame, ids: Sequence[str], columns: Sequence[str], va
 
     Floating NaN is turned into null so that 'missing' has one meaning.
     """
-    cols = [F.struct(F.lit(c).alias(var_name), nan_to_null(F.col(c).cast(cast)).alias(value_name))
-            if cast == "double" else
-            F.struct(F.lit(c).alias(var_name), F.col(c).cast(cast).alias(value_name))
-            for c in columns]
-    return (df.select(*[F.col(i) for i in ids], F.explode(F.array(*cols)).alias("_kv"))
-            .select(*[F.col(i) for i in ids], F.col(f"_kv.{var_name}").alias(var_name),
-                    F.col(f"_kv.{value_name}").alias(value_name)))
+    own = {f"_id{n}": i for n, i in enumerate(ids)}  # an id may be one of the columns too
+    values = [(nan_to_null(F.col(c).cast(cast)) if cast == "double" else F.col(c).cast(cast)).alias(c) for c in columns]
+    wide = df.select(*[F.col(i).alias(n) for n, i in own.items()], *values)
+    return wide.unpivot(list(own), list(columns), var_name, value_name).withColumnsRenamed(own)

@@ -20,11 +20,12 @@ from pyspark.sql import functions as F
 from riskloom import constants as K
 from riskloom.functions import columns as C
 from riskloom.operators.ordered import running_sums
-from riskloom.operators.quantiles import quantile_arrays
+from riskloom.operators.quantiles import quantile_arrays, ranges_with_ranks, value_range, within
 from riskloom.session import materialize
 
 INNER_DECILES = [i / 10 for i in range(1, 10)]
 CODES = [float(c) for c in K.SPECIAL_CODES]
+CODE_RANGES = -1_000_000  # below the numbers of all value ranges
 
 
 def long_rows(df: DataFrame, variables: Sequence[str], target: str, group: Sequence[str] = ()) -> DataFrame:
@@ -34,14 +35,40 @@ def long_rows(df: DataFrame, variables: Sequence[str], target: str, group: Seque
     return C.unpivot_values(base, [*group, "bad"], variables)
 
 
+def _rows_of(long: DataFrame) -> F.Column:
+    """Rows that a row stands for: ``n`` in a condensed table, else one."""
+    return F.col("n") if "n" in long.columns else F.lit(1)
+
+
+def condensed(long: DataFrame, group: Sequence[str] = (), probs: Sequence[float] = INNER_DECILES) -> DataFrame:
+    """(group..., variable, value, n, bad): few rows with the same quantiles and the same counts in the bins between them.
+
+    Rows are counted per narrow range of values, and value by value only in
+    the ranges that hold the quantiles: no quantile separates the values of
+    another range, so one of them can stand for all. Missing values and each special
+    code are counted apart.
+    """
+    keys = [*group, "variable"]
+    near = F.when(F.col("value").isNotNull(), value_range(F.col("value")))
+    for i, code in enumerate(CODES):
+        near = F.when(F.col("value") == code, F.lit(CODE_RANGES - i)).otherwise(near)
+    rows = long.select(*keys, "value", "bad", near.alias("_near"))
+    counts = [F.count(F.lit(1)).alias("n"), F.sum("bad").alias("bad")]
+    ranges = materialize(rows.groupBy(*keys, "_near").agg(F.min("value").alias("value"), *counts))
+    ordinary = ranges.where(F.col("_near") > CODE_RANGES).withColumnRenamed("n", "_c")
+    single = within(ranges_with_ranks(ordinary, keys, probs), keys)
+    values = rows.join(*single, "left_semi").groupBy(*keys, "value").agg(*counts)
+    return materialize(ranges.join(*single, "left_anti").drop("_near").unionByName(values))
+
+
 def bin_stats(long: DataFrame, group: Sequence[str] = ()) -> DataFrame:
     """Per (group..., variable): rows, missing rows and rows per special code."""
     keys = [*group, "variable"]
-    v = F.col("value")
+    v, n = F.col("value"), _rows_of(long)
     return long.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("_rows"),
-        F.sum(F.when(v.isNull(), 1).otherwise(0)).alias("_miss"),
-        *[F.sum(F.when(v == code, 1).otherwise(0)).alias(f"_c{i}") for i, code in enumerate(CODES)],
+        F.sum(n).alias("_rows"),
+        F.sum(F.when(v.isNull(), n).otherwise(0)).alias("_miss"),
+        *[F.sum(F.when(v == code, n).otherwise(0)).alias(f"_c{i}") for i, code in enumerate(CODES)],
     )
 
 
@@ -58,11 +85,18 @@ def fit_bins(long: DataFrame, group: Sequence[str] = (), probs: Sequence[float]
     """Bin definitions per (group..., variable) on distinct quantile edges of the fitting rows."""
     keys = [*group, "variable"]
     stats = bin_stats(long, group)
-    q = quantile_arrays(ordinary_values(long), keys, "value", probs).select(
+    q = quantile_arrays(ordinary_values(long), keys, "value", probs, "n" if "n" in long.columns else None).select(
         *keys, F.array_sort(F.array_distinct("quantiles")).alias("edges"))
     return bins_from_edges(stats, q, group)
 
 
+def fit_table(long: DataFrame, group: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Decile bins of these rows and their binning table, from two passes over the rows."""
+    few = condensed(long, group)
+    bins = fit_bins(few, group)
+    return bins, woe_table(assign_bins(few, bins, group), bins, group)
+
+
 def best_cuts(long: DataFrame) -> DataFrame:
     """(variable, edges): the one value that splits the ordinary values into the two bins with the highest summed IV.
 
@@ -128,27 +162,26 @@ def bins_from_edges(stats: DataFrame, edges: DataFrame, group: Sequence[str] = (
                                    "kind", "idx", "lo", "hi", "code", "edges"))
 
 
-def _bin_key(value: F.Column, edges: F.Column) -> F.Column:
-    """Key of the bin a value falls in: 'm', 's<i>' or 'o<index>'."""
-    key = F.concat(F.lit("o"), C.bin_left(value, edges).cast("string"))
-    for i, code in reversed(list(enumerate(CODES))):
-        key = F.when(value == code, F.lit(f"s{1000 + i}")).otherwise(key)
-    return F.when(value.isNull(), F.lit("m")).otherwise(key)
-
+def assign_bins(long: DataFrame, bins: DataFrame, group: Sequence[str] = ()) -> DataFrame:
+    """(group..., variable, bin_ord, bad) for rows whose bin exists in the definitions, with ``n`` if they are condensed.
 
-def _def_key() -> F.Column:
-    return (F.when(F.col("kind") == "missing", F.lit("m"))
-            .when(F.col("kind") == "special", F.concat(F.lit("s"), F.col("idx").cast("string")))
-            .otherwise(F.concat(F.lit("o"), F.col("idx").cast("string"))))
+    Each variable's definitions come as one row, so a value is looked up once.
+    """
+    keys = [*group, "variable"]
 
+    def number(bin_is: F.Column) -> F.Column:
+        return F.max(F.when(bin_is, F.col("bin_ord")))
 
-def assign_bins(long: DataFrame, bins: DataFrame, group: Sequence[str] = ()) -> DataFrame:
-    """(group..., variable, bin_ord, bad) for rows whose bin exists in the definitions."""
-    keys = [*group, "variable"]
-    per_var = bins.select(*keys, "edges").dropDuplicates(keys)
-    defs = bins.select(*keys, _def_key().alias("_key"), "bin_ord")
-    rows = long.join(per_var, keys).select(*keys, "bad", _bin_key(F.col("value"), F.col("edges")).alias("_key"))
-    return rows.join(defs, [*keys, "_key"]).select(*keys, "bin_ord", "bad")
+    most = bins.agg(F.max(F.size("edges"))).first()[0] or 0
+    per_var = bins.groupBy(*keys).agg(
+        F.first("edges").alias("edges"), number(F.col("idx") == 0).alias("_first"), number(F.col("kind") == "missing").alias("_m"),
+        *[number((F.col("kind") == "special") & (F.col("code") == code)).alias(f"_s{i}") for i, code in enumerate(CODES)])
+    v = F.col("value")
+    place = F.when(v.isNull(), F.col("_m"))
+    for i, code in enumerate(CODES):
+        place = place.when(v == code, F.col(f"_s{i}"))
+    place = place.otherwise(F.col("_first") + C.bin_left(v, F.col("edges"), most))  # ordinary bins are numbered in a row
+    return long.join(per_var, keys).select(*keys, place.alias("bin_ord"), "bad", *[c for c in long.columns if c == "n"]).where(F.col("bin_ord").isNotNull())
 
 
 def woe_table(assigned: DataFrame, bins: DataFrame, group: Sequence[str] = (),
@@ -160,8 +193,8 @@ def woe_table(assigned: DataFrame, bins: DataFrame, group: Sequence[str] = (),
     ``include='all'`` keeps every defined bin, empty ones with zero counts.
     """
     keys = [*group, "variable"]
-    counts = assigned.groupBy(*keys, "bin_ord").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("bad").alias("n_bad"))
+    counts = materialize(assigned.groupBy(*keys, "bin_ord").agg(  # for the bins and for their total
+        F.sum(_rows_of(assigned)).alias("n"), F.sum("bad").alias("n_bad")))
     t = bins.select(*keys, "bin_ord", "bin", "kind", "lo", "hi").join(counts, [*keys, "bin_ord"], "left")
     t = t.withColumn("n", F.coalesce("n", F.lit(0)).cast("long")).withColumn(
         "n_bad", F.coalesce("n_bad", F.lit(0)).cast("long"))
@@ -219,8 +252,9 @@ def woe_expression(value: F.Column, var_bins: list, default: float = 0.0) -> F.C
     ordinary = sorted([b for b in var_bins if b["kind"] == "ordinary"], key=lambda b: b["idx"])
     edges = list(var_bins[0]["edges"]) if var_bins else []
     woes = [float(b["woe"] or 0.0) for b in ordinary]
-    expr = F.element_at(F.array(*[F.lit(w) for w in woes]), C.bin_left(v, C.double_array(edges)) + 1) \
-        if woes else F.lit(default)
+    expr = F.lit(woes[-1] if woes else default)
+    for edge, w in reversed(list(zip(edges, woes))):
+        expr = F.when(v < edge, F.lit(w)).otherwise(expr)
     for code in CODES:
         match = [b for b in var_bins if b["kind"] == "special" and b["code"] == code]
         w = float(match[0]["woe"] or 0.0) if match else default

@@ -36,9 +36,7 @@ def development_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_bins(rows: DataFrame, variables: list[str]) -> tuple[DataFrame, DataFrame]:
     """Decile bins of the variables on these rows, and their table."""
-    long = B.long_rows(rows, variables, TARGET)
-    bins = B.fit_bins(long)
-    return bins, B.woe_table(B.assign_bins(long, bins), bins)
+    return B.fit_table(B.long_rows(rows, variables, TARGET))
 
 
 def screened_candidates(table: DataFrame, rules: DataFrame) -> DataFrame:

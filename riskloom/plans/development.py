@@ -44,10 +44,7 @@ def tables(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
 
 def fit_train_bins(train: DataFrame, variables, cfg: DevConfig = CFG, group=()) -> tuple[DataFrame, DataFrame]:
     """Fitted bin definitions and the TRAIN binning table."""
-    long = B.long_rows(train, variables, cfg.target, group)
-    bins = B.fit_bins(long, group)
-    table = B.woe_table(B.assign_bins(long, bins, group), bins, group)
-    return bins, table
+    return B.fit_table(B.long_rows(train, variables, cfg.target, group), group)
 
 
 def period_table(rows: DataFrame, bins: DataFrame, train_table: DataFrame, variables, cfg: DevConfig = CFG,

@@ -8,6 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
+from riskloom.operators import binning as B
 from riskloom.operators.monotone import best_partition
 from riskloom.plans import development as DEV
 
@@ -186,3 +187,25 @@ def test_iv_by_segment_refits_inside_each_segment(spark, sf001):
             edges, has_missing, codes = pandas_bins(g, var)
             want = sum(row[4] for row in pandas_table(g, var, edges, has_missing, codes))
             assert math.isclose(got.loc[(seg, var), "iv"], want, abs_tol=1e-9)
+
+
+def test_few_rows_give_the_same_bins_as_all(spark):
+    rng = np.random.default_rng(5)
+    n = 30_000
+    amounts = np.round(rng.lognormal(5, 1, n), 2) * rng.choice([1, -1], n)
+    counts = rng.integers(0, 4, n).astype(float)
+    for v in (amounts, counts):
+        v[rng.random(n) < 0.05] = B.CODES[0]
+        v[rng.random(n) < 0.05] = np.nan
+    df = spark.createDataFrame(pd.DataFrame({"amount": amounts, "count": counts, "y": rng.integers(0, 2, n)}))
+    long = B.long_rows(df, ["amount", "count"], "y")
+    assert B.condensed(long).count() < n / 5
+    bins, table = B.fit_table(long)
+    direct = B.fit_bins(long)
+    columns = ["variable", "bin", "n", "n_bad", "woe", "iv"]
+    want = B.woe_table(B.assign_bins(long, direct), direct).select(columns).toPandas().sort_values(["variable", "bin"])
+    got = table.select(columns).toPandas().sort_values(["variable", "bin"])
+    pd.testing.assert_frame_equal(got.reset_index(drop=True), want.reset_index(drop=True))
+    edges = {r["variable"]: r["edges"] for r in bins.collect()}
+    plain = amounts[~np.isnan(amounts) & ~np.isin(amounts, B.CODES)]
+    assert np.allclose(edges["amount"], np.quantile(plain, [i / 10 for i in range(1, 10)]), rtol=1e-12)
