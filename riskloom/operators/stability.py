@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from riskloom import constants as K
 from riskloom.functions import columns as C
 from riskloom.operators.quantiles import approx_quantile_arrays, quantile_arrays
+from riskloom.session import materialize
 
 DECILES = [i / 10 for i in range(11)]
 
@@ -52,14 +53,12 @@ def decile_psi(long: DataFrame, floor: float = K.PSI_FLOOR_REPORT, exact: bool =
     q = (quantile_arrays(base, ["variable"], "value", DECILES) if exact
          else approx_quantile_arrays(base, ["variable"], "value", DECILES, accuracy))
     edges = q.select("variable", F.array_sort(F.array_distinct("quantiles")).alias("_e"))
-    m = F.size("_e")
-    inner = F.slice(F.col("_e"), 2, F.greatest(m - 2, F.lit(0)))
-    j = present.join(edges, "variable").withColumn("bin", C.bin_left(F.col("value"), inner))
+    edges = materialize(edges.select("*", F.slice(F.col("_e"), 2, F.greatest(F.size("_e") - 2, F.lit(0))).alias("_inner")))
+    j = present.join(edges, "variable").withColumn("bin", C.bin_left("value", F.col("_inner"), len(DECILES) - 2))
     counts = j.groupBy("variable", "bin").agg(
         F.sum(F.when(F.col("side") == "p", 1).otherwise(0)).alias("_np"),
         F.sum(F.when(F.col("side") == "q", 1).otherwise(0)).alias("_nq"))
-    totals = present.groupBy("variable").agg(F.sum(F.when(F.col("side") == "p", 1).otherwise(0)).alias("_P"),
-                                             F.sum(F.when(F.col("side") == "q", 1).otherwise(0)).alias("_Q"))
+    totals = counts.groupBy("variable").agg(F.sum("_np").alias("_P"), F.sum("_nq").alias("_Q"))
     spine = edges.select("variable", (F.size("_e") - 1).alias("n_bins"),
                          F.explode(F.sequence(F.lit(0), F.greatest(F.size("_e") - 2, F.lit(0)))).alias("bin"))
     t = spine.join(counts, ["variable", "bin"], "left").fillna(0, ["_np", "_nq"]).join(totals, "variable")

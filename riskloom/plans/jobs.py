@@ -54,9 +54,7 @@ def precompute(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     train = dev.filter(in_train)
     oot = dev.filter(~in_train)
     _write(D.profile_table(train.select(*passed)), out_dir, "profile")
-    long = B.long_rows(train, passed, DEV_TARGET)
-    bins = B.fit_bins(long)
-    table = _write(B.woe_table(B.assign_bins(long, bins), bins), out_dir, "woe_tables")
+    table = _write(B.fit_table(B.long_rows(train, passed, DEV_TARGET))[1], out_dir, "woe_tables")
     iv = DEV.iv_rank(table, train, passed)
     _write(ST.correlation_long(train, passed), out_dir, "correlation")
     psi = S.decile_psi(S.sides_long(train, oot, passed)).select("variable", "psi")

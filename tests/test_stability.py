@@ -5,7 +5,9 @@ import os
 
 import numpy as np
 import pandas as pd
+from pyspark.sql import functions as F
 
+from riskloom.functions import columns as C
 from riskloom.plans import analysis as AN
 
 
@@ -59,3 +61,9 @@ def test_date_split_psi(spark, sf001):
                  for k in cats)
     total_c = got[(got["variable"] == "x_segment") & (got["bin"] == "TOTAL")]["psi_part"].iloc[0]
     assert math.isclose(total_c, want_c, rel_tol=1e-9)
+
+
+def test_compiled_bin_numbers_are_those_of_the_array_function(spark):
+    df = spark.createDataFrame([(v, e) for v in (None, -1.0, 0.0, 2.5, float("inf")) for e in ([], [0.0], [0.0, 2.5, 9.0])], "v double, e array<double>")
+    rows = df.select(C.bin_left("v", F.col("e")).alias("a"), C.bin_left("v", F.col("e"), 3).alias("b")).collect()
+    assert all(r["a"] == r["b"] for r in rows)
