@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -55,16 +56,18 @@ def store_card_lines(spark: SparkSession, base_dir: str, sep: str = ";") -> Data
     return lines.select("file_name", file_month("file_name").alias("month_date"), whole.alias("cust_id"), *CARD_FIELDS[1:])
 
 
-def join_customer_months(spark: SparkSession, base_dir: str, master: DataFrame) -> DataFrame:
+def join_customer_months(spark: SparkSession, base_dir: str, master: DataFrame, conversions: Sequence[coerce.Conversion] = ()) -> DataFrame:
     """Monthly rows left-joined to activity and ownership on (customer, month), then to the profile.
 
     Keys match null-safely; repeated right rows multiply master rows, as
     nothing is deduplicated. Right-side columns already present are dropped.
-    Customers with a large part of the rows are spread over many tasks.
+    Customers with a large part of the rows are spread over many tasks. Text is
+    converted before the join, once per profile and not once per month.
     """
     act = _keyed(read_monthly(spark, base_dir, "monthly_activity")).drop("src_file", "file_ts")
     own = _keyed(read_monthly(spark, base_dir, "monthly_ownership")).drop("src_file", "file_ts")
     prof = read_table(spark, base_dir, "cust_profile").select("cust_id", *PROFILE_TEXT, "updated_at")
+    master, prof = (coerce.apply_conversions(df, conversions) for df in (master, prof))
     month_keys = ["cust_id", "month_date"]
     return C.clean_missing(join_tables(master, "the monthly rows", [
         JoinSpec(act, "monthly_activity", month_keys),
@@ -117,7 +120,7 @@ def typed_table(spark: SparkSession, base_dir: str, master: DataFrame, text: lis
     conversions = coerce.plan_conversions(profile_text_weights(spark, base_dir, master), weight="_rows")
     if text:
         conversions = coerce.plan_conversions(master_text_weights(spark, base_dir, master, list(text)), weight="_rows") + conversions
-    return coerce.apply_conversions(join_customer_months(spark, base_dir, master), conversions), conversions
+    return join_customer_months(spark, base_dir, master, conversions), conversions
 
 
 def publish_load(spark: SparkSession, path: str, table: DataFrame, conversions: list[coerce.Conversion]) -> DataFrame:

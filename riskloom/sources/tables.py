@@ -73,8 +73,8 @@ def file_month(src_file: str | Column) -> Column:
     """
     c = F.col(src_file) if isinstance(src_file, str) else src_file
     stamp = F.regexp_extract(c, FILE_MONTH_PATTERN, 0)
-    digits = F.concat(F.substring(stamp, 1, 4), F.substring(stamp, -2, 2))
-    return F.when(stamp != "", F.try_to_timestamp(digits, F.lit("yyyyMM")))
+    year, month = F.substring(stamp, 1, 4).try_cast("int"), F.substring(stamp, -2, 2).try_cast("int")
+    return F.try_make_timestamp(year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0))
 
 
 def with_file_month(df: DataFrame, src_col: str = "src_file", out: str = "month_date") -> DataFrame:

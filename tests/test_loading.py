@@ -1,6 +1,7 @@
 """File months, number coercion and the development-table join, on rows built here."""
 
 import datetime
+import os
 
 import pytest
 
@@ -129,3 +130,13 @@ def test_delimited_reader_separators(spark, tmp_path):
     assert df.count() == 2
     with pytest.raises(ValueError):
         read_delimited(spark, str(path), sep=":")
+
+
+def test_profile_text_is_converted_before_the_join(spark, data_root):
+    from riskloom.plans.loading import transactions, typed_table
+
+    base = os.path.join(data_root, "sf0.001")
+    table, conversions = typed_table(spark, base, transactions(spark, base))
+    lines = table._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    converts = [i for i, line in enumerate(lines) if "TRY" in line.upper() and any(f" AS {c.column}#" in line for c in conversions)]
+    assert converts and min(converts) > min(i for i, line in enumerate(lines) if "Join" in line)
