@@ -97,7 +97,8 @@ def dev_model_build(spark: SparkSession, base_dir: str) -> DataFrame:
     passed = sorted(r["column"] for r in screening.where("status = 'passed'").collect() if r["column"] in numeric)
     bins, woe_table = train_bins(train, passed)
     iv = {r["variable"]: r["iv"] for r in woe_table.where("bin = 'TOTAL'").collect()}
-    coded = materialize(known.select("*", *woe_columns(known, bins, woe_table, passed)))
+    codes = woe_columns(known, bins, woe_table, passed)
+    coded = materialize(known.select("split", TARGET, *codes))  # all that the model reads, many times
     train, inputs = coded.where("split = 'TRAIN'"), {v: f"woe_{v}" for v in passed}
     r = {(a[4:], b[4:]): x for a, b, x in ST.correlation_long(train, list(inputs.values())).select("var1", "var2", "r").collect()}
     pruned = SEL.greedy_prune(sorted(iv.items(), key=lambda x: (-x[1], x[0])), r, PRUNE_AT)
@@ -107,8 +108,8 @@ def dev_model_build(spark: SparkSession, base_dir: str) -> DataFrame:
     fitted = {term.removeprefix("woe_"): (coef, se, round(p, 4), weight) for term, _, coef, se, p, weight in MD.coefficient_rows(model, chosen)}
 
     terms = MD.terms_of(model, chosen)
-    scored = coded.withColumn("p", terms.probability())
-    curve = E.roc_curve(E.score_counts(scored, "p", TARGET))
+    scored = known.select("*", *codes).withColumn("p", terms.probability())
+    curve = E.roc_curve(E.score_counts(coded.withColumn("p", terms.probability()), "p", TARGET))
     publish(os.path.join(work_dir(spark), "card_model"), {
         "scored_table": scored, "terms": terms.table(spark), "bins": with_woe(bins, woe_table),
         "metrics": E.auc(curve).join(E.ks(curve), "split").select("split", "n", "auc", "gini", "ks")})
