@@ -7,10 +7,11 @@ one had seen are excluded. Escapes weigh as much as the distinct bytes of a
 context. Texts are lower-cased (A-Z) and end with a byte that UTF-8 never
 uses.
 
-The counts of all contexts stay in a written table. They are dealt out by the
-last SHARED bytes of the context, so that each task has all that its part of
-the trie needs but the shortest contexts, which are few and go to every task.
-A segment of texts gets the scores of its own contexts only.
+Texts are counted in segments. The counts of all contexts stay in a written
+table, dealt out by the last SHARED bytes of the context, so that each part has
+all that it needs of the trie but the shortest contexts, which are few and go to
+every task. A segment of texts gets the scores of its own contexts only. One row
+holds all counts, or all scores, that a segment has in a part.
 
 Beside it stands a word baseline: add-one estimates over exact counts of all
 training words.
@@ -19,7 +20,7 @@ training words.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -29,6 +30,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window, functions as F
 
 from riskloom.llm.batches import slices
+from riskloom.llm.runs import runs
 from riskloom.llm.tables import Tables
 
 ORDER = 5
@@ -36,8 +38,8 @@ END = b"\xff"
 SYMBOLS = 256
 SEGMENT_BYTES = 8 << 20
 SHARED = 2
-#: Distinct contexts with their next byte in one task's part of the trie, on average.
-PART_ROWS = 1 << 18
+CONTEXT_PARTS, WORD_PARTS = 512, 128
+TASK_COUNTS = 1 << 20  # of segments in one task, on average
 PIECE_BYTES = 1 << 20  # of texts whose contexts are sorted at once
 
 
@@ -72,14 +74,68 @@ def pieces(texts: list[bytes]) -> Iterator[list[bytes]]:
         yield some
 
 
-def context_counts(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct contexts with their next byte, in order, and how often each occurs; sorted piece by piece."""
-    key, n = np.zeros(0, np.int64), np.zeros(0, np.int64)
-    for some in pieces(texts):
-        more, count = np.unique(contexts(some)[0], return_counts=True)
-        key, place = np.unique(np.concatenate([key, more]), return_inverse=True)
-        n = np.bincount(place, np.concatenate([n, count]), len(key)).astype(np.int64)
-    return key, n
+def added_up(found: Iterable[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order and the sums of their counts; what waits to be added stays in proportion to the result."""
+    waiting, size, least = [], 0, 1 << 18
+
+    def together():
+        key, place = np.unique(np.concatenate([k for k, _ in waiting]), return_inverse=True)
+        return key, np.bincount(place, np.concatenate([n for _, n in waiting]), len(key)).astype(np.int64)
+
+    for key, n in found:
+        waiting.append((key, n))
+        size += len(key)
+        if size > least:
+            waiting = [together()]
+            size = len(waiting[0][0])
+            least = max(least, 2 * size)
+    return together() if waiting else (np.zeros(0, np.int64), np.zeros(0, np.int64))
+
+
+def distinct_keys(found: Iterable[np.ndarray]) -> np.ndarray:
+    """The distinct keys of all arrays, in order."""
+    def once(keys):
+        keys = np.sort(keys)  # far faster than np.unique on millions of keys
+        return keys[np.append(True, keys[1:] != keys[:-1])[: len(keys)]]
+
+    return once(np.concatenate([np.zeros(0, np.int64), *map(once, found)]))
+
+
+class Places:
+    """Finds keys in an ordered array that has them all: by a table of hashes, and by search where two share a slot."""
+
+    def __init__(self, known: np.ndarray):
+        self.known, self.shift = known, np.uint64(64 - (8 * len(known)).bit_length())
+        self.table = np.zeros(1 << int(64 - self.shift), np.int32)
+        self.table[self.slot(known)] = np.arange(len(known))
+
+    def slot(self, keys: np.ndarray) -> np.ndarray:
+        return ((keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> self.shift).astype(np.int64)
+
+    def of(self, keys: np.ndarray) -> np.ndarray:
+        at = self.table[self.slot(keys)]
+        other = np.flatnonzero(self.known[at] != keys)
+        at[other] = np.searchsorted(self.known, keys[other])
+        return at
+
+
+def packed(values: np.ndarray) -> bytes:
+    """Compressed 64-bit values, their bytes of equal weight side by side."""
+    return pa.compress(np.ascontiguousarray(values.view(np.uint8).reshape(-1, 8).T), "zstd", asbytes=True)
+
+
+def unpacked(data: bytes, size: int) -> np.ndarray:
+    planes = np.frombuffer(pa.decompress(data, 8 * size, "zstd"), np.uint8)
+    return np.ascontiguousarray(planes.reshape(8, size).T).view(np.int64).ravel()
+
+
+def context_part(key: np.ndarray) -> np.ndarray:
+    """The part of each context, which follows from its last SHARED bytes."""
+    return (((key >> 8) & ((1 << 8 * SHARED) - 1)) * 40503 % (1 << 16) * CONTEXT_PARTS >> 16).astype(np.int16)
+
+
+def word_part(key: np.ndarray) -> np.ndarray:
+    return (-1 - key % WORD_PARTS).astype(np.int16)
 
 
 def last(key, size: int):
@@ -148,71 +204,99 @@ def token_hashes(words: list[bytes]) -> np.ndarray:
 
 
 def in_segments(df: DataFrame, key: str, text: str, train: str) -> DataFrame:
-    """(segment, key, text, train): rows in segments of bounded size, numbered where they lie."""
+    """(segment, place, key, text, train): rows in segments of bounded size, numbered where they lie."""
 
     def run(batches):
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in slices(batch, "text", SEGMENT_BYTES):
                 number += 1
-                yield pa.RecordBatch.from_arrays([pa.array([number] * part.num_rows, pa.int64()), *part.columns], names=["segment", *part.schema.names])
+                columns = [pa.array([number] * part.num_rows, pa.int64()), pa.array(np.arange(part.num_rows)), *part.columns]
+                yield pa.RecordBatch.from_arrays(columns, names=["segment", "place", *part.schema.names])
 
     rows = df.select(F.col(key).alias("key"), F.col(text).alias("text"), F.coalesce(F.expr(train), F.lit(False)).alias("train"))
-    return rows.mapInArrow(run, f"segment long, key {rows.schema['key'].dataType.simpleString()}, text string, train boolean")
+    return rows.mapInArrow(run, f"segment long, place long, key {rows.schema['key'].dataType.simpleString()}, text string, train boolean")
 
 
 def gather(segments: DataFrame) -> DataFrame:
-    """(part, segment, key, n): training counts of every word of a segment, and of its byte contexts (part -1)."""
+    """(segment, first, part, size, keys, n): training counts of all words (parts below 0) and byte contexts of a segment.
+
+    A segment that is read in several runs of rows has counts for each;
+    ``first`` is the place of a run's first row.
+    """
 
     def run(batches):
-        part = TaskContext.get().partitionId() << 32
-        for batch in batches:
-            names = np.array(batch["segment"])
-            for start in np.unique(names, return_index=True)[1]:
-                rows = batch.slice(start, int((names == names[start]).sum()))
-                seen = Counter()
-                texts = [(raw(t), train) for t, train in zip(rows["text"].to_pylist(), rows["train"].to_pylist())]
-                training = [t for t, train in texts if train]
-                for t in training:
-                    seen.update(t.split())
-                seen[b""] = len(training)  # the end of a text
-                for t, train in texts:
-                    if not train:
-                        for word in set(t.split()):
-                            seen.setdefault(word, 0)
-                part += 1
-                yield emit(part, int(names[start]), token_hashes(list(seen)), np.fromiter(seen.values(), np.int64, len(seen)))
-                held = [t for t, train in texts if not train]
-                found, n = context_counts(training)
-                asked = np.setdiff1d(context_counts(held)[0], found, assume_unique=True)
-                yield emit(-1, int(names[start]), np.concatenate([found, asked]), np.concatenate([n, np.zeros(len(asked), np.int64)]))
-
-    def emit(part, segment, key, n):
-        columns = [np.full(len(key), part), np.full(len(key), segment), key, n]
-        return pa.RecordBatch.from_arrays([pa.array(c, pa.int64()) for c in columns], names=["part", "segment", "key", "n"])
-
-    return segments.mapInArrow(run, "part long, segment long, key long, n long")
-
-
-def context_scores(grams: DataFrame, tables: Tables) -> DataFrame:
-    """(segment, key, score): log10 probability of every full-length context's next byte, from training counts (segment, key, n)."""
-    counts = tables.write(grams.groupBy("key").agg(F.sum("n").alias("n")))
-    few = counts.where("n > 0").groupBy(F.col("key").bitwiseAND(F.lit((1 << 8 * SHARED) - 1)).alias("key"))
-    few = few.agg(F.sum("n").alias("n")).toArrow()  # at most 256 ** SHARED rows
-    short = grams.sparkSession.sparkContext.broadcast((few["key"].to_numpy(), few["n"].to_numpy()))
+        for rows in runs(batches, ["segment"]):
+            texts, train = [raw(t) for t in rows["text"].to_pylist()], rows["train"].to_pylist()
+            training, held = [t for t, learn in zip(texts, train) if learn], [t for t, learn in zip(texts, train) if not learn]
+            seen = Counter()
+            for t in training:
+                seen.update(t.split())
+            for t in held:
+                for word in t.split():
+                    seen.setdefault(word, 0)
+            seen[b""] = len(training)  # the end of a text
+            words = added_up([(token_hashes(list(seen)), np.fromiter(seen.values(), np.int64, len(seen)))])
+            del seen
+            counted = [np.unique(contexts(some)[0], return_counts=True) for some in pieces(training)]
+            asked = distinct_keys(contexts(some)[0] for some in pieces(held))
+            grams = added_up([*counted, (asked, np.zeros(len(asked), np.int64))])
+            for (key, n), part in ((words, word_part(words[0])), (grams, context_part(grams[0]))):
+                yield emit(rows["segment"][0].as_py(), rows["place"][0].as_py(), part, key, n)
+
+    def emit(segment, first, part, key, n):
+        order = np.argsort(part, kind="stable")
+        names, starts = np.unique(part[order], return_index=True)
+        keys, counts = np.split(key[order], starts[1:]), np.split(n[order], starts[1:])
+        steps = [packed(np.diff(k, prepend=0)) for k in keys]
+        columns = [[segment] * len(names), [first] * len(names), names.astype(np.int32), [len(k) for k in keys]]
+        columns = [pa.array(c, t) for c, t in zip(columns, (pa.int64(), pa.int64(), pa.int32(), pa.int64()))]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(steps), pa.array(map(packed, counts))], names=["segment", "first", "part", "size", "keys", "n"])
+
+    return segments.mapInArrow(run, "segment long, first long, part int, size long, keys binary, n binary")
+
+
+def shortest(counts: DataFrame) -> tuple[np.ndarray, np.ndarray]:
+    """Every SHARED bytes of the training texts with their counts: at most 256 ** SHARED rows."""
 
     def run(batches):
-        rows = [b for b in batches if b.num_rows]
-        if rows:
-            part = pa.Table.from_batches(rows)
-            key, n = part["key"].to_numpy(), part["n"].to_numpy()
-            scores = Trie(key[n > 0], n[n > 0], short.value).score(key)
-            for at in range(0, len(key), 1 << 16):
-                yield pa.RecordBatch.from_arrays([pa.array(key[at : at + (1 << 16)]), pa.array(scores[at : at + (1 << 16)])], names=["key", "score"])
+        found = ((last(np.cumsum(unpacked(k, size)), SHARED), unpacked(n, size)) for b in batches for size, k, n in zip(*(c.to_pylist() for c in b.columns)))
+        key, n = added_up(found)
+        yield pa.RecordBatch.from_arrays([pa.array(key[n > 0]), pa.array(n[n > 0])], names=["key", "n"])
+
+    few = counts.where("part >= 0").select("size", "keys", "n").mapInArrow(run, "key long, n long").groupBy("key").agg(F.sum("n").alias("n")).toArrow()
+    return few["key"].to_numpy(), few["n"].to_numpy()
 
-    end = F.shiftright("key", 8).bitwiseAND(F.lit((1 << 8 * SHARED) - 1))
-    parts = counts.repartition(counts.count() // PART_ROWS + 1, end)
-    return grams.select("segment", "key").join(parts.mapInArrow(run, "key long, score double"), "key").select("segment", "key", "score")
+
+def answers(counts: DataFrame) -> DataFrame:
+    """(segment, first, part, size, number, found, distinct, total): what all training texts say about the keys of every row of ``gather``.
+
+    That is the count of a word, and the log10 probability of a context's next
+    byte: ``found`` has the distinct values, ``number`` which of them each key has. One row of each part of the words has its distinct and total number.
+    """
+    short = counts.sparkSession.sparkContext.broadcast(shortest(counts))
+
+    def run(batches):
+        for rows in runs(batches, ["part"]):
+            sizes = rows["size"].to_pylist()
+
+            def keys():
+                return (np.cumsum(unpacked(k.as_py(), size)) for k, size in zip(rows["keys"], sizes))
+
+            key, n = added_up(zip(keys(), (unpacked(c.as_py(), size) for c, size in zip(rows["n"], sizes))))
+            words = rows["part"][0].as_py() < 0
+            # Few values differ, so their numbers take less room.
+            values, number = np.unique(n.astype(float) if words else Trie(key[n > 0], n[n > 0], short.value).score(key), return_inverse=True)
+            once = [int((n > 0).sum()), int(n.sum())] if words else [0, 0]
+            for at, own in enumerate(keys()):
+                used, place = np.unique(number[np.searchsorted(key, own)], return_inverse=True)
+                row = rows.slice(at, 1).select(["segment", "first", "part", "size"]).to_batches()[0]
+                more = [[packed(place.astype(np.int64))], [values[used].tobytes()], *([x if at == 0 else 0] for x in once)]
+                yield pa.RecordBatch.from_arrays([*row.columns, *map(pa.array, more)], names=[*row.schema.names, "number", "found", "distinct", "total"])
+
+    tasks = (counts.agg(F.sum("size")).first()[0] or 0) // TASK_COUNTS + 1
+    dealt = counts.repartition(tasks, "part").sortWithinPartitions("part")
+    return dealt.mapInArrow(run, "segment long, first long, part int, size long, number binary, found binary, distinct long, total long")
 
 
 def score(df: DataFrame, train: str, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -226,41 +310,43 @@ def score(df: DataFrame, train: str, key: str = "doc_id", text: str = "text") ->
     scored one by one. Without training rows every byte is equally likely.
     """
     tables = Tables(df.sparkSession, "ppm")
-    segments = tables.write(in_segments(df, key, text, train))
-    counts = tables.write(gather(segments))
-    scores = tables.write(context_scores(counts.where("part = -1").select("segment", "key", "n"), tables))
-    each = Window.partitionBy("key")
-    words = counts.where("part <> -1").select("segment", "key", F.sum("n").over(each).alias("n"), (F.col("part") == F.min("part").over(each)).alias("first"))
-    words = tables.write(words.where("n > 0"))
-    known = words.agg(F.count_if("first"), F.sum(F.when(F.col("first"), F.col("n")))).first()
-    distinct, total = known[0], known[1] or 0
-    tables.drop(segments, words, scores)
+    segments = tables.write(in_segments(df, key, text, train), compression="zstd")
+    found = tables.write(answers(tables.write(gather(segments))))
+    known = found.agg(F.sum("distinct"), F.sum("total")).first()
+    distinct, total = known[0] or 0, known[1] or 0
+    tables.drop(segments, found)
+
+    def values(own: np.ndarray, part: np.ndarray, rows: pa.Table) -> np.ndarray:
+        """What the rows, sorted by part, say about the distinct keys."""
+        out = np.zeros(len(own))
+        said = [np.frombuffer(f.as_py())[unpacked(k.as_py(), size)] for f, k, size in zip(rows["found"], rows["number"], rows["size"].to_pylist())]
+        out[np.argsort(part, kind="stable")] = np.concatenate(said)
+        return out
 
-    def run(docs: pa.Table, known: pa.Table) -> pa.Table:
-        vocabulary, model = known.filter(pc.is_null(known["score"])), known.filter(pc.is_valid(known["score"])).sort_by("key")
-        grams, chances = model["key"].to_numpy(), model["score"].to_numpy()
-        hashes, n = vocabulary["key"].to_numpy(), vocabulary["n"].to_numpy()
-        by = np.argsort(hashes)
-        hashes, n = np.append(hashes[by], 0), np.append(n[by], 0)
+    def likelihood(docs: pa.Table, known: pa.Table) -> pa.Table:
         texts = [raw(t) for t in docs["text"].to_pylist()]
-        cut = [[*t.split(), b""] for t in texts]
-        number = {w: i for i, w in enumerate(set().union(*cut))}
-        own = token_hashes(list(number))
-        at = np.searchsorted(hashes[:-1], own)
-        count = np.where((hashes[at] == own) & (at < len(hashes) - 1), n[at], 0)
-        base = np.log10((count + 1) / (total + distinct + 1))
-        ids = [np.fromiter(map(number.__getitem__, c), np.int64, len(c)) for c in cut]
-        scores = []
+        words = list({b""}.union(*map(bytes.split, texts)))
+        hashes, at = np.unique(token_hashes(words), return_inverse=True)
+        count = values(hashes, word_part(hashes), known.filter(pc.less(known["part"], 0)))[at]
+        base, number = np.log10((count + 1) / (total + distinct + 1)), dict(zip(words, range(len(words))))
+        grams = distinct_keys(contexts(some)[0] for some in pieces(texts))
+        chances = values(grams, context_part(grams), known.filter(pc.greater_equal(known["part"], 0)))
+        rows, scores, places = [], [], Places(grams)
+        for t in texts:
+            cut = [*t.split(), b""]
+            ids = np.fromiter(map(number.__getitem__, cut), np.int64, len(cut))
+            rows.append((len(ids), int((count[ids] > 0).sum()), int(total), float(base[ids].sum())))
         for some in pieces(texts):
             keys, starts = contexts(some)
-            scores.append(np.add.reduceat(chances[np.searchsorted(grams, keys)], starts))
-        columns = [
-            docs["key"], pa.array([len(i) for i in ids], pa.int64()), pa.array([int((count[i] > 0).sum()) for i in ids], pa.int64()),
-            pa.array([int(total)] * len(ids), pa.int64()), pa.array([float(base[i].sum()) for i in ids], pa.float64()), pa.array(np.concatenate(scores), pa.float64()),
-        ]
-        return pa.Table.from_arrays(columns, names=[key, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+            scores.append(np.add.reduceat(chances[places.of(keys)], starts))
+        columns = [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int64(), pa.int64(), pa.int64(), pa.float64()))]
+        return pa.Table.from_arrays([docs["key"], *columns, pa.array(np.concatenate(scores))], names=[key, "n_tokens", "n_known", "train_tokens", "base_score", "score"])
+
+    def run(docs: pa.Table, known: pa.Table) -> pa.Table:
+        docs, known = docs.sort_by("place"), known.sort_by([("first", "ascending"), ("part", "ascending")])
+        starts = [*pc.unique(known["first"]).to_pylist(), docs.num_rows]
+        return pa.concat_tables([likelihood(docs.slice(a, b - a), known.filter(pc.equal(known["first"], a))) for a, b in zip(starts, starts[1:])])
 
     kind = segments.schema["key"].dataType.simpleString()
-    needed = words.select("segment", "key", "n", F.lit(None).cast("double").alias("score")).unionByName(scores.withColumn("n", F.lit(0).cast("long")))
-    both = segments.groupBy("segment").cogroup(needed.groupBy("segment"))
+    both = segments.drop("train").groupBy("segment").cogroup(found.drop("distinct", "total").groupBy("segment"))
     return both.applyInArrow(run, f"`{key}` {kind}, n_tokens long, n_known long, train_tokens long, base_score double, score double")

@@ -17,9 +17,9 @@ class Tables:
     def __init__(self, spark, job: str):
         self.spark, self.root, self.paths = spark, new_run_dir(spark, job), []
 
-    def write(self, df: DataFrame) -> DataFrame:
+    def write(self, df: DataFrame, **options: str) -> DataFrame:
         self.paths.append(f"{self.root}/{len(self.paths)}")
-        df.write.options(**EVERY_ROW).parquet(self.paths[-1])
+        df.write.options(**EVERY_ROW, **options).parquet(self.paths[-1])
         return self.spark.read.schema(df.schema).parquet(self.paths[-1])
 
     def drop(self, *keep: DataFrame) -> None:

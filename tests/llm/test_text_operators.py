@@ -196,6 +196,17 @@ def test_likelihood_knows_rare_contexts_of_a_large_corpus(spark):
     assert found == pytest.approx({-1: ppm_score(texts, rare), -2: ppm_score(texts, "quiz")})
 
 
+def test_likelihood_counts_travel_in_few_rows(spark):
+    texts = scramble(3000)
+    segments = ppm.in_segments(spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string").coalesce(1), "doc_id", "text", "doc_id % 2 = 0")
+    counts = ppm.gather(segments).collect()
+    assert len(counts) <= ppm.CONTEXT_PARTS + ppm.WORD_PARTS
+    grams = {k: n for r in counts if r["part"] >= 0 for k, n in zip(np.cumsum(ppm.unpacked(r["keys"], r["size"])).tolist(), ppm.unpacked(r["n"], r["size"]).tolist())}
+    expected = Counter(ppm.contexts([ppm.raw(t) for t in texts[::2]])[0].tolist())
+    assert {k: n for k, n in grams.items() if n} == expected
+    assert grams.keys() == {*expected, *ppm.contexts([ppm.raw(t) for t in texts[1::2]])[0].tolist()}
+
+
 def test_license_notices(spark):
     rng = random.Random(4)
     plain = [" ".join(rng.choices("this work is a text of the version under all rights to the sea".split(), k=12)) for _ in range(300)]
