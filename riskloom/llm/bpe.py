@@ -15,6 +15,7 @@ from __future__ import annotations
 import json
 import re
 from collections import ChainMap
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -25,6 +26,8 @@ from riskloom.llm.batches import map_texts
 
 NEVER = 1 << 40
 CACHED_WORDS = 100_000
+PREFIX = 4
+SHORT = (3, 2, 1)  # lengths below PREFIX
 # White space for str.split() but not for the tokenizer's patterns.
 SEPARATORS = re.compile("[\x1c-\x1f]")
 SPACES = re.compile("[^\\S\x1c-\x1f]+")
@@ -60,25 +63,30 @@ class MergeTable:
         self.inner = {t: i for t, i in usable.items() if not n or not t.endswith(self.suffix)}
         self.last = {t[: len(t) - n]: i for t, i in usable.items() if t.endswith(self.suffix)}
         self.longest = max(map(len, usable))
-        self.reach: dict[str, int] = {}  # the longest token that starts with two given letters
-        for t in usable:
-            self.reach[t[:2]] = max(len(t), self.reach.get(t[:2], 1))
+        lengths: dict[str, set[int]] = {}
+        for t in self.inner:
+            if len(t) >= PREFIX:
+                lengths.setdefault(t[:PREFIX], set(SHORT)).add(len(t))
+        # The lengths that tokens with the same first letters can have, longest first; equal ones are one object.
+        same: dict[tuple, tuple] = {}
+        self.lengths = {t: same.setdefault(found := tuple(sorted(n, reverse=True)), found) for t, n in lengths.items()}
 
     def guess(self, word: str) -> list[int] | None:
         """The longest token at each place; None where no token fits."""
         at, end, out = 0, len(word), []
+        most = end - bool(self.suffix)  # the last letter belongs to a token that ends the word
         while at < end:
             found = self.last.get(word[at:]) if end - at <= self.longest else None
             if found is not None:
                 out.append(found)
                 return out
-            stop = min(end - bool(self.suffix), at + self.reach.get(word[at : at + 2], 1))
-            while stop > at and (found := self.inner.get(word[at:stop])) is None:
-                stop -= 1
+            for size in self.lengths.get(word[at : at + PREFIX], SHORT):
+                if at + size <= most and (found := self.inner.get(word[at : at + size])) is not None:
+                    break
             if found is None:
                 return None
             out.append(found)
-            at = stop
+            at += size
         return out
 
     def apart(self, a: np.ndarray, b: np.ndarray, until: np.ndarray | int = 2 * NEVER) -> np.ndarray:
@@ -190,7 +198,9 @@ class TextCoder:
         new = [w for w in words if w not in self.known]
         cut = [self.pieces(w) for w in new]
         parts = list({p for c in cut for p in c})
-        ids = {p: np.array(i, "<u4").tobytes() for p, i in zip(parts, self.table.encode(parts))}
+        coded = self.table.encode(parts)
+        joined, ends = np.fromiter(chain.from_iterable(coded), "<u4").tobytes(), [0, *accumulate(4 * len(i) for i in coded)]
+        ids = {p: joined[a:b] for p, a, b in zip(parts, ends, ends[1:])}
         self.known.update(zip(new, (b"".join([ids[p] for p in c]) for c in cut)))
 
     def split(self, text: str) -> list[str]:

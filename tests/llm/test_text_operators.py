@@ -43,6 +43,20 @@ def test_exact_merging_agrees_with_guesses():
     assert table.encode(words) == table.merge(words)
 
 
+def test_guesses_try_only_lengths_that_tokens_have():
+    class Counted(dict):
+        tries = 0
+
+        def get(self, key, default=None):
+            self.tries += 1
+            return super().get(key, default)
+
+    table = bpe.TextCoder(tokenizer("word_bpe_49k.json")).table
+    table.inner = Counted(table.inner)
+    tokens = sum(len(table.guess(w) or ()) for t in scramble(500, "aetinorhsg", 24) for w in t.split())
+    assert table.inner.tries < 3 * tokens
+
+
 @pytest.mark.parametrize("block", [grammar_store.BLOCK_IDS, 40])
 def test_token_store_round_trip(spark, tmp_path, monkeypatch, block):
     monkeypatch.setattr(grammar_store, "BLOCK_IDS", block)
