@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from riskloom import constants as K
 from riskloom.functions import columns as C
 from riskloom.operators import binning as B
+from riskloom.operators import column_counts as CC
 from riskloom.operators import evaluation as E
 from riskloom.operators import models as MD
 from riskloom.operators import selection as SEL
@@ -36,7 +37,7 @@ def development_table(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def train_bins(rows: DataFrame, variables: list[str]) -> tuple[DataFrame, DataFrame]:
     """Decile bins of the variables on these rows, and their table."""
-    return B.fit_table(B.long_rows(rows, variables, TARGET))
+    return CC.fit_columns(rows, variables, TARGET)
 
 
 def screened_candidates(table: DataFrame, rules: DataFrame) -> DataFrame:
@@ -46,11 +47,10 @@ def screened_candidates(table: DataFrame, rules: DataFrame) -> DataFrame:
     information value to those whose outcome is known.
     """
     names = [c for c in table.columns if c not in NO_CANDIDATES]
-    types = {f.name: f.dataType for f in table.schema.fields}
-    present = {c: F.when(~C.missing(c, types[c]), F.col(c)) for c in names}
-    figures = [F.struct(F.lit(c).alias("column"), F.count(v).alias("present"), (F.min(v) < F.max(v)).alias("varies")) for c, v in present.items()]
-    seen = table.agg(F.count(F.lit(1)).alias("rows"), F.array(*figures).alias("all")).select("rows", F.inline("all"))
-    _, bins = train_bins(table.where(F.col(TARGET).isNotNull()), [c for c in names if C.is_numeric(types[c])])
+    numeric = C.numeric_columns(table, exclude=NO_CANDIDATES)
+    counts = CC.range_counts(table, numeric, TARGET)
+    seen = CC.column_figures(table, names, counts).withColumn("rows", F.lit(table.count()))
+    _, bins = CC.fit_columns(table, numeric, TARGET, counts)
     iv = bins.where("bin = 'TOTAL'").select(F.col("variable").alias("column"), F.col("iv").alias("_iv"))
     t = seen.join(iv, "column", "left").join(SEL.latest_rules(rules).select("column", "action"), "column", "left")
     t = t.withColumns({"missing": 1 - F.try_divide("present", "rows"), "iv": F.when(F.col("present") > 0, F.col("_iv"))})
@@ -61,7 +61,9 @@ def screened_candidates(table: DataFrame, rules: DataFrame) -> DataFrame:
 
 def dev_candidate_screening(spark: SparkSession, base_dir: str) -> DataFrame:
     """Every candidate of the development table with its missing share, information value and the rule that removes it."""
-    return screened_candidates(development_table(spark, base_dir), read_table(spark, base_dir, "var_rules"))
+    table = typed_table(spark, base_dir, transactions(spark, base_dir))[0]
+    read = [c for c in table.columns if c == TARGET or c not in NO_CANDIDATES]
+    return screened_candidates(materialize(table.select(*read)), read_table(spark, base_dir, "var_rules"))
 
 
 def special_variable_bins(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from riskloom import constants as K
 from riskloom.config import DevConfig
 from riskloom.functions import columns as C
-from riskloom.operators import binning as B
+from riskloom.operators import column_counts as CC
 from riskloom.operators import evaluation as E
 from riskloom.operators import selection as SEL
 from riskloom.operators import stability as S
@@ -54,7 +54,7 @@ def precompute(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     train = dev.filter(in_train)
     oot = dev.filter(~in_train)
     _write(D.profile_table(train.select(*passed)), out_dir, "profile")
-    table = _write(B.fit_table(B.long_rows(train, passed, DEV_TARGET))[1], out_dir, "woe_tables")
+    table = _write(CC.fit_columns(train.fillna(0, DEV_TARGET), passed, DEV_TARGET)[1], out_dir, "woe_tables")
     iv = DEV.iv_rank(table, train, passed)
     _write(ST.correlation_long(train, passed), out_dir, "correlation")
     psi = S.decile_psi(S.sides_long(train, oot, passed)).select("variable", "psi")

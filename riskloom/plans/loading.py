@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Sequence
+from functools import reduce
+from operator import mul
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -94,10 +96,14 @@ def _times_matches(spark: SparkSession, base_dir: str, rows: DataFrame) -> DataF
 def profile_text_weights(spark: SparkSession, base_dir: str, master: DataFrame) -> DataFrame:
     """Distinct profile text tuples with the number of joined rows that carry them.
 
-    Computed from row counts per (customer, month), so no row-level join is needed.
+    Computed from row counts per (customer, month), taken of all tables at once, so no row-level join is needed.
     """
-    months = master.groupBy("cust_id", "month_date").agg(F.count(F.lit(1)).alias("_rows"))
-    per_cust = _times_matches(spark, base_dir, months).groupBy(F.col("cust_id").alias("_c")).agg(F.sum("_rows").alias("_rows"))
+    tables = [master] + [_keyed(read_monthly(spark, base_dir, name)) for name in ("monthly_activity", "monthly_ownership")]
+    names = [f"_n{i}" for i in range(len(tables))]
+    keyed = [df.select("cust_id", "month_date", *[F.lit(int(df is t)).alias(n) for t, n in zip(tables, names)]) for df in tables]
+    months = reduce(DataFrame.unionByName, keyed).groupBy("cust_id", "month_date").agg(*[F.sum(n).alias(n) for n in names])
+    rows = reduce(mul, [F.greatest(n, F.lit(1)) for n in names[1:]], F.col(names[0]))  # a month without a match stays
+    per_cust = months.where(F.col(names[0]) > 0).groupBy(F.col("cust_id").alias("_c")).agg(F.sum(rows).alias("_rows"))
     prof = read_table(spark, base_dir, "cust_profile").select("cust_id", *PROFILE_TEXT)
     j = prof.join(per_cust, prof["cust_id"].eqNullSafe(per_cust["_c"]))
     return j.groupBy(*PROFILE_TEXT).agg(F.sum("_rows").alias("_rows"))

@@ -9,6 +9,7 @@ import pandas as pd
 import pytest
 
 from riskloom.operators import binning as B
+from riskloom.operators import column_counts as CC
 from riskloom.operators.monotone import best_partition
 from riskloom.plans import development as DEV
 
@@ -209,3 +210,30 @@ def test_few_rows_give_the_same_bins_as_all(spark):
     edges = {r["variable"]: r["edges"] for r in bins.collect()}
     plain = amounts[~np.isnan(amounts) & ~np.isin(amounts, B.CODES)]
     assert np.allclose(edges["amount"], np.quantile(plain, [i / 10 for i in range(1, 10)]), rtol=1e-12)
+
+
+def test_columns_are_counted_without_a_row_per_value(spark):
+    rng = np.random.default_rng(8)
+    n = 30_000
+    amounts = np.round(rng.lognormal(5, 1, n), 2) * rng.choice([1, -1, 0, -0.0], n)
+    for code in (*B.CODES, np.nan, np.inf):
+        amounts[rng.random(n) < 0.03] = code
+    known = rng.random(n) < 0.9
+    data = pd.DataFrame({"amount": amounts, "count": rng.integers(0, 4, n), "same": 7.0, "none": np.nan, "known": known, "y": rng.integers(0, 2, n)})
+    df = spark.createDataFrame(data).selectExpr("amount", "int(count) count", "same", "none", "string(count) text", "if(known, y, null) y")
+    names = ["amount", "count", "same", "none"]
+    counts = CC.range_counts(df, names, "y")
+    assert counts.count() < n / 5
+    columns = ["variable", "bin", "lo", "hi", "n", "n_bad", "woe", "iv"]
+    want, got = (t.select(columns).toPandas().sort_values(["variable", "bin"]).reset_index(drop=True) for t in (
+        B.fit_table(B.long_rows(df.where("y is not null"), names, "y"))[1], CC.fit_columns(df, names, "y", counts)[1]))
+    pd.testing.assert_frame_equal(got, want)
+    figures = {r["column"]: (r["present"], r["varies"]) for r in CC.column_figures(df, [*names, "text"], counts).collect()}
+    present = int((~np.isnan(amounts)).sum())
+    assert figures == {"amount": (present, True), "count": (n, True), "same": (n, False), "none": (0, None), "text": (n, True)}
+
+
+def test_columns_of_an_empty_table_have_no_bins(spark):
+    df = spark.createDataFrame([], "x double, y int")
+    assert CC.fit_columns(df, ["x"], "y")[1].count() == 0
+    assert [tuple(r) for r in CC.column_figures(df, ["x"], CC.range_counts(df, ["x"], "y")).collect()] == [("x", 0, None)]
