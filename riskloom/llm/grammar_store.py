@@ -10,9 +10,8 @@ where every document starts, so that any document can be decoded alone.
 from __future__ import annotations
 
 import os
-import re
-import string
 from collections.abc import Iterator
+from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
@@ -22,15 +21,11 @@ from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
 from riskloom.llm.batches import slices
+from riskloom.llm.pieces import SIMPLE, PieceCoder, byte_letters
 
 BLOCK_IDS = 2 << 20
+CACHED_PIECES = 250_000
 ROUNDS, PAIRS, LEAST, HASH_BITS = 6, 4096, 24, 18
-CACHED_PIECES = 500_000
-RUN_PIECES = 4096
-LETTERS = np.isin(np.arange(256), np.frombuffer(string.ascii_letters.encode(), np.uint8))
-SIGNS = ~LETTERS & (np.arange(256) < 128)
-#: Pieces that begin and end like those inside a text, so that patterns cut between any two of them.
-INNER = re.compile(rb"[\x00-@\[-`{-\x7f].*(?:[A-Za-z]|\xc3[\x80-\x96\x98-\xb6\xb8-\xbf])", re.DOTALL)
 STORED = "shard int, block int, keys array<long>, starts binary, rules binary, lengths binary, symbols binary, ids long"
 
 
@@ -39,12 +34,10 @@ class TextEncoder:
 
     def __init__(self, spec: str, end: int):
         self.library = Tokenizer.from_str(spec)
+        self.model = self.library.model
         self.end = np.uint32(end).tobytes()
         self.added = [t.content for t in self.library.get_added_tokens_decoder().values()]
-        self.known: dict[bytes, bytes] = {}
-        self.bytes = np.zeros(self.library.get_vocab_size() + len(self.added), np.int64)  # of each token; its name has one letter for each byte
-        for token, i in self.library.get_vocab(with_added_tokens=False).items():
-            self.bytes[i] = len(token)
+        self.pieces = PieceCoder(self.learn, CACHED_PIECES)
 
     _last: tuple = ((), None)
 
@@ -60,42 +53,21 @@ class TextEncoder:
         found = self.library.encode_batch_fast(texts, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
-    def learn(self, pieces: list[bytes]) -> None:
-        """Ids of pieces. They are encoded in long runs, and cut apart by the bytes that each token stands for."""
-        if len(self.known) > CACHED_PIECES:
-            self.known = {p: self.known[p] for p in pieces if p in self.known}
-        new = [p for p in pieces if p not in self.known]
-        inner = [p for p in new if INNER.fullmatch(p)]
-        alone = [p for p in new if not INNER.fullmatch(p)]
-        runs = []
-        for at in range(0, len(inner), RUN_PIECES):
-            run = inner[at : at + RUN_PIECES]
-            text = b"".join(run).decode()
-            if any(a in text for a in self.added):
-                alone += run
-            else:
-                runs.append((run, text))
-        self.known.update(zip(alone, self.direct([p.decode() for p in alone])))
-        for (run, _), ids in zip(runs, self.direct([text for _, text in runs])):
-            ends = np.cumsum(self.bytes[np.frombuffer(ids, "<u4")])
-            at = [0, *((np.searchsorted(ends, np.cumsum([len(p) for p in run])) + 1) * 4).tolist()]
-            self.known.update((p, ids[a:b]) for p, a, b in zip(run, at, at[1:]))
+    def learn(self, pieces: list[bytes]) -> list[bytes]:
+        """Ids of pieces. The library's patterns would not cut simple ones, so its model gets them at once."""
+        others = [i for i, p in enumerate(pieces) if not SIMPLE.fullmatch(p)]
+        coded = [[t.id for t in self.model.tokenize(p)] for p in byte_letters(pieces)]
+        joined, ends = np.fromiter(chain.from_iterable(coded), "<u4").tobytes(), [0, *accumulate(4 * len(i) for i in coded)]
+        ids = [joined[a:b] for a, b in zip(ends, ends[1:])]
+        for i, found in zip(others, self.direct([pieces[i].decode() for i in others])):
+            ids[i] = found
+        return ids
 
     def encode(self, texts: pa.Array) -> list[bytes]:
         """Ids of each text (null: none) and the end id, as little-endian unsigned 32-bit integers."""
         texts = pc.fill_null(texts, "")
-        pieces, stops = cut(texts)
-        coded = pieces.dictionary_encode()
-        distinct = coded.dictionary.to_numpy(zero_copy_only=False).tolist()
-        self.learn(distinct)
-        ids = [*map(self.known.__getitem__, distinct), self.end]
-        size = np.array([len(i) for i in ids]) // 4
-        first = np.cumsum(size) - size
-        used = np.insert(coded.indices.to_numpy().astype(np.int64), stops, len(distinct))
-        ends = np.cumsum(size[used])
-        place = np.repeat(first[used] - ends + size[used], size[used]) + np.arange(ends[-1] if len(ends) else 0)
-        joined = np.frombuffer(b"".join(ids), "<u4")[place].tobytes()
-        edges = [0, *(4 * ends[stops + np.arange(len(stops))]).tolist()]
+        ids, edges = self.pieces.encode(texts, self.end)
+        joined, edges = ids.tobytes(), (4 * edges).tolist()
         out = [joined[a:b] for a, b in zip(edges, edges[1:])]
         for token in self.added:
             for i in np.flatnonzero(pc.match_substring(texts, token).to_numpy(zero_copy_only=False)).tolist():
@@ -103,59 +75,41 @@ class TextEncoder:
         return out
 
 
-def cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
-    """Pieces of all texts, and the number of pieces up to the end of each text.
-
-    A cut lies wherever an ASCII character that is no letter follows a
-    letter. The tokenizer's patterns always cut there, and never look back
-    across it, so pieces can be encoded one by one.
-    """
-    texts = texts.cast(pa.binary())
-    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset : texts.offset + len(texts) + 1]
-    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0] : offsets[-1]]
-    offsets = offsets - offsets[0]
-    letter = LETTERS[data]
-    letter[1:] |= (data[:-1] == 0xC3) & (data[1:] != 0x97) & (data[1:] != 0xB7)  # À to ÿ without × and ÷
-    edge = np.zeros(len(data) + 1, bool)
-    edge[1:-1] = letter[:-1] & SIGNS[data[1:]]
-    edge[offsets] = True
-    edges = np.flatnonzero(edge).astype(np.int32)
-    pieces = pa.Array.from_buffers(pa.binary(), len(edges) - 1, [None, pa.py_buffer(edges), pa.py_buffer(data)])
-    return pieces, np.searchsorted(edges, offsets[1:])
-
-
 def compress(ids: np.ndarray, end: int) -> tuple[np.ndarray, np.ndarray]:
     """(symbols, rules): in each round the most frequent pairs get a symbol; rules[k] is the pair of symbol ``2**20 + k``."""
-    symbols, rules = ids.astype(np.int64), np.zeros((0, 2), np.int64)
+    symbols, rules, none = ids.astype(np.int64), np.zeros((0, 2), np.int64), 1 << HASH_BITS
     for _ in range(ROUNDS):
         key = (symbols[:-1] << 32) | symbols[1:]
-        slot = ((key.astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - HASH_BITS)).astype(np.int64)
-        free = (symbols[:-1] != end) & (symbols[1:] != end)
-        owner = np.zeros(1 << HASH_BITS, np.int64)
-        owner[slot[free]] = key[free]  # of pairs that share a slot, one takes part in this round
-        match = free & (owner[slot] == key)
-        count = np.bincount(slot[match], minlength=1 << HASH_BITS)
+        slot = ((key.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15)) >> np.uint64(64 - HASH_BITS)).view(np.int64)
+        ends = np.flatnonzero(symbols == end)
+        slot[ends[ends < len(slot)]] = slot[ends[ends > 0] - 1] = none
+        owner = np.zeros(none + 1, np.int64)
+        owner[slot] = key  # of pairs that share a slot, one takes part in this round
+        slot[owner.take(slot) != key] = none
+        count = np.bincount(slot, minlength=none + 1)[:none]
         top = np.argpartition(-count, PAIRS)[:PAIRS]
         top = top[count[top] >= LEAST]
         if not len(top):
             break
-        number = np.full(1 << HASH_BITS, -1)
+        number = np.full(none + 1, -1)
         number[top] = np.arange(len(top)) + len(rules)
-        hits = np.flatnonzero(match & (number[slot] >= 0))
+        made = number.take(slot)
+        hits = np.flatnonzero(made >= 0)
         run = np.flatnonzero(np.append(True, np.diff(hits) != 1))
         hits = hits[(hits - np.repeat(hits[run], np.diff(np.append(run, len(hits))))) % 2 == 0]  # of overlapping pairs, every other one
         rules = np.concatenate([rules, np.stack([owner[top] >> 32, owner[top] & 0xFFFFFFFF], 1)])
-        symbols[hits] = number[slot[hits]] + (1 << 20)
+        symbols[hits] = made[hits] + (1 << 20)
         symbols = np.delete(symbols, hits + 1)
     return symbols, rules
 
 
 def expansions(rules: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """All rules written out one after another, and the length of each."""
-    out: list[np.ndarray] = []
-    for pair in rules.tolist():
-        out.append(np.concatenate([out[s - (1 << 20)] if s >= 1 << 20 else np.array([s]) for s in pair]))
-    return np.concatenate(out) if out else np.zeros(0, np.int64), np.array([len(x) for x in out], np.int64)
+    out: list[list[int]] = []
+    for a, b in rules.tolist():
+        out.append((out[a - (1 << 20)] if a >= 1 << 20 else [a]) + (out[b - (1 << 20)] if b >= 1 << 20 else [b]))
+    lengths = np.fromiter(map(len, out), np.int64, len(out))
+    return np.fromiter(chain.from_iterable(out), np.int64, int(lengths.sum())), lengths
 
 
 def expand(symbols: np.ndarray, written: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -7,6 +7,7 @@ import re
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
@@ -57,6 +58,22 @@ def test_guesses_try_only_lengths_that_tokens_have():
     assert table.inner.tries < 3 * tokens
 
 
+def test_text_pieces_encode_like_whole_texts():
+    letters = "abS tT' '\"!_59\n\t\r\x0b\x1c\x85\xa0\u3000éÀÿ×÷ñ½²٣ßΣİ\u0301\u0331\u0338\u200b日"  # made up to meet every rule of the patterns
+    texts = scramble(3000, letters, 12) + scramble(1000, letters, 60)
+    library, coder = Tokenizer.from_str(tokenizer("byte_bpe_50k.json")), grammar_store.TextEncoder(tokenizer("byte_bpe_50k.json"), 2)
+    for text, ids in zip(texts, coder.encode(pa.array(texts))):
+        assert np.frombuffer(ids, "<u4").tolist() == [*library.encode(text, add_special_tokens=False).ids, 2], repr(text)
+
+
+def test_stored_words_are_encoded_once_whatever_sign_precedes_them(monkeypatch):
+    learn, pieces = grammar_store.TextEncoder.learn, set()
+    monkeypatch.setattr(grammar_store.TextEncoder, "learn", lambda self, new: pieces.update(new) or learn(self, new))
+    coder = grammar_store.TextEncoder(tokenizer("byte_bpe_50k.json"), 2)
+    coder.encode(pa.array(["sea" + "".join(f"{sign} {word}" for word in ("ship", "water", "sand", "wind")) for sign in ",.;:!?"]))
+    assert len(pieces) == 1 + 4 + 6
+
+
 @pytest.mark.parametrize("block", [grammar_store.BLOCK_IDS, 40])
 def test_token_store_round_trip(spark, tmp_path, monkeypatch, block):
     monkeypatch.setattr(grammar_store, "BLOCK_IDS", block)
