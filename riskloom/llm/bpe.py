@@ -14,24 +14,21 @@ from __future__ import annotations
 
 import json
 import re
-from collections import ChainMap
 from itertools import accumulate, chain
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from riskloom.llm.batches import map_texts
+from riskloom.llm.pieces import SIMPLE, PieceCoder, byte_letters
 
 NEVER = 1 << 40
-CACHED_WORDS = 100_000
+CACHED_PIECES = 150_000
 PREFIX = 4
 SHORT = (3, 2, 1)  # lengths below PREFIX
-# White space for str.split() but not for the tokenizer's patterns.
-SEPARATORS = re.compile("[\x1c-\x1f]")
-SPACES = re.compile("[^\\S\x1c-\x1f]+")
-PLAIN = re.compile("[a-z]+|[0-9]|[^a-z0-9]+")
 
 
 class MergeTable:
@@ -163,7 +160,7 @@ class MergeTable:
 
 
 class TextCoder:
-    """Encodes and decodes whole texts; remembers the ids of words it has met."""
+    """Encodes and decodes whole texts, each distinct piece of text once."""
 
     def __init__(self, spec: str):
         parts = json.loads(spec)
@@ -171,10 +168,11 @@ class TextCoder:
         rules = {"model": {**parts["model"], "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}
         self.library = Tokenizer.from_str(json.dumps(parts | rules))  # normalises and splits only: a second vocabulary would take 30 MB
         added = {t["content"]: t["id"] for t in parts["added_tokens"]}
-        self.added = {t: np.uint32(i).tobytes() for t, i in added.items()}
+        self.added = {t: np.array([i], "<u4") for t, i in added.items()}
         self.special = re.compile("(" + "|".join(map(re.escape, sorted(added, key=len, reverse=True))) + ")") if added else None
-        self.tokens = {i: t for t, i in (parts["model"]["vocab"] | added).items()}
-        self.known: dict[str, bytes] = {}
+        names = {i: t for t, i in (parts["model"]["vocab"] | added).items()}
+        self.tokens = pa.array([names.get(i) for i in range(max(names) + 1)], pa.string())
+        self.known = PieceCoder(self.learn, CACHED_PIECES)
 
     _last: tuple = ("", None)
 
@@ -185,44 +183,38 @@ class TextCoder:
             cls._last = spec, cls(spec)
         return cls._last[1]
 
-    def pieces(self, word: str) -> list[str]:
-        """A word as the tokenizer's own normaliser and splitter cut it."""
-        if word.isascii() and word.isprintable() and "'" not in word:
-            return [word.lower()] if word.isalpha() else PLAIN.findall(word.lower())
-        word = self.library.normalizer.normalize_str(word)
-        return [p for p, _ in self.library.pre_tokenizer.pre_tokenize_str(word)]
-
-    def learn(self, words: set[str]) -> None:
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = [w for w in words if w not in self.known]
-        cut = [self.pieces(w) for w in new]
+    def words(self, piece: bytes, letters: str) -> list[str]:
+        """A piece as the tokenizer's own normaliser and splitter cut it; ``letters`` is how the vocabulary writes it in lower case."""
+        if SIMPLE.fullmatch(piece):
+            bare = letters[len(piece) - len(piece.lstrip()) :]
+            return [*bare] if bare.isdecimal() else [bare] if bare else []
+        text = self.library.normalizer.normalize_str(piece.decode())
+        return [p for p, _ in self.library.pre_tokenizer.pre_tokenize_str(text)]
+
+    def learn(self, pieces: list[bytes]) -> list[bytes]:
+        cut = [*map(self.words, pieces, byte_letters([p.decode().lower().encode() for p in pieces]))]
         parts = list({p for c in cut for p in c})
         coded = self.table.encode(parts)
         joined, ends = np.fromiter(chain.from_iterable(coded), "<u4").tobytes(), [0, *accumulate(4 * len(i) for i in coded)]
         ids = {p: joined[a:b] for p, a, b in zip(parts, ends, ends[1:])}
-        self.known.update(zip(new, (b"".join([ids[p] for p in c]) for c in cut)))
-
-    def split(self, text: str) -> list[str]:
-        """Words between white space, and added tokens wherever their strings stand."""
-        if self.special and self.special.search(text):
-            return [w for k, part in enumerate(self.special.split(text)) for w in ([part] if k % 2 else self.words(part))]
-        return self.words(text)
+        return [b"".join([ids[p] for p in c]) for c in cut]
 
-    @staticmethod
-    def words(text: str) -> list[str]:
-        return [w for w in SPACES.split(text) if w] if SEPARATORS.search(text) else text.split()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
+    def encode(self, texts: list[str]) -> pa.Array:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
-        cut = [self.split(t) for t in texts]
-        self.learn(set().union(*cut) - self.added.keys())
-        known = ChainMap(self.added, self.known) if self.special and any(map(self.special.search, texts)) else self.known
-        return [b"".join(map(known.__getitem__, c)) for c in cut]
-
-    def decode(self, ids: bytes) -> str:
+        ids, edges = self.known.encode(pa.array(texts, pa.string()))
+        if not self.special or not any(map(self.special.search, texts)):
+            return pa.Array.from_buffers(pa.binary(), len(texts), [None, pa.py_buffer((4 * edges).astype(np.int32)), pa.py_buffer(ids)])
+        found = np.split(ids, edges[1:-1])
+        for k, text in enumerate(texts):
+            if self.special.search(text):  # added tokens count wherever their strings stand
+                found[k] = np.concatenate([self.added[p] if p in self.added else self.known.encode(pa.array([p]))[0] for p in self.special.split(text)])
+        return pa.array([i.tobytes() for i in found], pa.binary())
+
+    def decode(self, ids: pa.Array) -> pa.Array:
         """The tokens with a blank between them, as for a tokenizer file without a decoder."""
-        return " ".join(map(self.tokens.__getitem__, np.frombuffer(ids, "<u4").tolist()))
+        offsets = np.frombuffer(ids.buffers()[1], np.int32)[: len(ids) + 1] // 4
+        tokens = self.tokens.take(pa.array(np.frombuffer(ids.buffers()[2] or b"", "<u4")[: offsets[-1]]))
+        return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), tokens), " ")
 
 
 def encode_decode(df: DataFrame, tokenizer: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
@@ -241,7 +233,7 @@ def encode_decode(df: DataFrame, tokenizer: str, text: str = "text", keep: list[
 
         def work(texts: list[str]) -> list[pa.Array]:
             ids = coder.encode(texts)
-            return [pa.array(ids, pa.binary()), pa.array(map(coder.decode, ids), pa.string())]
+            return [ids, coder.decode(ids)]
 
         return work
 

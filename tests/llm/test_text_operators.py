@@ -64,6 +64,9 @@ def test_text_pieces_encode_like_whole_texts():
     library, coder = Tokenizer.from_str(tokenizer("byte_bpe_50k.json")), grammar_store.TextEncoder(tokenizer("byte_bpe_50k.json"), 2)
     for text, ids in zip(texts, coder.encode(pa.array(texts))):
         assert np.frombuffer(ids, "<u4").tolist() == [*library.encode(text, add_special_tokens=False).ids, 2], repr(text)
+    library, coder = Tokenizer.from_str(tokenizer("word_bpe_49k.json")), bpe.TextCoder(tokenizer("word_bpe_49k.json"))
+    for text, ids in zip(texts, coder.encode(texts).to_pylist()):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids, repr(text)
 
 
 def test_stored_words_are_encoded_once_whatever_sign_precedes_them(monkeypatch):
@@ -74,6 +77,15 @@ def test_stored_words_are_encoded_once_whatever_sign_precedes_them(monkeypatch):
     assert len(pieces) == 1 + 4 + 6
 
 
+def test_words_are_merged_once_whatever_sign_follows_them(monkeypatch):
+    encode, words = bpe.MergeTable.encode, []
+    monkeypatch.setattr(bpe.MergeTable, "encode", lambda self, new: words.extend(new) or encode(self, new))
+    coder = bpe.TextCoder(tokenizer("word_bpe_49k.json"))
+    for sign in ",.;:!?":
+        coder.encode([f" ship{sign} water{sign} sand{sign}"])
+    assert sorted(words) == sorted(["ship", "water", "sand", *",.;:!?"])
+
+
 @pytest.mark.parametrize("block", [grammar_store.BLOCK_IDS, 40])
 def test_token_store_round_trip(spark, tmp_path, monkeypatch, block):
     monkeypatch.setattr(grammar_store, "BLOCK_IDS", block)
