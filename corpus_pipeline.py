@@ -65,7 +65,7 @@ def without_benchmark(spark: SparkSession, docs: DataFrame, base_dir: str) -> Da
 
 def as_tokens(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Token ids of each document, and the text they decode to."""
-    coded = bpe.encode_decode(docs, tokenizer("word_bpe_49k.json"), keep=["doc_id", "lang", "source"])
+    coded = bpe.encode_decode(docs, tokenizer("word_bpe_49k.json"), keep=["doc_id", "lang", "source"], remembered=80_000)
     return coded.withColumn("n_tokens", (F.octet_length("ids") / 4).cast("long"))
 
 

@@ -217,19 +217,21 @@ class TextCoder:
         return pc.binary_join(pa.ListArray.from_arrays(pa.array(offsets), tokens), " ")
 
 
-def encode_decode(df: DataFrame, tokenizer: str, text: str = "text", keep: list[str] | None = None) -> DataFrame:
+def encode_decode(df: DataFrame, tokenizer: str, text: str = "text", keep: list[str] | None = None, remembered: int = CACHED_PIECES) -> DataFrame:
     """Adds ``ids`` (binary: little-endian unsigned 32-bit token ids) and ``decoded`` (text made from those ids).
 
     ``tokenizer`` is the JSON text of a word-level BPE tokenizer that drops
     white space, lower-cases, and has no decoder. Null and empty texts give
     no ids and an empty decoded text; repeated rows are encoded alike;
     ``keep`` names the columns to carry along (default: all), and columns
-    called ``ids`` or ``decoded`` are replaced.
+    called ``ids`` or ``decoded`` are replaced. Each Python worker keeps the ids
+    of about ``remembered`` pieces of text: fewer take less memory and more time.
     """
     shared = df.sparkSession.sparkContext.broadcast(tokenizer)  # a file of a few MB
 
     def begin():
         coder = TextCoder.cached(shared.value)
+        coder.known.remembered = remembered
 
         def work(texts: list[str]) -> list[pa.Array]:
             ids = coder.encode(texts)
