op11_hard_negatives: compare anchors only with rows that can matter

Symptom: Mining hard negatives took far more Python time than its input size explains.
Evidence: On 51,282 vectors (0.02 GB) two thirds of the task time went to comparing blocks. Positives were sought among rows of all labels, and a row was scored again for each positive of an anchor.
Fix: Positives are sought among rows of the anchor's label only, each candidate is scored once for all ranges, and bit counts are added up in order of their weight with few wide temporary arrays.
Effect: at 0.6 GB of input CPU 262 -> 208 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.12 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 11215 -> 2087 s, shuffle 2.54 -> 2.54 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 444 -> 90 s, peak JVM execution memory of a task 308 -> 308 MB; with hot keys, at 0.6 GB of input CPU 235 -> 172 s, shuffle 0.04 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.11 -> 0.11 GB, longest task 8 -> 4 s, peak JVM execution memory of a task 102 -> 102 MB.

@@ -10,16 +10,19 @@ whose interval can still matter are scored.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, functions as F
 
 from riskloom.llm.tables import Tables
-from riskloom.llm.vectors import by_score, compare, first, matrix, numbers, products, usable
+from riskloom.llm.vectors import by_score, compare, first, leading, matrix, numbers, products, usable
 
 CODES = 6
 WEIGHTS = [1 << k for k in reversed(range(CODES))]
-ANCHORS_AT_ONCE = 32
+ANCHORS_AT_ONCE = 8
+RUN = 16  # values of which only the highest counts when a least score is sought
 
 
 def rotation(size: int) -> np.ndarray:
@@ -77,11 +80,12 @@ class Side:
 
 def intervals(a: Side, b: Side, part: slice) -> tuple[np.ndarray, np.ndarray]:
     """Lowest and highest possible scores of some anchors with every row."""
-    differ = np.zeros((len(a.node[part]), len(b.node)), np.int64)
-    for i, own in enumerate(WEIGHTS):
-        for j, other in enumerate(WEIGHTS):
-            for x, y in zip(a.codes[i], b.codes[j]):
-                differ += np.multiply(np.bitwise_count(x[part, None] ^ y), own * other, dtype=np.int32)
+    differ = np.zeros((len(a.node[part]), len(b.node)), np.int32)
+    for place in range(2 * CODES - 1):  # pairs of codes whose weights have the same product, the largest first
+        differ *= 2
+        for i in range(max(0, place - CODES + 1), min(place + 1, CODES)):
+            for x, y in zip(a.codes[i], b.codes[place - i]):
+                differ += np.bitwise_count(x[part, None] ^ y)
     middle = (a.codes.shape[1] * 64 * sum(WEIGHTS) ** 2 - 2 * differ) * a.aligned[part, None] * b.aligned
     error = a.length[part, None] * b.left + a.left[part, None] * b.length
     error += 1e-9 * (a.length[part, None] * b.length + 1)  # rounding
@@ -89,23 +93,37 @@ def intervals(a: Side, b: Side, part: slice) -> tuple[np.ndarray, np.ndarray]:
 
 
 def highest(values: np.ndarray, most: int) -> np.ndarray:
-    """The ``most``-th highest value of each row, or minus infinity."""
+    """A value that ``most`` values of each row reach, the highest such or one close to it; minus infinity if there is none."""
+    runs = values.shape[1] // RUN
+    if runs > 8 * most:  # few of the highest values share a run then
+        values = values[:, : runs * RUN].reshape(len(values), RUN, runs).max(1)
     return np.partition(values, -most, axis=1)[:, -most, None] if values.shape[1] >= most else np.full((len(values), 1), -np.inf)
 
 
+def by_label(asks: pa.Table, rows: pa.Table) -> Iterator[tuple[pa.Table, pa.Table]]:
+    """The anchors and the rows of each label that both have."""
+    asks, rows = asks.sort_by("label"), rows.sort_by("label")
+    a, b = asks["label"].to_numpy(), rows["label"].to_numpy()
+    for label in np.intersect1d(a, b):
+        (i, i_end), (j, j_end) = ((np.searchsorted(x, label), np.searchsorted(x, label, "right")) for x in (a, b))
+        yield asks.slice(i, i_end - i), rows.slice(j, j_end - j)
+
+
 def near_rows(most: int):
     """Each anchor's ``most`` best rows of its own label within a block."""
 
     def work(asks: pa.Table, rows: pa.Table) -> pa.Table:
-        a, b, found = Side(asks), Side(rows), []
-        for at in range(0, len(a.node), ANCHORS_AT_ONCE):
-            part = slice(at, at + ANCHORS_AT_ONCE)
-            low, high = intervals(a, b, part)
-            same = (a.label[part, None] == b.label) & (a.node[part, None] != b.node)
-            i, j = np.nonzero(same & (high >= highest(np.where(same, low, -np.inf), most)))
-            score = products(a.v, b.v, i + at, j)
-            best = first(i, score, b.key[j], most)
-            found.append((a.node[i[best] + at], rows["key"].take(pa.array(j[best])), b.node[j[best]], score[best]))
+        found = []
+        for some, alike in by_label(asks, rows):
+            a, b = Side(some), Side(alike)
+            for at in range(0, len(a.node), ANCHORS_AT_ONCE):
+                part = slice(at, at + ANCHORS_AT_ONCE)
+                low, high = intervals(a, b, part)
+                another = a.node[part, None] != b.node
+                i, j = np.nonzero(another & (high >= highest(np.where(another, low, -np.inf), most)))
+                score = products(a.v, b.v, i + at, j)
+                best = first(i, score, b.key[j], most)
+                found.append((a.node[i[best] + at], alike["key"].take(pa.array(j[best])), b.node[j[best]], score[best]))
         return gathered(found, ["anchor", "key", "node", "score"])
 
     return work
@@ -120,26 +138,32 @@ def close_rows(most: int, low_share: int, high_share: int):
         for at in range(0, len(a.node), ANCHORS_AT_ONCE):
             part = slice(at, at + ANCHORS_AT_ONCE)
             low, high = intervals(a, b, part)
-            other = a.label[part, None] != b.label
+            same = a.label[part, None] == b.label
+            low[same] = high[same] = -np.inf  # below every range
+            ranges, wanted = [], np.zeros(low.shape, bool)
             for turn in range(max(map(len, scores[part]))):
                 # An anchor with fewer positives gets a range that nothing is in.
                 positive = np.array([s[turn] if turn < len(s) else -1 for s in scores[part]])[:, None]
                 floor, ceiling = -(-low_share * positive // 100), high_share * positive // 100
-                sure = other & (low >= floor) & (high <= ceiling)
-                least = np.maximum(highest(np.where(sure, low, -np.inf), most), floor)
-                i, j = np.nonzero(other & (high >= least) & (low <= ceiling))
-                score = products(a.v, b.v, i + at, j)
-                inside = (score >= floor[i, 0]) & (score <= ceiling[i, 0])
-                i, j, score = i[inside], j[inside], score[inside]
-                best = first(i, score, b.key[j], most)
-                found.append((a.node[i[best] + at], np.full(len(best), turn + 1), rows["key"].take(pa.array(j[best])), b.node[j[best]], score[best]))
+                sure = np.where((low >= floor) & (high <= ceiling), low, -np.inf)
+                wanted |= (high >= np.maximum(highest(sure, most), floor)) & (low <= ceiling)
+                ranges.append((floor[:, 0], ceiling[:, 0]))
+            i, j = np.nonzero(wanted)  # the ranges overlap, but each row is scored once
+            score = products(a.v, b.v, i + at, j)
+            by = np.lexsort((b.key[j], -score, i))
+            i, j, score = i[by], j[by], score[by]
+            for turn, (floor, ceiling) in enumerate(ranges, 1):
+                inside = np.flatnonzero((score >= floor[i]) & (score <= ceiling[i]))
+                best = inside[leading(i[inside], most)]
+                found.append((a.node[i[best] + at], np.full(len(best), turn), rows["key"].take(pa.array(j[best])), b.node[j[best]], score[best]))
         return gathered(found, ["anchor", "turn", "key", "node", "score"])
 
     return work
 
 
 def gathered(found: list[tuple], names: list[str]) -> pa.Table:
-    return pa.concat_tables([pa.table([c if isinstance(c, pa.ChunkedArray) else pa.array(c) for c in columns], names=names) for columns in found])
+    none = pa.table({n: pa.array([], pa.int64()) for n in names})
+    return pa.concat_tables([none, *(pa.table([c if isinstance(c, pa.ChunkedArray) else pa.array(c) for c in columns], names=names) for columns in found)])
 
 
 def mine(

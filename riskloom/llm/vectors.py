@@ -66,13 +66,16 @@ def compare(asks: DataFrame, rows: DataFrame, group: str, work: Callable[[pa.Tab
 def first(ask: np.ndarray, score: np.ndarray, order: np.ndarray, most: int) -> np.ndarray:
     """Places of the ``most`` highest scores of each query; equal scores in ``order``."""
     by = np.lexsort((order, -score, ask))
-    ask = ask[by]
+    return by[leading(ask[by], most)]
+
+
+def leading(ask: np.ndarray, most: int) -> np.ndarray:
+    """Whether each row is among the first ``most`` of its query; rows of a query are neighbours."""
     starts = np.flatnonzero(np.r_[True, ask[1:] != ask[:-1]]) if len(ask) else np.zeros(0, int)
-    turn = np.arange(len(ask)) - np.repeat(starts, np.diff(np.r_[starts, len(ask)]))
-    return by[turn < most]
+    return np.arange(len(ask)) - np.repeat(starts, np.diff(np.r_[starts, len(ask)])) < most
 
 
-def products(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray, rows: int = 1 << 15) -> np.ndarray:
+def products(a: np.ndarray, b: np.ndarray, i: np.ndarray, j: np.ndarray, rows: int = 1 << 10) -> np.ndarray:
     """Inner products of chosen pairs of rows, each summed in the same order, so that equal vectors get equal scores."""
     parts = [(a[i[s : s + rows]] * b[j[s : s + rows]]).sum(1) for s in range(0, len(i), rows)]
     return np.concatenate(parts) if parts else np.zeros(0, a.dtype)

@@ -1,6 +1,7 @@
 """Hard negatives and nearest neighbours against comparison with every row. All vectors are made up for the tests."""
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from riskloom.llm import hard_negatives, posting_lists, vectors
@@ -52,6 +53,26 @@ def test_hard_negatives(spark, monkeypatch, rows):
     assert sorted((tuple(r) for r in found), key=str) == negatives(rows)
 
 
+def test_only_pairs_that_can_matter_are_compared_and_each_is_scored_once(monkeypatch):
+    rng = np.random.default_rng(7)
+    count, turn = 600, hard_negatives.rotation(64)
+    x, label = np.floor(256 * rng.normal(size=(count, 64)) / 8), np.arange(count) % 6
+    codes, aligned, left = hard_negatives.encode(x, turn)
+    packed = [pa.array([r.tobytes() for r in part], pa.binary()) for part in (x.astype(np.int64), codes)]
+    rows = pa.table([np.arange(count), np.arange(count), label, *packed, aligned, left], names=["node", "key", "label", "v", "codes", "aligned", "left"])
+    compared, scored, intervals, products = [], [], hard_negatives.intervals, hard_negatives.products
+    monkeypatch.setattr(hard_negatives, "intervals", lambda a, b, part: compared.append(len(a.node[part]) * len(b.node)) or intervals(a, b, part))
+    monkeypatch.setattr(hard_negatives, "products", lambda a, b, i, j: scored.extend(zip(i.tolist(), j.tolist())) or products(a, b, i, j))
+
+    near = hard_negatives.near_rows(5)(rows.slice(0, 60), rows)
+    assert near.num_rows == 5 * 60 and sum(compared) == 60 * count / 6
+
+    scored.clear()
+    asks = rows.slice(0, 60).append_column("scores", pa.array([[9000, 8900, 8800, 8700]] * 60))
+    close = hard_negatives.close_rows(3, 50, 95)(asks, rows)
+    assert set(close["turn"].to_pylist()) == {1, 2, 3, 4} and len(scored) == len(set(scored))
+
+
 def test_score_intervals_hold_the_score():
     rng = np.random.default_rng(5)
     x = np.floor(256 * rng.normal(size=(200, 70)) * rng.choice([0, 0.01, 1, 9], (200, 1)))
