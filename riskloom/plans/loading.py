csv_monthly_load: join the store-card lines once and rate the joined rows

Symptom: The load shuffled five times as much as it read.
Evidence: On 0.04 GB of tables the activity and ownership files were read and shuffled three times, for two counts of matches per customer and month and for the join itself. The lines' text was shuffled twice more for one of the counts.
Fix: The joined table is written before the conversion rules are chosen. The rules then count its rows directly, and the chosen conversions are applied as it is read back. The load of transactions keeps its way.
Effect: at 1 GB of input CPU 1013 -> 621 s, shuffle 2.07 -> 1.15 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.39 GB, longest task 15 -> 8 s, peak JVM execution memory of a task 377 -> 377 MB; at 6 GB of input CPU 3309 -> 2335 s, shuffle 13.49 -> 7.06 GB, spill 0.00 -> 0.00 GB, read 3.30 -> 2.35 GB, longest task 36 -> 37 s, peak JVM execution memory of a task 671 -> 377 MB; with hot keys, at 1 GB of input CPU 860 -> 759 s, shuffle 2.04 -> 1.12 GB, spill 0.00 -> 0.00 GB, read 0.54 -> 0.39 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 377 -> 377 MB.

@@ -83,21 +83,14 @@ def join_development_table(spark: SparkSession, base_dir: str) -> DataFrame:
     return join_customer_months(spark, base_dir, transactions(spark, base_dir))
 
 
-def _times_matches(spark: SparkSession, base_dir: str, rows: DataFrame) -> DataFrame:
-    """``_rows`` multiplied by the activity and ownership rows that join each (customer, month)."""
-    for name in ("monthly_activity", "monthly_ownership"):
-        df = _keyed(read_monthly(spark, base_dir, name))
-        c = df.groupBy(F.col("cust_id").alias("_c"), F.col("month_date").alias("_m")).agg(F.count(F.lit(1)).alias("_n"))
-        rows = rows.join(c, rows["cust_id"].eqNullSafe(c["_c"]) & rows["month_date"].eqNullSafe(c["_m"]), "left")
-        rows = rows.withColumn("_rows", F.col("_rows") * F.coalesce("_n", F.lit(1))).drop("_c", "_m", "_n")
-    return rows
-
-
-def profile_text_weights(spark: SparkSession, base_dir: str, master: DataFrame) -> DataFrame:
+def profile_text_weights(spark: SparkSession, base_dir: str, master: DataFrame, joined: DataFrame | None = None) -> DataFrame:
     """Distinct profile text tuples with the number of joined rows that carry them.
 
-    Computed from row counts per (customer, month), taken of all tables at once, so no row-level join is needed.
+    Counted in the ``joined`` table if it is written already, else computed from row counts
+    per (customer, month), taken of all tables at once, so no row-level join is needed.
     """
+    if joined is not None:
+        return joined.groupBy(*PROFILE_TEXT).agg(F.count(F.lit(1)).alias("_rows"))
     tables = [master] + [_keyed(read_monthly(spark, base_dir, name)) for name in ("monthly_activity", "monthly_ownership")]
     names = [f"_n{i}" for i in range(len(tables))]
     keyed = [df.select("cust_id", "month_date", *[F.lit(int(df is t)).alias(n) for t, n in zip(tables, names)]) for df in tables]
@@ -109,24 +102,24 @@ def profile_text_weights(spark: SparkSession, base_dir: str, master: DataFrame)
     return j.groupBy(*PROFILE_TEXT).agg(F.sum("_rows").alias("_rows"))
 
 
-def master_text_weights(spark: SparkSession, base_dir: str, master: DataFrame, text: list[str]) -> DataFrame:
-    """The master's text columns with the number of joined rows that each row gives."""
-    rows = _times_matches(spark, base_dir, master.select("cust_id", "month_date", *text, F.lit(1).alias("_rows")))
-    prof = read_table(spark, base_dir, "cust_profile").groupBy(F.col("cust_id").alias("_c")).agg(F.count(F.lit(1)).alias("_n"))
-    rows = rows.join(prof, rows["cust_id"].eqNullSafe(prof["_c"]), "left")
-    return rows.select(*text, (F.col("_rows") * F.coalesce("_n", F.lit(1))).alias("_rows"))
+def master_text_weights(joined: DataFrame, text: list[str]) -> DataFrame:
+    """The master's text columns in the joined rows, each of which counts once."""
+    return joined.select(*text, F.lit(1).alias("_rows"))
 
 
 def typed_table(spark: SparkSession, base_dir: str, master: DataFrame, text: list[str] = ()) -> tuple[DataFrame, list[coerce.Conversion]]:
     """The joined table with number-like text as numbers, and what was converted.
 
     The rules count the rows of the joined table. ``text`` names text columns
-    of the master to convert as well.
+    of the master to convert as well. They differ from row to row, so the
+    table is then joined and written first, and its rows are rated themselves.
     """
-    conversions = coerce.plan_conversions(profile_text_weights(spark, base_dir, master), weight="_rows")
-    if text:
-        conversions = coerce.plan_conversions(master_text_weights(spark, base_dir, master, list(text)), weight="_rows") + conversions
-    return join_customer_months(spark, base_dir, master, conversions), conversions
+    joined = materialize(join_customer_months(spark, base_dir, master)) if text else None
+    conversions = coerce.plan_conversions(profile_text_weights(spark, base_dir, master, joined), weight="_rows")
+    if joined is None:
+        return join_customer_months(spark, base_dir, master, conversions), conversions
+    conversions = coerce.plan_conversions(master_text_weights(joined, list(text)), weight="_rows") + conversions
+    return coerce.apply_conversions(joined, conversions), conversions
 
 
 def publish_load(spark: SparkSession, path: str, table: DataFrame, conversions: list[coerce.Conversion]) -> DataFrame:

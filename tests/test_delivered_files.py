@@ -109,6 +109,16 @@ def test_store_card_load(spark, data_root, folder):
     assert got["city"].notna().sum() == want["city"].notna().sum()
 
 
+def test_store_card_load_rates_the_rows_of_its_one_join(spark, data_root, monkeypatch):
+    read, sources = loading.read_monthly, []
+    monkeypatch.setattr(loading, "read_monthly", lambda spark, base, name: sources.append(name) or read(spark, base, name))
+    table = loading.csv_monthly_load(spark, os.path.join(data_root, "odd"))  # null and repeated customers
+    assert sorted(sources) == ["monthly_activity", "monthly_ownership"]
+    report = published.read_published(spark, os.path.join(spark.conf.get("spark.checkpoint.dir"), "store_card_table"), "conversion_report").collect()
+    assert {r["column"] for r in report} == {"spend", "trx_cnt", "refund_share", "birth_year"}
+    assert [r["converted"] for r in report] == [table.where(f"{r['column']} is not null").count() for r in report]
+
+
 def test_loads_replace_the_earlier_table(spark, data_root):
     path = os.path.join(spark.conf.get("spark.checkpoint.dir"), "development_table")
     before = len(published.versions(spark, path))
