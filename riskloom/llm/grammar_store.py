op9_token_store: place stored blocks before decoding them

Symptom: Writing and reading the token store shuffled 2.8 times its input.
Evidence: On 0.51 GB of documents, 563 MB were texts brought into key order, and 851 MB were decoded ids, shuffled only to add each block's place among all ids.
Fix: A block now stores the number of ids before it in its shard. Reading adds the totals of earlier shards, one short row for each task of the write, to the blocks before they are decoded, so no ids are shuffled. Stores written earlier lack the new column and must be written again.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 469 -> 491 s, shuffle 1.69 -> 0.68 GB, spill 0.00 -> 0.00 GB, read 1.87 -> 1.87 GB, longest task 26 -> 28 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 3280 -> 3412 s, shuffle 16.89 -> 6.82 GB, spill 0.00 -> 0.00 GB, read 18.72 -> 18.70 GB, longest task 28 -> 27 s, peak JVM execution memory of a task 136 -> 136 MB; with hot keys, at 0.6 GB of input CPU 264 -> 242 s, shuffle 0.49 -> 0.20 GB, spill 0.00 -> 0.00 GB, read 0.55 -> 0.55 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -3,8 +3,9 @@
 Documents are ordered by key and cut into blocks. In each block the most
 frequent pairs of adjacent ids become new symbols, again and again (Re-Pair);
 no pair crosses the end of a document. A row of the stored table holds a
-block: its rules, the length each rule expands to, the remaining symbols, and
-where every document starts, so that any document can be decoded alone.
+block: its rules, the length each rule expands to, the remaining symbols,
+where every document starts, so that any document can be decoded alone, and
+the number of ids in its shard before it. A shard is what one task wrote.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ from riskloom.llm.pieces import SIMPLE, PieceCoder, byte_letters
 BLOCK_IDS = 2 << 20
 CACHED_PIECES = 250_000
 ROUNDS, PAIRS, LEAST, HASH_BITS = 6, 4096, 24, 18
-STORED = "shard int, block int, keys array<long>, starts binary, rules binary, lengths binary, symbols binary, ids long"
+STORED = "shard int, block int, keys array<long>, starts binary, rules binary, lengths binary, symbols binary, ids long, before long"
 
 
 class TextEncoder:
@@ -136,7 +137,7 @@ def write(df: DataFrame, path: str, tokenizer: str, end: int = 2, key: str = "do
     """
     shared = df.sparkSession.sparkContext.broadcast(tokenizer)  # a file of a few MB
 
-    def block(number: int, keys: list, docs: list[bytes]) -> pa.RecordBatch:
+    def block(number: int, before: int, keys: list, docs: list[bytes]) -> pa.RecordBatch:
         ids = np.frombuffer(b"".join(docs), "<u4")
         symbols, rules = compress(ids, end)
         lengths = expansions(rules)[1]
@@ -144,23 +145,23 @@ def write(df: DataFrame, path: str, tokenizer: str, end: int = 2, key: str = "do
         size = np.ones(len(symbols), np.int64)
         size[symbols >= 1 << 20] = lengths[symbols[symbols >= 1 << 20] - (1 << 20)]
         starts = np.append(0, np.searchsorted(np.cumsum(size), ends) + 1)
-        values = [TaskContext.get().partitionId(), number, keys, *(x.astype("<i4").tobytes() for x in (starts, rules, lengths, symbols)), len(ids)]
-        types = [pa.int32(), pa.int32(), pa.list_(pa.int64()), *[pa.binary()] * 4, pa.int64()]
+        values = [TaskContext.get().partitionId(), number, keys, *(x.astype("<i4").tobytes() for x in (starts, rules, lengths, symbols)), len(ids), before]
+        types = [pa.int32(), pa.int32(), pa.list_(pa.int64()), *[pa.binary()] * 4, pa.int64(), pa.int64()]
         return pa.RecordBatch.from_arrays([pa.array([v], t) for v, t in zip(values, types)], names=[f.split(" ")[0] for f in STORED.split(", ")])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        coder, number, keys, docs, size = TextEncoder.cached(shared.value, end), 0, [], [], 0
+        coder, number, before, keys, docs, size = TextEncoder.cached(shared.value, end), 0, 0, [], [], 0
         for batch in batches:
             for part in slices(batch, "text"):
                 for k, ids in zip(part["key"].to_pylist(), coder.encode(part["text"])):
                     if docs and size + len(ids) > 4 * BLOCK_IDS:
-                        yield block(number, keys, docs)
-                        number, keys, docs, size = number + 1, [], [], 0
+                        yield block(number, before, keys, docs)
+                        number, before, keys, docs, size = number + 1, before + size // 4, [], [], 0
                     keys.append(k)
                     docs.append(ids)
                     size += len(ids)
         if docs:
-            yield block(number, keys, docs)
+            yield block(number, before, keys, docs)
 
     rows = df.select(F.col(key).cast("long").alias("key"), F.col(text).alias("text"))
     rows.repartitionByRange("key").sortWithinPartitions("key").mapInArrow(run, STORED).write.parquet(path)
@@ -170,24 +171,22 @@ def read(spark: SparkSession, path: str, key: str = "doc_id") -> DataFrame:
     """(key, start, ids): every stored document, its ids as a binary of 32-bit integers, and the number of ids before it."""
     stored = spark.read.schema(STORED).parquet(path)
     shards = stored.groupBy("shard").agg(F.sum("ids").alias("n"))
-    shards = shards.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("before"))
-    inside = F.sum("ids").over(Window.partitionBy("shard").orderBy("block")) - F.col("ids")
-    offsets = stored.select("shard", "block", inside.alias("inside")).join(shards, "shard").select("shard", "block", (F.col("before") + F.col("inside")).alias("first"))
+    shards = shards.select("shard", (F.sum("n").over(Window.orderBy("shard")) - F.col("n")).alias("earlier"))
+    # One short row for each task of the write. Blocks get their place before they are decoded, so that no ids are shuffled.
+    placed = stored.join(F.broadcast(shards), "shard").select((F.col("earlier") + F.col("before")).alias("first"), "keys", "starts", "rules", "symbols")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for at in range(batch.num_rows):
-                shard, number, keys, *arrays = (batch[c][at].as_py() for c in batch.schema.names)
-                starts, rules, _, symbols = (np.frombuffer(a, "<i4").astype(np.int64) for a in arrays)
+                first, keys, *arrays = (batch[c][at].as_py() for c in batch.schema.names)
+                starts, rules, symbols = (np.frombuffer(a, "<i4").astype(np.int64) for a in arrays)
                 ids, size = expand(symbols, *expansions(rules.reshape(-1, 2)))
                 edges = np.append(0, np.cumsum(size))[starts]
                 raw = ids.astype("<u4").tobytes()
                 docs = [raw[4 * a : 4 * b] for a, b in zip(edges.tolist(), edges[1:].tolist())]
-                columns = [pa.array([shard] * len(keys), pa.int32()), pa.array([number] * len(keys), pa.int32()), pa.array(keys, pa.int64()), pa.array(edges[:-1]), pa.array(docs, pa.binary())]
-                yield pa.RecordBatch.from_arrays(columns, names=["shard", "block", "key", "local", "ids"])
+                yield pa.RecordBatch.from_arrays([pa.array(keys, pa.int64()), pa.array(first + edges[:-1]), pa.array(docs, pa.binary())], names=["key", "start", "ids"])
 
-    docs = stored.drop("ids").mapInArrow(run, "shard int, block int, key long, local long, ids binary")
-    return docs.join(offsets, ["shard", "block"]).select(F.col("key").alias(key), (F.col("first") + F.col("local")).alias("start"), "ids")
+    return placed.mapInArrow(run, "key long, start long, ids binary").withColumnRenamed("key", key)
 
 
 def fetch(row: dict, place: int) -> np.ndarray:

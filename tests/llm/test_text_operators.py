@@ -104,6 +104,26 @@ def test_token_store_round_trip(spark, tmp_path, monkeypatch, block):
         at, last = at + len(ids), row["doc_id"] if row["doc_id"] is not None else -1
 
 
+def test_token_store_places_blocks_before_it_decodes_them(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(grammar_store, "BLOCK_IDS", 40)
+    coalesce = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(coalesce)
+    spark.conf.set(coalesce, "false")  # so that several tasks write
+    try:
+        grammar_store.write(frame(spark, [*ODD_TEXTS, *scramble(200)]), str(tmp_path / "store"), tokenizer("byte_bpe_50k.json"))
+    finally:
+        spark.conf.set(coalesce, before)
+    blocks = spark.read.parquet(str(tmp_path / "store")).select("shard", "block").collect()
+    assert len({b["shard"] for b in blocks}) > 2 and max(b["block"] for b in blocks) > 2
+    stored = grammar_store.read(spark, str(tmp_path / "store"))
+    at = 0
+    for row in sorted(stored.collect(), key=lambda r: r["start"]):
+        assert row["start"] == at
+        at += len(row["ids"]) // 4
+    above = stored._jdf.queryExecution().executedPlan().toString().split("MapInArrow")[0]
+    assert "Join" not in above and "Exchange" not in above
+
+
 def test_one_document_decoded_alone(spark, tmp_path):
     spec = tokenizer("byte_bpe_50k.json")
     grammar_store.write(spark.createDataFrame([(i, "the same words again " * (i + 9)) for i in range(60)], "doc_id long, text string").coalesce(1), str(tmp_path / "s"), spec)
